@@ -1,0 +1,3 @@
+WITH delivered AS (SELECT table_name, place_id, attr_value FROM {{delivered_place_lists}})
+SELECT * FROM {{stored_place_lists}} stored ANTI JOIN delivered USING (table_name, place_id)
+UNION ALL SELECT * FROM delivered
