@@ -28,13 +28,13 @@ WINDOW_LENGTH = "2 hours"
 TOP_PLACES_NOW = TableSpec("top_places", struct_of(cuisine=STRING, sales_rank=INT, place_id=BIGINT, total_sales=DOUBLE))
 CUISINE_WINDOWS = TableSpec(
     "cuisine_sales_windows",
-    struct_of(window_start=TIMESTAMP, cuisine=STRING, visit_count=BIGINT, total_sales=DOUBLE, window_month=DATE),
-    partition_by=("window_month",),
+    struct_of(window_start=TIMESTAMP, cuisine=STRING, visit_count=BIGINT, total_sales=DOUBLE, week=DATE),
+    partition_by=("week",),
 )
 VISIT_GAPS = TableSpec(
     "visit_gaps",
-    struct_of(user_id=STRING, visit_count=BIGINT, avg_hrs=DOUBLE, visit_date=DATE),
-    partition_by=("visit_date",),
+    struct_of(user_id=STRING, visit_date=DATE, visit_count=BIGINT, avg_hrs=DOUBLE, week=DATE),
+    partition_by=("week",),
 )
 
 
@@ -63,7 +63,7 @@ def start_cuisine_windows(visits: DataFrame, location: str, interval: str | None
         .groupBy(F.window("visit_time", WINDOW_LENGTH), "cuisine")
         .agg(F.count("*").alias("visit_count"), total_sales().alias("total_sales"))
         .withColumn("window_start", F.col("window.start"))
-        .withColumn("window_month", F.trunc(F.col("window_start").cast("date"), "month"))
+        .withColumn("week", F.trunc(F.col("window_start").cast("date"), "week"))
     )
     return _start_upserts(windows, Warehouse(spark, location), CUISINE_WINDOWS, ["window_start", "cuisine"], interval)
 
@@ -75,6 +75,7 @@ def start_visit_gaps(visits: DataFrame, location: str, interval: str | None = No
         visits.dropna(subset=[*key, "visit_time"])
         .groupBy(*key)
         .agg(F.count("*").alias("visit_count"), average_gap_hours().alias("avg_hrs"))
+        .withColumn("week", F.trunc("visit_date", "week"))
     )
     return _start_upserts(gaps, Warehouse(visits.sparkSession, location), VISIT_GAPS, key, interval)
 

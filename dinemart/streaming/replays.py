@@ -102,7 +102,7 @@ def stream_cuisine_sales_windows(spark: SparkSession, snapshot: str) -> DataFram
 def stream_visit_gaps(spark: SparkSession, snapshot: str) -> DataFrame:
     """Replay the visits and return each guest's final average gap per day."""
     warehouse = _replay(spark, snapshot, [VISITS], [], start_visit_gaps)
-    return warehouse.read(VISIT_GAPS).select("user_id", "visit_date", "visit_count", "avg_hrs")
+    return warehouse.read(VISIT_GAPS).drop(*VISIT_GAPS.partition_by)
 
 
 def stream_unlisted_place_alerts(spark: SparkSession, snapshot: str) -> DataFrame:

@@ -18,7 +18,7 @@ def run_sql(location: str | Path, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         for path in Path(location).glob("*.parquet"):
             connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}'")
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def sql_rows(location: str | Path, sql: str) -> list[tuple]:
