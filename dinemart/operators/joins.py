@@ -18,11 +18,19 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how
     second key gives the join its own shuffles, so the split always applies.
     """
     keys = [on] if isinstance(on, str) else list(on)
+    left_types, right_types = dict(rows.dtypes), dict(lookup.dtypes)
+    if mixed := [key for key in keys if left_types[key] != right_types[key]]:
+        raise TypeError(f"equal values of different types would take different routes: {', '.join(mixed)}")
     route = F.hash(*keys)
     joined = rows.withColumn("_route", route).join(lookup.withColumn("_route", route), [*keys, "_route"], how)
     return joined.drop("_route")
 
 
+def with_group_size(rows: DataFrame, group: Sequence[str], name: str) -> DataFrame:
+    """Add the number of rows in each row's group. A window would count a hot group in a single task."""
+    return join_lookup(rows, rows.groupBy(*group).agg(F.count("*").alias(name)), group)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null in its rows."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

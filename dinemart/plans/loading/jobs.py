@@ -73,6 +73,7 @@ def run_load_cycle(
     for name, after in table_sizes(load.warehouse).items():
         added = delivered.get(name, after - before[name])
         changes.append(TableChange(name, before[name], before[name] + added - after, added, after))
+        log.info("%s", changes[-1])
     return changes
 
 

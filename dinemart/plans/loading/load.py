@@ -7,7 +7,7 @@ it is not stored. A load that stops anywhere is therefore put right by running i
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import UTC, datetime
 from functools import partial
 
@@ -44,6 +44,7 @@ log = logging.getLogger(__name__)
 
 # The number of rows that a batch delivered, by the name of the table in which they replace others.
 Delivered = dict[str, int]
+Step = Callable[[], Delivered | None]
 
 
 class Load:
@@ -61,26 +62,22 @@ class Load:
             F.col("verdict").alias("reason"),
             F.col("line_text").alias("record"),
         )
-        self.warehouse.quarantine(faulty, f"{feed.name}_lines", self.load_id)
         # Lines of files have no number, so a hash of the text settles ties the same way in every run.
         documents = parsed.where(F.col("verdict") == ACCEPTED).select(
             F.xxhash64("line_text").alias("doc_id"),
             F.lit(None).cast("timestamp_ntz").alias("delivered_at"),
             *feed.document_schema.fieldNames(),
         )
-        if feed is PLACE_FEED:
-            return self.lists(identified_places(documents), PLACE_LISTS)
-        return self._user_tables(documents)
+        quarantine = partial(self.warehouse.quarantine, faulty, f"{feed.name}_lines", self.load_id)
+        return self._together([quarantine, *self._table_steps(feed, documents)])
 
     def place_documents(self, documents: DataFrame) -> Delivered:
         """Replace the payment methods, cuisines and parking of each place in a batch of documents."""
-        self.quarantine_unidentified(PLACE_FEED, documents)
-        return self.lists(identified_places(documents), PLACE_LISTS)
+        return self._documents(PLACE_FEED, documents)
 
     def user_documents(self, documents: DataFrame) -> Delivered:
         """Replace the profile and preferences of each user in a batch, and append their new visits."""
-        self.quarantine_unidentified(USER_FEED, documents)
-        return self._user_tables(documents)
+        return self._documents(USER_FEED, documents)
 
     def quarantine_unidentified(self, feed: Feed, documents: DataFrame) -> None:
         """Set aside the documents that lack a valid id."""
@@ -107,15 +104,13 @@ class Load:
         log.info("%s: %d rows delivered", spec.name, delivered)
         return {spec.name: delivered}
 
-    def visits(self, documents: DataFrame, keep_first_by: Order = EARLIEST_VISIT) -> Delivered:
+    def visits(self, documents: DataFrame, keep_first_by: Order = EARLIEST_VISIT) -> None:
         """Append each user, place and date that is not stored yet, and quarantine invalid visits."""
         table = self.warehouse.table(VISITS)
         with cached(typed_visits(documents)) as visits:
-            self.quarantine_invalid_visits(visits)
-            batch = one_per_visit(visits, keep_first_by)
             history = visits_on_dates_of(table.read(), visits)
-            table.append(fact_rows(not_yet_stored(batch, history, VISIT_KEY), self.time))
-        return {}
+            new = fact_rows(not_yet_stored(one_per_visit(visits, keep_first_by), history, VISIT_KEY), self.time)
+            self._together([partial(self.quarantine_invalid_visits, visits), partial(table.append, new)])
 
     def quarantine_invalid_visits(self, visits: DataFrame) -> None:
         """Set aside the typed visits that lack a user, a place or a real date."""
@@ -126,19 +121,19 @@ class Load:
         )
         self.warehouse.quarantine(rejected, "visits", self.load_id)
 
-    def _user_tables(self, documents: DataFrame) -> Delivered:
+    def _documents(self, feed: Feed, documents: DataFrame) -> Delivered:
+        quarantine = partial(self.quarantine_unidentified, feed, documents)
+        return self._together([quarantine, *self._table_steps(feed, documents)])
+
+    def _table_steps(self, feed: Feed, documents: DataFrame) -> list[Step]:
+        if feed is PLACE_FEED:
+            return [partial(self.lists, identified_places(documents), PLACE_LISTS)]
         users = identified_users(documents)
-        return self._together(
-            [
-                partial(self.profiles, users),
-                partial(self.lists, users, USER_LISTS),
-                partial(self.visits, documents),
-            ]
-        )
+        return [partial(self.visits, documents), partial(self.profiles, users), partial(self.lists, users, USER_LISTS)]
 
-    def _together(self, steps: Iterable[partial[Delivered]]) -> Delivered:
+    def _together(self, steps: Iterable[Step]) -> Delivered:
         results = run_together(self.warehouse.spark, steps)
-        return {name: count for delivered in results for name, count in delivered.items()}
+        return {name: count for delivered in results if delivered for name, count in delivered.items()}
 
 
 def visits_on_dates_of(stored: DataFrame, batch: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from dinemart.operators.upsert import not_yet_stored
 from dinemart.plans.loading.documents import fact_rows, one_per_visit, typed_visits
 from dinemart.plans.loading.load import Load, visits_on_dates_of
 from dinemart.schemas import USER_DETAILS, VISIT_KEY, VISITS
-from dinemart.session import checkpoint
+from dinemart.session import checkpoint, materialise
 from dinemart.sources.tables import read_table
 from dinemart.sources.warehouse import Warehouse
 
@@ -47,13 +47,13 @@ def merge_corrections(documents: DataFrame, location: str, load_time: datetime |
     table = load.warehouse.table(VISITS)
     visits = typed_visits(documents)
     load.quarantine_invalid_visits(visits)
-    latest = checkpoint(one_per_visit(visits, _latest_first()))
+    latest = materialise(one_per_visit(visits, _latest_first()))
     bills = latest.select(*VISIT_KEY, F.col("sales_amount").alias("new_amount")).dropna()
     history = visits_on_dates_of(table.read(), latest)
 
     updated = join_lookup(history, bills, VISIT_KEY).where(~F.col("sales_amount").eqNullSafe(F.col("new_amount")))
     inserted = fact_rows(not_yet_stored(latest, history, VISIT_KEY), load.time)
-    changes = checkpoint(
+    changes = materialise(
         union_all(
             [
                 _with_new_amount(updated).withColumn("merge_action", F.lit("updated")),
@@ -72,7 +72,10 @@ def visit_corrections_merge(spark: SparkSession, snapshot: str) -> DataFrame:
     warehouse = Warehouse.scratch_copy(spark, snapshot, [VISITS])
     changes = merge_corrections(read_table(spark, snapshot, USER_DETAILS), warehouse.location)
     shown = [*VISIT_KEY, "sales_amount"]
-    kept = warehouse.read(VISITS).select(*shown).exceptAll(changes.select(*shown))
+    merged, changed_keys = warehouse.read(VISITS).select(*shown), changes.select(*VISIT_KEY).distinct()
+    # A changed key may also have a row that held the new amount all along; only these rows are shuffled.
+    same_key = join_lookup(merged, changed_keys, VISIT_KEY, "left_semi").exceptAll(changes.select(*shown))
+    kept = union_all([join_lookup(merged, changed_keys, VISIT_KEY, "left_anti"), same_key])
     return union_all([kept.withColumn("merge_action", F.lit("kept")), changes.select(*shown, "merge_action")])
 
 

@@ -11,19 +11,25 @@ from dinemart.operators.ranking import first_per_group
 from dinemart.plans.loading.documents import partition_of_visit_date
 from dinemart.plans.loading.load import Load
 from dinemart.schemas import RATINGS, VISIT_KEY, VISITS
+from dinemart.sources.tables import read_table
 from dinemart.sources.warehouse import Warehouse
 
 _FIRST_WRITTEN = ("inserted_at", "visit_time", "sales_amount", *RATINGS)
 
 
-def repair_visits(spark: SparkSession, location: str, run_time: datetime | None = None) -> None:
+def repair_visits(
+    spark: SparkSession, location: str, target: str | None = None, run_time: datetime | None = None
+) -> None:
     """Keep the first written row of each visit, file it under its date, and quarantine keyless rows.
 
-    The keyless rows are safe in quarantine before the table loses them.
+    The keyless rows are safe in quarantine before the table loses them. With ``target``, a location
+    that has no visit table yet, the results are written there and ``location`` stays as it is.
     """
-    run = Load(Warehouse(spark, location), run_time)
+    run = Load(Warehouse(spark, target or location), run_time)
     table = run.warehouse.table(VISITS)
-    stored = table.read()
+    if target and table.exists():
+        raise FileExistsError(f"{table.path} exists already")
+    stored = read_table(spark, location, VISITS)
     is_keyless = F.col("user_id").isNull() | F.col("place_id").isNull() | F.col("visit_date").isNull()
     keyless = stored.where(is_keyless).select(
         F.lit(VISITS.name).alias("origin"),
@@ -35,11 +41,12 @@ def repair_visits(spark: SparkSession, location: str, run_time: datetime | None
         run.warehouse.quarantine(keyless, "stored_visits", run.load_id)
     order = [F.asc_nulls_last(column) for column in _FIRST_WRITTEN]
     survivors = first_per_group(stored.where(~is_keyless), VISIT_KEY, order)
-    table.replace(survivors.withColumns(partition_of_visit_date()))
+    write = table.create if target else table.replace
+    write(survivors.withColumns(partition_of_visit_date()))
 
 
 def fact_partition_repair(spark: SparkSession, snapshot: str) -> DataFrame:
-    """Try the repair on a copy of a snapshot, and return the repaired table."""
-    warehouse = Warehouse.scratch_copy(spark, snapshot, [VISITS])
-    repair_visits(spark, warehouse.location)
+    """Repair a snapshot's visits into a new warehouse, and return the table written there."""
+    warehouse = Warehouse.scratch(spark)
+    repair_visits(spark, snapshot, target=warehouse.location)
     return warehouse.read(VISITS)

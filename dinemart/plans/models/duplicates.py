@@ -1,124 +1,144 @@
-"""Finding accounts that belong to one person, by probabilistic record linkage (Fellegi and Sunter, 1969)."""
+"""Finding accounts that belong to one person.
+
+Each account gets match keys, weighted by the rarity of their values (Fellegi and Sunter, 1969). All
+accounts with one telling key are one person, so each is linked to the first of them and no two
+accounts are ever compared. The work stays linear however many accounts are alike.
+"""
 
 from __future__ import annotations
 
-import math
-from itertools import combinations
+from math import comb
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dinemart.functions.geo import distance_km
 from dinemart.operators.components import connected_components
-from dinemart.operators.joins import join_lookup, union_all
-from dinemart.operators.pairs import both_ways, pairs_within
+from dinemart.operators.joins import join_lookup, union_all, with_group_size
 from dinemart.operators.ranking import first_per_group
-from dinemart.plans.views import homes, value_sets
+from dinemart.plans.views import homes, known_values, stacked_list_rows
 from dinemart.schemas import ANSWERS, UNKNOWN, USER_LISTS, USER_PROFILES
-from dinemart.session import checkpoint
+from dinemart.session import materialise
 from dinemart.sources.tables import read_table
 
-# Assumptions: how often one person gives the same value twice, and how many accounts are second ones.
-SAME_VALUE_CHANCE = 0.95
+# The assumed share of accounts that are somebody's second one, and how sure a match must be.
 SECOND_ACCOUNT_SHARE = 0.01
 MIN_PROBABILITY = 0.99
-SAME_HOME_KM = 0.2
 
-_PROFILE = (*ANSWERS, "birth_year", "weight", "height")
-_COMPARED = (*_PROFILE, *(spec.name for spec in USER_LISTS))
-_DESCRIPTION = (*_COMPARED, "latitude", "longitude")
-_BANDS = 5
+# Accounts with the same home may differ in this many fields of their profile.
+MAX_DIFFERENCES = 2
+
+_FIELDS = (*ANSWERS, "birth_year", "weight", "height")
+
+# Two homes less than a third of a cell apart, about 100 m, share a cell in one of three shifted grids.
 _GRIDS = 3
-_CELL_DEGREES = 0.006
+_CELL_DEGREES = 0.003
 
 
 def duplicate_user_matching(spark: SparkSession, location: str) -> DataFrame:
     """Each account that shares its owner with another, with the owner's lowest id as ``person_id``.
 
-    Every field on which two accounts agree adds evidence, the more the rarer such agreement is by
-    chance, and every disagreement takes some away; a missing value does neither. ``match_probability``
-    is that of the account's best link, and chains of links make one person.
+    Accounts match if they live next door and differ in at most two profile fields, or if their
+    profiles are equal and they share a favourite cuisine or payment method. Either way, what they
+    agree on must be too rare for chance; a missing answer is no evidence. Chains of matches make
+    one person, and ``match_probability`` is that of the account's best match.
     """
-    accounts = checkpoint(_accounts(spark, location))
-    probability = _match_probability(accounts)
-    whole = F.struct(*accounts.columns)
-
-    # Exact copies, of which there may be many, are linked to their first and take no further part.
-    firsts = checkpoint(accounts.groupBy(*_DESCRIPTION).agg(F.min("user_id").alias("user_id")))
-    same = F.struct(*_DESCRIPTION).alias("description")
-    copies = join_lookup(accounts.select(same, whole.alias("b")), firsts.select(same, whole.alias("a")), "description")
-    # An account that says too little to match its own copy cannot match any other.
-    telling = firsts.select(whole.alias("a"), whole.alias("b")).where(probability >= MIN_PROBABILITY).select("a.*")
-    alike = pairs_within(telling.withColumn("block", F.explode(_blocks())).dropna(subset="block"), ["block"], "user_id")
-
-    links = checkpoint(
-        union_all([copies.where(F.col("a.user_id") != F.col("b.user_id")), alike])
-        .select(F.col("a.user_id").alias("a"), F.col("b.user_id").alias("b"), probability.alias("probability"))
-        .where(F.col("probability") >= MIN_PROBABILITY)
-        .distinct()
+    accounts = materialise(_fingerprints(read_table(spark, location, USER_PROFILES)))
+    tastes = union_all(stacked_list_rows(known_values(spark, location, spec), spec) for spec in USER_LISTS)
+    keys = union_all([_home_keys(accounts, homes(spark, location)), _taste_keys(accounts, tastes)])
+    telling = materialise(keys.where(F.col("probability") >= MIN_PROBABILITY))
+
+    holders = telling.groupBy("key").agg(F.min("user_id").alias("b"), F.max("user_id").alias("last"))
+    links = materialise(
+        join_lookup(telling, holders.where(F.col("b") != F.col("last")), "key")
+        .groupBy(F.col("user_id").alias("a"), "b")
+        .agg(F.max("probability").alias("probability"))
     )
-    people = connected_components(links).select(F.col("node").alias("user_id"), F.col("component").alias("person_id"))
-    sizes = people.groupBy("person_id").agg(F.count("*").alias("account_count"))
-    best = both_ways(links).groupBy(F.col("a").alias("user_id")).agg(F.max("probability").alias("match_probability"))
-    return (
-        join_lookup(people, sizes, "person_id")
-        .join(best, "user_id")
-        .select("user_id", "person_id", "account_count", "match_probability")
+    best = links.groupBy(F.col("a").alias("node")).agg(F.max("probability").alias("match_probability"))
+    people = with_group_size(connected_components(links), ["component"], "account_count")
+    return people.join(best, "node").select(
+        F.col("node").alias("user_id"), F.col("component").alias("person_id"), "account_count", "match_probability"
     )
 
 
-def _accounts(spark: SparkSession, location: str) -> DataFrame:
-    """One row per user: their fullest profile as text, with their tastes and home. Non-answers are null."""
+def _fingerprints(profiles: DataFrame) -> DataFrame:
+    """Per user, the ``codes`` of their fullest profile's values, and each value's ``evidence`` in nats."""
 
     def said(name: str) -> Column:
         text = F.btrim(F.col(name).cast("string"), F.lit("_"))
-        return F.when(~text.isin("", UNKNOWN), text).alias(name)
-
-    profiles = read_table(spark, location, USER_PROFILES).dropna(subset="user_id")
-    profiles = profiles.select("user_id", *(said(name) for name in _PROFILE))
-    filled = F.size(F.array_compact(F.array(*_PROFILE)))
-    accounts = first_per_group(profiles, ["user_id"], [filled.desc(), *_PROFILE])
-    for spec in USER_LISTS:
-        tastes = value_sets(spark, location, spec, spec.name).withColumn(spec.name, F.to_json(spec.name))
-        accounts = accounts.join(tastes, "user_id", "left")
-    return accounts.join(homes(spark, location), "user_id", "left")
-
-
-def _match_probability(accounts: DataFrame) -> Column:
-    """The probability that accounts ``a`` and ``b`` are one person's, with weights from all accounts."""
-    a, b = F.col("a"), F.col("b")
-    agreements = {name: a[name] == b[name] for name in _COMPARED}
-    agreements["home"] = distance_km(a["latitude"], a["longitude"], b["latitude"], b["longitude"]) <= SAME_HOME_KM
-
-    values = accounts.withColumn("home", _home_cell(0)).unpivot([], list(agreements), "field", "value").dropna()
-    count = F.col("count").cast("double")
-    same_pairs, all_pairs = F.sum(count * (count - 1)), F.sum(count) * (F.sum(count) - 1)
-    by_chance = dict(values.groupBy("field", "value").count().groupBy("field").agg((same_pairs + 1) / (all_pairs + 2)).collect())
-
-    log_odds = F.lit(math.log(2 * SECOND_ACCOUNT_SHARE / max(accounts.count(), 1)))
-    for name, agrees in agreements.items():
-        chance = min(by_chance.get(name, 1.0), SAME_VALUE_CHANCE)
-        for_it, against = math.log(SAME_VALUE_CHANCE / chance), math.log((1 - SAME_VALUE_CHANCE) / (1 - chance))
-        log_odds += F.coalesce(agrees.cast("int") * (for_it - against) + against, F.lit(0.0))
-    return 1 / (1 + F.exp(-log_odds))
-
-
-def _blocks() -> Column:
-    """Keys under which accounts are compared, so that only near-equal ones ever meet.
-
-    The profile is dealt into five bands. Accounts with nearby homes meet if three bands agree, and
-    others if four do: they may differ in any two fields, or in any one.
+        return F.when(~text.isin("", UNKNOWN), text)
+
+    profiles = profiles.dropna(subset="user_id").select("user_id", F.array(*map(said, _FIELDS)).alias("values"))
+    fullest_first = [F.size(F.array_compact("values")).desc(), "values"]
+    fullest = materialise(first_per_group(profiles, ["user_id"], fullest_first))
+    cells = fullest.select("user_id", F.posexplode("values").alias("field", "value"))
+    cells = cells.withColumn("code", F.xxhash64("field", "value"))
+
+    evidence = F.when(F.col("value").isNull(), 0.0).otherwise(F.log(fullest.count() / F.col("holders")))
+    fields = F.sort_array(F.collect_list(F.struct("field", "code", evidence.alias("evidence"))))
+    return (
+        with_group_size(cells, ["code"], "holders")
+        .groupBy("user_id")
+        .agg(
+            fields["code"].alias("codes"),
+            fields["evidence"].alias("evidence"),
+            F.bit_xor("code").alias("whole_code"),
+            F.sum(evidence).alias("whole_evidence"),
+        )
+    )
+
+
+def _home_keys(accounts: DataFrame, residents: DataFrame) -> DataFrame:
+    """One key per home cell and per choice of fields to leave out.
+
+    Accounts that differ in two fields agree in a whole third of their profile. Keys are only made
+    for the few accounts that share a cell and such a third with somebody.
     """
-    bands = [F.xxhash64(F.to_json(F.struct(*_PROFILE[band::_BANDS]))) for band in range(_BANDS)]
-    near = (
-        F.when(F.col("latitude").isNotNull(), F.xxhash64(_home_cell(grid), *chosen))
-        for grid in range(_GRIDS)
-        for chosen in combinations(bands, _BANDS - 2)
+    parts = MAX_DIFFERENCES + 1
+    part_codes = (
+        F.xxhash64(*(F.col("codes")[field] for field in range(part, len(_FIELDS), parts))) for part in range(parts)
     )
-    return F.array(*near, *(F.xxhash64(*chosen) for chosen in combinations(bands, _BANDS - 1)))
+    cells = residents.select("user_id", F.explode(F.array(*map(_home_cell, range(_GRIDS)))).alias("cell"))
+    neighbours = with_group_size(cells, ["cell"], "crowd").where(F.col("crowd") > 1).join(accounts, "user_id")
+    candidates = (
+        with_group_size(neighbours.withColumn("part", F.explode(F.array(*part_codes))), ["cell", "part"], "alike")
+        .where(F.col("alike") > 1)
+        .select("user_id", "cell", "crowd")
+        .distinct()
+        .join(accounts, "user_id")
+    )
+
+    keys = candidates.withColumn("left_out", F.lit(-1))
+    for _ in range(MAX_DIFFERENCES):
+        keys = _without_a_later_field(keys)
+    chances = F.col("crowd") * comb(len(_FIELDS), MAX_DIFFERENCES)
+    return keys.select("user_id", F.xxhash64("cell", "whole_code").alias("key"), _probability(chances))
+
+
+def _without_a_later_field(keys: DataFrame) -> DataFrame:
+    """Each key once per field after the one last ``left_out``, with that field taken out too."""
+    field, last = F.col("left_out"), len(_FIELDS) - 1
+    return (
+        keys.where(field < last)
+        .withColumn("left_out", F.explode(F.sequence(field + 1, F.lit(last))))
+        .withColumn("whole_code", F.col("whole_code").bitwiseXOR(F.col("codes")[field]))
+        .withColumn("whole_evidence", F.col("whole_evidence") - F.col("evidence")[field])
+    )
+
+
+def _taste_keys(accounts: DataFrame, tastes: DataFrame) -> DataFrame:
+    """One key per favourite cuisine and payment method, each with the whole profile."""
+    taste = ["table_name", "attr_value"]
+    return join_lookup(with_group_size(tastes, taste, "crowd"), accounts, "user_id").select(
+        "user_id", F.xxhash64(*taste, "whole_code").alias("key"), _probability(F.col("crowd"))
+    )
+
+
+def _probability(chances: Column) -> Column:
+    """How likely a shared key means a second account, when strangers had so many chances to share it."""
+    expected_strangers = chances * F.exp(-F.col("whole_evidence"))
+    return (SECOND_ACCOUNT_SHARE / (SECOND_ACCOUNT_SHARE + expected_strangers)).alias("probability")
 
 
 def _home_cell(grid: int) -> Column:
-    """The home's cell in one of three shifted grids; two close homes share a cell in at least one."""
     row, column = (F.floor(F.col(axis) / _CELL_DEGREES + grid / _GRIDS) for axis in ("latitude", "longitude"))
-    return F.concat(F.lit(f"{grid}:"), row, F.lit(":"), column)
+    return F.xxhash64(F.lit(grid), row, column)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dinemart.functions.times import whole_seconds
 from dinemart.operators.components import connected_components
-from dinemart.operators.joins import join_lookup, union_all
+from dinemart.operators.joins import join_lookup, union_all, with_group_size
 from dinemart.operators.pairs import both_ways, pairs_within
 from dinemart.operators.ranking import top_per_group
 from dinemart.plans.views import visits_with
@@ -22,10 +22,9 @@ def dining_circles(spark: SparkSession, location: str) -> DataFrame:
     """Each user with a companion, and the circle that chains of companions put them in."""
     links = checkpoint(companions(spark, location))
     members = connected_components(links).select(F.col("node").alias("user_id"), F.col("component").alias("circle_id"))
-    sizes = members.groupBy("circle_id").agg(F.count("*").alias("circle_size"))
     degrees = both_ways(links).groupBy(F.col("a").alias("user_id")).agg(F.count("*").alias("companion_count"))
     return (
-        join_lookup(members, sizes, "circle_id")
+        with_group_size(members, ["circle_id"], "circle_size")
         .join(degrees, "user_id")
         .select("user_id", "circle_id", "circle_size", "companion_count")
     )

@@ -9,13 +9,15 @@ from __future__ import annotations
 import re
 from pathlib import Path
 
-_PACKAGE = Path(__file__).parent
+_PATHS = {path.stem: path for path in Path(__file__).parent.glob("**/sql/*.sql")}
 _INCLUDE = re.compile(r"\{\{(\w+)\}\}")
 
 
+def has_statement(name: str) -> bool:
+    """Whether SQL states the result of the job of this name."""
+    return name in _PATHS
+
+
 def statement(name: str) -> str:
     """The statement in ``<name>.sql``, with everything that it includes written out."""
-    path = next(_PACKAGE.glob(f"**/sql/{name}.sql"), None)
-    if path is None:
-        raise KeyError(f"no SQL statement is named {name}")
-    return _INCLUDE.sub(lambda match: f"(\n{statement(match[1])}\n)", path.read_text("utf-8").strip())
+    return _INCLUDE.sub(lambda match: f"(\n{statement(match[1])}\n)", _PATHS[name].read_text("utf-8").strip())
