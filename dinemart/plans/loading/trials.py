@@ -7,6 +7,7 @@ stored tables and the feeds' landing tables, and is never changed.
 from __future__ import annotations
 
 import uuid
+from dataclasses import replace
 from datetime import datetime
 from functools import partial
 
@@ -52,7 +53,8 @@ TRIAL_LOAD_TIME = datetime(2020, 6, 8, 2)
 
 def warehouse_init(spark: SparkSession, snapshot: str) -> DataFrame:
     """Reset a filled warehouse and describe the seven empty tables, column by column."""
-    warehouse = Warehouse.scratch_copy(spark, snapshot, WAREHOUSE_TABLES)
+    # Rows that are about to be dropped need not be sorted into partitions first.
+    warehouse = Warehouse.scratch_copy(spark, snapshot, [replace(spec, partition_by=()) for spec in WAREHOUSE_TABLES])
     database = f"trial_{uuid.uuid4().hex}"
     try:
         initialise_warehouse(spark, warehouse.location, database)
@@ -63,14 +65,14 @@ def warehouse_init(spark: SparkSession, snapshot: str) -> DataFrame:
 
 def place_details_load(spark: SparkSession, snapshot: str) -> DataFrame:
     """Run the place job on the pending place files and return all rows of the three place tables."""
-    warehouse = Warehouse.scratch_copy(spark, snapshot, PLACE_LISTS)
+    warehouse = Warehouse.scratch_clone(spark, snapshot, PLACE_LISTS)
     load_place_feed(spark, _write_feed(spark, snapshot, PLACE_FEED), warehouse.location, TRIAL_LOAD_TIME)
     return stacked_lists(spark, warehouse.location, PLACE_LISTS)
 
 
 def user_details_load(spark: SparkSession, snapshot: str) -> DataFrame:
     """Run the user job on the pending user files and count each user's rows in its four tables."""
-    warehouse = Warehouse.scratch_copy(spark, snapshot, USER_TABLES)
+    warehouse = Warehouse.scratch_clone(spark, snapshot, USER_TABLES)
     load_user_feed(spark, _write_feed(spark, snapshot, USER_FEED), warehouse.location, TRIAL_LOAD_TIME)
     counted = {
         "profile_rows": USER_PROFILES,
@@ -86,7 +88,7 @@ def user_details_load(spark: SparkSession, snapshot: str) -> DataFrame:
 
 def user_profiles_upsert(spark: SparkSession, snapshot: str) -> DataFrame:
     """Load the profiles of all landed user documents as one batch and return the profile table."""
-    load = Load(Warehouse.scratch_copy(spark, snapshot, [USER_PROFILES]), TRIAL_LOAD_TIME)
+    load = Load(Warehouse.scratch_clone(spark, snapshot, [USER_PROFILES]), TRIAL_LOAD_TIME)
     documents = read_table(spark, snapshot, USER_DETAILS)
     load.quarantine_unidentified(USER_FEED, documents)
     load.profiles(identified_users(documents))
@@ -95,7 +97,7 @@ def user_profiles_upsert(spark: SparkSession, snapshot: str) -> DataFrame:
 
 def user_preferences_upsert(spark: SparkSession, snapshot: str) -> DataFrame:
     """Load the two lists of all landed user documents as one batch and return both tables."""
-    load = Load(Warehouse.scratch_copy(spark, snapshot, USER_LISTS), TRIAL_LOAD_TIME)
+    load = Load(Warehouse.scratch_clone(spark, snapshot, USER_LISTS), TRIAL_LOAD_TIME)
     documents = read_table(spark, snapshot, USER_DETAILS)
     load.quarantine_unidentified(USER_FEED, documents)
     load.lists(identified_users(documents), USER_LISTS)
@@ -104,7 +106,7 @@ def user_preferences_upsert(spark: SparkSession, snapshot: str) -> DataFrame:
 
 def visit_fact_append(spark: SparkSession, snapshot: str, load_time: datetime = TRIAL_LOAD_TIME) -> DataFrame:
     """Load the visits of all landed user documents as one batch and return those that were appended."""
-    load = Load(Warehouse.scratch_copy(spark, snapshot, [VISITS]), load_time)
+    load = Load(Warehouse.scratch_clone(spark, snapshot, [VISITS]), load_time)
     load.visits(read_table(spark, snapshot, USER_DETAILS))
     return appended_visits(load.warehouse, snapshot, load_time)
 
@@ -118,7 +120,7 @@ def appended_visits(warehouse: Warehouse, snapshot: str, load_time: datetime) ->
 
 def scheduled_load_cycle(spark: SparkSession, snapshot: str) -> DataFrame:
     """Run the load cycle twice on the same pending files and report what happened to each table."""
-    warehouse = Warehouse.scratch_copy(spark, snapshot, WAREHOUSE_TABLES)
+    warehouse = Warehouse.scratch_clone(spark, snapshot, WAREHOUSE_TABLES)
     bucket = new_scratch_folder(spark, "bucket")
     write_pending_objects(read_table(spark, snapshot, BUCKET_LINES), bucket)
     first_run = run_load_cycle(spark, bucket, warehouse.location, TRIAL_LOAD_TIME)
@@ -146,7 +148,7 @@ def first_load_to_top_places(spark: SparkSession, snapshot: str) -> DataFrame:
 
 def deliveries_backfill(spark: SparkSession, snapshot: str) -> DataFrame:
     """Backfill all landed deliveries and return both preference tables, with each row's delivery."""
-    warehouse = Warehouse.scratch_copy(spark, snapshot, USER_LISTS)
+    warehouse = Warehouse.scratch_clone(spark, snapshot, USER_LISTS)
     documents = read_table(spark, snapshot, USER_DETAILS)
     backfill_preferences(documents, warehouse.location)
     delivered = union_all(stacked_list_rows(latest_preferences(documents, s), s) for s in USER_LISTS)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -26,11 +28,14 @@ class StoragePath:
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 
-    def make_folder(self) -> None:
-        self._file_system.mkdirs(self._path)
+    def write_text(self, text: str = "") -> None:
+        """Write a small marker file."""
+        with closing(self._file_system.create(self._path, True)) as file:
+            file.write(text.encode())
 
-    def touch(self) -> None:
-        self._file_system.create(self._path, True).close()
+    def read_text(self) -> str:
+        with closing(self._file_system.open(self._path)) as file:
+            return file.readAllBytes().decode()
 
     def rename(self, target: StoragePath) -> None:
         if not self._file_system.rename(self._path, target._path):

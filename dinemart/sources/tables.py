@@ -17,6 +17,9 @@ from dinemart.sources.storage import StoragePath
 _READY = {"static": "_REPLACES_TABLE", "dynamic": "_REPLACES_PARTITIONS"}
 _PUBLISHED = "_PUBLISHED"
 
+# Marker file of a shallow clone. It holds the path of the table whose files the clone shares.
+_CLONE_OF = "_CLONE_OF"
+
 
 def read_table(spark: SparkSession, location: str, spec: TableSpec) -> DataFrame:
     """Read one table of a warehouse or snapshot with its declared schema."""
@@ -45,7 +48,8 @@ class Table:
         """The stored rows. Fails rather than return a table that is half replaced."""
         if self._unpublished_mode():
             raise RuntimeError(f"{self.path} is being replaced; if its job has stopped, run the job again")
-        return self._read(self.path)
+        own, source = self._read(self.path), self._clone_source()
+        return self._read(source).unionByName(own) if source else own
 
     def read_partitions(self, rows: DataFrame) -> DataFrame:
         """The stored rows of just those partitions in which ``rows`` belong.
@@ -70,6 +74,18 @@ class Table:
             rows = self.spark.range(0).select(*(F.lit(None).alias(name) for name in self.spec.columns))
         self._write(rows, "overwrite")
 
+    def create_clone(self, source: Table) -> None:
+        """Start a new table with the rows of ``source``, sharing its files in place of copying them.
+
+        All changes go to the clone's own folder. ``source`` must stay as it is until the clone has
+        been replaced as a whole, which ends the sharing.
+        """
+        if self.exists():
+            raise FileExistsError(f"{self.path} exists already")
+        if source._clone_source() or source._unpublished_mode():
+            raise RuntimeError(f"{source.path} does not hold all of its rows itself")
+        (StoragePath(self.spark, self.path) / _CLONE_OF).write_text(source.path)
+
     def append(self, rows: DataFrame) -> None:
         """Add rows as new files; stored files are not touched."""
         self._write(rows, "append")
@@ -83,6 +99,8 @@ class Table:
 
         With ``file_no``, the rows of a partition that agree in it end up in one file.
         """
+        if self._clone_source():
+            raise RuntimeError(f"{self.path} is a shallow clone, whose shared partitions cannot be replaced")
         self._replace(rows, "dynamic", file_no)
 
     def recover(self) -> None:
@@ -102,7 +120,7 @@ class Table:
         rows.select(*self._typed(self.spec.columns), *layout).write.mode("overwrite").parquet(
             str(self.staging)
         )
-        (self.staging / _READY[mode]).touch()
+        (self.staging / _READY[mode]).write_text()
 
     def _publish(self, mode: str) -> None:
         self._write(self.spark.read.parquet(str(self.staging)), "overwrite", mode)
@@ -117,6 +135,10 @@ class Table:
             return None
         return next((mode for mode, marker in _READY.items() if (self.staging / marker).exists()), None)
 
+    def _clone_source(self) -> str | None:
+        marker = StoragePath(self.spark, f"{self.path}/{_CLONE_OF}")
+        return marker.read_text() if marker.exists() else None
+
     def _read(self, path: str) -> DataFrame:
         return self.spark.read.schema(self.spec.schema).parquet(path)
 

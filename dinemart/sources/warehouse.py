@@ -30,9 +30,20 @@ class Warehouse:
         """A new warehouse without tables, in the shared folder."""
         return cls(spark, new_scratch_folder(spark, "warehouse"))
 
+    @classmethod
+    def scratch_clone(cls, spark: SparkSession, snapshot: str, specs: Iterable[TableSpec]) -> Warehouse:
+        """A private copy-on-write copy of some tables of ``snapshot``, on which to try a load without risk.
+
+        It costs nothing to make, so trying a small delivery never rewrites the whole visit history.
+        """
+        warehouse = cls.scratch(spark)
+        for spec in specs:
+            warehouse.table(spec).create_clone(Table(spark, snapshot, spec))
+        return warehouse
+
     @classmethod
     def scratch_copy(cls, spark: SparkSession, snapshot: str, specs: Iterable[TableSpec]) -> Warehouse:
-        """A private copy of some tables of ``snapshot``, on which a job can be tried without risk."""
+        """Like ``scratch_clone``, but with files of its own, for trying a job that rewrites stored files."""
         warehouse = cls.scratch(spark)
 
         def copy(spec: TableSpec) -> None:

@@ -57,7 +57,7 @@ _ARRIVAL_TIME = {
 
 def stream_pending_intake(spark: SparkSession, snapshot: str) -> DataFrame:
     """Replay the bucket's uploads through the intake and return its log."""
-    warehouse = Warehouse.scratch_copy(spark, snapshot, WAREHOUSE_TABLES)
+    warehouse = Warehouse.scratch_clone(spark, snapshot, WAREHOUSE_TABLES)
     bucket = new_scratch_folder(spark, "bucket")
     for uploads in _waves(spark, snapshot, BUCKET_LINES):
         write_pending_objects(uploads, bucket)
@@ -119,7 +119,7 @@ def _replay(
     start: Callable[..., StreamingQuery],
 ) -> Warehouse:
     """Run ``start(*streams, location)`` once per wave, on a warehouse that begins with the ``stored`` tables."""
-    warehouse = Warehouse.scratch_copy(spark, snapshot, stored)
+    warehouse = Warehouse.scratch_clone(spark, snapshot, stored)
     inboxes = [new_scratch_folder(spark, spec.name) for spec in streamed]
     for wave in zip(*(_waves(spark, snapshot, spec) for spec in streamed), strict=True):
         for rows, inbox in zip(wave, inboxes, strict=True):
