@@ -30,8 +30,11 @@ def read_pending_lines(spark: SparkSession, bucket: str) -> DataFrame:
 
     A filter on the key is applied to the file listing, so files that it rules out are never opened.
     """
-    folder = StoragePath(spark, bucket) / PENDING_PREFIX
-    return _keyed_lines(spark.read.options(**_TEXT_OPTIONS).text(str(folder)), folder)
+    root = StoragePath(spark, bucket)
+    folder = root / PENDING_PREFIX
+    # In an object store, a prefix without objects does not exist. Only a missing bucket is an error.
+    paths = [] if root.exists() and not folder.exists() else [str(folder)]
+    return _keyed_lines(spark.read.options(**_TEXT_OPTIONS).text(paths), folder)
 
 
 def stream_pending_lines(spark: SparkSession, bucket: str, max_files_per_batch: int | None) -> DataFrame:

@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame
 
 from dinemart.statements import statement
 
+# Each stored visit once under every known cuisine of its place.
+CUISINE_VISITS = f"(FROM fct_visits JOIN ({statement('known_place_cuisines')}) USING (place_id))"
+
 
 def run_sql(location: str | Path, sql: str) -> pa.Table:
     """Run a statement over the tables of a location, each a view under its own name."""
