@@ -1,8 +1,13 @@
-"""Groups of users who eat out together."""
+"""Groups of users who eat out together.
+
+Users share a bill when they are at one place in the same second, and are companions if they do so on
+three dates. The few guests at a table are simply paired. But a second can also hold a crowd, such as
+midnight at a busy place whose source sends no time, and a crowd is never paired guest by guest.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dinemart.functions.times import whole_seconds
@@ -11,18 +16,21 @@ from dinemart.operators.joins import join_lookup, union_all, with_group_size
 from dinemart.operators.pairs import both_ways, pairs_within
 from dinemart.operators.ranking import top_per_group
 from dinemart.plans.views import visits_with
-from dinemart.session import checkpoint
+from dinemart.session import materialise
 
 MIN_DATES_TOGETHER = 3
 
+# A bill with more guests than this is a crowd. The results do not depend on it.
+LARGEST_TABLE = 16
+
 _BILL = ("place_id", "visit_date", "second")
 
 
-def dining_circles(spark: SparkSession, location: str) -> DataFrame:
+def dining_circles(spark: SparkSession, location: str, largest_table: int = LARGEST_TABLE) -> DataFrame:
     """Each user with a companion, and the circle that chains of companions put them in."""
-    links = checkpoint(companions(spark, location))
-    members = connected_components(links).select(F.col("node").alias("user_id"), F.col("component").alias("circle_id"))
-    degrees = both_ways(links).groupBy(F.col("a").alias("user_id")).agg(F.count("*").alias("companion_count"))
+    ties = materialise(_ties(materialise(_shared_seats(spark, location)), largest_table))
+    members = connected_components(ties).select(F.col("node").alias("user_id"), F.col("component").alias("circle_id"))
+    degrees = ties.groupBy(F.col("a").alias("user_id")).agg(F.sum("companions").alias("companion_count"))
     return (
         with_group_size(members, ["circle_id"], "circle_size")
         .join(degrees, "user_id")
@@ -30,40 +38,100 @@ def dining_circles(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
-def companions(spark: SparkSession, location: str) -> DataFrame:
-    """Pairs of users, ``a`` below ``b``, who share a bill on at least three dates.
-
-    Users share a bill when they are at one place in the same second. Some seconds are crowded by
-    accident, such as midnight for sources that send no time. Companions share bills on three dates,
-    so they still meet if each user's two most crowded dates are held back. Only pairs that meet are
-    then checked against the bills held back, and a crowd is never paired up for its own sake.
-    """
+def _shared_seats(spark: SparkSession, location: str) -> DataFrame:
+    """Each ``user_id`` once per ``bill`` that has several guests. Bills sort by their guests, then by lot."""
     seats = (
         visits_with(spark, location, "user_id", "place_id", "visit_date", "visit_time")
         .select("user_id", "place_id", "visit_date", whole_seconds("visit_time").alias("second"))
         .distinct()
     )
-    parties = seats.groupBy(*_BILL).count().where(F.col("count") > 1)
-    shared = checkpoint(join_lookup(seats, parties, _BILL).select("user_id", F.struct("count", *_BILL).alias("bill")))
-
-    dates = shared.groupBy("user_id", "bill.visit_date").agg(F.max("bill").alias("limit"))
-    limits = top_per_group(dates, ["user_id"], [F.desc("limit")], MIN_DATES_TOGETHER, "_rank")
-    regulars = checkpoint(
-        join_lookup(shared, limits.where(F.col("_rank") == MIN_DATES_TOGETHER), "user_id").select(
-            "user_id", "bill", (F.col("bill") > F.col("limit")).alias("held_back")
-        )
+    parties = seats.groupBy(*_BILL).agg(F.count("*").alias("guests")).where(F.col("guests") > 1)
+    bill = F.struct("guests", F.hash(*_BILL).alias("lot"), *_BILL)
+    return join_lookup(seats, parties, _BILL).select("user_id", bill.alias("bill"))
+
+
+def _ties(seats: DataFrame, largest_table: int) -> DataFrame:
+    """Links from user ``a`` to user ``b`` that span the circles. Each stands for some ``companions`` of ``a``."""
+    is_crowd = F.col("bill.guests") > largest_table
+    tablemates = (
+        pairs_within(seats.where(~is_crowd), ["bill"], "user_id")
+        .groupBy(F.col("a.user_id").alias("a"), F.col("b.user_id").alias("b"))
+        .agg(F.collect_set("bill.visit_date").alias("dates"))
     )
+    crowds = seats.where(is_crowd)
+    if crowds.isEmpty():
+        return _single_ties(tablemates)
+
+    troupes = materialise(_troupes(crowds))
+    tablemates = materialise(_with_troupe_pair(tablemates, troupes))
+    leaders = troupes.where(F.col("user_id") == F.col("troupe.leader"))
+    troupe_seats = materialise(join_lookup(crowds, leaders, "user_id").drop("user_id"))
+    pairs = union_all([_likely_troupe_pairs(troupe_seats), tablemates.select("low", "high").dropna()]).distinct()
+    in_crowds = materialise(_crowd_dates(pairs, troupe_seats))
 
-    meetings = pairs_within(regulars.where(~F.col("held_back")), ["bill"], "user_id")
-    met = checkpoint(
-        meetings.select(F.col("a.user_id").alias("a"), F.col("b.user_id").alias("b"), "bill.visit_date").distinct()
+    # Tablemates who are companions through the crowds alone are counted with their troupes.
+    others = (
+        join_lookup(tablemates, in_crowds, ["low", "high"], "left")
+        .withColumn("crowd_dates", F.coalesce("crowd_dates", F.array()))
+        .where(~_are_enough("crowd_dates"))
+        .withColumn("dates", F.array_union("dates", "crowd_dates"))
     )
-    held_back = regulars.where("held_back").select(F.col("user_id").alias("a"), "bill")
-    also_met = join_lookup(
-        join_lookup(both_ways(met.select("a", "b").distinct()), held_back, "a"),
-        regulars.select(F.col("user_id").alias("b"), "bill"),
-        ["b", "bill"],
-        "left_semi",
-    ).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "bill.visit_date")
-    together = union_all([met, also_met]).groupBy("a", "b").agg(F.size(F.collect_set("visit_date")).alias("dates"))
-    return together.where(F.col("dates") >= MIN_DATES_TOGETHER).select("a", "b")
+    return union_all([_single_ties(others), _troupe_ties(in_crowds.where(_are_enough("crowd_dates")), troupes)])
+
+
+def _single_ties(pairs: DataFrame) -> DataFrame:
+    return both_ways(pairs.where(_are_enough("dates")).select("a", "b")).withColumn("companions", F.lit(1))
+
+
+def _troupes(crowds: DataFrame) -> DataFrame:
+    """Each user's ``troupe``: all users who were in exactly the same crowds, as a 128-bit hash tells.
+
+    A troupe is a struct of its number of ``bills``, its lowest id as ``leader``, and its ``members``.
+    """
+    hashes = (F.bit_xor(F.xxhash64(F.lit(seed), "bill")) for seed in (1, 2))
+    users = crowds.groupBy("user_id").agg(F.count("*").alias("bills"), F.array(*hashes).alias("crowds"))
+    troupe = F.struct("bills", F.min("user_id").alias("leader"), F.count("*").alias("members"))
+    troupes = users.groupBy("bills", "crowds").agg(troupe.alias("troupe"))
+    return join_lookup(users, troupes, ["bills", "crowds"]).select("user_id", "troupe")
+
+
+def _with_troupe_pair(pairs: DataFrame, troupes: DataFrame) -> DataFrame:
+    """Add the users' troupes as ``low`` and ``high``. ``low`` is null unless both users have one."""
+    for side in "ab":
+        pairs = join_lookup(pairs, troupes.toDF(side, f"troupe_{side}"), side, "left")
+    low, high = (F.sort_array(F.array("troupe_a", "troupe_b"))[index] for index in range(2))
+    return pairs.select("a", "b", "dates", low.alias("low"), high.alias("high"))
+
+
+def _likely_troupe_pairs(seats: DataFrame) -> DataFrame:
+    """The pairs of troupes, ``low`` and ``high``, that may share crowds on three dates; also with themselves.
+
+    Such troupes still meet if each leaves out its two most crowded dates, so those pair nobody.
+    """
+    dates = seats.groupBy("troupe", "bill.visit_date").agg(F.max("bill").alias("limit"))
+    ranked = top_per_group(dates, ["troupe"], [F.desc("limit")], MIN_DATES_TOGETHER, "rank")
+    limits = ranked.where(F.col("rank") == MIN_DATES_TOGETHER)
+    kept = join_lookup(seats, limits, "troupe").where(F.col("bill") <= F.col("limit")).select("troupe", "bill")
+    meetings = pairs_within(kept, ["bill"], "troupe").select("a.troupe", "b.troupe")
+    return meetings.union(limits.select("troupe", "troupe")).toDF("low", "high")
+
+
+def _crowd_dates(pairs: DataFrame, seats: DataFrame) -> DataFrame:
+    """The dates on which two troupes shared a crowd, looked up from the one with fewer bills."""
+    bills = join_lookup(pairs, seats.withColumnRenamed("troupe", "low"), "low")
+    shared = join_lookup(bills, seats.withColumnRenamed("troupe", "high"), ["high", "bill"], "left_semi")
+    return shared.groupBy("low", "high").agg(F.collect_set("bill.visit_date").alias("crowd_dates"))
+
+
+def _troupe_ties(companions: DataFrame, troupes: DataFrame) -> DataFrame:
+    """Tie the leaders of companion troupes to each other, and every member to their own leader."""
+    low, high = F.col("low"), F.col("high")
+    directed = both_ways(companions.select("low", "high"), "low", "high").distinct()
+    others = F.sum(high["members"] - (low == high).cast("int"))
+    reach = directed.groupBy(low.alias("troupe")).agg(others.alias("companions"))
+    members = join_lookup(troupes, reach, "troupe").select("user_id", "troupe.leader", "companions")
+    return members.union(companions.select("low.leader", "high.leader", F.lit(0))).toDF("a", "b", "companions")
+
+
+def _are_enough(dates: str) -> Column:
+    return F.size(dates) >= MIN_DATES_TOGETHER

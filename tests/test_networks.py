@@ -67,6 +67,21 @@ def test_a_crowded_second_counts_but_makes_no_circle(spark, snapshot):
     assert_same_rows(dining_circles(spark, location), [("U1", "U1", 2, 1), ("U2", "U1", 2, 1)])
 
 
+def test_a_group_of_copies_is_one_circle_without_being_paired(spark, snapshot):
+    users = [f"U{number:05}" for number in range(30_000)]
+    location = snapshot(fct_visits=[visit(user, 7, f"2020-05-0{day}") for user in users for day in (1, 2, 3, 4)])
+    assert_same_rows(dining_circles(spark, location), [(user, "U00000", 30_000, 29_999) for user in users])
+
+
+@pytest.mark.parametrize("largest_table", [1, 6])
+def test_circles_are_exact_wherever_tables_end_and_crowds_begin(spark, snapshot, largest_table):
+    draw, bills = Random(8), [(place, f"2020-05-0{day}") for place in range(9) for day in range(1, 7)]
+    habits = [draw.sample(bills, draw.randrange(1, 9)) for _ in range(50)]
+    seats = [(f"U{number}", *bill) for number in range(70) for bill in (*draw.choice(habits), draw.choice(bills))]
+    location = snapshot(fct_visits=[visit(*seat) for seat in (*seats, *seats[:9], (None, *bills[0]))])
+    assert_matches_statement(dining_circles(spark, location, largest_table), location, "dining_circles")
+
+
 def test_neighbours_with_short_and_long_lists_of_favourites(spark, snapshot):
     draw, users = Random(5), [f"U{number}" for number in range(60)]
     location = snapshot(
