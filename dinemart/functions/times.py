@@ -51,12 +51,16 @@ def month_start() -> Column:
     return F.trunc("visit_date", "month").alias("month_start")
 
 
-def average_gap_hours() -> Column:
-    """Aggregate: mean hours between a group's consecutive visit times, each cut to whole seconds.
+def mean_gap_hours(first: Column, last: Column, count: Column) -> Column:
+    """Mean hours between neighbours among ``count`` times, each cut to whole seconds; null under two.
 
     The gaps between sorted times add up to the last time minus the first, so their mean needs no
     sort and no window, and a busy guest's visits are combined before the shuffle.
     """
-    span = whole_seconds(F.max("visit_time")) - whole_seconds(F.min("visit_time"))
-    gaps = F.count("visit_time") - 1
-    return F.when(F.count("*") == 1, SINGLE_VISIT_GAP).when(gaps > 0, span / SECONDS_PER_HOUR / gaps)
+    return F.when(count > 1, (whole_seconds(last) - whole_seconds(first)) / SECONDS_PER_HOUR / (count - 1))
+
+
+def average_gap_hours() -> Column:
+    """Aggregate: the mean gap between a group's visits, or the marker for a single visit."""
+    gap = mean_gap_hours(F.min("visit_time"), F.max("visit_time"), F.count("visit_time"))
+    return F.when(F.count("*") == 1, SINGLE_VISIT_GAP).otherwise(gap)

@@ -22,7 +22,7 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
-# The streamed reports never expire a key, so on a cluster their state belongs on disk, not on the heap.
+# The streamed leaderboard never expires a place, so on a cluster its state belongs on disk, not on the heap.
 LARGE_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

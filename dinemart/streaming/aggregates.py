@@ -1,43 +1,67 @@
 """Reports that are kept current from a stream of visits.
 
-A visit counts however late it comes, so there is no watermark, and the state holds one small row per
-result row. Each batch writes whole values, never increments, so a replay cannot count anything twice.
+A visit counts however late it comes, so no watermark could ever expire state. The leaderboard needs
+one row per place, which Spark's state store holds. The other two reports grow with the history, so
+their own tables are their state: a batch is summed up and merged into the weeks that it touches.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from dinemart.functions.numbers import total_sales
-from dinemart.functions.times import average_gap_hours
-from dinemart.operators.joins import join_lookup
-from dinemart.operators.upsert import replace_by_key
+from dinemart.functions.numbers import bill, to_cents
+from dinemart.functions.times import SINGLE_VISIT_GAP, mean_gap_hours
+from dinemart.operators.joins import join_lookup, union_all
 from dinemart.plans.sales.rankings import TOP_PLACES, leaderboard, place_sales
 from dinemart.plans.views import value_sets
 from dinemart.schemas import BIGINT, DATE, DOUBLE, INT, PLACE_CUISINES, STRING, TIMESTAMP, UNKNOWN, TableSpec, struct_of
+from dinemart.session import materialise
 from dinemart.sources.warehouse import Warehouse
 from dinemart.streaming.runner import start_stream
 
 WINDOW_LENGTH = "2 hours"
 
+# Columns that start with an underscore only serve the merging of later batches.
 TOP_PLACES_NOW = TableSpec("top_places", struct_of(cuisine=STRING, sales_rank=INT, place_id=BIGINT, total_sales=DOUBLE))
 CUISINE_WINDOWS = TableSpec(
     "cuisine_sales_windows",
-    struct_of(window_start=TIMESTAMP, cuisine=STRING, visit_count=BIGINT, total_sales=DOUBLE, week=DATE),
+    struct_of(
+        window_start=TIMESTAMP,
+        cuisine=STRING,
+        visit_count=BIGINT,
+        total_sales=DOUBLE,
+        _unrounded_sales=DOUBLE,
+        _batch_id=STRING,
+        week=DATE,
+    ),
     partition_by=("week",),
 )
 VISIT_GAPS = TableSpec(
     "visit_gaps",
-    struct_of(user_id=STRING, visit_date=DATE, visit_count=BIGINT, avg_hrs=DOUBLE, week=DATE),
+    struct_of(
+        user_id=STRING,
+        visit_date=DATE,
+        visit_count=BIGINT,
+        avg_hrs=DOUBLE,
+        _first_time=TIMESTAMP,
+        _last_time=TIMESTAMP,
+        _batch_id=STRING,
+        week=DATE,
+    ),
     partition_by=("week",),
 )
 
 
+def current_report(warehouse: Warehouse, spec: TableSpec) -> DataFrame:
+    """A streamed report as it stands, without the columns that only serve its upkeep."""
+    return warehouse.read(spec).drop(*spec.partition_by, *(name for name in spec.columns if name.startswith("_")))
+
+
 def start_top_places(visits: DataFrame, location: str, interval: str | None = None) -> StreamingQuery:
     """Publish each cuisine's three best-selling places after every batch.
 
@@ -55,39 +79,74 @@ def start_top_places(visits: DataFrame, location: str, interval: str | None = No
 
 def start_cuisine_windows(visits: DataFrame, location: str, interval: str | None = None) -> StreamingQuery:
     """Keep visits and sales per cuisine in two-hour windows of visit time, correcting old windows."""
-    spark = visits.sparkSession
-    cuisines = value_sets(spark, location, PLACE_CUISINES, "cuisines")
-    windows = (
-        join_lookup(visits.dropna(subset="visit_time"), cuisines, "place_id", "left")
-        .withColumn("cuisine", F.explode(F.coalesce("cuisines", F.array(F.lit(UNKNOWN)))))
-        .groupBy(F.window("visit_time", WINDOW_LENGTH), "cuisine")
-        .agg(F.count("*").alias("visit_count"), total_sales().alias("total_sales"))
-        .withColumn("window_start", F.col("window.start"))
-        .withColumn("week", F.trunc(F.col("window_start").cast("date"), "week"))
-    )
-    return _start_upserts(windows, Warehouse(spark, location), CUISINE_WINDOWS, ["window_start", "cuisine"], interval)
+    timed = visits.dropna(subset="visit_time").select("place_id", "visit_time", "sales_amount")
+    return _start_merges(timed, location, CUISINE_WINDOWS, partial(_windows_of, location), _merge_windows, interval)
 
 
 def start_visit_gaps(visits: DataFrame, location: str, interval: str | None = None) -> StreamingQuery:
     """Keep each guest's average hours between same-day visits, from visits that arrive in any order."""
-    key = ["user_id", "visit_date"]
-    gaps = (
-        visits.dropna(subset=[*key, "visit_time"])
-        .groupBy(*key)
-        .agg(F.count("*").alias("visit_count"), average_gap_hours().alias("avg_hrs"))
-        .withColumn("week", F.trunc("visit_date", "week"))
-    )
-    return _start_upserts(gaps, Warehouse(visits.sparkSession, location), VISIT_GAPS, key, interval)
+    timed = visits.select("user_id", "visit_date", "visit_time").dropna()
+    return _start_merges(timed, location, VISIT_GAPS, _days_out_of, _merge_days_out, interval)
 
 
-def _start_upserts(
-    results: DataFrame, warehouse: Warehouse, spec: TableSpec, key: Sequence[str], interval: str | None
+def _start_merges(
+    visits: DataFrame,
+    location: str,
+    spec: TableSpec,
+    summarise: Callable[[DataFrame], DataFrame],
+    merge: Callable[[DataFrame], DataFrame],
+    interval: str | None,
 ) -> StreamingQuery:
+    """After each batch, ``merge`` the summary of its visits with the stored rows of the same weeks.
+
+    The weeks of a batch are replaced all or none, and bear its id. So a replayed batch finds its own
+    id and is not counted again.
+    """
+    warehouse = Warehouse(visits.sparkSession, location)
     warehouse.ensure_table(spec)
-    return start_stream(results, warehouse, spec.name, partial(_upsert, warehouse, spec, key), "update", interval)
 
+    def write_batch(batch: DataFrame, batch_id: str) -> None:
+        table, summary = warehouse.table(spec), materialise(summarise(batch))
+        stored = table.read_partitions(summary)
+        if stored.where(F.col("_batch_id") == batch_id).isEmpty():
+            table.replace_partitions(merge(union_all([stored, summary])).withColumn("_batch_id", F.lit(batch_id)))
 
-def _upsert(warehouse: Warehouse, spec: TableSpec, key: Sequence[str], changed: DataFrame, _batch_id: str) -> None:
-    """Write a batch's changed rows, rewriting only the partitions that they fall in."""
-    table = warehouse.table(spec)
-    table.replace_partitions(replace_by_key(table.read_partitions(changed), changed, key))
+    return start_stream(visits, warehouse, spec.name, write_batch, interval=interval)
+
+
+def _windows_of(location: str, visits: DataFrame) -> DataFrame:
+    """Visits are summed per place and window before they meet the cuisines, so no place is a hot key."""
+    places = visits.groupBy(F.window("visit_time", WINDOW_LENGTH), "place_id").agg(
+        F.count("*").alias("visit_count"), F.sum(bill()).alias("_unrounded_sales")
+    )
+    cuisines = value_sets(visits.sparkSession, location, PLACE_CUISINES, "cuisines")
+    return _merge_windows(
+        join_lookup(places, cuisines, "place_id", "left")
+        .withColumn("window_start", F.col("window.start"))
+        .withColumn("cuisine", F.explode(F.coalesce("cuisines", F.array(F.lit(UNKNOWN)))))
+    )
+
+
+def _merge_windows(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("window_start", "cuisine").agg(
+        F.sum("visit_count").alias("visit_count"),
+        to_cents(F.sum("_unrounded_sales")).alias("total_sales"),
+        F.sum("_unrounded_sales").alias("_unrounded_sales"),
+        F.trunc(F.col("window_start").cast("date"), "week").alias("week"),
+    )
+
+
+def _days_out_of(visits: DataFrame) -> DataFrame:
+    time = F.col("visit_time")
+    return _merge_days_out(visits.withColumns({"visit_count": F.lit(1), "_first_time": time, "_last_time": time}))
+
+
+def _merge_days_out(parts: DataFrame) -> DataFrame:
+    count, first, last = F.sum("visit_count"), F.min("_first_time"), F.max("_last_time")
+    return parts.groupBy("user_id", "visit_date").agg(
+        count.alias("visit_count"),
+        F.when(count == 1, SINGLE_VISIT_GAP).otherwise(mean_gap_hours(first, last, count)).alias("avg_hrs"),
+        first.alias("_first_time"),
+        last.alias("_last_time"),
+        F.trunc("visit_date", "week").alias("week"),
+    )

@@ -36,6 +36,7 @@ from dinemart.streaming.aggregates import (
     CUISINE_WINDOWS,
     TOP_PLACES_NOW,
     VISIT_GAPS,
+    current_report,
     start_cuisine_windows,
     start_top_places,
     start_visit_gaps,
@@ -96,13 +97,13 @@ def stream_top_places(spark: SparkSession, snapshot: str) -> DataFrame:
 def stream_cuisine_sales_windows(spark: SparkSession, snapshot: str) -> DataFrame:
     """Replay the visits and return the final two-hour windows."""
     warehouse = _replay(spark, snapshot, [VISITS], [PLACE_CUISINES], start_cuisine_windows)
-    return warehouse.read(CUISINE_WINDOWS).drop(*CUISINE_WINDOWS.partition_by)
+    return current_report(warehouse, CUISINE_WINDOWS)
 
 
 def stream_visit_gaps(spark: SparkSession, snapshot: str) -> DataFrame:
     """Replay the visits and return each guest's final average gap per day."""
     warehouse = _replay(spark, snapshot, [VISITS], [], start_visit_gaps)
-    return warehouse.read(VISIT_GAPS).drop(*VISIT_GAPS.partition_by)
+    return current_report(warehouse, VISIT_GAPS)
 
 
 def stream_unlisted_place_alerts(spark: SparkSession, snapshot: str) -> DataFrame:

@@ -8,14 +8,15 @@ import pytest
 from dinemart.plans.views import stacked_lists
 from dinemart.schemas import PLACE_CUISINES, PLACE_DETAILS, PLACE_LISTS, USER_DETAILS, USER_PROFILES, VISITS
 from dinemart.session import LARGE_STATE_SETTINGS
+from dinemart.sources.tables import Table
 from dinemart.sources.warehouse import QUARANTINE, Warehouse
 from dinemart.streaming import aggregates
 from dinemart.streaming.alerts import ALERTS, start_unlisted_place_alerts
 from dinemart.streaming.documents import start_place_upserts
 from dinemart.streaming.intake import intake_log, start_intake
-from dinemart.streaming.runner import stream_table_files
+from dinemart.streaming.runner import start_stream, stream_table_files
 from tests.comparing import assert_matches_statement, assert_same_rows
-from tests.snapshots import write_lines, write_rows
+from tests.snapshots import visit, write_lines, write_rows
 
 
 def forget_commit(warehouse, batch_no):
@@ -66,7 +67,37 @@ def test_reports_with_state_on_disk(spark, odd, tmp_path, name, start, spec):
     for setting in LARGE_STATE_SETTINGS.items():
         session.conf.set(*setting)
     warehouse = run_shuffled_with_replay(session, odd, tmp_path, [VISITS], [PLACE_CUISINES], start)
-    assert_matches_statement(warehouse.read(spec).drop(*spec.partition_by), odd, name)
+    assert_matches_statement(aggregates.current_report(warehouse, spec), odd, name)
+
+
+def test_a_batch_that_stops_while_publishing_counts_once(spark, warehouse, tmp_path, monkeypatch):
+    def deliver(hour):
+        write_rows(tmp_path / "inbox" / f"{hour}.parquet", VISITS, [visit("U1", 7, f"2020-05-10 {hour}:00")])
+        visits = stream_table_files(spark, str(tmp_path / "inbox"), VISITS)
+        aggregates.start_visit_gaps(visits, warehouse.location).awaitTermination()
+
+    def stop(*_):
+        raise InterruptedError
+
+    deliver(20)
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="InterruptedError"):
+        patch.setattr(Table, "_write", stop)
+        deliver(12)
+    deliver(15)
+    gaps = aggregates.current_report(warehouse, aggregates.VISIT_GAPS)
+    assert_same_rows(gaps.drop("visit_date"), [("U1", 3, 4.0)])
+
+
+def test_batches_can_split_hot_keys(spark, warehouse, tmp_path):
+    adaptive = []
+
+    def note_setting(batch, _batch_id):
+        adaptive.append(batch.sparkSession.conf.get("spark.sql.adaptive.enabled"))
+
+    write_rows(tmp_path / "inbox" / "0.parquet", VISITS, [visit("U1", 7)])
+    visits = stream_table_files(spark, str(tmp_path / "inbox"), VISITS)
+    start_stream(visits, warehouse, "probe", note_setting).awaitTermination()
+    assert adaptive == ["true"]
 
 
 def test_intake_takes_each_file_once(spark, bucket, warehouse):
