@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dinemart.operators.joins import join_lookup
@@ -12,21 +12,33 @@ from dinemart.operators.joins import join_lookup
 TILE_SIDE = 512
 
 
-def pairs_within(members: DataFrame, group: Sequence[str], member: str, tile_side: int = TILE_SIDE) -> DataFrame:
+def pairs_within(
+    members: DataFrame, group: Sequence[str], member: str, tile_side: int = TILE_SIDE, leads: Column | None = None
+) -> DataFrame:
     """The rows of each group in pairs, as structs ``a`` and ``b``, with ``a`` the lower in ``member``.
 
+    With ``leads``, only rows that pass this filter can be ``a``; a group without one costs nothing.
+
     The work is quadratic in a group's size, so callers first take out the groups that can be large,
     by a prefix filter or by handling them apart. Whatever is left is cut into square tiles, so that
     a group which is larger than expected is shared by many tasks and none of it is dropped.
     """
-    sizes = members.groupBy(*group).count().where(F.col("count") > 1)
-    blocks = sizes.select(*group, F.ceil(F.col("count") / tile_side).cast("int").alias("_blocks"))
+    leads = F.lit(True) if leads is None else leads
+    sizes = members.groupBy(*group).agg(F.count_if(leads).alias("_rows"), F.count("*").alias("_columns"))
+    blocks = sizes.where((F.col("_rows") > 0) & (F.col("_columns") > 1)).withColumns(
+        {name: F.ceil(F.col(name) / tile_side).cast("int") for name in ("_rows", "_columns")}
+    )
     blocked = join_lookup(members, blocks, group)
     whole_row = F.struct(*(name for name in members.columns if name not in group))
-    own_block = F.pmod(F.hash(member), F.col("_blocks"))
-    any_block = F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))
-    left = blocked.select(*group, whole_row.alias("a"), own_block.alias("_row"), any_block.alias("_column"))
-    right = blocked.select(*group, whole_row.alias("b"), any_block.alias("_row"), own_block.alias("_column"))
+
+    def own(axis: str) -> Column:
+        return F.pmod(F.hash(member), F.col(f"{axis}s")).alias(axis)
+
+    def every(axis: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(f"{axis}s") - 1)).alias(axis)
+
+    left = blocked.where(leads).select(*group, whole_row.alias("a"), own("_row"), every("_column"))
+    right = blocked.select(*group, whole_row.alias("b"), every("_row"), own("_column"))
     tiles = left.join(right.hint("shuffle_hash"), [*group, "_row", "_column"])
     return tiles.where(F.col("a")[member] < F.col("b")[member]).select(*group, "a", "b")
 

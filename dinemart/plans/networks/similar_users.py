@@ -5,64 +5,76 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dinemart.operators.joins import join_lookup
+from dinemart.operators.joins import join_lookup, with_group_size
 from dinemart.operators.pairs import pairs_within
 from dinemart.operators.ranking import with_running_totals
 from dinemart.plans.views import guests_of_places
-from dinemart.session import checkpoint
+from dinemart.session import materialise
 
 MIN_PLACES = 5
 
+_PAIR = ("smaller", "larger", "sizes")
+
 
 def approx_similar_users(spark: SparkSession, location: str) -> DataFrame:
     """Pairs of users, with five places or more each, who share at least half of all their places.
 
     Missing a few pairs would be acceptable, but prefix filtering (Xiao et al., 2008) misses none and
-    copes better with busy places than hashing does. With each user's places ordered from the rarest
-    to the busiest, two such users must share a place in the rarer half of both lists. So the busy
-    places, at which everyone would meet everyone, pair nobody.
+    copes better with busy places than hashing does. Jaccard similarity is at least 1/2 when three
+    times the shared places reach the sizes of the two lists together.
     """
-    visited = checkpoint(guests_of_places(spark, location))
-    crowds = visited.groupBy("place_id").agg(F.count("*").alias("guests"))
-    size, position = F.col("size"), F.col("position")
-    ordered = with_running_totals(
-        join_lookup(visited, crowds, "place_id"), ["user_id"], ["guests", "place_id"], {"position": F.lit(1)}
+    lists = materialise(_rarest_first(materialise(guests_of_places(spark, location))))
+    later_places = join_lookup(_candidates(lists), lists.withColumnRenamed("user_id", "smaller"), "smaller")
+    also_shared = join_lookup(
+        later_places.where(F.col("position") >= F.col("last_met")),
+        lists.select(F.col("user_id").alias("larger"), "place_id"),
+        ["larger", "place_id"],
+        "left_semi",
     )
-    lists = checkpoint(
-        ordered.select("user_id", "place_id", position, F.col("position_overall").alias("size")).where(
-            size >= MIN_PLACES
+    shared, sizes = F.col("shared_places"), F.col("sizes")
+    return (
+        also_shared.groupBy(*_PAIR)
+        .agg((F.max("met") - 1 + F.count("*")).alias("shared_places"))
+        .where(3 * shared >= sizes)
+        .select(
+            F.least("smaller", "larger").alias("user_a"),
+            F.greatest("smaller", "larger").alias("user_b"),
+            shared,
+            (shared / (sizes - shared)).alias("jaccard"),
         )
     )
 
-    size_a, size_b = F.col("size_a"), F.col("size_b")
-    meetings = pairs_within(lists.where(position <= F.floor(size / 2) + 1), ["place_id"], "user_id").select(
-        F.col("a.user_id").alias("user_a"),
-        F.col("b.user_id").alias("user_b"),
-        F.col("a.size").alias("size_a"),
-        F.col("b.size").alias("size_b"),
-        F.col("a.position").alias("position_a"),
-        F.least(F.col("a.size") - F.col("a.position"), F.col("b.size") - F.col("b.position")).alias("left"),
-    )
-    # Jaccard is at least 1/2 when three times the shared places reach the two sizes together.
-    pair = ["user_a", "user_b", "size_a", "size_b"]
-    candidates = (
-        meetings.where((2 * size_a >= size_b) & (2 * size_b >= size_a))
-        .groupBy(*pair)
-        .agg(F.count("*").alias("met"), F.max("position_a").alias("last_met"), F.min("left").alias("left"))
-        .where(3 * (F.col("met") + F.col("left")) >= size_a + size_b)
-    )
 
-    later_places = join_lookup(candidates, lists.drop("size").withColumnRenamed("user_id", "user_a"), "user_a")
-    also_shared = join_lookup(
-        later_places.where(position >= F.col("last_met")),
-        visited.withColumnRenamed("user_id", "user_b"),
-        ["user_b", "place_id"],
-        "left_semi",
+def _rarest_first(visited: DataFrame) -> DataFrame:
+    """The places of each user who has enough, with their ``position`` by rarity and the list's ``size``."""
+    crowds = with_group_size(visited, ["place_id"], "guests")
+    ordered = with_running_totals(crowds, ["user_id"], ["guests", "place_id"], {"position": F.lit(1)})
+    lists = ordered.select("user_id", "place_id", "position", F.col("position_overall").alias("size"))
+    return lists.where(F.col("size") >= MIN_PLACES)
+
+
+def _candidates(lists: DataFrame) -> DataFrame:
+    """The pairs that can still qualify, with the places ``met`` up to the smaller list's ``last_met``.
+
+    Similar users must share a place that is in the rarest third of the smaller list and in the rarer
+    half of the larger. So the busy places, at which everyone would meet everyone, pair nobody.
+    """
+    size, position = F.col("size"), F.col("position")
+    prefixes = lists.where(2 * (position - 1) <= size).select(
+        "place_id", "position", F.struct("size", "user_id").alias("user"), (size - position).alias("left")
     )
-    shared = F.col("shared_places")
+    meetings = pairs_within(prefixes, ["place_id"], "user", leads=3 * (position - 1) <= F.col("user.size"))
     return (
-        also_shared.groupBy(*pair)
-        .agg((F.max("met") - 1 + F.count("*")).alias("shared_places"))
-        .where(3 * shared >= size_a + size_b)
-        .select("user_a", "user_b", shared, (shared / (size_a + size_b - shared)).alias("jaccard"))
+        meetings.where(2 * F.col("a.user.size") >= F.col("b.user.size"))
+        .groupBy(
+            F.col("a.user.user_id").alias("smaller"),
+            F.col("b.user.user_id").alias("larger"),
+            (F.col("a.user.size") + F.col("b.user.size")).alias("sizes"),
+        )
+        .agg(
+            F.count("*").alias("met"),
+            F.max("a.position").alias("last_met"),
+            F.min(F.least("a.left", "b.left")).alias("left"),
+        )
+        .where(3 * (F.col("met") + F.col("left")) >= F.col("sizes"))
     )

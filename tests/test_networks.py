@@ -10,6 +10,7 @@ from dinemart.plans.geography.neighbours import nearby_cuisine_fans
 from dinemart.plans.networks.circles import dining_circles
 from dinemart.plans.networks.markets import place_communities
 from dinemart.plans.networks.similar_places import similar_places
+from dinemart.plans.networks.similar_users import approx_similar_users
 from dinemart.plans.networks.standing import adjusted_place_ratings, place_flow_rank
 from dinemart.statements import statement
 from tests.comparing import assert_matches_statement, assert_same_rows, sql_rows
@@ -61,6 +62,12 @@ def test_similar_places_are_exact_however_many_guests_roam(spark, small, roamer_
     assert_matches_statement(similar_places(spark, small, roamer_places), small, "similar_places")
 
 
+def test_places_that_everyone_visits_pair_no_users(spark, snapshot):
+    visits = [visit(f"U{n}", place) for n in range(30_000) for place in (1, 2, 3, 10 + 2 * n, 11 + 2 * n)]
+    location = snapshot(fct_visits=[*visits, *(visit("A", place) for place in (1, 2, 3, 10, -1, -2, None))])
+    assert_same_rows(approx_similar_users(spark, location), [("A", "U0", 4, 4 / 7)])
+
+
 def test_a_crowded_second_counts_but_makes_no_circle(spark, snapshot):
     crowd = [visit(f"U{number}", 7, f"2020-05-0{day}") for number in range(300) for day in (1, 2)]
     location = snapshot(fct_visits=[*crowd, visit("U1", 8), visit("U2", 8)])
