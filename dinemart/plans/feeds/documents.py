@@ -15,7 +15,7 @@ from dinemart.plans.loading.documents import (
     profile_rows,
     typed_visits,
 )
-from dinemart.plans.views import stacked_list_rows, stacked_lists
+from dinemart.plans.views import landed_users, stacked_list_rows, stacked_lists
 from dinemart.schemas import (
     ANSWERS,
     PLACE_DETAILS,
@@ -30,7 +30,7 @@ from dinemart.sources.tables import read_table
 
 def visits_typed_and_checked(spark: SparkSession, location: str) -> DataFrame:
     """Every delivered visit, typed, with its document and position and a verdict on loading it."""
-    return typed_visits(read_table(spark, location, USER_DETAILS)).drop("delivered_at", "raw")
+    return typed_visits(landed_users(spark, location)).drop("delivered_at", "raw")
 
 
 def user_field_quality(spark: SparkSession, location: str) -> DataFrame:

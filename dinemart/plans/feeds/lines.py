@@ -19,6 +19,7 @@ from dinemart.sources.feeds import (
     is_faulty,
     parse_lines,
 )
+from dinemart.sources.layout import spread_over_cores
 from dinemart.sources.outputs import write_report
 from dinemart.sources.tables import read_table
 
@@ -77,15 +78,13 @@ def feed_line_quarantine(spark: SparkSession, location: str, output: str | None
 def feed_schema_drift(spark: SparkSession, location: str) -> DataFrame:
     """Count the top-level fields and JSON types that the feeds carry, and flag those not declared."""
     line = F.col("line_text")
-    documents = (
-        read_table(spark, location, BUCKET_LINES)
-        .withColumn("feed", _feed_name())
-        .where(F.col("feed").isNotNull() & is_object(line))
-    )
+    lines = read_table(spark, location, BUCKET_LINES).withColumn("feed", _feed_name()).dropna(subset="feed")
     # A nameless field in every document counts the feed's lines in the same pass over the text.
     whole_line = F.lit(None).cast("struct<field_name:string,json_type:string>")
+    fields = F.when(is_object(line), F.array_append(field_types(line), whole_line))
     counts = checkpoint(
-        documents.select("feed", "modified_at", F.inline(F.array_append(field_types(line), whole_line)))
+        spread_over_cores(lines)
+        .select("feed", "modified_at", F.inline(fields))
         .groupBy("feed", "field_name", "json_type")
         .agg(F.count("*").alias("line_count"), F.min("modified_at").alias("first_seen"))
     )
@@ -109,7 +108,7 @@ def feed_schema_drift(spark: SparkSession, location: str) -> DataFrame:
 
 
 def _parsed(spark: SparkSession, location: str, feed: Feed) -> DataFrame:
-    return parse_lines(read_table(spark, location, BUCKET_LINES).where(feed.is_pending()), feed)
+    return parse_lines(spread_over_cores(read_table(spark, location, BUCKET_LINES).where(feed.is_pending())), feed)
 
 
 def _feed_name() -> Column:

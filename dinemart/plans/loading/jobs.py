@@ -10,14 +10,17 @@ from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from dinemart.operators.joins import union_all
 from dinemart.operators.upsert import latest_delivery
 from dinemart.plans.loading.documents import identified_users, list_rows
 from dinemart.plans.loading.load import Delivered, Load
-from dinemart.schemas import USER_LISTS, WAREHOUSE_TABLES, ListTableSpec, TableSpec
+from dinemart.schemas import USER_LISTS, WAREHOUSE_TABLES, ListTableSpec
 from dinemart.session import cached, run_together
 from dinemart.sources.bucket import read_feed_lines, read_pending_lines
 from dinemart.sources.feeds import FEEDS, PLACE_FEED, USER_FEED, Feed, parse_lines
+from dinemart.sources.layout import spread_over_cores
 from dinemart.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -91,16 +94,14 @@ def latest_preferences(documents: DataFrame, spec: ListTableSpec) -> DataFrame:
 
 
 def table_sizes(warehouse: Warehouse) -> dict[str, int]:
-    """The number of rows in each of the seven tables."""
-
-    def size(spec: TableSpec) -> tuple[str, int]:
-        return spec.name, warehouse.table(spec).read().count()
-
-    return dict(run_together(warehouse.spark, [partial(size, spec) for spec in WAREHOUSE_TABLES]))
+    """The number of rows in each of the seven tables, from one job that reads only file footers."""
+    names = union_all(warehouse.table(spec).read().select(F.lit(spec.name).alias("name")) for spec in WAREHOUSE_TABLES)
+    counts = dict(names.groupBy("name").count().collect())
+    return {spec.name: counts.get(spec.name, 0) for spec in WAREHOUSE_TABLES}
 
 
 def _load_lines(load: Load, feed: Feed, lines: DataFrame) -> Delivered:
-    with cached(parse_lines(lines, feed)) as parsed:
+    with cached(parse_lines(spread_over_cores(lines), feed)) as parsed:
         return load.feed_lines(feed, parsed)
 
 

@@ -27,7 +27,7 @@ from dinemart.plans.loading.jobs import (
 from dinemart.plans.loading.load import Load
 from dinemart.plans.loading.setup import describe_warehouse, initialise_warehouse
 from dinemart.plans.sales.rankings import top_places_per_cuisine
-from dinemart.plans.views import stacked_list_rows, stacked_lists
+from dinemart.plans.views import landed_users, stacked_list_rows, stacked_lists
 from dinemart.schemas import (
     BUCKET_LINES,
     PLACE_DETAILS,
@@ -107,7 +107,7 @@ def user_preferences_upsert(spark: SparkSession, snapshot: str) -> DataFrame:
 def visit_fact_append(spark: SparkSession, snapshot: str, load_time: datetime = TRIAL_LOAD_TIME) -> DataFrame:
     """Load the visits of all landed user documents as one batch and return those that were appended."""
     load = Load(Warehouse.scratch_clone(spark, snapshot, [VISITS]), load_time)
-    load.visits(read_table(spark, snapshot, USER_DETAILS))
+    load.visits(landed_users(spark, snapshot))
     return appended_visits(load.warehouse, snapshot, load_time)
 
 

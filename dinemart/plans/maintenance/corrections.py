@@ -13,7 +13,8 @@ from dinemart.operators.ranking import first_per_group
 from dinemart.operators.upsert import not_yet_stored
 from dinemart.plans.loading.documents import fact_rows, one_per_visit, typed_visits
 from dinemart.plans.loading.load import Load, visits_on_dates_of
-from dinemart.schemas import USER_DETAILS, VISIT_KEY, VISITS
+from dinemart.plans.views import landed_users
+from dinemart.schemas import VISIT_KEY, VISITS
 from dinemart.session import checkpoint, materialise
 from dinemart.sources.tables import read_table
 from dinemart.sources.warehouse import Warehouse
@@ -21,7 +22,7 @@ from dinemart.sources.warehouse import Warehouse
 
 def dropped_visit_corrections(spark: SparkSession, location: str) -> DataFrame:
     """Visits whose latest delivered bill differs from the one that was stored first."""
-    billed = typed_visits(read_table(spark, location, USER_DETAILS)).dropna(subset="sales_amount")
+    billed = typed_visits(landed_users(spark, location)).dropna(subset="sales_amount")
     latest = checkpoint(
         one_per_visit(billed, _latest_first()).select(
             *VISIT_KEY, "doc_id", F.col("sales_amount").alias("feed_amount")
@@ -70,7 +71,7 @@ def merge_corrections(documents: DataFrame, location: str, load_time: datetime |
 def visit_corrections_merge(spark: SparkSession, snapshot: str) -> DataFrame:
     """Try the merge on a copy of a snapshot, and return every visit with what the merge did to it."""
     warehouse = Warehouse.scratch_copy(spark, snapshot, [VISITS])
-    changes = merge_corrections(read_table(spark, snapshot, USER_DETAILS), warehouse.location)
+    changes = merge_corrections(landed_users(spark, snapshot), warehouse.location)
     shown = [*VISIT_KEY, "sales_amount"]
     merged, changed_keys = warehouse.read(VISITS).select(*shown), changes.select(*VISIT_KEY).distinct()
     # A changed key may also have a row that held the new amount all along; only these rows are shuffled.

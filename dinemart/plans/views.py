@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from dinemart.functions.text import is_known, sole_value
 from dinemart.operators.joins import join_lookup, union_all
-from dinemart.schemas import PLACE_CUISINES, USER_PROFILES, VISITS, ListTableSpec
+from dinemart.schemas import PLACE_CUISINES, USER_DETAILS, USER_PROFILES, VISITS, ListTableSpec
+from dinemart.sources.layout import spread_over_cores
 from dinemart.sources.tables import read_table
 
 BUDGET_CLASSES = ("mid_range", "tight", "generous")
@@ -23,6 +24,11 @@ def visits_with(spark: SparkSession, location: str, *required: str) -> DataFrame
     return visits
 
 
+def landed_users(spark: SparkSession, location: str) -> DataFrame:
+    """The landed user documents, spread over enough tasks to type their many visits."""
+    return spread_over_cores(read_table(spark, location, USER_DETAILS))
+
+
 def guests_of_places(spark: SparkSession, location: str) -> DataFrame:
     """Each pair of ``user_id`` and ``place_id`` with a visit, once."""
     return visits_with(spark, location, "user_id", "place_id").select("user_id", "place_id").distinct()

@@ -1,4 +1,4 @@
-"""Arranging rows over tasks so that a partitioned write makes few files and keeps all cores busy."""
+"""Arranging rows over tasks, so that reads keep all cores busy and partitioned writes make few files."""
 
 from __future__ import annotations
 
@@ -9,6 +9,18 @@ from pyspark.sql import DataFrame
 SMALL_WRITE_BYTES = 256 * 1024 * 1024
 
 
+def spread_over_cores(scanned: DataFrame) -> DataFrame:
+    """Deal out the rows of a scan that has too few splits for the costly parsing which follows.
+
+    One gzipped feed file, or one Parquet row group, would otherwise be parsed by a single task. A scan
+    with many files or many splits is left as it is, so a large input is never shuffled for this.
+    """
+    cores = scanned.sparkSession.sparkContext.defaultParallelism
+    if scanned.rdd.getNumPartitions() <= cores and 2 * len(scanned.inputFiles()) <= cores:
+        return scanned.repartition(cores)
+    return scanned
+
+
 def arrange_for_write(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Bring the rows of each partition together, without letting a large partition weigh on one task.
 

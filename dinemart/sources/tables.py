@@ -106,24 +106,23 @@ class Table:
     def recover(self) -> None:
         """Finish a replacement that an earlier job staged in full but did not publish."""
         if mode := self._unpublished_mode():
-            self._publish(mode)
+            self._publish(self.spark.read.parquet(str(self.staging)), mode)
 
     def _replace(self, rows: DataFrame, mode: str, file_no: Column | None = None) -> None:
         if self._unpublished_mode():
             raise RuntimeError(f"{self.path} has an unfinished replacement; recover it first")
-        self._stage(rows, mode, file_no)
-        self._publish(mode)
+        self._publish(self._stage(rows, mode, file_no), mode)
         self.staging.remove()
 
-    def _stage(self, rows: DataFrame, mode: str, file_no: Column | None = None) -> None:
+    def _stage(self, rows: DataFrame, mode: str, file_no: Column | None) -> DataFrame:
         layout = [] if file_no is None else [file_no.cast("int").alias("_file_no")]
-        rows.select(*self._typed(self.spec.columns), *layout).write.mode("overwrite").parquet(
-            str(self.staging)
-        )
+        rows = rows.select(*self._typed(self.spec.columns), *layout)
+        rows.write.mode("overwrite").parquet(str(self.staging))
         (self.staging / _READY[mode]).write_text()
+        return self.spark.read.schema(rows.schema).parquet(str(self.staging))
 
-    def _publish(self, mode: str) -> None:
-        self._write(self.spark.read.parquet(str(self.staging)), "overwrite", mode)
+    def _publish(self, staged: DataFrame, mode: str) -> None:
+        self._write(staged, "overwrite", mode)
         self._retire_staged_copy()
 
     def _retire_staged_copy(self) -> None:
