@@ -17,11 +17,12 @@ from dinemart.plans.maintenance.corrections import merge_corrections
 from dinemart.plans.maintenance.repair import repair_visits
 from dinemart.reports import REPORTS, describe_reports
 from dinemart.schemas import USER_DETAILS
-from dinemart.session import build_session
+from dinemart.session import LARGE_STATE_SETTINGS, build_session
 from dinemart.sources.outputs import write_report
 from dinemart.sources.tables import read_table
 from dinemart.sources.warehouse import Warehouse
 from dinemart.streaming.intake import start_intake
+from dinemart.streaming.live import STREAMS, start_from_landing
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -30,7 +31,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     job = options.pop("job")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("dinemart").setLevel(logging.INFO)
-    job(spark or build_session(), **options)
+    job(spark or build_session(settings=LARGE_STATE_SETTINGS), **options)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -59,11 +60,16 @@ def _parser() -> argparse.ArgumentParser:
 
     cycle = command("cycle", run_load_cycle, "load all pending files of both feeds")
     intake = command("intake", _intake, "load the pending files that no earlier intake has taken")
-    intake.add_argument("--interval", help="keep running, with a batch this often, such as '2 hours'")
     intake.add_argument("--max-files-per-batch", type=int)
     for load in (cycle, intake):
         load.add_argument("--bucket", required=True, help="folder or URI that holds pending/")
 
+    stream = command("stream", _stream, "keep tables or a report current from the files that land")
+    stream.add_argument("name", choices=STREAMS)
+    stream.add_argument("--landing", required=True, help="folder or URI with a <table>.parquet folder per input")
+    for running in (intake, stream):
+        running.add_argument("--interval", help="keep running, with a batch this often, such as '2 hours'")
+
     for load in (
         command("backfill", _backfill, "load missed deliveries into the preference tables, the latest winning"),
         command("correct", _correct, "merge delivered visits so that the latest bill wins"),
@@ -94,6 +100,10 @@ def _intake(spark: SparkSession, **options) -> None:
     start_intake(spark, **options).awaitTermination()
 
 
+def _stream(spark: SparkSession, name: str, **options) -> None:
+    start_from_landing(spark, STREAMS[name], **options).awaitTermination()
+
+
 def _backfill(spark: SparkSession, location: str, landing: str) -> None:
     backfill_preferences(read_table(spark, landing, USER_DETAILS), location)
 

@@ -6,11 +6,11 @@ wave and resumed from its stored progress, so a replay also shows that nothing i
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from dinemart.functions.times import whole_seconds
 from dinemart.operators.joins import join_lookup
@@ -32,19 +32,11 @@ from dinemart.session import new_scratch_folder
 from dinemart.sources.bucket import write_pending_objects
 from dinemart.sources.tables import read_table
 from dinemart.sources.warehouse import Warehouse
-from dinemart.streaming.aggregates import (
-    CUISINE_WINDOWS,
-    TOP_PLACES_NOW,
-    VISIT_GAPS,
-    current_report,
-    start_cuisine_windows,
-    start_top_places,
-    start_visit_gaps,
-)
-from dinemart.streaming.alerts import ALERTS, start_unlisted_place_alerts
-from dinemart.streaming.documents import ledger_of, start_place_upserts, start_profile_upserts, start_visit_appends
+from dinemart.streaming.aggregates import CUISINE_WINDOWS, TOP_PLACES_NOW, VISIT_GAPS, current_report
+from dinemart.streaming.alerts import ALERTS
+from dinemart.streaming.documents import ledger_of, start_visit_appends
 from dinemart.streaming.intake import intake_log, start_intake
-from dinemart.streaming.runner import stream_table_files
+from dinemart.streaming.live import STREAMS, Stream, landing_folder, start_from_landing
 
 WAVES = 3
 
@@ -68,65 +60,54 @@ def stream_pending_intake(spark: SparkSession, snapshot: str) -> DataFrame:
 
 def stream_place_bridges_upsert(spark: SparkSession, snapshot: str) -> DataFrame:
     """Replay the place documents and return all rows of the three place tables."""
-    warehouse = _replay(spark, snapshot, [PLACE_DETAILS], PLACE_LISTS, start_place_upserts)
+    warehouse = _replay(spark, snapshot, STREAMS["place_lists"], PLACE_LISTS)
     return stacked_lists(spark, warehouse.location, PLACE_LISTS)
 
 
 def stream_user_profiles_upsert(spark: SparkSession, snapshot: str) -> DataFrame:
     """Replay the user documents and return the profile table, with the delivery of each streamed row."""
-    warehouse = _replay(spark, snapshot, [USER_DETAILS], [USER_PROFILES], start_profile_upserts)
+    warehouse = _replay(spark, snapshot, STREAMS["profiles"], [USER_PROFILES])
     deliveries = warehouse.read(ledger_of(USER_PROFILES)).select("user_id", "delivered_at").distinct()
     return join_lookup(warehouse.read(USER_PROFILES), deliveries, "user_id", "left")
 
 
 def stream_visit_fact_append(spark: SparkSession, snapshot: str) -> DataFrame:
     """Replay the user documents and return the visits that were appended."""
-
-    def start(documents: DataFrame, location: str) -> StreamingQuery:
-        return start_visit_appends(documents, location, TRIAL_LOAD_TIME)
-
-    warehouse = _replay(spark, snapshot, [USER_DETAILS], [VISITS], start)
+    stream = Stream(partial(start_visit_appends, load_time=TRIAL_LOAD_TIME), (USER_DETAILS,))
+    warehouse = _replay(spark, snapshot, stream, [VISITS])
     return appended_visits(warehouse, snapshot, TRIAL_LOAD_TIME).select(*VISIT_KEY, "visit_time", "sales_amount")
 
 
 def stream_top_places(spark: SparkSession, snapshot: str) -> DataFrame:
     """Replay the visits and return the final leaderboard."""
-    return _replay(spark, snapshot, [VISITS], [PLACE_CUISINES], start_top_places).read(TOP_PLACES_NOW)
+    return _replay(spark, snapshot, STREAMS["top_places"], [PLACE_CUISINES]).read(TOP_PLACES_NOW)
 
 
 def stream_cuisine_sales_windows(spark: SparkSession, snapshot: str) -> DataFrame:
     """Replay the visits and return the final two-hour windows."""
-    warehouse = _replay(spark, snapshot, [VISITS], [PLACE_CUISINES], start_cuisine_windows)
+    warehouse = _replay(spark, snapshot, STREAMS["cuisine_sales_windows"], [PLACE_CUISINES])
     return current_report(warehouse, CUISINE_WINDOWS)
 
 
 def stream_visit_gaps(spark: SparkSession, snapshot: str) -> DataFrame:
     """Replay the visits and return each guest's final average gap per day."""
-    warehouse = _replay(spark, snapshot, [VISITS], [], start_visit_gaps)
+    warehouse = _replay(spark, snapshot, STREAMS["visit_gaps"], [])
     return current_report(warehouse, VISIT_GAPS)
 
 
 def stream_unlisted_place_alerts(spark: SparkSession, snapshot: str) -> DataFrame:
     """Replay both feeds and return the alerts that stand at the end."""
-    streamed = [USER_DETAILS, PLACE_DETAILS]
-    return _replay(spark, snapshot, streamed, [PLACE_CUISINES], start_unlisted_place_alerts).read(ALERTS)
-
-
-def _replay(
-    spark: SparkSession,
-    snapshot: str,
-    streamed: Sequence[TableSpec],
-    stored: Sequence[TableSpec],
-    start: Callable[..., StreamingQuery],
-) -> Warehouse:
-    """Run ``start(*streams, location)`` once per wave, on a warehouse that begins with the ``stored`` tables."""
+    return _replay(spark, snapshot, STREAMS["unlisted_place_alerts"], [PLACE_CUISINES]).read(ALERTS)
+
+
+def _replay(spark: SparkSession, snapshot: str, stream: Stream, stored: Sequence[TableSpec]) -> Warehouse:
+    """Run the stream once per wave, on a warehouse that begins with the ``stored`` tables."""
     warehouse = Warehouse.scratch_clone(spark, snapshot, stored)
-    inboxes = [new_scratch_folder(spark, spec.name) for spec in streamed]
-    for wave in zip(*(_waves(spark, snapshot, spec) for spec in streamed), strict=True):
-        for rows, inbox in zip(wave, inboxes, strict=True):
-            rows.write.mode("append").parquet(inbox)
-        streams = [stream_table_files(spark, inbox, spec) for inbox, spec in zip(inboxes, streamed, strict=True)]
-        start(*streams, warehouse.location).awaitTermination()
+    landing = new_scratch_folder(spark, "landing")
+    for wave in zip(*(_waves(spark, snapshot, spec) for spec in stream.inputs), strict=True):
+        for rows, spec in zip(wave, stream.inputs, strict=True):
+            rows.write.mode("append").parquet(landing_folder(landing, spec))
+        start_from_landing(spark, stream, landing, warehouse.location).awaitTermination()
     return warehouse
 
 

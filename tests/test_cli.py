@@ -4,8 +4,9 @@ import pytest
 
 from dinemart.cli import main
 from dinemart.reports import REPORTS
+from dinemart.schemas import USER_DETAILS, USER_PROFILES
 from tests.comparing import assert_same_rows
-from tests.snapshots import data_files
+from tests.snapshots import data_files, document, write_rows
 
 
 def test_from_nothing_to_reports(spark, bucket, tmp_path):
@@ -35,6 +36,14 @@ def test_from_nothing_to_reports(spark, bucket, tmp_path):
     assert spark.sql("SELECT sum(sales_amount) FROM dining.fct_visits WHERE visit_day = 10").first()[0] == 50.5
 
 
+def test_a_stream_resumes_with_the_files_that_have_landed_since(spark, warehouse, tmp_path):
+    for delivery, budget in ((5, "Mid-Range"), (1, "Tight")):
+        file = tmp_path / "landing" / "user_details.parquet" / f"{delivery}.parquet"
+        write_rows(file, USER_DETAILS, [document(delivery, delivery, user_id="U1", budget=budget)])
+        main(["stream", "profiles", "--landing", str(tmp_path / "landing"), "--warehouse", warehouse.location], spark)
+    assert_same_rows(warehouse.read(USER_PROFILES).select("user_id", "budget"), [("U1", "mid_range")])
+
+
 def test_help_lists_every_report(capsys):
     with pytest.raises(SystemExit):
         main(["report", "--help"])
