@@ -24,6 +24,7 @@ from dinemart.schemas import (
     USER_DETAILS,
     WHOLE_MEASURES,
 )
+from dinemart.session import checkpoint
 from dinemart.sources.outputs import write_report
 from dinemart.sources.tables import read_table
 
@@ -99,3 +100,27 @@ def place_attribute_changes(spark: SparkSession, location: str) -> DataFrame:
     )
     change = F.when(F.bool_and("is_new"), "added").when(~F.bool_or("is_new"), "removed")
     return both_sides.groupBy(*key, "attr_value").agg(change.alias("change_kind")).dropna(subset="change_kind")
+
+
+def place_attribute_history(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """Write the periods in which each place listed each payment method, cuisine and parking type.
+
+    A period ends with the first delivery that replaces the list without the value; ``valid_to`` is
+    null while it lasts. As in the load, an empty list replaces nothing. The windows hold one row per delivery.
+    """
+    places = identified_places(read_table(spark, location, PLACE_DETAILS))
+    rows = union_all(stacked_list_rows(list_rows(places, spec, "delivered_at"), spec) for spec in PLACE_LISTS)
+    listed, key = checkpoint(rows.distinct()), ["table_name", "place_id"]
+    next_delivery = F.lead("delivered_at").over(Window.partitionBy(*key).orderBy("delivered_at"))
+    deliveries = listed.drop("attr_value").distinct().withColumn("replaced_at", next_delivery)
+
+    in_time_order = Window.partitionBy(*key, "attr_value").orderBy("delivered_at")
+    opens = ~F.lag("replaced_at").over(in_time_order).eqNullSafe(F.col("delivered_at"))
+    periods = (
+        join_lookup(listed, deliveries, [*key, "delivered_at"])
+        .withColumn("opens", opens)
+        .withColumn("period", F.count_if("opens").over(in_time_order))
+        .groupBy(*key, "attr_value", "period")
+        .agg(F.min("delivered_at").alias("valid_from"), F.max_by("replaced_at", "delivered_at").alias("valid_to"))
+    )
+    return write_report(periods.drop("period"), output)

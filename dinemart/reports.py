@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dinemart.plans import analysis
 from dinemart.plans.estimates import audiences, quantiles
-from dinemart.plans.feeds import documents, lines
+from dinemart.plans.feeds import deliveries, documents, lines
 from dinemart.plans.geography import areas, neighbours
 from dinemart.plans.guests import gaps, journeys, loyalty
 from dinemart.plans.loading import trials
-from dinemart.plans.maintenance import audit, corrections, exports, repair
+from dinemart.plans.maintenance import audit, corrections, exports, repair, spellings
 from dinemart.plans.models import duplicates, forecast, imputation, recommendations, returning, segments, visit_outcomes
 from dinemart.plans.networks import circles, markets, similar_places, similar_users, standing
-from dinemart.plans.sales import outliers, periods, rankings
+from dinemart.plans.sales import outliers, periods, rankings, restatements
 from dinemart.plans.tastes import amenities, cuisines
 from dinemart.streaming import replays
 
@@ -29,6 +29,7 @@ TOPICS: dict[str, tuple[Report, ...]] = {
         rankings.nth_place_per_cuisine,
         rankings.cuisine_place_sales,
         rankings.monthly_top_places,
+        restatements.monthly_ranking_restatements,
         rankings.top_rated_places_per_cuisine,
         rankings.place_sales_concentration,
         periods.cuisine_sales_allocated,
@@ -92,12 +93,16 @@ TOPICS: dict[str, tuple[Report, ...]] = {
         documents.user_field_quality,
         documents.user_profile_history,
         documents.place_attribute_changes,
+        documents.place_attribute_history,
+        deliveries.delivery_reconciliation,
+        deliveries.delivery_schedule_audit,
         corrections.dropped_visit_corrections,
     ),
     "Stored tables": (
         audit.warehouse_integrity_audit,
         audit.late_visit_report,
         audit.place_bridges_preview,
+        spellings.list_value_spellings,
         exports.place_directory,
         exports.user_documents_export,
     ),
