@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dinemart.operators.joins import join_lookup
 from dinemart.operators.pairs import pairs_within
-from dinemart.plans.views import by_cuisine, visits_with
+from dinemart.plans.views import by_cuisine, pooled_by_menu, visits_with
 from dinemart.session import checkpoint
 
 TRAILING_DAYS = 28
@@ -22,13 +22,9 @@ def approx_cuisine_guests(spark: SparkSession, location: str) -> DataFrame:
 
     A guest is sketched once per day; the trailing figure merges the daily sketches.
     """
-    days = (
-        by_cuisine(visits_with(spark, location, "user_id", "visit_date"), location)
-        .groupBy("cuisine", "visit_date")
-        .agg(F.count("*").alias("visit_count"), _guest_sketch().alias("guests"))
-    )
+    days = _audiences(visits_with(spark, location, "user_id", "visit_date"), location, "visit_date")
     trailing = Window.partitionBy("cuisine").orderBy(F.unix_date("visit_date")).rangeBetween(1 - TRAILING_DAYS, 0)
-    estimate = F.hll_sketch_estimate(F.hll_union_agg("guests").over(trailing))
+    estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch").over(trailing))
     return days.select("cuisine", "visit_date", "visit_count", estimate.alias("guests_28d"))
 
 
@@ -38,12 +34,8 @@ def approx_cuisine_audience_overlap(spark: SparkSession, location: str) -> DataF
     The result is a table of all pairs of cuisines. It is made from one sketch per cuisine, so its
     cost does not grow with the guests.
     """
-    audiences = checkpoint(
-        by_cuisine(visits_with(spark, location, "user_id"), location)
-        .groupBy("cuisine")
-        .agg(_guest_sketch().alias("sketch"))
-        .withColumns({"guests": F.hll_sketch_estimate("sketch"), "everyone": F.lit(True)})
-    )
+    audiences = _audiences(visits_with(spark, location, "user_id"), location).drop("visit_count")
+    audiences = checkpoint(audiences.withColumns({"guests": F.hll_sketch_estimate("sketch"), "everyone": F.lit(True)}))
     either = F.hll_sketch_estimate(F.hll_union("a.sketch", "b.sketch"))
     pairs = pairs_within(audiences, ["everyone"], "cuisine", tile_side=32).withColumn("either_guests", either)
     both = F.col("a.guests") + F.col("b.guests") - F.col("either_guests")
@@ -70,6 +62,17 @@ def approx_busiest_places(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
-def _guest_sketch() -> Column:
-    """Ids are hashed first because the sketch would skip an empty one."""
-    return F.hll_sketch_agg(F.xxhash64("user_id"), _SKETCH_BITS)
+def _audiences(visits: DataFrame, location: str, *period: str) -> DataFrame:
+    """Per cuisine and ``period``, the ``visit_count`` and a ``sketch`` of the guests."""
+    # Ids are hashed first because the sketch would skip an empty one.
+    sketch = F.hll_sketch_agg(F.xxhash64("user_id"), _SKETCH_BITS)
+    menus = (
+        pooled_by_menu(visits, location)
+        .groupBy("place_id", *period)
+        .agg(F.count("*").alias("visit_count"), sketch.alias("sketch"))
+    )
+    return (
+        by_cuisine(menus, location)
+        .groupBy("cuisine", *period)
+        .agg(F.sum("visit_count").alias("visit_count"), F.hll_union_agg("sketch").alias("sketch"))
+    )

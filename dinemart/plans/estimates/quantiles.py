@@ -9,25 +9,26 @@ from dinemart.functions.numbers import bill
 from dinemart.functions.times import SECONDS_PER_HOUR, month_start, whole_seconds
 from dinemart.operators.joins import union_all
 from dinemart.operators.sequences import with_previous
-from dinemart.plans.views import by_cuisine, visits_with
+from dinemart.plans.views import by_cuisine, pooled_by_menu, visits_with
 
-# An estimate is one of the group's values, at most 1/2000 of the group away from the true rank.
-_ACCURACY = 2000
+# The size of a KLL sketch whose estimates are real values, typically within 0.1% of the group of their rank.
+_SKETCH_SIZE = 4000
 
 
 def approx_spend_quantiles(spark: SparkSession, location: str) -> DataFrame:
     """The typical and the high bill of each cuisine, month by month."""
-    bills = visits_with(spark, location, "visit_date").where(bill().isNotNull())
-    percents = (50, 90, 99)
-    sketch = F.percentile_approx("sales_amount", [percent / 100 for percent in percents], _ACCURACY)
-    return (
-        by_cuisine(bills, location)
-        .groupBy("cuisine", month_start())
-        .agg(
-            F.count("*").alias("bill_count"),
-            *(sketch[index].alias(f"p{percent}_amount") for index, percent in enumerate(percents)),
-        )
+    menus = (
+        pooled_by_menu(visits_with(spark, location, "visit_date").where(bill().isNotNull()), location)
+        .groupBy("place_id", month_start())
+        .agg(F.count("*").alias("bills"), F.kll_sketch_agg_double("sales_amount", _SKETCH_SIZE).alias("sketch"))
     )
+    cuisines = (
+        by_cuisine(menus, location)
+        .groupBy("cuisine", "month_start")
+        .agg(F.sum("bills").alias("bill_count"), F.kll_merge_agg_double("sketch", _SKETCH_SIZE).alias("sketch"))
+    )
+    amounts = {f"p{p}_amount": F.kll_sketch_get_quantile_double("sketch", F.lit(p / 100)) for p in (50, 90, 99)}
+    return cuisines.withColumns(amounts).drop("sketch")
 
 
 def approx_gap_quantiles(spark: SparkSession, location: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from dinemart.functions.text import is_known, sole_value
 from dinemart.operators.joins import join_lookup, union_all
 from dinemart.schemas import PLACE_CUISINES, USER_DETAILS, USER_PROFILES, VISITS, ListTableSpec
+from dinemart.session import materialise
 from dinemart.sources.layout import spread_over_cores
 from dinemart.sources.tables import read_table
 
@@ -58,6 +59,18 @@ def by_cuisine(rows: DataFrame, location: str) -> DataFrame:
     return join_lookup(rows, known_values(rows.sparkSession, location, PLACE_CUISINES), "place_id")
 
 
+def pooled_by_menu(visits: DataFrame, location: str) -> DataFrame:
+    """The visits to places with a cuisine, each under the lowest ``place_id`` that has the same cuisines.
+
+    There are far fewer menus than places. So aggregates per pooled place are combined before the
+    shuffle, and ``by_cuisine`` then repeats these, not every visit to a busy place with a long menu.
+    """
+    menus = value_sets(visits.sparkSession, location, PLACE_CUISINES, "menu")
+    firsts = menus.groupBy("menu").agg(F.min("place_id").alias("pool"))
+    pools = materialise(join_lookup(menus, firsts, "menu").drop("menu"))
+    return join_lookup(visits, pools, "place_id").drop("place_id").withColumnRenamed("pool", "place_id")
+
+
 def homes(spark: SparkSession, location: str) -> DataFrame:
     """The ``latitude`` and ``longitude`` of each user whose profiles give exactly one possible home."""
     on_the_map = F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180)

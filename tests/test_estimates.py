@@ -2,12 +2,34 @@
 
 from bisect import bisect_left, bisect_right
 from itertools import combinations
+from random import Random
 
 import pytest
 
 from dinemart.plans.estimates.audiences import approx_cuisine_audience_overlap, approx_cuisine_guests
 from dinemart.plans.estimates.quantiles import approx_spend_quantiles
 from tests.comparing import CUISINE_VISITS, sql_rows
+from tests.snapshots import visit, write_snapshot
+
+
+@pytest.fixture(scope="module")
+def crowded(tmp_path_factory) -> str:
+    """Audiences and months far too large for the sketches to hold exactly, most of them at one place."""
+    draw = Random(7)
+    visits = [
+        visit(f"U{draw.randrange(90_000)}", place, f"2020-05-{day}", sales_amount=round(draw.lognormvariate(3, 1), 2))
+        for place in (1, 1, 2, 3, 4)
+        for day in ("01", "28", "29")
+        for _ in range(10_000)
+    ]
+    menus = {1: ["grill", "tapas", "vegan"], 2: ["grill"], 3: ["grill", "grill", None], 4: ["soup", "tapas"]}
+    cuisines = [(place, cuisine) for place, menu in menus.items() for cuisine in menu]
+    return write_snapshot(tmp_path_factory.mktemp("crowded"), fct_visits=visits, place_cuisines=cuisines)
+
+
+@pytest.fixture(params=["odd", "medium", "crowded"])
+def location(request) -> str:
+    return request.getfixturevalue(request.param)
 
 
 def test_trailing_guests(spark, location):
@@ -18,7 +40,8 @@ def test_trailing_guests(spark, location):
         FROM (SELECT cuisine, visit_date, count(*) AS n FROM visits GROUP BY ALL) AS day JOIN visits USING (cuisine)
         WHERE day.visit_date - visits.visit_date BETWEEN 0 AND 27 GROUP BY ALL""",
     )
-    for row, (*known, guests) in zip(sorted(approx_cuisine_guests(spark, location).collect()), sorted(exact), strict=True):
+    rows = sorted(approx_cuisine_guests(spark, location).collect())
+    for row, (*known, guests) in zip(rows, sorted(exact), strict=True):
         assert list(row[:3]) == known
         assert row.guests_28d == pytest.approx(guests, rel=0.05, abs=1)
 
@@ -39,7 +62,8 @@ def test_spend_quantiles(spark, location):
         f"""SELECT cuisine, date_trunc('month', visit_date)::DATE, list(sales_amount ORDER BY sales_amount)
         FROM {CUISINE_VISITS} WHERE visit_date IS NOT NULL AND isfinite(sales_amount) GROUP BY ALL""",
     )
-    for row, (*key, bills) in zip(sorted(approx_spend_quantiles(spark, location).collect()), sorted(exact), strict=True):
+    rows = sorted(approx_spend_quantiles(spark, location).collect())
+    for row, (*key, bills) in zip(rows, sorted(exact), strict=True):
         assert list(row[:3]) == [*key, len(bills)]
         for share, estimate in zip((0.5, 0.9, 0.99), row[3:]):
             assert estimate in bills
