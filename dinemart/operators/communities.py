@@ -25,42 +25,48 @@ class Communities(NamedTuple):
 
 
 def find_communities(links: DataFrame) -> Communities:
-    """Label both ends of the distinct ``user_id``-``place_id`` links, which are read many times.
+    """Label both ends of the distinct ``user_id``-``place_id`` links, which are read several times.
 
     Users and places take turns to adopt the label that most of their links lead to, less the links
     that chance alone would lead there. That allowance keeps a place that everyone visits from
     joining all communities into one. Each turn costs one pass over the links and can only raise the
     modularity; the turns end when they no longer raise it much.
     """
+    degrees = {end: links.groupBy(end).agg(F.count("*").alias(_degree_of(end))) for end in ("user_id", "place_id")}
+    for end, degree in degrees.items():
+        links = join_lookup(links, degree, end)
+    links = materialise(links)
     link_count = links.count()
-    user_degrees, place_degrees = (
-        materialise(links.groupBy(key).agg(F.count("*").alias("degree"))) for key in ("user_id", "place_id")
-    )
 
-    def adopt(labelled: DataFrame, source: str, degrees: DataFrame, target: str) -> DataFrame:
+    def adopt(labelled: DataFrame, source: str, target: str) -> DataFrame:
         masses = labelled.groupBy("label").agg(F.sum("degree").alias("mass"))
-        offers = join_lookup(labelled.select(source, "label"), masses, "label")
-        votes = join_lookup(links, offers, source).groupBy(target, "label", "mass").agg(F.count("*").alias("inside"))
+        votes = (
+            join_lookup(links, labelled.select(source, "label"), source)
+            .groupBy(target, F.col(_degree_of(target)).alias("degree"), "label")
+            .agg(F.count("*").alias("inside"))
+        )
         gain = F.col("inside") - F.col("degree") * (F.col("mass") / link_count)
-        scored = join_lookup(votes, degrees, target).withColumn("gain", gain)
+        scored = join_lookup(votes, masses, "label").withColumn("gain", gain)
         return materialise(first_per_group(scored, [target], [F.desc("gain"), "label"]).drop("mass"))
 
-    users, modularity = _seed_users(links, place_degrees), -1.0
+    users, modularity = _seed_users(links), -1.0
     while True:
-        places = adopt(users, "user_id", place_degrees, "place_id")
-        users = adopt(places, "place_id", user_degrees, "user_id")
+        places = adopt(users, "user_id", "place_id")
+        users = adopt(places, "place_id", "user_id")
         before, modularity = modularity, (users.agg(F.sum("gain")).first()[0] or 0) / max(link_count, 1)
         if modularity - before < MIN_MODULARITY_GAIN:
             return Communities(users.drop("gain"), places.drop("gain"))
 
 
-def _seed_users(links: DataFrame, place_degrees: DataFrame) -> DataFrame:
+def _seed_users(links: DataFrame) -> DataFrame:
     """Give each user the id of one of their places, by a lottery that all users share.
 
     Users of one area then start with few different labels. A busy place draws a worse ticket.
     """
-    ticket = (F.xxhash64("place_id") / 2.0**64 + 0.5) * F.col("degree")
-    tickets = place_degrees.select("place_id", ticket.alias("ticket"))
-    winner = F.min(F.struct("ticket", "place_id"))["place_id"]
-    users = join_lookup(links, tickets, "place_id").groupBy("user_id")
-    return materialise(users.agg(winner.alias("label"), F.count("*").alias("degree")))
+    ticket = (F.xxhash64("place_id") / 2.0**64 + 0.5) * F.col(_degree_of("place_id"))
+    winner = F.min(F.struct(ticket, "place_id"))["place_id"]
+    return materialise(links.groupBy("user_id").agg(winner.alias("label"), F.count("*").alias("degree")))
+
+
+def _degree_of(end: str) -> str:
+    return f"{end}_degree"
