@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 _WHOLE_NUMBER = r"\A *[+-]?\d+(?:\.\d+)? *\z"
 _DECIMAL_NUMBER = r"\A *[+-]?(?:\d++\.?\d*|\.\d+)(?:[eE][+-]?\d+)? *\z"
 
+# Beyond this amount a double cannot tell one cent from the next.
+_LARGEST_IN_CENTS = 2**53 / 100
+
 LOWEST_RATING, HIGHEST_RATING = 1, 5
 
 
@@ -46,9 +49,20 @@ def bill() -> Column:
     return finite(F.col("sales_amount"))
 
 
+def sum_money(amount: Column | str) -> Column:
+    """Aggregate: the sum of finite amounts, or null if there is none.
+
+    A plain sum of billions of doubles drifts by cents, and differently in every run. Whole cents add
+    up exactly in any order, so they are summed apart from whatever an amount has beyond them.
+    """
+    amount = F.col(amount) if isinstance(amount, str) else amount
+    cents = F.when(F.abs(amount) < _LARGEST_IN_CENTS, F.rint(amount * 100)).otherwise(0.0)
+    return F.sum(cents) / 100 + F.sum(amount - cents / 100)
+
+
 def total_sales() -> Column:
     """Aggregate: the sum of the visits' bills to the cent, or null if there is no bill."""
-    return to_cents(F.sum(bill()))
+    return to_cents(sum_money(bill()))
 
 
 def or_zero(number: Column | str) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dinemart.functions.geo import distance_km
-from dinemart.functions.numbers import bill, or_zero, to_cents
+from dinemart.functions.numbers import bill, or_zero, sum_money, to_cents
 from dinemart.operators.joins import join_lookup
 from dinemart.operators.quantiles import exact_median
 from dinemart.plans.views import guests_of_places, homes, visits_with
@@ -21,7 +21,7 @@ def home_grid_sales(spark: SparkSession, location: str) -> DataFrame:
     guests = (
         visits_with(spark, location, "user_id")
         .groupBy("user_id")
-        .agg(F.count("*").alias("visits"), F.sum(bill()).alias("sales"))
+        .agg(F.count("*").alias("visits"), sum_money(bill()).alias("sales"))
     )
     cell = [
         F.floor(F.col(coordinate) * CELLS_PER_DEGREE).cast("int").alias(name)
@@ -35,7 +35,7 @@ def home_grid_sales(spark: SparkSession, location: str) -> DataFrame:
             F.count("*").alias("resident_count"),
             F.count("visits").alias("guest_count"),
             or_zero(F.sum("visits")).alias("visit_count"),
-            or_zero(to_cents(F.sum("sales"))).alias("total_sales"),
+            or_zero(to_cents(sum_money("sales"))).alias("total_sales"),
         )
     )
 

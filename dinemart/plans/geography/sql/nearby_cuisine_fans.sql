@@ -1,6 +1,7 @@
 WITH residents AS (
     SELECT * FROM {{homes}}
-    LEFT JOIN (SELECT user_id, list(cuisine) AS favourites FROM {{known_user_cuisines}} GROUP BY user_id) USING (user_id)
+    LEFT JOIN (SELECT user_id, list(cuisine) AS favourites
+    FROM {{known_user_cuisines}} GROUP BY user_id) USING (user_id)
 )
 SELECT a.user_id, count(*) - 1 AS neighbour_count,
     count(*) FILTER (a.user_id <> b.user_id AND list_has_any(a.favourites, b.favourites)) AS like_minded_count

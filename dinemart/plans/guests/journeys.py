@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dinemart.functions.numbers import bill, to_cents
+from dinemart.functions.numbers import bill, sum_money, to_cents
 from dinemart.functions.times import SECONDS_PER_HOUR, whole_seconds
 from dinemart.operators.joins import join_lookup
 from dinemart.operators.sequences import with_previous
@@ -29,7 +29,7 @@ def visit_outings(spark: SparkSession, location: str) -> DataFrame:
             F.min("visit_time").alias("started_at"),
             F.max("visit_time").alias("ended_at"),
             _in_order("visit_time", "place_id").alias("route"),
-            F.sum(bill()).alias("sales"),
+            sum_money(bill()).alias("sales"),
         )
     )
     in_time_order = Window.partitionBy("user_id").orderBy("hour")
@@ -43,7 +43,7 @@ def visit_outings(spark: SparkSession, location: str) -> DataFrame:
         F.max("ended_at").alias("ended_at"),
         F.sum(F.size("route")).alias("stop_count"),
         F.flatten(_in_order("hour", "route")).alias("route"),
-        to_cents(F.sum("sales")).alias("total_sales"),
+        to_cents(sum_money("sales")).alias("total_sales"),
     )
 
 

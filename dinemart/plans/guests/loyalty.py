@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dinemart.functions.numbers import bill, or_zero, to_cents, total_sales
+from dinemart.functions.numbers import bill, or_zero, sum_money, to_cents, total_sales
 from dinemart.functions.text import sole_value
 from dinemart.operators.quantiles import value_ranks
 from dinemart.plans.views import visits_with
@@ -124,7 +124,7 @@ def segment_spend_cube(spark: SparkSession, location: str) -> DataFrame:
     guests = (
         visits_with(spark, location, "user_id")
         .groupBy("user_id")
-        .agg(F.count("*").alias("visits"), F.sum(bill()).alias("sales"))
+        .agg(F.count("*").alias("visits"), sum_money(bill()).alias("sales"))
     )
     answers = (
         read_table(spark, location, USER_PROFILES)
@@ -140,7 +140,7 @@ def segment_spend_cube(spark: SparkSession, location: str) -> DataFrame:
     return segments.cube(*SEGMENT_ANSWERS).agg(
         F.sum("visits").alias("visit_count"),
         F.sum("guests").alias("guest_count"),
-        to_cents(F.sum("sales")).alias("total_sales"),
+        to_cents(sum_money("sales")).alias("total_sales"),
     )
 
 

@@ -11,6 +11,7 @@ WITH weeks AS (
     FROM weeks
     GROUP BY cohort_week
 )
-SELECT grid.cohort_week, weeks_later, cohort_size, count(user_id) AS active_users, count(user_id) / cohort_size AS retention
+SELECT grid.cohort_week, weeks_later, cohort_size, count(user_id) AS active_users,
+    count(user_id) / cohort_size AS retention
 FROM grid LEFT JOIN weeks ON weeks.cohort_week = grid.cohort_week AND week = grid.cohort_week + 7 * weeks_later
 GROUP BY grid.cohort_week, weeks_later, cohort_size

@@ -5,6 +5,7 @@ WITH days AS (
     WINDOW in_order AS (PARTITION BY user_id ORDER BY visit_date)
 )
 SELECT user_id, count(*) AS active_days, min(visit_date) AS first_date, max(visit_date) AS last_date,
-    median(gap)::DOUBLE AS median_gap_days, max(gap)::INTEGER AS max_gap_days, max(streak_days)::INTEGER AS longest_streak
+    median(gap)::DOUBLE AS median_gap_days, max(gap)::INTEGER AS max_gap_days,
+    max(streak_days)::INTEGER AS longest_streak
 FROM (SELECT *, count(*) OVER (PARTITION BY user_id, streak) AS streak_days FROM days)
 GROUP BY user_id

@@ -53,7 +53,7 @@ class Load:
     def __init__(self, warehouse: Warehouse, time: datetime | None = None, load_id: str | None = None):
         self.warehouse = warehouse
         self.time = time or datetime.now(UTC).replace(tzinfo=None)
-        self.load_id = load_id or f"{self.time:%Y%m%dT%H%M%S}"
+        self.load_id = load_id or f"{self.time:%Y%m%dT%H%M%S.%f}"
 
     def feed_lines(self, feed: Feed, parsed: DataFrame) -> Delivered:
         """Load a feed's parsed lines, which the caller should cache, and quarantine the faulty ones."""

@@ -9,7 +9,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dinemart.functions.numbers import bill, or_zero, to_cents
+from dinemart.functions.numbers import bill, or_zero, sum_money, to_cents
 from dinemart.functions.times import in_hours
 from dinemart.operators.joins import union_all
 from dinemart.operators.quantiles import exact_percentile
@@ -73,7 +73,7 @@ def late_visit_report(spark: SparkSession, location: str) -> DataFrame:
     days = visits.groupBy("visit_date").agg(
         F.count("*").alias("visit_count"),
         F.count_if(is_late).alias("late_count"),
-        or_zero(to_cents(F.sum(F.when(is_late, bill())))).alias("late_sales"),
+        or_zero(to_cents(sum_money(F.when(is_late, bill())))).alias("late_sales"),
         F.count_distinct("inserted_at").alias("load_count"),
         in_hours(F.max("delay")).alias("max_delay_hours"),
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dinemart.functions.numbers import bill, to_cents
+from dinemart.functions.numbers import bill, sum_money, to_cents
 from dinemart.operators.joins import join_lookup
 from dinemart.schemas import VISIT_PARTITION, VISITS
 from dinemart.session import checkpoint
@@ -38,12 +38,12 @@ def partition_summary(spark: SparkSession, location: str) -> DataFrame:
     loads_in_files = (
         read_table(spark, location, VISITS)
         .groupBy(*VISIT_PARTITION, "inserted_at", F.col("_metadata.file_name").alias("file_name"))
-        .agg(F.count("*").alias("rows"), F.sum(bill()).alias("sales"))
+        .agg(F.count("*").alias("rows"), sum_money(bill()).alias("sales"))
     )
     return loads_in_files.groupBy(*VISIT_PARTITION).agg(
         F.sum("rows").alias("row_count"),
         F.count_distinct("inserted_at").alias("load_count"),
-        to_cents(F.sum("sales")).alias("total_sales"),
+        to_cents(sum_money("sales")).alias("total_sales"),
         F.count_distinct("file_name").alias("file_count"),
     )
 

@@ -5,7 +5,8 @@ WITH delivered AS (
         PARTITION BY user_id, place_id, visit_date ORDER BY delivered_at DESC, doc_id DESC, visit_no DESC
     ) = 1
 ), first_stored AS (
-    SELECT * FROM {{billed_visits}} QUALIFY inserted_at = min(inserted_at) OVER (PARTITION BY user_id, place_id, visit_date)
+    SELECT * FROM {{billed_visits}}
+    QUALIFY inserted_at = min(inserted_at) OVER (PARTITION BY user_id, place_id, visit_date)
 ), stored AS (
     SELECT user_id, place_id, visit_date, min(bill) AS stored_amount FROM first_stored GROUP BY ALL
 )

@@ -7,7 +7,8 @@ WITH spellings AS (
     GROUP BY table_name, attr_value
 )
 SELECT table_name, attr_value, row_count,
-    first_value(attr_value) OVER (PARTITION BY table_name, letters ORDER BY row_count DESC, attr_value) AS preferred_value
+    first_value(attr_value) OVER (PARTITION BY table_name, letters ORDER BY row_count DESC, attr_value)
+        AS preferred_value
 FROM spellings
 WHERE letters <> ''
 QUALIFY count(*) OVER (PARTITION BY table_name, letters) > 1

@@ -47,7 +47,10 @@ def cuisine_visits_forecast(spark: SparkSession, location: str, cut_off: date =
         (F.col("share") * F.col("expected")).alias("forecast_visits"),
     )
     return forecasts.join(days, ["cuisine", "visit_date"], "left").select(
-        "cuisine", F.col("visit_date").alias("forecast_date"), or_zero("visits").alias("actual_visits"), "forecast_visits"
+        "cuisine",
+        F.col("visit_date").alias("forecast_date"),
+        or_zero("visits").alias("actual_visits"),
+        "forecast_visits",
     )
 
 

@@ -68,13 +68,14 @@ def _with_centre_distance(guests: DataFrame) -> DataFrame:
     guests = checkpoint(guests.select("user_id", "cuisine_visits", "mix", "segment_no"))
     sizes = guests.groupBy("segment_no").agg(F.count("*").alias("guests"))
     mean = F.col("total") / F.col("guests")
+    centre = F.map_from_entries(F.collect_list(F.struct("index", mean)))
     centres = (
         guests.select("segment_no", F.inline("mix"))
         .groupBy("segment_no", "index")
         .agg(F.sum("share").alias("total"))
         .join(sizes, "segment_no")
         .groupBy("segment_no")
-        .agg(F.map_from_entries(F.collect_list(F.struct("index", mean))).alias("centre"), F.sum(mean * mean).alias("norm"))
+        .agg(centre.alias("centre"), F.sum(mean * mean).alias("norm"))
     )
 
     def add(total: Column, entry: Column) -> Column:

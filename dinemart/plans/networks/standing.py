@@ -38,7 +38,8 @@ def place_flow_rank(spark: SparkSession, location: str) -> DataFrame:
 
     def inflow(scores: DataFrame) -> DataFrame:
         arriving = DAMPING * F.sum(F.col("value") * F.col("move_share"))
-        return join_lookup(links, scores, "node").groupBy(F.col("to_place_id").alias("node")).agg(arriving.alias("value"))
+        destinations = join_lookup(links, scores, "node").groupBy(F.col("to_place_id").alias("node"))
+        return destinations.agg(arriving.alias("value"))
 
     system = places.select("node", F.lit(1.0).alias("constant"), F.lit(_FLOW_TOLERANCE).alias("tolerance"))
     scores = solve_fixed_point(system, inflow)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dinemart.functions.numbers import bill, or_zero, to_cents
+from dinemart.functions.numbers import bill, or_zero, sum_money, to_cents
 from dinemart.functions.times import month_start
 from dinemart.operators.joins import join_lookup, union_all
 from dinemart.plans.views import value_sets, visits_with
@@ -22,7 +22,7 @@ def cuisine_sales_allocated(spark: SparkSession, location: str) -> DataFrame:
     months = (
         visits_with(spark, location, "visit_date")
         .groupBy("place_id", month_start())
-        .agg(F.count("*").alias("visits"), or_zero(F.sum(bill())).alias("sales"))
+        .agg(F.count("*").alias("visits"), or_zero(sum_money(bill())).alias("sales"))
     )
     cuisines = F.coalesce("cuisines", F.array(F.lit(UNKNOWN)))
     shares = join_lookup(months, value_sets(spark, location, PLACE_CUISINES, "cuisines"), "place_id", "left").select(
@@ -48,7 +48,7 @@ def sales_calendar_rollup(spark: SparkSession, location: str) -> DataFrame:
         days = visits.dropna(subset=key).groupBy(key).agg(F.collect_set("visit_date").alias("days"))
         return days.select(F.inline(_periods_of(F.col("days"))), F.lit(True).alias(f"is_{key}"))
 
-    days = visits.groupBy("visit_date").agg(F.count("*").alias("visits"), F.sum(bill()).alias("sales"))
+    days = visits.groupBy("visit_date").agg(F.count("*").alias("visits"), sum_money(bill()).alias("sales"))
     totals = days.select(F.inline(_periods_of(F.array("visit_date"))), "visits", "sales")
     grand_total = spark.range(1).select(F.lit("all").alias("period_kind"))
     return (
@@ -58,7 +58,7 @@ def sales_calendar_rollup(spark: SparkSession, location: str) -> DataFrame:
             or_zero(F.sum("visits")).alias("visit_count"),
             F.count("is_user_id").alias("guest_count"),
             F.count("is_place_id").alias("place_count"),
-            to_cents(F.sum("sales")).alias("total_sales"),
+            to_cents(sum_money("sales")).alias("total_sales"),
         )
     )
 
@@ -70,7 +70,7 @@ def place_rolling_sales(spark: SparkSession, location: str) -> DataFrame:
     busy_days = (
         visits_with(spark, location, "place_id", "visit_date")
         .groupBy("place_id", "visit_date")
-        .agg(F.count("*").alias("visits"), or_zero(F.sum(bill())).alias("sales"))
+        .agg(F.count("*").alias("visits"), or_zero(sum_money(bill())).alias("sales"))
         .withColumn("quiet_until", F.coalesce(F.date_sub(next_visit, 1), "visit_date"))
     )
     is_busy = F.col("sales_date") == F.col("visit_date")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dinemart.functions.numbers import bill, to_cents, total_sales, valid_rating
+from dinemart.functions.numbers import bill, sum_money, to_cents, total_sales, valid_rating
 from dinemart.functions.times import month_start
 from dinemart.operators.joins import join_lookup
 from dinemart.operators.ranking import top_per_group, with_rank, with_running_totals
@@ -29,7 +29,7 @@ def best_selling_first() -> list[Column]:
 
 def place_sales(visits: DataFrame) -> DataFrame:
     """Each place's number of ``visits`` and unrounded ``sales``."""
-    return visits.groupBy("place_id").agg(F.count("*").alias("visits"), F.sum(bill()).alias("sales"))
+    return visits.groupBy("place_id").agg(F.count("*").alias("visits"), sum_money(bill()).alias("sales"))
 
 
 def cuisine_totals(places: DataFrame, location: str) -> DataFrame:

@@ -7,7 +7,8 @@ WITH rated AS (
     GROUP BY place_id
 )
 SELECT cuisine,
-    (row_number() OVER (PARTITION BY cuisine ORDER BY avg_rest DESC, rating_count DESC, place_id))::INTEGER AS rating_rank,
+    (row_number() OVER (PARTITION BY cuisine ORDER BY avg_rest DESC, rating_count DESC, place_id))::INTEGER
+        AS rating_rank,
     rated.*
 FROM rated JOIN {{known_place_cuisines}} USING (place_id)
 WHERE rating_count >= 10

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from dinemart.functions.numbers import bill, to_cents
+from dinemart.functions.numbers import bill, sum_money, to_cents
 from dinemart.functions.times import SINGLE_VISIT_GAP, mean_gap_hours
 from dinemart.operators.joins import join_lookup, union_all
 from dinemart.plans.sales.rankings import TOP_PLACES, leaderboard, place_sales
@@ -117,7 +117,7 @@ def _start_merges(
 def _windows_of(location: str, visits: DataFrame) -> DataFrame:
     """Visits are summed per place and window before they meet the cuisines, so no place is a hot key."""
     places = visits.groupBy(F.window("visit_time", WINDOW_LENGTH), "place_id").agg(
-        F.count("*").alias("visit_count"), F.sum(bill()).alias("_unrounded_sales")
+        F.count("*").alias("visit_count"), sum_money(bill()).alias("_unrounded_sales")
     )
     cuisines = value_sets(visits.sparkSession, location, PLACE_CUISINES, "cuisines")
     return _merge_windows(
@@ -130,8 +130,8 @@ def _windows_of(location: str, visits: DataFrame) -> DataFrame:
 def _merge_windows(parts: DataFrame) -> DataFrame:
     return parts.groupBy("window_start", "cuisine").agg(
         F.sum("visit_count").alias("visit_count"),
-        to_cents(F.sum("_unrounded_sales")).alias("total_sales"),
-        F.sum("_unrounded_sales").alias("_unrounded_sales"),
+        to_cents(sum_money("_unrounded_sales")).alias("total_sales"),
+        sum_money("_unrounded_sales").alias("_unrounded_sales"),
         F.trunc(F.col("window_start").cast("date"), "week").alias("week"),
     )
 

@@ -7,6 +7,7 @@ FROM {{delivered_visits}} v
 WHERE place_id IS NOT NULL
     AND NOT EXISTS (SELECT 1 FROM place_cuisines c WHERE c.place_id = v.place_id)
     AND NOT EXISTS (
-        SELECT 1 FROM descriptions d WHERE d.place_id = v.place_id AND d.delivered_at <= v.delivered_at + INTERVAL 24 HOUR
+        SELECT 1 FROM descriptions d
+        WHERE d.place_id = v.place_id AND d.delivered_at <= v.delivered_at + INTERVAL 24 HOUR
     )
 GROUP BY ALL

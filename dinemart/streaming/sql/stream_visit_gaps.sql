@@ -4,6 +4,7 @@ WITH gaps AS (
     FROM fct_visits
     WHERE user_id IS NOT NULL AND visit_date IS NOT NULL AND visit_time IS NOT NULL
 )
-SELECT user_id, visit_date, count(*) AS visit_count, CASE WHEN count(*) = 1 THEN -9994 ELSE avg(gap) / 3600 END AS avg_hrs
+SELECT user_id, visit_date, count(*) AS visit_count,
+    CASE WHEN count(*) = 1 THEN -9994 ELSE avg(gap) / 3600 END AS avg_hrs
 FROM gaps
 GROUP BY ALL

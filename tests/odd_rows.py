@@ -24,7 +24,8 @@ HOMES = [(10.0, 20.0), (10.004, 20.0), (10.012, 20.0), (-0.05, -0.05), (999.0, 0
 HOMES_AT_THE_EDGES = [(0.0, 179.999), (0.0, -179.999), (89.999, 0.0), (89.999, 180.0)]
 
 RAW_ANSWERS = ["Mid-Range", None, "?", "", "  ", "MID RANGE", "A? b-C\td??", "Café", "x" * 3000]
-RAW_NUMBERS = ["4", None, "?", "", " 7 ", "4.7", "-0.5", "+3", "1,72", "$12.5", "1250E-2", "88888888888", "1e999", "NaN"]
+RAW_NUMBERS = ["4", None, "?", "", " 7 ", "4.7", "-0.5", "+3", "1,72", "$12.5", "1250E-2"]
+RAW_NUMBERS += ["88888888888", "1e999", "NaN"]
 RAW_PLACES = ["7", None, "?", " 10 ", "0011", "12.0", "P-13", "9" * 20, str(2**63 - 1), "-3", "14", "90", "91", "92"]
 RAW_VALUES = ["Tapas", None, "", "?", "Unknown", "Wood-Fired Pizza", " Noodle-Bar ", "ЩИ", "Cash"]
 RAW_DATES = [

@@ -1,12 +1,13 @@
 """Typing and cleaning of feed text, against values worked out by hand. The broken text is made up."""
 
+import math
 from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from dinemart.functions.json_text import field_types, is_object, parse_object
-from dinemart.functions.numbers import parse_decimal, parse_place_id, parse_whole
+from dinemart.functions.numbers import parse_decimal, parse_place_id, parse_whole, total_sales
 from dinemart.functions.text import clean_answer, clean_list_value
 from dinemart.functions.times import parse_utc_moment, parse_written_date
 from dinemart.schemas import STRING, struct_of
@@ -35,6 +36,20 @@ def test_place_ids_have_64_bits(check):
     check(parse_place_id, {str(2**63 - 1): 2**63 - 1, str(-(2**63)): -(2**63), str(2**63): None, "0" * 40 + "5": 5})
 
 
+@pytest.mark.parametrize(
+    ("amounts", "total"),
+    [
+        ([5e12, *[0.01] * 1000], 5e12 + 10),
+        ([0.004, 0.004, -1.0], -0.99),
+        ([1e308, 2.5], 1e308),
+        ([None, math.nan, math.inf], None),
+    ],
+)
+def test_sales_add_up_to_the_cent_however_large_the_total(spark, amounts, total):
+    bills = spark.range(1).select(F.explode(F.lit(amounts)).alias("sales_amount"))
+    assert bills.agg(total_sales()).first()[0] == total
+
+
 def test_decimals_are_finite(check):
     check(parse_decimal, {"1250E-2": 12.5, " -.5 ": -0.5, "3.": 3.0})
     check(parse_decimal, dict.fromkeys(["NaN", "Infinity", "1e999", "$12.5", "1d", "0x10", "."]))

@@ -64,7 +64,8 @@ def test_forecast_beats_the_recent_mean(spark, medium):
 
 
 def places_by_user(location, visits):
-    return {user: set(ids) for user, ids in sql_rows(location, f"SELECT user_id, list(place_id) FROM {visits} GROUP BY 1")}
+    lists = sql_rows(location, f"SELECT user_id, list(place_id) FROM {visits} GROUP BY 1")
+    return {user: set(ids) for user, ids in lists}
 
 
 def recommended_lists(spark, location):
@@ -137,7 +138,8 @@ def test_cuisines_beat_the_commonest_cuisine(spark, medium):
 def test_later_ratings_bills_and_counts_change_no_prediction(spark, odd, snapshot, model, truth):
     tables = odd_tables()
     later = [row for row in tables["fct_visits"] if (row["visit_date"] or date.min) >= date(2020, 5, 18)]
-    tables["fct_visits"] += [{**row, "rest_rating": 1, "sales_amount": 777.0} for row in later if row["rest_rating"] == 5]
+    changes = {"rest_rating": 1, "sales_amount": 777.0}
+    tables["fct_visits"] += [row | changes for row in later if row["rest_rating"] == 5]
     expected = model(spark, odd).drop(truth).collect()
     assert expected and all(np.isfinite(row[-1]) and row[-1] >= 0 for row in expected)
     assert_same_rows(model(spark, snapshot(**tables)).drop(truth), expected)

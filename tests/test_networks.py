@@ -34,7 +34,8 @@ def test_flow_rank_is_the_exact_page_rank(spark, location):
 
 def test_adjusted_ratings_solve_the_penalised_least_squares(spark, location):
     rated = "user_id IS NOT NULL AND place_id IS NOT NULL AND rest_rating BETWEEN 1 AND 5"
-    users, places, ratings = zip(*sql_rows(location, f"SELECT user_id, place_id, rest_rating FROM fct_visits WHERE {rated}"))
+    visits = sql_rows(location, f"SELECT user_id, place_id, rest_rating FROM fct_visits WHERE {rated}")
+    users, places, ratings = zip(*visits)
     index = {name: number for number, name in enumerate({*users, *places})}
     normal, target, mean = 10 * np.eye(len(index)), np.zeros(len(index)), np.mean(ratings)
     for user, place, rating in zip(users, places, ratings):

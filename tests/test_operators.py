@@ -45,7 +45,8 @@ def test_top_per_group(grouped, count):
 
 def test_exact_median_with_repeated_values(grouped):
     expected = [(group, len(values), float(median(v // 7 for v in values))) for group, values in GROUPS.items()]
-    assert_same_rows(exact_median(grouped.withColumn("value", F.floor(grouped.value / 7)), ["group"], "value"), expected)
+    repeated = grouped.withColumn("value", F.floor(grouped.value / 7))
+    assert_same_rows(exact_median(repeated, ["group"], "value"), expected)
 
 
 def test_previous_row_is_found_across_periods(grouped):
@@ -76,7 +77,8 @@ def test_weight_nearby_in_crowds_at_the_date_line_and_the_pole(spark):
     units = np.stack([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)], axis=1)
     km = 2 * EARTH_RADIUS_KM * np.arcsin(np.linalg.norm(units[:, None] - units, axis=2) / 2)
     expected = {(0, *point, int(count)) for point, count in zip(points, (km <= 1).sum(axis=1))}
-    rows = spark.createDataFrame([(0, *p, 1) for p in points], "label int, latitude double, longitude double, weight int")
+    schema = "label int, latitude double, longitude double, weight int"
+    rows = spark.createDataFrame([(0, *point, 1) for point in points], schema)
     assert_same_rows(weight_nearby(rows, rows, radius_km=1, small_cell=12), expected)
 
 
