@@ -7,7 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dinemart.operators.joins import join_lookup
 from dinemart.operators.ranking import with_running_totals
+from dinemart.session import materialise
 
 
 def value_ranks(rows: DataFrame, group: Sequence[str], value: str, weight: Column | None = None) -> DataFrame:
@@ -38,8 +40,20 @@ def exact_median(
     return middle.groupBy(*group).agg(F.max(overall).alias("value_count"), F.avg(value).alias("median"))
 
 
-def exact_percentile(rows: DataFrame, group: Sequence[str], value: str, percent: int) -> DataFrame:
-    """Each group's smallest value that at least ``percent`` per cent of its rows don't exceed."""
-    needed = percent * F.col("overall")
-    reaches_it = (100 * F.col("below") < needed) & (100 * F.col("up_to") >= needed)
-    return value_ranks(rows, group, value).where(reaches_it).select(*group, value)
+def exact_percentile(rows: DataFrame, group: Sequence[str], value: str, percent: int, band: Column) -> DataFrame:
+    """Each non-null group's smallest value that at least ``percent`` per cent of its rows don't exceed.
+
+    ``band`` is a coarser value that never falls as the value rises, like the minute of a time. Counts
+    per band tell which band holds the answer, and only the rows of that one are shuffled and sorted.
+    """
+    position, below, up_to = F.col("_position"), F.col("below"), F.col("up_to")
+    holds_it = (below < position) & (position <= up_to)
+    banded = rows.select(*group, value, band.alias("_band"))
+    bands = (
+        value_ranks(banded, group, "_band")
+        .withColumn("_position", F.expr(f"({percent} * overall + 99) div 100"))
+        .where(holds_it)
+        .select(*group, "_band", (position - below).alias("_position"))
+    )
+    inside = join_lookup(banded, materialise(bands), [*group, "_band"])
+    return value_ranks(inside, [*group, "_position"], value).where(holds_it).select(*group, value)

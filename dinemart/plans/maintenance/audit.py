@@ -77,7 +77,8 @@ def late_visit_report(spark: SparkSession, location: str) -> DataFrame:
         F.count_distinct("inserted_at").alias("load_count"),
         in_hours(F.max("delay")).alias("max_delay_hours"),
     )
-    return days.join(exact_percentile(visits, ["visit_date"], "delay", 95), "visit_date").select(
+    minutes = F.floor(F.col("delay").cast("bigint") / 60)
+    return days.join(exact_percentile(visits, ["visit_date"], "delay", 95, minutes), "visit_date").select(
         *days.columns[:-1], in_hours(F.col("delay")).alias("p95_delay_hours"), "max_delay_hours"
     )
 

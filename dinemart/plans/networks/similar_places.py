@@ -1,101 +1,106 @@
-"""Places that share their guests."""
+"""Places that share their guests.
+
+An ordinary guest links the few places they have been to. A roamer would link nearly all places with
+each other, so roamers never pair places. Places with exactly the same roamers form a circuit, and
+roamers are counted once per pair of circuits, however many places these hold.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dinemart.functions.numbers import or_zero
+from dinemart.functions.sets import set_fingerprint
 from dinemart.operators.joins import join_lookup, union_all
 from dinemart.operators.pairs import both_ways, pairs_within
 from dinemart.operators.ranking import top_per_group
 from dinemart.plans.views import guests_of_places
-from dinemart.session import checkpoint
+from dinemart.session import materialise
 
 PARTNERS = 5
 MIN_SHARED_GUESTS = 2
 
-# A guest of more places than this is a roamer, and is not used to pair places.
+# A guest of more places than this is a roamer. The results do not depend on it.
 ROAMER_PLACES = 500
-_MASK_BITS = 63
 
 
 def similar_places(spark: SparkSession, location: str, roamer_places: int = ROAMER_PLACES) -> DataFrame:
-    """For each place, the five places whose guests overlap most with its own, by Jaccard similarity.
-
-    An ordinary guest links the few places they have been to. A roamer would link nearly all places
-    with each other, so each of the 63 widest roamers becomes one bit in a mask per place instead.
-    Their part of an overlap is then a count of common bits. The result is exact either way.
-    """
-    visited = checkpoint(guests_of_places(spark, location))
-    marked = visited.withColumn("bit", _roamer_bit(visited, roamer_places))
-    places = checkpoint(
-        marked.groupBy("place_id").agg(
-            F.count("*").alias("guests"), F.coalesce(F.bit_or("bit"), F.lit(0)).alias("roamers")
-        )
+    """For each place, the five places whose guests overlap most with its own, by Jaccard similarity."""
+    visited = materialise(guests_of_places(spark, location))
+    roamers = materialise(visited.groupBy("user_id").count().where(F.col("count") > roamer_places))
+    marked = join_lookup(visited, roamers, "user_id", "left").select(
+        "user_id", "place_id", F.col("count").isNotNull().alias("roams")
     )
-    ordinary = join_lookup(marked.where(F.col("bit").isNull()).drop("bit"), places, "place_id")
-    overlaps = pairs_within(ordinary, ["user_id"], "place_id").groupBy("a", "b").count()
+    places = materialise(_places(marked))
+    ordinary = join_lookup(marked.where(~F.col("roams")).drop("roams"), places, "place_id")
+    overlaps = pairs_within(ordinary, ["user_id"], "place_id").groupBy("a", "b").agg(F.count("*").alias("shared"))
+    if roamers.isEmpty():
+        return _best_partners(_scored(both_ways(overlaps)))
+
+    circuits = materialise(_shared_roamers(marked.where("roams"), places))
+    found = (both_ways(_with_roamers_added(overlaps, circuits)), _linked_by_roamers(places, circuits))
     # A pair that is found both ways is understated by the roamers alone, so the higher figures hold.
-    candidates = (
-        union_all([_best_partners(both_ways(overlaps)), _best_partners(_linked_by_roamers(places))])
+    return _best_partners(
+        union_all(_best_partners(_scored(pairs)) for pairs in found)
         .groupBy("place_id", "similar_place_id")
         .agg(F.max("shared_guests").alias("shared_guests"), F.max("jaccard").alias("jaccard"))
     )
-    ranked = top_per_group(candidates, ["place_id"], _most_similar_first(), PARTNERS, "similarity_rank")
-    return ranked.select("place_id", "similarity_rank", "similar_place_id", "shared_guests", "jaccard")
 
 
-def _roamer_bit(visited: DataFrame, roamer_places: int) -> Column:
-    roamers = visited.groupBy("user_id").count().where(F.col("count") > roamer_places)
-    widest = roamers.orderBy(F.desc("count"), "user_id").limit(_MASK_BITS).collect()
-    bits = (F.when(F.col("user_id") == row.user_id, 1 << index) for index, row in enumerate(widest))
-    return F.coalesce(*bits, F.lit(None).cast("bigint"))
+def _places(marked: DataFrame) -> DataFrame:
+    """The places with enough ``guests`` to have a partner. A ``circuit`` is named after its lowest place."""
+    places = (
+        marked.groupBy("place_id")
+        .agg(F.count("*").alias("guests"), set_fingerprint(F.when(F.col("roams"), F.col("user_id"))).alias("roamers"))
+        .where(F.col("guests") >= MIN_SHARED_GUESTS)
+    )
+    circuits = places.dropna(subset="roamers").groupBy("roamers").agg(F.min("place_id").alias("circuit"))
+    return join_lookup(places, circuits, "roamers", "left").drop("roamers")
+
+
+def _shared_roamers(roamed: DataFrame, places: DataFrame) -> DataFrame:
+    """The number of ``roamers`` that each ``circuit`` shares with each ``other`` one, and with itself."""
+    names = places.where(F.col("place_id") == F.col("circuit"))
+    stops = join_lookup(roamed, names, "place_id").select("user_id", "circuit")
+    pairs = pairs_within(stops, ["user_id"], "circuit").groupBy("a.circuit", F.col("b.circuit").alias("other")).count()
+    own = stops.groupBy("circuit").count().withColumn("other", F.col("circuit"))
+    return union_all([both_ways(pairs, "circuit", "other"), own]).withColumnRenamed("count", "roamers")
+
+
+def _with_roamers_added(overlaps: DataFrame, circuits: DataFrame) -> DataFrame:
+    keyed = overlaps.withColumns({"circuit": F.col("a.circuit"), "other": F.col("b.circuit")})
+    shared = F.col("shared") + or_zero("roamers")
+    return join_lookup(keyed, circuits, ["circuit", "other"], "left").select("a", "b", shared.alias("shared"))
 
 
-def _linked_by_roamers(places: DataFrame) -> DataFrame:
+def _linked_by_roamers(places: DataFrame, circuits: DataFrame) -> DataFrame:
     """Each place ``a`` with the only places ``b`` that roamers alone can make one of its best partners.
 
     Among places that share equally many roamers with it, the smaller is always the more similar, so
-    a handful of the smallest stand for all. That choice is made per mask, not per place.
+    a handful of the smallest stand for all. That choice is made per circuit, not per place.
     """
-    places = places.where(F.bit_count("roamers") >= MIN_SHARED_GUESTS)
-    smallest_first, needed = ["guests", "place_id"], PARTNERS + 1
-    smallest = top_per_group(places, ["roamers"], smallest_first, needed, "_rank").select(*places.columns)
-
-    masks = places.select("roamers").distinct()
-    bit = F.explode(F.lit([1 << index for index in range(_MASK_BITS)]).cast("array<bigint>"))
-    with_bit = masks.withColumn("bit", bit).where(F.col("roamers").bitwiseAND(F.col("bit")) != 0)
-    common = F.col("a.roamers").bitwiseAND(F.col("b.roamers"))
-    mask_pairs = pairs_within(with_bit, ["bit"], "roamers").where(F.col("bit") == common.bitwiseAND(-common))
-    related = union_all(
-        [
-            both_ways(mask_pairs).select(F.col("a.roamers").alias("mask"), "b.roamers"),
-            masks.select(F.col("roamers").alias("mask"), "roamers"),
-        ]
-    )
-    offers = join_lookup(related, smallest, "roamers").withColumn(
-        "shared", F.bit_count(F.col("mask").bitwiseAND(F.col("roamers")))
-    )
-    best_offers = top_per_group(offers, ["mask", "shared"], smallest_first, needed, "_rank")
-    whole_place = F.struct(*places.columns)
-    return join_lookup(
-        places.select(F.col("roamers").alias("mask"), whole_place.alias("a")),
-        best_offers.select("mask", whole_place.alias("b")),
-        "mask",
-    ).select("a", "b", F.lit(0).alias("count"))
-
-
-def _best_partners(pairs: DataFrame) -> DataFrame:
-    """Each place's best partners, from pairs of places that share ``count`` ordinary guests."""
-    shared = F.col("count") + F.bit_count(F.col("a.roamers").bitwiseAND(F.col("b.roamers")))
-    scored = pairs.where((shared >= MIN_SHARED_GUESTS) & (F.col("a.place_id") != F.col("b.place_id"))).select(
+    members = places.dropna(subset="circuit").select("circuit", F.struct(*places.columns))
+    smallest_first, needed = ["b.guests", "b.place_id"], PARTNERS + 1
+    smallest = top_per_group(members.toDF("other", "b"), ["other"], smallest_first, needed, "_rank")
+    offers = join_lookup(circuits.where(F.col("roamers") >= MIN_SHARED_GUESTS), smallest, "other")
+    best_offers = top_per_group(offers, ["circuit", "roamers"], smallest_first, needed, "_rank")
+    linked = join_lookup(members.toDF("circuit", "a"), best_offers, "circuit")
+    return linked.select("a", "b", F.col("roamers").alias("shared"))
+
+
+def _scored(pairs: DataFrame) -> DataFrame:
+    """The similarity of the pairs of places ``a`` and ``b`` that have enough ``shared`` guests."""
+    shared = F.col("shared")
+    return pairs.where((shared >= MIN_SHARED_GUESTS) & (F.col("a.place_id") != F.col("b.place_id"))).select(
         F.col("a.place_id").alias("place_id"),
         F.col("b.place_id").alias("similar_place_id"),
         shared.alias("shared_guests"),
         (shared / (F.col("a.guests") + F.col("b.guests") - shared)).alias("jaccard"),
     )
-    return top_per_group(scored, ["place_id"], _most_similar_first(), PARTNERS, "_rank").drop("_rank")
 
 
-def _most_similar_first() -> list[Column]:
-    return [F.desc("jaccard"), F.asc("similar_place_id")]
+def _best_partners(scored: DataFrame) -> DataFrame:
+    most_similar_first = [F.desc("jaccard"), F.asc("similar_place_id")]
+    ranked = top_per_group(scored, ["place_id"], most_similar_first, PARTNERS, "similarity_rank")
+    return ranked.select("place_id", "similarity_rank", "similar_place_id", "shared_guests", "jaccard")

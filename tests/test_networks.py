@@ -63,6 +63,18 @@ def test_similar_places_are_exact_however_many_guests_roam(spark, small, roamer_
     assert_matches_statement(similar_places(spark, small, roamer_places), small, "similar_places")
 
 
+def test_many_guests_who_go_everywhere_pair_no_places(spark, tmp_path):
+    roamers, places = 100, 10_000
+    visits = spark.range(roamers * places).selectExpr(f"string(id div {places}) user_id", f"id % {places} place_id")
+    visits.write.parquet(str(tmp_path / "fct_visits.parquet"))
+    expected = [
+        (place, rank, partner, roamers, 1.0)
+        for place in range(places)
+        for rank, partner in enumerate([other for other in range(6) if other != place][:5], start=1)
+    ]
+    assert_same_rows(similar_places(spark, str(tmp_path)), expected)
+
+
 def test_places_that_everyone_visits_pair_no_users(spark, snapshot):
     visits = [visit(f"U{n}", place) for n in range(30_000) for place in (1, 2, 3, 10 + 2 * n, 11 + 2 * n)]
     location = snapshot(fct_visits=[*visits, *(visit("A", place) for place in (1, 2, 3, 10, -1, -2, None))])

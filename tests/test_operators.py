@@ -1,6 +1,7 @@
 """The general operators against brute force, with thresholds set so low that their splitting is used."""
 
 from itertools import accumulate, combinations
+from math import ceil
 from random import Random
 from statistics import median
 
@@ -13,7 +14,7 @@ from dinemart.operators.components import connected_components
 from dinemart.operators.joins import join_lookup
 from dinemart.operators.pairs import pairs_within
 from dinemart.operators.proximity import weight_nearby
-from dinemart.operators.quantiles import exact_median
+from dinemart.operators.quantiles import exact_median, exact_percentile
 from dinemart.operators.ranking import top_per_group, with_running_totals
 from dinemart.operators.sequences import with_previous
 from dinemart.operators.upsert import not_yet_stored, replace_by_key
@@ -49,6 +50,13 @@ def test_exact_median_with_repeated_values(grouped):
     assert_same_rows(exact_median(repeated, ["group"], "value"), expected)
 
 
+@pytest.mark.parametrize("percent", [50, 95])
+def test_exact_percentile_is_found_inside_its_band(grouped, percent):
+    expected = [(g, sorted(v // 7 for v in GROUPS[g])[ceil(percent * len(GROUPS[g]) / 100) - 1]) for g in GROUPS if g]
+    repeated = grouped.withColumn("value", F.floor(grouped.value / 7))
+    assert_same_rows(exact_percentile(repeated, ["group"], "value", percent, F.floor(F.col("value") / 100)), expected)
+
+
 def test_previous_row_is_found_across_periods(grouped):
     found = with_previous(grouped, ["group"], ["value"], F.floor(F.col("value") / 10))
     expected = [(g, *pair) for g in GROUPS for pair in zip(sorted(GROUPS[g]), [None, *sorted(GROUPS[g])])]
