@@ -15,12 +15,12 @@ from dinemart.plans.loading.setup import initialise_warehouse
 from dinemart.plans.maintenance.compaction import compact_visits
 from dinemart.plans.maintenance.corrections import merge_corrections
 from dinemart.plans.maintenance.repair import repair_visits
-from dinemart.reports import REPORTS, describe_reports
+from dinemart.reports import REPORTS, describe_reports, parse_parameters
 from dinemart.schemas import USER_DETAILS
 from dinemart.session import LARGE_STATE_SETTINGS, build_session
+from dinemart.sources.catalog import register_feed_views, register_tables
 from dinemart.sources.outputs import write_report
 from dinemart.sources.tables import read_table
-from dinemart.sources.warehouse import Warehouse
 from dinemart.streaming.intake import start_intake
 from dinemart.streaming.live import STREAMS, start_from_landing
 
@@ -35,7 +35,12 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="dinemart", description="Load, look after and query the dining warehouse.")
+    parser = argparse.ArgumentParser(
+        prog="dinemart",
+        description="Load, look after and query the dining warehouse.",
+        epilog="@FILE stands for the options in FILE, one per line, such as --warehouse=/data/dining.",
+        fromfile_prefix_chars="@",
+    )
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(name: str, job: Callable[..., object], purpose: str) -> argparse.ArgumentParser:
@@ -51,6 +56,7 @@ def _parser() -> argparse.ArgumentParser:
     init.add_argument("--database", help="also list them in this database of the catalog")
     register = command("register", _register, "list the seven tables in the catalog, or refresh them there")
     register.add_argument("--database", required=True)
+    register.add_argument("--feed-views", metavar="DATABASE", help="also show them there under the feeds' own names")
 
     for load in (
         command("load-places", load_place_feed, "load a place feed"),
@@ -88,12 +94,17 @@ def _parser() -> argparse.ArgumentParser:
     report = command("report", _report, "run one report by name; the warehouse is only read")
     report.add_argument("name", choices=REPORTS, metavar="NAME")
     report.add_argument("--output", help="new Parquet folder for the result; without it, the first rows are shown")
+    report.add_argument(
+        "--set", dest="settings", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the report"
+    )
     report.epilog = describe_reports()
     return parser
 
 
-def _register(spark: SparkSession, location: str, database: str) -> None:
-    Warehouse(spark, location).register(database)
+def _register(spark: SparkSession, location: str, database: str, feed_views: str | None) -> None:
+    register_tables(spark, location, database)
+    if feed_views:
+        register_feed_views(spark, location, database, feed_views)
 
 
 def _intake(spark: SparkSession, **options) -> None:
@@ -112,8 +123,9 @@ def _correct(spark: SparkSession, location: str, landing: str) -> None:
     merge_corrections(read_table(spark, landing, USER_DETAILS), location).groupBy("merge_action").count().show()
 
 
-def _report(spark: SparkSession, location: str, name: str, output: str | None) -> None:
-    rows = REPORTS[name](spark, location)
+def _report(spark: SparkSession, location: str, name: str, output: str | None, settings: Sequence[str]) -> None:
+    report = REPORTS[name]
+    rows = report(spark, location, **parse_parameters(report, settings))
     if output:
         write_report(rows, output)
     else:

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dinemart.functions.numbers import or_zero
-from dinemart.operators.joins import union_all
+from dinemart.functions.numbers import or_zero, sum_money, to_cents
+from dinemart.functions.times import whole_seconds
+from dinemart.operators.joins import join_lookup, union_all
+from dinemart.operators.ranking import first_per_group
 from dinemart.operators.upsert import not_yet_stored
-from dinemart.plans.loading.documents import LOADABLE, typed_visits
+from dinemart.plans.loading.documents import EARLIEST_VISIT, LOADABLE, typed_visits
 from dinemart.plans.loading.load import visits_on_dates_of
 from dinemart.plans.views import landed_users
 from dinemart.schemas import USER_DETAILS, VISIT_KEY, VISITS
@@ -57,6 +59,30 @@ def delivery_reconciliation(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+def same_day_return_visits(spark: SparkSession, location: str) -> DataFrame:
+    """Guests who came back to a place on the same day, and the sales that the load loses by that.
+
+    The load keeps only the earliest visit per user, place and date. Delivered copies that agree in the
+    second are one visit, with the bill of the copy that a load would take; any other second is a return.
+    """
+    loadable = typed_visits(landed_users(spark, location)).where(F.col("verdict") == LOADABLE)
+    copies = loadable.withColumn("second", whole_seconds("visit_time"))
+    visits = materialise(
+        first_per_group(copies, [*VISIT_KEY, "second"], EARLIEST_VISIT).select(*VISIT_KEY, "visit_time", "sales_amount")
+    )
+    repeated = visits.groupBy(*VISIT_KEY).agg(F.min("visit_time").alias("kept_time"), F.count("*").alias("visits"))
+    return (
+        join_lookup(visits, repeated.where(F.col("visits") > 1), VISIT_KEY)
+        .where(F.col("visit_time") > F.col("kept_time"))
+        .groupBy(*VISIT_KEY, "kept_time")
+        .agg(
+            F.max("visit_time").alias("last_time"),
+            F.count("*").alias("return_count"),
+            to_cents(sum_money("sales_amount")).alias("lost_sales"),
+        )
+    )
+
+
 def delivery_schedule_audit(spark: SparkSession, location: str) -> DataFrame:
     """Each feed's documents per two-hour slot, flagging the slots that were ``missed`` or ``thin``.
 

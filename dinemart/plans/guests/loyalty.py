@@ -135,7 +135,7 @@ def segment_spend_cube(spark: SparkSession, location: str) -> DataFrame:
         guests.join(answers, "user_id", "left")
         .fillna(UNKNOWN, SEGMENT_ANSWERS)
         .groupBy(*SEGMENT_ANSWERS)
-        .agg(F.sum("visits").alias("visits"), F.count("*").alias("guests"), F.sum("sales").alias("sales"))
+        .agg(F.sum("visits").alias("visits"), F.count("*").alias("guests"), sum_money("sales").alias("sales"))
     )
     return segments.cube(*SEGMENT_ANSWERS).agg(
         F.sum("visits").alias("visit_count"),

@@ -32,6 +32,7 @@ from dinemart.schemas import (
     USER_LISTS,
     USER_PROFILES,
     VISIT_KEY,
+    VISIT_PARTITION,
     VISITS,
     ListTableSpec,
     TableSpec,
@@ -42,6 +43,9 @@ from dinemart.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+# Session setting that vouches for every stored visit being filed under its own date, as after a repair.
+FILED_BY_DATE = "spark.dinemart.visitsFiledByDate"
+
 # The number of rows that a batch delivered, by the name of the table in which they replace others.
 Delivered = dict[str, int]
 Step = Callable[[], Delivered | None]
@@ -139,9 +143,16 @@ class Load:
 def visits_on_dates_of(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """The stored visits dated like any visit of the batch: the only ones that can share a key with it.
 
-    A stored row may be filed under the wrong day, so no partition can be ruled out by name. The filter
-    on ``visit_date`` reaches Parquet's statistics instead, and other files are skipped by their footers.
-    One value per calendar day is collected.
+    A stored row may be filed under the wrong day, so by default no partition is ruled out by name. The
+    filter on ``visit_date`` reaches Parquet's statistics instead, and other files are skipped by their
+    footers. With ``FILED_BY_DATE`` set, they are not even opened. One value per calendar day is collected.
     """
     dates = [row.visit_date for row in batch.select("visit_date").dropna().distinct().collect()]
-    return stored.where(F.col("visit_date").isin(dates))
+    if not dates:
+        return stored.limit(0)
+    if stored.sparkSession.conf.get(FILED_BY_DATE, "false").lower() == "true":
+        folders = ", ".join(f"'{day.year}/{day.month}/{day.day}'" for day in dates)
+        stored = stored.where(f"concat_ws('/', {', '.join(VISIT_PARTITION)}) IN ({folders})")
+    # One SQL text, because ``isin`` makes several calls to the JVM for every date.
+    literals = ", ".join(f"DATE '{day.isoformat()}'" for day in dates)
+    return stored.where(f"visit_date IN ({literals})")

@@ -6,10 +6,15 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dinemart.schemas import WAREHOUSE_TABLES, TableSpec
+from dinemart.schemas import BIGINT, BOOLEAN, INT, STRING, WAREHOUSE_TABLES, TableSpec, struct_of
 from dinemart.session import run_together
+from dinemart.sources.catalog import register_tables
+from dinemart.sources.outputs import job_summary
 from dinemart.sources.tables import Table
-from dinemart.sources.warehouse import Warehouse
+
+_DESCRIPTION = struct_of(
+    table_name=STRING, column_name=STRING, column_no=INT, type_name=STRING, is_partition=BOOLEAN, row_count=BIGINT
+)
 
 
 def initialise_warehouse(spark: SparkSession, location: str, database: str | None = None) -> None:
@@ -22,7 +27,7 @@ def initialise_warehouse(spark: SparkSession, location: str, database: str | Non
             spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": f"{database}.{spec.name}"})
     run_together(spark, [Table(spark, location, spec).create for spec in WAREHOUSE_TABLES])
     if database:
-        Warehouse(spark, location).register(database)
+        register_tables(spark, location, database)
 
 
 def describe_warehouse(spark: SparkSession, database: str) -> DataFrame:
@@ -37,8 +42,4 @@ def describe_warehouse(spark: SparkSession, database: str) -> DataFrame:
         ]
 
     tables = run_together(spark, [partial(describe, spec) for spec in WAREHOUSE_TABLES])
-    return spark.createDataFrame(
-        [column for table in tables for column in table],
-        "table_name string, column_name string, column_no int, type_name string, "
-        "is_partition boolean, row_count bigint",
-    )
+    return job_summary(spark, (column for table in tables for column in table), _DESCRIPTION)

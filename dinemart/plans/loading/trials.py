@@ -14,10 +14,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dinemart.functions.times import timestamp_literal
 from dinemart.operators.joins import join_lookup, union_all
 from dinemart.plans.loading.documents import identified_users
 from dinemart.plans.loading.jobs import (
+    TableChange,
     backfill_preferences,
     latest_preferences,
     load_place_feed,
@@ -29,9 +29,11 @@ from dinemart.plans.loading.setup import describe_warehouse, initialise_warehous
 from dinemart.plans.sales.rankings import top_places_per_cuisine
 from dinemart.plans.views import landed_users, stacked_list_rows, stacked_lists
 from dinemart.schemas import (
+    BIGINT,
     BUCKET_LINES,
     PLACE_DETAILS,
     PLACE_LISTS,
+    STRING,
     USER_CUISINES,
     USER_DETAILS,
     USER_LISTS,
@@ -40,10 +42,12 @@ from dinemart.schemas import (
     USER_TABLES,
     VISITS,
     WAREHOUSE_TABLES,
+    struct_of,
 )
 from dinemart.session import new_scratch_folder, run_together
 from dinemart.sources.bucket import write_pending_objects
 from dinemart.sources.feeds import PLACE_FEED, USER_FEED, Feed
+from dinemart.sources.outputs import job_summary
 from dinemart.sources.tables import read_table
 from dinemart.sources.warehouse import Warehouse
 
@@ -90,8 +94,8 @@ def user_profiles_upsert(spark: SparkSession, snapshot: str) -> DataFrame:
     """Load the profiles of all landed user documents as one batch and return the profile table."""
     load = Load(Warehouse.scratch_clone(spark, snapshot, [USER_PROFILES]), TRIAL_LOAD_TIME)
     documents = read_table(spark, snapshot, USER_DETAILS)
-    load.quarantine_unidentified(USER_FEED, documents)
-    load.profiles(identified_users(documents))
+    upsert = partial(load.profiles, identified_users(documents))
+    run_together(spark, [partial(load.quarantine_unidentified, USER_FEED, documents), upsert])
     return load.warehouse.read(USER_PROFILES)
 
 
@@ -99,8 +103,8 @@ def user_preferences_upsert(spark: SparkSession, snapshot: str) -> DataFrame:
     """Load the two lists of all landed user documents as one batch and return both tables."""
     load = Load(Warehouse.scratch_clone(spark, snapshot, USER_LISTS), TRIAL_LOAD_TIME)
     documents = read_table(spark, snapshot, USER_DETAILS)
-    load.quarantine_unidentified(USER_FEED, documents)
-    load.lists(identified_users(documents), USER_LISTS)
+    upsert = partial(load.lists, identified_users(documents), USER_LISTS)
+    run_together(spark, [partial(load.quarantine_unidentified, USER_FEED, documents), upsert])
     return stacked_lists(spark, load.warehouse.location, USER_LISTS)
 
 
@@ -108,14 +112,7 @@ def visit_fact_append(spark: SparkSession, snapshot: str, load_time: datetime =
     """Load the visits of all landed user documents as one batch and return those that were appended."""
     load = Load(Warehouse.scratch_clone(spark, snapshot, [VISITS]), load_time)
     load.visits(landed_users(spark, snapshot))
-    return appended_visits(load.warehouse, snapshot, load_time)
-
-
-def appended_visits(warehouse: Warehouse, snapshot: str, load_time: datetime) -> DataFrame:
-    """The visits stamped ``load_time`` that a copy of the snapshot has gained."""
-    stamped = F.col("inserted_at") == timestamp_literal(load_time)
-    stored_before = read_table(warehouse.spark, snapshot, VISITS).where(stamped)
-    return warehouse.read(VISITS).where(stamped).exceptAll(stored_before)
+    return load.warehouse.table(VISITS).read_own()
 
 
 def scheduled_load_cycle(spark: SparkSession, snapshot: str) -> DataFrame:
@@ -125,11 +122,9 @@ def scheduled_load_cycle(spark: SparkSession, snapshot: str) -> DataFrame:
     write_pending_objects(read_table(spark, snapshot, BUCKET_LINES), bucket)
     first_run = run_load_cycle(spark, bucket, warehouse.location, TRIAL_LOAD_TIME)
     second_run = run_load_cycle(spark, bucket, warehouse.location, TRIAL_LOAD_TIME)
-    return spark.createDataFrame(
-        [(*first, second.rows_after) for first, second in zip(first_run, second_run, strict=True)],
-        "table_name string, rows_before bigint, rows_removed bigint, rows_added bigint, "
-        "rows_after bigint, rows_after_rerun bigint",
-    )
+    changes = ((*first, second.rows_after) for first, second in zip(first_run, second_run, strict=True))
+    counts = dict.fromkeys([*TableChange._fields[1:], "rows_after_rerun"], BIGINT)
+    return job_summary(spark, changes, struct_of(table_name=STRING, **counts))
 
 
 def first_load_to_top_places(spark: SparkSession, snapshot: str) -> DataFrame:

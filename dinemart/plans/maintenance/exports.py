@@ -7,24 +7,27 @@ from pyspark.sql import functions as F
 
 from dinemart.functions.numbers import bill, or_zero, total_sales, valid_rating
 from dinemart.functions.text import is_known
+from dinemart.operators.ranking import with_running_totals
 from dinemart.plans.views import stacked_lists, visits_with
 from dinemart.schemas import PLACE_CUISINES, PLACE_PARKING, PLACE_PAYMENT_METHODS, USER_LISTS, ListTableSpec
-from dinemart.session import new_scratch_folder
+from dinemart.session import checkpoint, new_scratch_folder
 from dinemart.sources.outputs import write_report
 
+VISITS_PER_PAGE = 100
+
 
 def user_documents_export(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Write one JSON document per user with their preferences and all their visits, and read them back.
 
     A document is a single row by definition. Its visits are gathered and sorted day by day in many
-    tasks, so that the task which writes it only has to put the finished days end to end.
+    tasks, so that the task which writes it only has to put the finished days end to end. For a user
+    who outgrows a row, there is ``user_visit_pages_export``.
     """
-    visit = F.struct("visit_date", "place_id", "rest_rating", bill().alias("sales_amount"))
     is_complete = F.col("place_id").isNotNull() & F.col("visit_date").isNotNull()
     days = (
         visits_with(spark, location, "user_id")
         .groupBy("user_id", "visit_date")
-        .agg(F.sort_array(F.collect_list(F.when(is_complete, visit))).alias("visits"))
+        .agg(F.sort_array(F.collect_list(F.when(is_complete, _exported_visit()))).alias("visits"))
     )
     in_date_order = F.sort_array(F.collect_list(F.struct("visit_date", "visits")))
     histories = days.groupBy("user_id").agg(F.flatten(in_date_order["visits"]).alias("visits"))
@@ -34,9 +37,32 @@ def user_documents_export(spark: SparkSession, location: str, output: str | None
         .join(histories, "user_id", "full")
         .select("user_id", *(_or_empty(name) for name in (*lists, "visits")))
     )
-    output = output or new_scratch_folder(spark, "documents")
-    documents.write.json(output)
-    return spark.read.schema(documents.schema).json(output)
+    return _write_documents(documents, output)
+
+
+def user_visit_pages_export(
+    spark: SparkSession, location: str, page_size: int = VISITS_PER_PAGE, output: str | None = None
+) -> DataFrame:
+    """Write each user's visits as numbered JSON documents of bounded size, and read them back.
+
+    A user's pages, end to end, are the ``visits`` of their whole document. No task has to hold or
+    sort all visits of one user, so a history may have any length.
+    """
+    if page_size < 1:
+        raise ValueError(f"a page holds at least one visit, got {page_size}")
+    # Equal visits may take their positions in any order; the row id only lets them span several tasks.
+    visits = visits_with(spark, location, "user_id", "place_id", "visit_date").select(
+        "user_id", _exported_visit().alias("visit"), F.monotonically_increasing_id().alias("row_id")
+    )
+    numbered = with_running_totals(checkpoint(visits), ["user_id"], ["visit", "row_id"], {"position": F.lit(1)})
+
+    def page_of(position: str) -> Column:
+        return F.ceil(F.col(position) / page_size)
+
+    pages = numbered.groupBy(
+        "user_id", page_of("position").alias("page_no"), page_of("position_overall").alias("page_count")
+    ).agg(F.sort_array(F.collect_list("visit")).alias("visits"))
+    return _write_documents(pages, output)
 
 
 def place_directory(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
@@ -63,6 +89,17 @@ def place_directory(spark: SparkSession, location: str, output: str | None = Non
     return write_report(directory, output)
 
 
+def _exported_visit() -> Column:
+    return F.struct("visit_date", "place_id", "rest_rating", bill().alias("sales_amount"))
+
+
+def _write_documents(documents: DataFrame, output: str | None) -> DataFrame:
+    spark = documents.sparkSession
+    output = output or new_scratch_folder(spark, "documents")
+    documents.write.json(output)
+    return spark.read.schema(documents.schema).json(output)
+
+
 def _value_lists(spark: SparkSession, location: str, lists: dict[str, ListTableSpec]) -> DataFrame:
     """One row per id in any of the tables, with each table's known values as a sorted list."""
     (key,) = {spec.key for spec in lists.values()}

@@ -17,6 +17,12 @@ from dinemart.sources.warehouse import Warehouse
 _FIRST_WRITTEN = ("inserted_at", "visit_time", "sales_amount", *RATINGS)
 
 
+def first_written_visits(stored: DataFrame) -> DataFrame:
+    """The first written row of each visit that has a user, a place and a date."""
+    order = [F.asc_nulls_last(column) for column in _FIRST_WRITTEN]
+    return first_per_group(stored.dropna(subset=VISIT_KEY), VISIT_KEY, order)
+
+
 def repair_visits(
     spark: SparkSession, location: str, target: str | None = None, run_time: datetime | None = None
 ) -> None:
@@ -39,10 +45,8 @@ def repair_visits(
     # A repeated repair finds no keyless rows, and must not blank out those that the first one saved.
     if not keyless.isEmpty():
         run.warehouse.quarantine(keyless, "stored_visits", run.load_id)
-    order = [F.asc_nulls_last(column) for column in _FIRST_WRITTEN]
-    survivors = first_per_group(stored.where(~is_keyless), VISIT_KEY, order)
     write = table.create if target else table.replace
-    write(survivors.withColumns(partition_of_visit_date()))
+    write(first_written_visits(stored).withColumns(partition_of_visit_date()))
 
 
 def fact_partition_repair(spark: SparkSession, snapshot: str) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dinemart.functions.sets import set_fingerprint
 from dinemart.functions.times import whole_seconds
 from dinemart.operators.components import connected_components
 from dinemart.operators.joins import join_lookup, union_all, with_group_size
@@ -88,8 +89,7 @@ def _troupes(crowds: DataFrame) -> DataFrame:
 
     A troupe is a struct of its number of ``bills``, its lowest id as ``leader``, and its ``members``.
     """
-    hashes = (F.bit_xor(F.xxhash64(F.lit(seed), "bill")) for seed in (1, 2))
-    users = crowds.groupBy("user_id").agg(F.count("*").alias("bills"), F.array(*hashes).alias("crowds"))
+    users = crowds.groupBy("user_id").agg(F.count("*").alias("bills"), set_fingerprint(F.col("bill")).alias("crowds"))
     troupe = F.struct("bills", F.min("user_id").alias("leader"), F.count("*").alias("members"))
     troupes = users.groupBy("bills", "crowds").agg(troupe.alias("troupe"))
     return join_lookup(users, troupes, ["bills", "crowds"]).select("user_id", "troupe")

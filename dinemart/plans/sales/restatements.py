@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dinemart.functions.numbers import bill, to_cents, total_sales
+from dinemart.functions.numbers import bill, sum_money, to_cents, total_sales
 from dinemart.functions.times import month_start
 from dinemart.operators.ranking import top_per_group
 from dinemart.plans.sales.rankings import TOP_PLACES, best_selling_first
@@ -27,7 +27,7 @@ def monthly_ranking_restatements(spark: SparkSession, location: str) -> DataFram
         .groupBy("place_id", month_start())
         .agg(
             total_sales().alias("total_sales"),
-            to_cents(F.sum(F.when(in_time, bill()))).alias("closing_sales"),
+            to_cents(sum_money(F.when(in_time, bill()))).alias("closing_sales"),
             F.bool_or(in_time).alias("was_ranked"),
         )
     )

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,7 +17,7 @@ from dinemart.plans.loading import trials
 from dinemart.plans.maintenance import audit, corrections, exports, repair, spellings
 from dinemart.plans.models import duplicates, forecast, imputation, recommendations, returning, segments, visit_outcomes
 from dinemart.plans.networks import circles, markets, similar_places, similar_users, standing
-from dinemart.plans.sales import outliers, periods, rankings, restatements
+from dinemart.plans.sales import distortions, outliers, periods, rankings, restatements
 from dinemart.plans.tastes import amenities, cuisines
 from dinemart.streaming import replays
 
@@ -30,6 +31,8 @@ TOPICS: dict[str, tuple[Report, ...]] = {
         rankings.cuisine_place_sales,
         rankings.monthly_top_places,
         restatements.monthly_ranking_restatements,
+        distortions.deduplicated_top_places,
+        distortions.ranking_coverage,
         rankings.top_rated_places_per_cuisine,
         rankings.place_sales_concentration,
         periods.cuisine_sales_allocated,
@@ -96,6 +99,7 @@ TOPICS: dict[str, tuple[Report, ...]] = {
         documents.place_attribute_history,
         deliveries.delivery_reconciliation,
         deliveries.delivery_schedule_audit,
+        deliveries.same_day_return_visits,
         corrections.dropped_visit_corrections,
     ),
     "Stored tables": (
@@ -105,6 +109,7 @@ TOPICS: dict[str, tuple[Report, ...]] = {
         spellings.list_value_spellings,
         exports.place_directory,
         exports.user_documents_export,
+        exports.user_visit_pages_export,
     ),
     "Trial runs on a private copy": (
         trials.warehouse_init,
@@ -134,10 +139,30 @@ TOPICS: dict[str, tuple[Report, ...]] = {
 REPORTS: dict[str, Report] = {report.__name__: report for reports in TOPICS.values() for report in reports}
 
 
+def parameters_of(report: Report) -> dict[str, object]:
+    """What can be set on a report, with the defaults."""
+    defaults = {name: parameter.default for name, parameter in inspect.signature(report).parameters.items()}
+    return {name: default for name, default in defaults.items() if isinstance(default, int | float | str | date)}
+
+
+def parse_parameters(report: Report, settings: Iterable[str]) -> dict[str, object]:
+    """Turn texts such as ``n=5`` or ``cut_off=2021-03-01`` into the report's typed keyword arguments."""
+    defaults, arguments = parameters_of(report), {}
+    for setting in settings:
+        name, _, text = setting.partition("=")
+        if name not in defaults:
+            raise ValueError(f"{report.__name__} has no parameter {name!r}; it takes: {', '.join(defaults) or 'none'}")
+        kind = type(defaults[name])
+        arguments[name] = kind.fromisoformat(text) if issubclass(kind, date) else kind(text)
+    return arguments
+
+
 def describe_reports() -> str:
-    """The reports by topic, each with the first line of its documentation."""
+    """The reports by topic, each with the first line of its documentation and its parameters."""
     text = []
     for topic, reports in TOPICS.items():
         text.append(topic)
-        text.extend(f"  {report.__name__:34}{inspect.getdoc(report).splitlines()[0]}" for report in reports)
+        for report in reports:
+            text.append(f"  {report.__name__:34}{inspect.getdoc(report).splitlines()[0]}")
+            text.extend(f"{'':38}--set {name}={default}" for name, default in parameters_of(report).items())
     return "\n".join(text)

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql.types import (
     ArrayType,
+    BooleanType,
     DataType,
     DateType,
     DoubleType,
@@ -19,7 +20,7 @@ from pyspark.sql.types import (
 )
 
 STRING, INT, BIGINT, FLOAT, DOUBLE = StringType(), IntegerType(), LongType(), FloatType(), DoubleType()
-DATE, TIMESTAMP, STRINGS = DateType(), TimestampNTZType(), ArrayType(StringType())
+BOOLEAN, DATE, TIMESTAMP, STRINGS = BooleanType(), DateType(), TimestampNTZType(), ArrayType(StringType())
 
 # The fields of a user's profile: twelve questionnaire answers and five measures.
 ANSWERS = (

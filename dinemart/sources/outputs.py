@@ -1,10 +1,12 @@
-"""Writing a finished report to a folder of its own."""
+"""Handing over results: a report in a folder of its own, or the few figures that sum up a job."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from dinemart.session import new_scratch_folder
 from dinemart.sources.layout import arrange_for_write
@@ -22,3 +24,9 @@ def write_report(
     output = output or new_scratch_folder(spark, "report")
     arrange_for_write(report, partition_by).write.mode(mode).partitionBy(*partition_by).parquet(output)
     return spark.read.schema(report.schema).parquet(output).select(*report.columns)
+
+
+def job_summary(spark: SparkSession, rows: Iterable[tuple], schema: StructType) -> DataFrame:
+    """One or a few rows of figures as a frame. Unlike a list, an Arrow table starts no Python workers."""
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records), schema)

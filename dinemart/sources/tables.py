@@ -46,10 +46,14 @@ class Table:
 
     def read(self) -> DataFrame:
         """The stored rows. Fails rather than return a table that is half replaced."""
+        own, source = self.read_own(), self._clone_source()
+        return self._read(source).unionByName(own) if source else own
+
+    def read_own(self) -> DataFrame:
+        """The rows in the table's own files. Of a shallow clone, these are the rows appended to it."""
         if self._unpublished_mode():
             raise RuntimeError(f"{self.path} is being replaced; if its job has stopped, run the job again")
-        own, source = self._read(self.path), self._clone_source()
-        return self._read(source).unionByName(own) if source else own
+        return self._read(self.path)
 
     def read_partitions(self, rows: DataFrame) -> DataFrame:
         """The stored rows of just those partitions in which ``rows`` belong.

@@ -7,7 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dinemart.schemas import STRING, WAREHOUSE_TABLES, TableSpec, struct_of
+from dinemart.schemas import STRING, TableSpec, struct_of
 from dinemart.session import new_scratch_folder, run_together
 from dinemart.sources.tables import Table, read_table
 
@@ -76,21 +76,3 @@ class Warehouse:
         partition = f"{self.location}/{QUARANTINE.name}.parquet/kind={kind}/load_id={load_id}"
         columns = [rejected[name].cast("string") for name in ("origin", "reason", "record")]
         rejected.select(*columns).hint("rebalance").write.mode("overwrite").parquet(partition)
-
-    def register(self, database: str) -> None:
-        """Show the seven tables in the session's catalog, for SQL users. Repeat it after each load."""
-        self.spark.sql(
-            "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :path",
-            {"name": database, "path": f"{self.location}/_{database}.db"},
-        )
-        for spec in WAREHOUSE_TABLES:
-            name, path = f"{database}.{spec.name}", Table(self.spark, self.location, spec).path
-            partitioning = f"PARTITIONED BY ({', '.join(spec.partition_by)})" if spec.partition_by else ""
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({spec.schema.toDDL()}) "
-                f"USING PARQUET {partitioning} LOCATION :path",
-                {"name": name, "path": path},
-            )
-            if spec.partition_by:
-                self.spark.sql("REPAIR TABLE IDENTIFIER(:name) SYNC PARTITIONS", {"name": name})
-            self.spark.catalog.refreshTable(name)

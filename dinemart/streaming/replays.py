@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from dinemart.functions.times import whole_seconds
 from dinemart.operators.joins import join_lookup
-from dinemart.plans.loading.trials import TRIAL_LOAD_TIME, appended_visits
+from dinemart.plans.loading.trials import TRIAL_LOAD_TIME
 from dinemart.plans.views import stacked_lists
 from dinemart.schemas import (
     BUCKET_LINES,
@@ -75,7 +75,7 @@ def stream_visit_fact_append(spark: SparkSession, snapshot: str) -> DataFrame:
     """Replay the user documents and return the visits that were appended."""
     stream = Stream(partial(start_visit_appends, load_time=TRIAL_LOAD_TIME), (USER_DETAILS,))
     warehouse = _replay(spark, snapshot, stream, [VISITS])
-    return appended_visits(warehouse, snapshot, TRIAL_LOAD_TIME).select(*VISIT_KEY, "visit_time", "sales_amount")
+    return warehouse.table(VISITS).read_own().select(*VISIT_KEY, "visit_time", "sales_amount")
 
 
 def stream_top_places(spark: SparkSession, snapshot: str) -> DataFrame:

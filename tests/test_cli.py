@@ -1,9 +1,11 @@
 """The commands, from an empty folder to written reports."""
 
+from datetime import date
+
 import pytest
 
 from dinemart.cli import main
-from dinemart.reports import REPORTS
+from dinemart.reports import REPORTS, parse_parameters
 from dinemart.schemas import USER_DETAILS, USER_PROFILES
 from tests.comparing import assert_same_rows
 from tests.snapshots import data_files, document, write_rows
@@ -32,7 +34,18 @@ def test_from_nothing_to_reports(spark, bucket, tmp_path):
 
     run("report", "place_directory", "--output", tmp_path / "directory")
     assert written("directory").count() == 2
-    run("register", "--database", "dining")
+    run("report", "nth_place_per_cuisine", "--set", "n=1", "--output", tmp_path / "leaders")
+    assert_same_rows(written("leaders"), [("tex_mex", 8, 30.0)])
+
+    (tmp_path / "catalog.options").write_text("--database=dining\n--feed-views=feeds\n")
+    run("register", f"@{tmp_path}/catalog.options")
+    sales = """
+        SELECT servedCuisines, sum(salesAmount), max(CAST(visitDateTime AS LONG)) - min(CAST(visitDateTime AS LONG)) s
+        FROM feeds.fct_user_place_interaction JOIN feeds.place_cuisines USING (placeId) JOIN feeds.users USING (userId)
+        WHERE year = 2020 AND month = 5 AND day = 10
+        GROUP BY servedCuisines
+    """
+    assert_same_rows(spark.sql(sales), [("tex_mex", 50.5, 59_400)])
     assert spark.sql("SELECT sum(sales_amount) FROM dining.fct_visits WHERE visit_day = 10").first()[0] == 50.5
 
 
@@ -48,3 +61,11 @@ def test_help_lists_every_report(capsys):
     with pytest.raises(SystemExit):
         main(["report", "--help"])
     assert set(REPORTS) <= set(capsys.readouterr().out.split())
+
+
+def test_parameters_are_typed_and_unknown_ones_refused():
+    forecast = REPORTS["cuisine_visits_forecast"]
+    assert parse_parameters(forecast, ["cut_off=2021-03-01"]) == {"cut_off": date(2021, 3, 1)}
+    assert parse_parameters(REPORTS["nearby_cuisine_fans"], ["radius_km=2.5"]) == {"radius_km": 2.5}
+    with pytest.raises(ValueError, match="it takes: cut_off"):
+        parse_parameters(forecast, ["n=5"])

@@ -1,7 +1,5 @@
 """Repair, compaction and corrections on a live visit table."""
 
-import pytest
-
 from dinemart.plans.maintenance.compaction import compact_visits, partition_summary
 from dinemart.plans.maintenance.corrections import merge_corrections
 from dinemart.plans.maintenance.repair import repair_visits

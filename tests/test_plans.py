@@ -5,7 +5,8 @@ import re
 import pytest
 
 from dinemart.plans.guests.gaps import visit_gaps_on
-from dinemart.plans.loading.load import visits_on_dates_of
+from dinemart.plans.loading.load import FILED_BY_DATE, visits_on_dates_of
+from dinemart.plans.maintenance.repair import fact_partition_repair
 from dinemart.plans.sales.rankings import stored_leaderboard
 from dinemart.reports import REPORTS
 from dinemart.schemas import VISITS
@@ -39,6 +40,16 @@ def test_a_load_pushes_its_dates_into_the_scan_of_the_history(spark, odd, plan_o
     assert "PushedFilters: [In(visit_date" in plan_of(visits_on_dates_of(stored, stored.where("visit_month = 4")))
 
 
+def test_a_load_opens_only_its_days_of_a_table_that_is_filed_by_date(spark, odd, plan_of):
+    session = spark.newSession()
+    session.conf.set(FILED_BY_DATE, "true")
+    stored = fact_partition_repair(session, odd)
+    batch = stored.where("visit_month = 4")
+    history = visits_on_dates_of(stored, batch)
+    assert re.search(r"PartitionFilters: .*2020/4/28", plan_of(history))
+    assert history.count() == batch.count() > 0
+
+
 @pytest.mark.parametrize("name", ["user_json_read", "visit_outings", "favorite_cuisine_match", "approx_cuisine_guests"])
 def test_no_python_worker_cross_join_or_forced_broadcast(spark, small, plan_of, name):
     session = spark.newSession()
