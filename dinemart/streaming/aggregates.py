@@ -20,7 +20,7 @@ from dinemart.operators.joins import join_lookup, union_all
 from dinemart.plans.sales.rankings import TOP_PLACES, leaderboard, place_sales
 from dinemart.plans.views import value_sets
 from dinemart.schemas import BIGINT, DATE, DOUBLE, INT, PLACE_CUISINES, STRING, TIMESTAMP, UNKNOWN, TableSpec, struct_of
-from dinemart.session import materialise
+from dinemart.session import cached
 from dinemart.sources.warehouse import Warehouse
 from dinemart.streaming.runner import start_stream
 
@@ -71,7 +71,10 @@ def start_top_places(visits: DataFrame, location: str, interval: str | None = No
     warehouse.ensure_table(TOP_PLACES_NOW)
 
     def publish(places: DataFrame, _batch_id: str) -> None:
-        warehouse.table(TOP_PLACES_NOW).replace(leaderboard(places, location, TOP_PLACES))
+        with cached(places):
+            # State is saved only as it is read, and a join with no cuisines at all would not read it.
+            places.count()
+            warehouse.table(TOP_PLACES_NOW).replace(leaderboard(places, location, TOP_PLACES))
 
     totals = place_sales(visits.dropna(subset="place_id"))
     return start_stream(totals, warehouse, TOP_PLACES_NOW.name, publish, "complete", interval)
@@ -106,10 +109,11 @@ def _start_merges(
     warehouse.ensure_table(spec)
 
     def write_batch(batch: DataFrame, batch_id: str) -> None:
-        table, summary = warehouse.table(spec), materialise(summarise(batch))
-        stored = table.read_partitions(summary)
-        if stored.where(F.col("_batch_id") == batch_id).isEmpty():
-            table.replace_partitions(merge(union_all([stored, summary])).withColumn("_batch_id", F.lit(batch_id)))
+        table = warehouse.table(spec)
+        with cached(summarise(batch)) as summary:
+            stored = table.read_partitions(summary)
+            if stored.where(F.col("_batch_id") == batch_id).isEmpty():
+                table.replace_partitions(merge(union_all([stored, summary])).withColumn("_batch_id", F.lit(batch_id)))
 
     return start_stream(visits, warehouse, spec.name, write_batch, interval=interval)
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,6 +11,7 @@ from dinemart.operators.joins import join_lookup, union_all
 from dinemart.operators.upsert import replace_by_key
 from dinemart.plans.loading.documents import identified_places
 from dinemart.schemas import BIGINT, PLACE_CUISINES, TIMESTAMP, TableSpec, struct_of
+from dinemart.session import cached
 from dinemart.sources.warehouse import Warehouse
 from dinemart.streaming.runner import start_stream
 
@@ -41,10 +40,15 @@ def start_unlisted_place_alerts(
     ).withColumn("place_id", parse_place_id(F.col("place_id")))
     descriptions = identified_places(place_documents).select("place_id", F.col("delivered_at").alias("described_at"))
     events = union_all([mentions.dropna(subset="place_id"), descriptions])
-    return start_stream(events, warehouse, ALERTS.name, partial(_update_alerts, warehouse), interval=interval)
+
+    def write_batch(batch: DataFrame, _batch_id: str) -> None:
+        with cached(batch):
+            _update_alerts(warehouse, batch)
+
+    return start_stream(events, warehouse, ALERTS.name, write_batch, interval=interval)
 
 
-def _update_alerts(warehouse: Warehouse, events: DataFrame, _batch_id: str) -> None:
+def _update_alerts(warehouse: Warehouse, events: DataFrame) -> None:
     described = warehouse.table(FIRST_DESCRIPTIONS)
     descriptions = union_all([described.read(), events.dropna(subset="described_at")])
     described.replace(descriptions.groupBy("place_id").agg(F.min("described_at").alias("described_at")))

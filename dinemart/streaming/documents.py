@@ -20,7 +20,7 @@ from dinemart.plans.loading.documents import (
 )
 from dinemart.plans.loading.load import Load
 from dinemart.schemas import BIGINT, PLACE_LISTS, TIMESTAMP, USER_PROFILES, TableSpec, struct_of
-from dinemart.session import run_together
+from dinemart.session import cached, run_together
 from dinemart.sources.feeds import PLACE_FEED, USER_FEED
 from dinemart.sources.warehouse import Warehouse
 from dinemart.streaming.runner import start_stream
@@ -33,12 +33,12 @@ def start_place_upserts(documents: DataFrame, location: str, interval: str | Non
     warehouse = Warehouse(documents.sparkSession, location)
 
     def write_batch(batch: DataFrame, batch_id: str) -> None:
-        places = identified_places(batch)
-        upserts = [
-            partial(upsert_latest, warehouse, spec, list_rows(places, spec, *_LINEAGE.names)) for spec in PLACE_LISTS
-        ]
-        quarantine = partial(Load(warehouse, load_id=batch_id).quarantine_unidentified, PLACE_FEED, batch)
-        run_together(warehouse.spark, [quarantine, *upserts])
+        with cached(batch):
+            places = identified_places(batch)
+            delivered = [(spec, list_rows(places, spec, *_LINEAGE.names)) for spec in PLACE_LISTS]
+            upserts = [partial(upsert_latest, warehouse, spec, rows) for spec, rows in delivered]
+            quarantine = partial(Load(warehouse, load_id=batch_id).quarantine_unidentified, PLACE_FEED, batch)
+            run_together(warehouse.spark, [quarantine, *upserts])
 
     return start_stream(documents, warehouse, "place_lists", write_batch, interval=interval)
 
@@ -48,8 +48,9 @@ def start_profile_upserts(documents: DataFrame, location: str, interval: str | N
     warehouse = Warehouse(documents.sparkSession, location)
 
     def write_batch(batch: DataFrame, batch_id: str) -> None:
-        Load(warehouse, load_id=batch_id).quarantine_unidentified(USER_FEED, batch)
-        upsert_latest(warehouse, USER_PROFILES, profile_rows(identified_users(batch), *_LINEAGE.names))
+        with cached(profile_rows(identified_users(batch), *_LINEAGE.names)) as profiles:
+            quarantine = partial(Load(warehouse, load_id=batch_id).quarantine_unidentified, USER_FEED, batch)
+            run_together(warehouse.spark, [quarantine, partial(upsert_latest, warehouse, USER_PROFILES, profiles)])
 
     return start_stream(documents, warehouse, "profiles", write_batch, interval=interval)
 

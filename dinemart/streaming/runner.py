@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from dinemart.schemas import TableSpec
-from dinemart.session import cached
 from dinemart.sources.bucket import ANY_FILE_AGE
 from dinemart.sources.warehouse import Warehouse
 
@@ -26,15 +25,15 @@ def start_stream(
     output_mode: str = "append",
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Hand each batch, cached, to ``write_batch``, along with an id that a replay of the batch repeats.
+    """Hand each batch to ``write_batch``, along with an id that a replay of the batch repeats.
 
     Progress is kept in the warehouse under ``name``, so a later start resumes where this one stops.
     The stream ends once it has caught up, unless it is given an ``interval`` such as ``"2 hours"``.
+    A batch can be a whole backlog, so it is left to ``write_batch`` to cache what it reads repeatedly.
     """
 
     def handle(batch: DataFrame, batch_no: int) -> None:
-        with cached(batch):
-            write_batch(batch, f"{name}-{batch_no}")
+        write_batch(batch, f"{name}-{batch_no}")
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (

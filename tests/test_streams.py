@@ -88,6 +88,27 @@ def test_a_batch_that_stops_while_publishing_counts_once(spark, warehouse, tmp_p
     assert_same_rows(gaps.drop("visit_date"), [("U1", 3, 4.0)])
 
 
+def test_a_batch_leaves_no_table_in_the_shared_folder(spark, warehouse, tmp_path):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    write_rows(tmp_path / "inbox" / "0.parquet", VISITS, [visit("U1", 7)])
+    visits = stream_table_files(spark, str(tmp_path / "inbox"), VISITS)
+    aggregates.start_visit_gaps(visits, warehouse.location).awaitTermination()
+    assert set(shared.iterdir()) <= before
+
+
+def test_sales_from_before_the_first_cuisine_reach_the_leaderboard(spark, warehouse, tmp_path):
+    def deliver(amount):
+        write_rows(tmp_path / "inbox" / f"{amount}.parquet", VISITS, [visit("U1", 7, sales_amount=amount)])
+        visits = stream_table_files(spark, str(tmp_path / "inbox"), VISITS)
+        aggregates.start_top_places(visits, warehouse.location).awaitTermination()
+
+    deliver(10.0)
+    write_rows(Path(warehouse.table(PLACE_CUISINES).path) / "first.parquet", PLACE_CUISINES, [(7, "tapas")])
+    deliver(2.5)
+    assert_same_rows(warehouse.read(aggregates.TOP_PLACES_NOW), [("tapas", 1, 7, 12.5)])
+
+
 def test_batches_can_split_hot_keys(spark, warehouse, tmp_path):
     adaptive = []
 
