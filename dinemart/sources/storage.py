@@ -21,6 +21,10 @@ class StoragePath:
     def __truediv__(self, name: str) -> StoragePath:
         return StoragePath(self._spark, f"{self}/{name}")
 
+    def uri(self) -> str:
+        """The path with the scheme and host of its file system."""
+        return self._file_system.makeQualified(self._path).toString()
+
     def absolute_path(self) -> str:
         """The path from the root of its file system, without scheme and host."""
         return self._file_system.makeQualified(self._path).toUri().getPath()
@@ -30,8 +34,11 @@ class StoragePath:
 
     def write_text(self, text: str = "") -> None:
         """Write a small marker file."""
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         with closing(self._file_system.create(self._path, True)) as file:
-            file.write(text.encode())
+            file.write(content)
 
     def read_text(self) -> str:
         with closing(self._file_system.open(self._path)) as file:
