@@ -52,7 +52,8 @@ def top_inner_products(
     if k < 1:
         raise ValueError("k must be at least 1")
     ship_package(queries.sparkSession)
-    query_blocks, trees = (_block_count(rows, components_per_block) for rows in (queries, candidates))
+    query_blocks = _block_count(queries, components_per_block)
+    trees = max(_block_count(candidates, components_per_block), queries.sparkSession.sparkContext.defaultParallelism)
 
     def search(asking: pa.Table, offered: pa.Table) -> pa.Table:
         if not len(asking) or not len(offered):
