@@ -6,10 +6,7 @@ Long outputs, such as token ids, are reported as digests; the operators themselv
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
-from hashlib import sha256
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +16,7 @@ from dinemart.llm.main_text import extract_main_text
 from dinemart.llm.packing import pack_pieces, tokenize_pieces
 from dinemart.llm.quality import THRESHOLD, QualityModel
 from dinemart.llm.secret_scan import find_secrets
-from dinemart.llm.sentence_pieces import decode_ids, encode_texts
+from dinemart.llm.sentence_pieces import round_trip
 from dinemart.llm.sharding import assign_shards
 from dinemart.llm.simhash import near_duplicate_groups
 from dinemart.llm.vector_search import quantised, top_inner_products
@@ -92,17 +89,10 @@ def best_fit_packing(spark: SparkSession, location: str, tokenizers: str | None
 
 def sentence_piece_round_trip(spark: SparkSession, location: str, tokenizers: str | None = None) -> DataFrame:
     """Each document's number of SentencePiece tokens, and digests of their ids and of the text decoded from them."""
-
-    @F.arrow_udf("string")
-    def ids_digest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for lists in batches:
-            yield pa.array([sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in lists], pa.string())
-
-    model = tokenizer_file(SENTENCE_PIECE_MODEL, tokenizers)
-    return decode_ids(encode_texts(read_corpus(spark, location), model), model).select(
+    return round_trip(read_corpus(spark, location), tokenizer_file(SENTENCE_PIECE_MODEL, tokenizers)).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        ids_digest("ids").alias("ids_sha256"),
+        (F.length("packed_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 

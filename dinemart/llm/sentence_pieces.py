@@ -61,6 +61,25 @@ def decode_ids(rows: DataFrame, model_path: str) -> DataFrame:
     return rows.withColumn("decoded", decoded("ids"))
 
 
+def round_trip(docs: DataFrame, model_path: str) -> DataFrame:
+    """Both steps in a single Python worker, which halves the memory that they take one after the other.
+
+    Adds each text's ``packed_ids``, as little-endian 32-bit integers, and the text ``decoded`` from those ids.
+    """
+    codec = docs.sparkSession.sparkContext.broadcast((PieceEncoder(model_path), PieceDecoder(model_path)))
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        encoder, decoder = codec.value
+        id_lists = [ids.values for ids in encoder.encode(texts)]
+        packed = pa.array([ids.to_numpy().astype("<u4").tobytes() for ids in id_lists], pa.binary())
+        decoded = pa.array(map(decoder.decode, id_lists), pa.string())
+        return pa.StructArray.from_arrays([packed, decoded], ["packed_ids", "decoded"])
+
+    both = map_texts(docs.sparkSession, "text", there_and_back, "packed_ids binary, decoded string").alias("both")
+    kept = F.struct(*(docs[f"`{name}`"] for name in docs.drop("packed_ids", "decoded").columns)).alias("row")
+    return docs.select(kept, both).select("row.*", "both.*")
+
+
 class Stage(NamedTuple):
     """A moment in the making of a token: its outer symbols, and the score of the merge that comes next."""
 
