@@ -20,6 +20,7 @@ from dinemart.llm.workers import as_strings, map_texts
 
 SIGMA = 1.0
 
+_LEAST_STORY_SHARE = 0.2
 _MENU_LINKS = 3
 _MENU_LINK_SHARE = 0.7
 
@@ -76,8 +77,13 @@ def _region(lines: Sequence[Line], content: np.ndarray) -> list[Line]:
     weights: Counter[Element] = Counter()
     for holder, chars in zip(holders, content.tolist()):
         weights[holder] += chars
-    main = _story_holder(lines, holders, weights)
-    parts = {main} | {holder for holder in +weights if holder.path == main.path and not main.has_headline}
+    titled = {holder for holder, line in zip(holders, lines) if line.block.tag == "h1" and line.text}
+    told = {holder for holder, line in zip(holders, lines) if line.block.tag not in HEADINGS and line.text}
+    main = _story_holder(weights, titled & told)
+    parts = {main}
+    if not main.has_headline:
+        shares_headline = main.parent in titled and main.parent.tag != "body"
+        parts |= {holder for holder in (weights if shares_headline else +weights) if holder.path == main.path}
     own = [number for number, holder in enumerate(holders) if holder in parts and lines[number].text]
     first, last = own[0], own[-1]
     if not main.has_headline:
@@ -86,12 +92,11 @@ def _region(lines: Sequence[Line], content: np.ndarray) -> list[Line]:
     return [line for line in lines[first : last + 1] if line.text]
 
 
-def _story_holder(lines: Sequence[Line], holders: Sequence[Element], weights: Counter[Element]) -> Element:
-    """The holder with the most content. One that has both the page's headline and text of its own comes first."""
-    titled = {holder for holder, line in zip(holders, lines) if line.block.tag == "h1" and line.text}
-    told = {holder for holder, line in zip(holders, lines) if line.block.tag not in HEADINGS and line.text}
-    stories = [holder for holder in weights if holder in titled and holder in told]
-    return max([holder for holder in stories if weights[holder] or holder.article] or weights, key=weights.get)
+def _story_holder(weights: Counter[Element], stories: set[Element]) -> Element:
+    """The holder with the most content. One of the ``stories``, with a headline and text, needs only a fair share."""
+    enough = _LEAST_STORY_SHARE * max(weights.values())
+    likely = [holder for holder in weights if holder in stories and (holder.article or weights[holder] >= enough)]
+    return max(likely or weights, key=weights.get)
 
 
 def _without_menus(lines: Sequence[Line]) -> Iterator[Line]:

@@ -80,6 +80,12 @@ def test_the_report_learns_only_outside_the_held_out_fold(spark, small):
     assert_same_rows(language_model_scores(spark, small).select(columns), expected)
 
 
+def test_a_model_on_a_file_system_that_is_not_mounted_is_copied_to_the_workers(spark, documents, tmp_path):
+    spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.remote.link./models", tmp_path.as_uri())
+    scores = LanguageModel.fit(documents([(1, prose(1, 50))]), "viewfs://remote/models/m").score(documents([(2, "th er")]))
+    assert_same_rows(scores, [(2, *PlainModel([prose(1, 50)], 3).scores("th er"))])
+
+
 def test_empty_tables_can_be_learnt_and_scored(documents):
     model = LanguageModel.fit(documents([]))
     assert_same_rows(model.score(documents([(1, "two words"), (2, None)])), [(1, 3, 0, 0, 0, 1), (2, 1, 0, 0, 0, 1)])

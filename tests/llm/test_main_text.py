@@ -28,6 +28,9 @@ LAYOUTS = {
     "interrupted": f'<article>{STORY.replace("So.", f"So.<div class=ad-slot>{BLURB}</div>{LINKS}<form>Join</form>")}</article>',
     "own header": f"<article>{STORY.replace('<h1>', '<header><h1>').replace('</h1>', '</h1></header>')}</article>",
     "headline apart": f"<div>{LINKS}</div><div>{STORY.replace('</h1>', '</h1><div>')}</div></div><div>{BLURB}</div>",
+    "divs as paragraphs": f"{LINKS}<div><h1>Head &amp; tail</h1><div>{FIRST}</div><div>So.</div>"
+    f"<div>Unbroken, {SECOND}</div><div>End.</div></div><div>{LINKS}{BLURB}</div>",
+    "site name as h1": f"<div class=k1><h1>Site</h1>{BLURB}</div><div class=k2>{STORY.replace('h1', 'h2')}</div>",
     "unclosed": f'<div hidden>{RANT}</div></span><![odd[x]]><!-- <p>{RANT} --><main>{STORY.removesuffix("</p>")}',
 }
 
