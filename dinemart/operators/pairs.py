@@ -43,6 +43,15 @@ def pairs_within(
     return tiles.where(F.col("a")[member] < F.col("b")[member]).select(*group, "a", "b")
 
 
+def element_pairs(elements: Column) -> Column:
+    """Every two elements of a short list, as structs of the earlier ``a`` and the later ``b``."""
+
+    def with_earlier(later: Column, index: Column) -> Column:
+        return F.transform(F.slice(elements, 1, index), lambda earlier: F.struct(earlier.alias("a"), later.alias("b")))
+
+    return F.flatten(F.transform(elements, with_earlier))
+
+
 def both_ways(pairs: DataFrame, left: str = "a", right: str = "b") -> DataFrame:
     """Each pair as it is and with its sides swapped, in one pass."""
     sides = F.array(

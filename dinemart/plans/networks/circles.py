@@ -14,7 +14,7 @@ from dinemart.functions.sets import set_fingerprint
 from dinemart.functions.times import whole_seconds
 from dinemart.operators.components import connected_components
 from dinemart.operators.joins import join_lookup, union_all, with_group_size
-from dinemart.operators.pairs import both_ways, pairs_within
+from dinemart.operators.pairs import both_ways, element_pairs, pairs_within
 from dinemart.operators.ranking import top_per_group
 from dinemart.plans.views import visits_with
 from dinemart.session import materialise
@@ -24,12 +24,17 @@ MIN_DATES_TOGETHER = 3
 # A bill with more guests than this is a crowd. The results do not depend on it.
 LARGEST_TABLE = 16
 
+# A troupe with up to this many crowds is sought by pairs of them. Nor do the results depend on this.
+FEW_CROWDS = 48
+
 _BILL = ("place_id", "visit_date", "second")
 
 
-def dining_circles(spark: SparkSession, location: str, largest_table: int = LARGEST_TABLE) -> DataFrame:
+def dining_circles(
+    spark: SparkSession, location: str, largest_table: int = LARGEST_TABLE, few_crowds: int = FEW_CROWDS
+) -> DataFrame:
     """Each user with a companion, and the circle that chains of companions put them in."""
-    ties = materialise(_ties(materialise(_shared_seats(spark, location)), largest_table))
+    ties = materialise(_ties(materialise(_shared_seats(spark, location)), largest_table, few_crowds))
     members = connected_components(ties).select(F.col("node").alias("user_id"), F.col("component").alias("circle_id"))
     degrees = ties.groupBy(F.col("a").alias("user_id")).agg(F.sum("companions").alias("companion_count"))
     return (
@@ -51,7 +56,7 @@ def _shared_seats(spark: SparkSession, location: str) -> DataFrame:
     return join_lookup(seats, parties, _BILL).select("user_id", bill.alias("bill"))
 
 
-def _ties(seats: DataFrame, largest_table: int) -> DataFrame:
+def _ties(seats: DataFrame, largest_table: int, few_crowds: int) -> DataFrame:
     """Links from user ``a`` to user ``b`` that span the circles. Each stands for some ``companions`` of ``a``."""
     is_crowd = F.col("bill.guests") > largest_table
     tablemates = (
@@ -67,7 +72,8 @@ def _ties(seats: DataFrame, largest_table: int) -> DataFrame:
     tablemates = materialise(_with_troupe_pair(tablemates, troupes))
     leaders = troupes.where(F.col("user_id") == F.col("troupe.leader"))
     troupe_seats = materialise(join_lookup(crowds, leaders, "user_id").drop("user_id"))
-    pairs = union_all([_likely_troupe_pairs(troupe_seats), tablemates.select("low", "high").dropna()]).distinct()
+    likely = likely_troupe_pairs(troupe_seats, few_crowds)
+    pairs = union_all([likely, tablemates.select("low", "high").dropna()]).distinct()
     in_crowds = materialise(_crowd_dates(pairs, troupe_seats))
 
     # Tablemates who are companions through the crowds alone are counted with their troupes.
@@ -103,17 +109,35 @@ def _with_troupe_pair(pairs: DataFrame, troupes: DataFrame) -> DataFrame:
     return pairs.select("a", "b", "dates", low.alias("low"), high.alias("high"))
 
 
-def _likely_troupe_pairs(seats: DataFrame) -> DataFrame:
+def likely_troupe_pairs(seats: DataFrame, few_crowds: int) -> DataFrame:
     """The pairs of troupes, ``low`` and ``high``, that may share crowds on three dates; also with themselves.
 
-    Such troupes still meet if each leaves out its two most crowded dates, so those pair nobody.
+    Without its most crowded date, each still shares two crowds with the other, so troupes meet on pairs of
+    crowds and one chance crowd pairs nobody. A regular has too many pairs, and meets the others on single
+    crowds instead, for which each can leave out its two most crowded dates.
     """
     dates = seats.groupBy("troupe", "bill.visit_date").agg(F.max("bill").alias("limit"))
     ranked = top_per_group(dates, ["troupe"], [F.desc("limit")], MIN_DATES_TOGETHER, "rank")
-    limits = ranked.where(F.col("rank") == MIN_DATES_TOGETHER)
-    kept = join_lookup(seats, limits, "troupe").where(F.col("bill") <= F.col("limit")).select("troupe", "bill")
-    meetings = pairs_within(kept, ["bill"], "troupe").select("a.troupe", "b.troupe")
-    return meetings.union(limits.select("troupe", "troupe")).toDF("low", "high")
+    limits = ranked.groupBy("troupe").agg(F.sort_array(F.collect_list("limit")).alias("limits"))
+    limits = limits.where(_are_enough("limits"))
+    bill, is_regular = F.col("bill"), F.col("troupe.bills") > few_crowds
+    kept = materialise(join_lookup(seats, limits, "troupe").where(bill <= F.col("limits")[1]))
+
+    signatures = (
+        kept.where(~is_regular)
+        .groupBy("troupe")
+        .agg(F.sort_array(F.collect_list(bill)).alias("bills"))
+        .select("troupe", F.inline(element_pairs(F.col("bills"))))
+        .where(F.col("a.visit_date") != F.col("b.visit_date"))
+        .select("troupe", F.xxhash64("a", "b").alias("signature"))
+    )
+    on_pairs = pairs_within(signatures, ["signature"], "troupe").select("a.troupe", "b.troupe")
+    regulars_first = F.struct((~is_regular).alias("occasional"), "troupe").alias("turn")
+    singles = kept.where(bill <= F.col("limits")[0]).select("troupe", "bill", regulars_first)
+    on_singles = pairs_within(singles, ["bill"], "turn", leads=is_regular).select(
+        F.least("a.troupe", "b.troupe"), F.greatest("a.troupe", "b.troupe")
+    )
+    return on_pairs.union(on_singles).union(limits.select("troupe", "troupe")).toDF("low", "high")
 
 
 def _crowd_dates(pairs: DataFrame, seats: DataFrame) -> DataFrame:

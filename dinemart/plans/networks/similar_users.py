@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dinemart.operators.joins import join_lookup, with_group_size
-from dinemart.operators.pairs import pairs_within
+from dinemart.operators.pairs import element_pairs, pairs_within
 from dinemart.operators.ranking import with_running_totals
 from dinemart.plans.views import guests_of_places
 from dinemart.session import materialise
 
 MIN_PLACES = 5
+PLACES_PER_CLASS = 8
 
 _PAIR = ("smaller", "larger", "sizes")
 
@@ -23,18 +24,17 @@ def approx_similar_users(spark: SparkSession, location: str) -> DataFrame:
     copes better with busy places than hashing does. Jaccard similarity is at least 1/2 when three
     times the shared places reach the sizes of the two lists together.
     """
-    lists = materialise(_rarest_first(materialise(guests_of_places(spark, location))))
-    later_places = join_lookup(_candidates(lists), lists.withColumnRenamed("user_id", "smaller"), "smaller")
-    also_shared = join_lookup(
-        later_places.where(F.col("position") >= F.col("last_met")),
+    lists = materialise(rarest_first(materialise(guests_of_places(spark, location))))
+    both_visit = join_lookup(
+        join_lookup(candidate_pairs(lists), lists.withColumnRenamed("user_id", "smaller"), "smaller"),
         lists.select(F.col("user_id").alias("larger"), "place_id"),
         ["larger", "place_id"],
         "left_semi",
     )
     shared, sizes = F.col("shared_places"), F.col("sizes")
     return (
-        also_shared.groupBy(*_PAIR)
-        .agg((F.max("met") - 1 + F.count("*")).alias("shared_places"))
+        both_visit.groupBy(*_PAIR)
+        .agg(F.count("*").alias("shared_places"))
         .where(3 * shared >= sizes)
         .select(
             F.least("smaller", "larger").alias("user_a"),
@@ -45,7 +45,7 @@ def approx_similar_users(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
-def _rarest_first(visited: DataFrame) -> DataFrame:
+def rarest_first(visited: DataFrame) -> DataFrame:
     """The places of each user who has enough, with their ``position`` by rarity and the list's ``size``."""
     crowds = with_group_size(visited, ["place_id"], "guests")
     ordered = with_running_totals(crowds, ["user_id"], ["guests", "place_id"], {"position": F.lit(1)})
@@ -53,28 +53,32 @@ def _rarest_first(visited: DataFrame) -> DataFrame:
     return lists.where(F.col("size") >= MIN_PLACES)
 
 
-def _candidates(lists: DataFrame) -> DataFrame:
-    """The pairs that can still qualify, with the places ``met`` up to the smaller list's ``last_met``.
+def candidate_pairs(lists: DataFrame) -> DataFrame:
+    """The users, ``smaller`` and ``larger``, who share a signature: two rare places of the same class.
 
-    Similar users must share a place that is in the rarest third of the smaller list and in the rarer
-    half of the larger. So the busy places, at which everyone would meet everyone, pair nobody.
+    Similar users share two thirds of the smaller list and half of the larger. So their first ``classes + 1``
+    shared places come early in both, and two of those fall in one class. Busy places come late and pair
+    nobody, and one chance place in common is not enough. The smaller list sets the number of classes, which
+    grows with it, so a list of any length has only a few signatures per place.
     """
-    size, position = F.col("size"), F.col("position")
-    prefixes = lists.where(2 * (position - 1) <= size).select(
-        "place_id", "position", F.struct("size", "user_id").alias("user"), (size - position).alias("left")
+    size, position, classes = F.col("size"), F.col("position"), F.col("classes")
+    own = F.pow(2, F.length(F.bin(F.floor(size / PLACES_PER_CLASS))) - 1).cast("long")
+    prefixes = (
+        lists.withColumn("classes", F.explode(F.array_distinct(F.array(own, F.ceil(own / 2)))))
+        .where(2 * (position - classes - 1) <= size)
+        .groupBy("user_id", "size", "classes", F.pmod(F.xxhash64("place_id"), classes))
+        .agg(F.sort_array(F.collect_list(F.struct("position", "place_id"))).alias("places"))
     )
-    meetings = pairs_within(prefixes, ["place_id"], "user", leads=3 * (position - 1) <= F.col("user.size"))
-    return (
-        meetings.where(2 * F.col("a.user.size") >= F.col("b.user.size"))
-        .groupBy(
-            F.col("a.user.user_id").alias("smaller"),
-            F.col("b.user.user_id").alias("larger"),
-            (F.col("a.user.size") + F.col("b.user.size")).alias("sizes"),
-        )
-        .agg(
-            F.count("*").alias("met"),
-            F.max("a.position").alias("last_met"),
-            F.min(F.least("a.left", "b.left")).alias("left"),
+    signatures = materialise(
+        prefixes.withColumn("pair", F.explode(element_pairs(F.col("places")))).select(
+            F.xxhash64("classes", "pair.a.place_id", "pair.b.place_id").alias("signature"),
+            F.struct("size", "user_id").alias("user"),
+            (size - F.col("pair.b.position") + classes + 1).alias("most"),
+            (classes == own).alias("sets_classes"),
         )
-        .where(3 * (F.col("met") + F.col("left")) >= F.col("sizes"))
     )
+    can_be_smaller = F.col("sets_classes") & (3 * F.col("most") >= 2 * F.col("user.size"))
+    meetings = pairs_within(signatures, ["signature"], "user", leads=can_be_smaller)
+    sizes = F.col("a.user.size") + F.col("b.user.size")
+    hopeful = meetings.where(3 * F.least("a.most", "b.most", "a.user.size") >= sizes)
+    return hopeful.select("a.user.user_id", "b.user.user_id", sizes).toDF(*_PAIR).distinct()

@@ -1,12 +1,14 @@
 """Network analyses against dense linear algebra, brute-force SQL and planted structure."""
 
 from collections import Counter
+from datetime import datetime, timedelta
 from random import Random
 
 import numpy as np
 import pytest
 
 from dinemart.plans.geography.neighbours import nearby_cuisine_fans
+from dinemart.plans.networks import circles, similar_users
 from dinemart.plans.networks.circles import dining_circles
 from dinemart.plans.networks.markets import place_communities
 from dinemart.plans.networks.similar_places import similar_places
@@ -93,13 +95,13 @@ def test_a_group_of_copies_is_one_circle_without_being_paired(spark, snapshot):
     assert_same_rows(dining_circles(spark, location), [(user, "U00000", 30_000, 29_999) for user in users])
 
 
-@pytest.mark.parametrize("largest_table", [1, 6])
-def test_circles_are_exact_wherever_tables_end_and_crowds_begin(spark, snapshot, largest_table):
+@pytest.mark.parametrize("limits", [(1, 48), (1, 5), (6, 48)])
+def test_circles_are_exact_wherever_tables_end_and_crowds_begin(spark, snapshot, limits):
     draw, bills = Random(8), [(place, f"2020-05-0{day}") for place in range(9) for day in range(1, 7)]
     habits = [draw.sample(bills, draw.randrange(1, 9)) for _ in range(50)]
     seats = [(f"U{number}", *bill) for number in range(70) for bill in (*draw.choice(habits), draw.choice(bills))]
     location = snapshot(fct_visits=[visit(*seat) for seat in (*seats, *seats[:9], (None, *bills[0]))])
-    assert_matches_statement(dining_circles(spark, location, largest_table), location, "dining_circles")
+    assert_matches_statement(dining_circles(spark, location, *limits), location, "dining_circles")
 
 
 def test_neighbours_with_short_and_long_lists_of_favourites(spark, snapshot):
@@ -109,3 +111,38 @@ def test_neighbours_with_short_and_long_lists_of_favourites(spark, snapshot):
         user_cuisines=[(u, f"c{n}") for u in users for n in draw.sample(range(40), draw.choice([0, 1, 3, 6, 7, 15]))],
     )
     assert_matches_statement(nearby_cuisine_fans(spark, location), location, "nearby_cuisine_fans")
+
+
+def counted_results(monkeypatch, module, name):
+    """The list to which each call of a function adds the number of rows that it returned."""
+    function, counts = getattr(module, name), []
+
+    def counting(*arguments):
+        rows = function(*arguments)
+        counts.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(module, name, counting)
+    return counts
+
+
+def test_users_of_one_small_town_are_seldom_candidates(spark, snapshot, monkeypatch):
+    draw, candidates = Random(1), counted_results(monkeypatch, similar_users, "candidate_pairs")
+    location = snapshot(fct_visits=[visit(f"U{n}", place) for n in range(5000) for place in draw.sample(range(100), 8)])
+    assert_matches_statement(approx_similar_users(spark, location), location, "approx_similar_users")
+    assert candidates[0] < 0.025 * 5000**2 / 2
+
+
+def test_similar_users_with_lists_of_any_length_are_all_found(spark, snapshot):
+    draw, sizes = Random(2), [5, 6, 8, 10, 15, 16, 17, 30, 31, 32, 33, 62, 64, 66, 128, 250]
+    lists = [draw.sample(range(size + spare), size) for size in sizes for spare in (0, 1, size // 3, size // 2) * 2]
+    location = snapshot(fct_visits=[visit(f"U{n}", place) for n, places in enumerate(lists) for place in places])
+    assert_matches_statement(approx_similar_users(spark, location), location, "approx_similar_users")
+
+
+def test_guests_who_share_one_midnight_are_not_paired(spark, snapshot, monkeypatch):
+    draw, candidates = Random(3), counted_results(monkeypatch, circles, "likely_troupe_pairs")
+    nights = [datetime(2020, 1, 1) + timedelta(days) for days in range(180)]
+    location = snapshot(fct_visits=[visit(f"U{n}", 7, night) for n in range(2000) for night in draw.sample(nights, 6)])
+    assert_matches_statement(dining_circles(spark, location), location, "dining_circles")
+    assert candidates[0] < 25_000
