@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from dinemart.operators.components import connected_components
 from dinemart.operators.joins import join_lookup, union_all, with_group_size
-from dinemart.operators.ranking import first_per_group
-from dinemart.plans.views import homes, known_values, stacked_list_rows
+from dinemart.plans.views import is_on_the_map, known_values, stacked_list_rows
 from dinemart.schemas import ANSWERS, UNKNOWN, USER_LISTS, USER_PROFILES
 from dinemart.session import materialise
 from dinemart.sources.tables import read_table
@@ -39,12 +38,17 @@ def duplicate_user_matching(spark: SparkSession, location: str) -> DataFrame:
 
     Accounts match if they live next door and differ in at most two profile fields, or if their
     profiles are equal and they share a favourite cuisine or payment method. Either way, what they
-    agree on must be too rare for chance; a missing answer is no evidence. Chains of matches make
-    one person, and ``match_probability`` is that of the account's best match.
+    agree on, a shared taste included, must be too rare for chance; a missing answer is no evidence.
+    Every profile of an account is tried. Chains of matches make one person, and ``match_probability``
+    is that of the account's best match.
     """
-    accounts = materialise(_fingerprints(read_table(spark, location, USER_PROFILES)))
-    tastes = union_all(stacked_list_rows(known_values(spark, location, spec), spec) for spec in USER_LISTS)
-    keys = union_all([_home_keys(accounts, homes(spark, location)), _taste_keys(accounts, tastes)])
+    profiles = materialise(_distinct_profiles(read_table(spark, location, USER_PROFILES)))
+    population = profiles.count()
+    accounts = materialise(_fingerprints(profiles, population))
+    listed = union_all(stacked_list_rows(known_values(spark, location, spec), spec) for spec in USER_LISTS)
+    tastes = listed.select("user_id", F.xxhash64("table_name", "attr_value").alias("taste"))
+    tastes = materialise(with_group_size(tastes, ["taste"], "fans"))
+    keys = union_all([_home_keys(accounts, profiles, tastes, population), _taste_keys(accounts, tastes)])
     telling = materialise(keys.where(F.col("probability") >= MIN_PROBABILITY))
 
     holders = telling.groupBy("key").agg(F.min("user_id").alias("b"), F.max("user_id").alias("last"))
@@ -60,24 +64,28 @@ def duplicate_user_matching(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
-def _fingerprints(profiles: DataFrame) -> DataFrame:
-    """Per user, the ``codes`` of their fullest profile's values, and each value's ``evidence`` in nats."""
+def _distinct_profiles(profiles: DataFrame) -> DataFrame:
+    """The ``values`` and home of each different ``profile`` of each user."""
 
     def said(name: str) -> Column:
         text = F.btrim(F.col(name).cast("string"), F.lit("_"))
         return F.when(~text.isin("", UNKNOWN), text)
 
-    profiles = profiles.dropna(subset="user_id").select("user_id", F.array(*map(said, _FIELDS)).alias("values"))
-    fullest_first = [F.size(F.array_compact("values")).desc(), "values"]
-    fullest = materialise(first_per_group(profiles, ["user_id"], fullest_first))
-    cells = fullest.select("user_id", F.posexplode("values").alias("field", "value"))
+    values = F.array(*map(said, _FIELDS)).alias("values")
+    rows = profiles.dropna(subset="user_id").select("user_id", values, "latitude", "longitude").distinct()
+    return rows.withColumn("profile", F.struct("user_id", F.xxhash64(F.to_json(F.struct("*"))).alias("version")))
+
+
+def _fingerprints(profiles: DataFrame, population: int) -> DataFrame:
+    """Per profile, the ``codes`` of its values, and each value's ``evidence`` in nats."""
+    cells = profiles.select("user_id", "profile", F.posexplode("values").alias("field", "value"))
     cells = cells.withColumn("code", F.xxhash64("field", "value"))
 
-    evidence = F.when(F.col("value").isNull(), 0.0).otherwise(F.log(fullest.count() / F.col("holders")))
+    evidence = F.when(F.col("value").isNull(), 0.0).otherwise(F.log(population / F.col("holders")))
     fields = F.sort_array(F.collect_list(F.struct("field", "code", evidence.alias("evidence"))))
     return (
         with_group_size(cells, ["code"], "holders")
-        .groupBy("user_id")
+        .groupBy("user_id", "profile")
         .agg(
             fields["code"].alias("codes"),
             fields["evidence"].alias("evidence"),
@@ -87,8 +95,8 @@ def _fingerprints(profiles: DataFrame) -> DataFrame:
     )
 
 
-def _home_keys(accounts: DataFrame, residents: DataFrame) -> DataFrame:
-    """One key per home cell and per choice of fields to leave out.
+def _home_keys(accounts: DataFrame, profiles: DataFrame, tastes: DataFrame, population: int) -> DataFrame:
+    """One key per home cell and per choice of fields to leave out: alone, and with each taste.
 
     Accounts that differ in two fields agree in a whole third of their profile. Keys are only made
     for the few accounts that share a cell and such a third with somebody.
@@ -97,21 +105,25 @@ def _home_keys(accounts: DataFrame, residents: DataFrame) -> DataFrame:
     part_codes = (
         F.xxhash64(*(F.col("codes")[field] for field in range(part, len(_FIELDS), parts))) for part in range(parts)
     )
-    cells = residents.select("user_id", F.explode(F.array(*map(_home_cell, range(_GRIDS)))).alias("cell"))
-    neighbours = with_group_size(cells, ["cell"], "crowd").where(F.col("crowd") > 1).join(accounts, "user_id")
+    residents = profiles.where(is_on_the_map())
+    cells = residents.select("profile", F.explode(F.array(*map(_home_cell, range(_GRIDS)))).alias("cell"))
+    neighbours = with_group_size(cells, ["cell"], "crowd").where(F.col("crowd") > 1).join(accounts, "profile")
     candidates = (
         with_group_size(neighbours.withColumn("part", F.explode(F.array(*part_codes))), ["cell", "part"], "alike")
         .where(F.col("alike") > 1)
-        .select("user_id", "cell", "crowd")
+        .select("profile", "cell", "crowd")
         .distinct()
-        .join(accounts, "user_id")
+        .join(accounts, "profile")
     )
 
     keys = candidates.withColumn("left_out", F.lit(-1))
     for _ in range(MAX_DIFFERENCES):
         keys = _without_a_later_field(keys)
+    rarity = F.greatest(F.log(population / F.col("fans")), F.lit(0.0))
+    with_taste = join_lookup(keys, tastes, "user_id").withColumn("whole_evidence", F.col("whole_evidence") + rarity)
+    keys = union_all([keys, with_taste])
     chances = F.col("crowd") * comb(len(_FIELDS), MAX_DIFFERENCES)
-    return keys.select("user_id", F.xxhash64("cell", "whole_code").alias("key"), _probability(chances))
+    return keys.select("user_id", F.xxhash64("cell", "whole_code", "taste").alias("key"), _probability(chances))
 
 
 def _without_a_later_field(keys: DataFrame) -> DataFrame:
@@ -127,9 +139,8 @@ def _without_a_later_field(keys: DataFrame) -> DataFrame:
 
 def _taste_keys(accounts: DataFrame, tastes: DataFrame) -> DataFrame:
     """One key per favourite cuisine and payment method, each with the whole profile."""
-    taste = ["table_name", "attr_value"]
-    return join_lookup(with_group_size(tastes, taste, "crowd"), accounts, "user_id").select(
-        "user_id", F.xxhash64(*taste, "whole_code").alias("key"), _probability(F.col("crowd"))
+    return join_lookup(tastes, accounts, "user_id").select(
+        "user_id", F.xxhash64("taste", "whole_code").alias("key"), _probability(F.col("fans"))
     )
 
 

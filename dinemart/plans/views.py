@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dinemart.functions.text import is_known, sole_value
@@ -71,10 +71,14 @@ def pooled_by_menu(visits: DataFrame, location: str) -> DataFrame:
     return join_lookup(visits, pools, "place_id").drop("place_id").withColumnRenamed("pool", "place_id")
 
 
+def is_on_the_map() -> Column:
+    """Filter for profiles whose home is a possible position."""
+    return F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180)
+
+
 def homes(spark: SparkSession, location: str) -> DataFrame:
     """The ``latitude`` and ``longitude`` of each user whose profiles give exactly one possible home."""
-    on_the_map = F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180)
-    profiles = read_table(spark, location, USER_PROFILES).where(F.col("user_id").isNotNull() & on_the_map)
+    profiles = read_table(spark, location, USER_PROFILES).where(F.col("user_id").isNotNull() & is_on_the_map())
     position = (sole_value(F.col(name)).cast("double").alias(name) for name in ("latitude", "longitude"))
     return profiles.groupBy("user_id").agg(*position).dropna()
 

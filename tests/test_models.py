@@ -194,3 +194,13 @@ def test_planted_second_accounts_are_found_and_blank_profiles_are_not(spark, sna
         duplicate_user_matching(spark, location).select("user_id", "person_id"),
         [(account, f"U{account[1]}") for account in ("U0", "V0", "U1", "V1", "W1", "U2", "V2")],
     )
+
+
+def test_a_twin_of_a_users_second_profile_is_found(spark, snapshot):
+    def profile(user_id, seed, **changes):
+        answers = {name: f"answer {Random(f'{seed} {name}').randrange(8)}" for name in ANSWERS}
+        return {"user_id": user_id, **answers, "latitude": seed / 10, "longitude": 3.0, **changes}
+
+    strangers = [profile(f"U{number}", number, weight=70) for number in range(200)]
+    location = snapshot(user_profiles=[*strangers, profile("U1", 500), profile("twin", 500, budget="other")])
+    assert {row[:3] for row in duplicate_user_matching(spark, location).collect()} == {("U1", "U1", 2), ("twin", "U1", 2)}
