@@ -16,12 +16,12 @@ _MAP_SIDE_RANK_LIMIT = 1000
 
 
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Order, count: int, rank: str) -> DataFrame:
-    """The first ``count`` rows of each group, numbered from 1 in the column ``rank``."""
+    """The first ``count`` rows of each group, numbered from 1 in the int column ``rank``."""
     if count <= _MAP_SIDE_RANK_LIMIT:
         ranked = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
     else:
         ranked = with_rank(rows, group, order, rank)
-    return ranked.where(F.col(rank) <= count)
+    return ranked.where(F.col(rank) <= count).withColumn(rank, F.col(rank).cast("int"))
 
 
 def first_per_group(rows: DataFrame, group: Sequence[str], order: Order) -> DataFrame:

@@ -26,14 +26,15 @@ def sales_amount_outliers(spark: SparkSession, location: str) -> DataFrame:
         .where(bill().isNotNull())
         .withColumn("cents", F.round(F.col("sales_amount") * 100))
     )
+    histogram, copies = checkpoint(bills.groupBy("place_id", "cents").count()), F.col("count")
     medians = checkpoint(
-        exact_median(bills, ["place_id"], "cents")
+        exact_median(histogram, ["place_id"], "cents", copies)
         .where(F.col("value_count") >= MIN_BILLS)
         .select("place_id", F.col("median").alias("usual"))
     )
     deviation = F.abs(cents - F.col("usual"))
-    deviations = join_lookup(bills, medians, "place_id").withColumn("deviation", deviation)
-    spreads = exact_median(deviations, ["place_id", "usual"], "deviation").where(F.col("median") > 0)
+    deviations = join_lookup(histogram, medians, "place_id").withColumn("deviation", deviation)
+    spreads = exact_median(deviations, ["place_id", "usual"], "deviation", copies).where(F.col("median") > 0)
     return (
         join_lookup(bills, spreads, "place_id")
         .where(deviation > MAX_DEVIATIONS * F.col("median"))
