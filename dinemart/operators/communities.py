@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from dinemart.operators.joins import join_lookup
 from dinemart.operators.ranking import first_per_group
-from dinemart.session import materialise
+from dinemart.session import materialise, release
 
 MIN_MODULARITY_GAIN = 0.005
 
@@ -52,10 +52,13 @@ def find_communities(links: DataFrame) -> Communities:
     users, modularity = _seed_users(links), -1.0
     while True:
         places = adopt(users, "user_id", "place_id")
+        release(users)
         users = adopt(places, "place_id", "user_id")
         before, modularity = modularity, (users.agg(F.sum("gain")).first()[0] or 0) / max(link_count, 1)
         if modularity - before < MIN_MODULARITY_GAIN:
+            release(links)
             return Communities(users.drop("gain"), places.drop("gain"))
+        release(places)
 
 
 def _seed_users(links: DataFrame) -> DataFrame:

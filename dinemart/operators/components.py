@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from dinemart.operators.joins import join_lookup
 from dinemart.operators.pairs import both_ways
-from dinemart.session import materialise
+from dinemart.session import materialise, release
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -19,7 +19,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = links.where(F.col("a") != F.col("b"))
     downward = materialise(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     while not _are_stars(downward):
-        downward = materialise(_small_star(_large_star(downward)))
+        earlier, downward = downward, materialise(_small_star(_large_star(downward)))
+        release(earlier)
     leaves = downward.select(F.col("a").alias("node"), F.col("b").alias("component"))
     return leaves.unionByName(leaves.select(F.col("component").alias("node"), "component").distinct())
 

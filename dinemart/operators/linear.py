@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dinemart.operators.joins import union_all
-from dinemart.session import materialise
+from dinemart.session import materialise, release
 
 STEPS_PER_CYCLE = 6
 
@@ -28,7 +28,7 @@ def solve_fixed_point(nodes: DataFrame, spread: Callable[[DataFrame], DataFrame]
     collected. If a cycle fails to halve the residual, plain iteration takes over, as it cannot stall.
     """
     state = nodes.select("node", "tolerance", F.lit(0.0).alias("value"), F.col("constant").alias("residual"))
-    state = materialise(state)
+    state = basis = materialise(state)
     extrapolate, last_norm = True, np.inf
     while True:
         unsettled, norm = state.agg(
@@ -40,7 +40,8 @@ def solve_fixed_point(nodes: DataFrame, spread: Callable[[DataFrame], DataFrame]
             raise ArithmeticError("the iteration diverges")
         extrapolate, last_norm = extrapolate and norm < last_norm / 2, norm
 
-        basis, terms = _with_spread_residuals(state, spread)
+        earlier, (basis, terms) = basis, _with_spread_residuals(state, spread)
+        release(earlier)
         drops = [earlier - later for earlier, later in pairwise(terms)]
         mix = _least_squares(basis, drops, terms[0]) if extrapolate else [1.0] * len(drops)
         state = basis.select(
@@ -55,13 +56,15 @@ def _with_spread_residuals(
     state: DataFrame, spread: Callable[[DataFrame], DataFrame]
 ) -> tuple[DataFrame, list[Column]]:
     """The state with a column for the residual spread once, twice and so on; and these columns."""
-    term, frames, names = state.select("node", F.col("residual").alias("value")), [state], ["residual"]
+    term, steps = state.select("node", F.col("residual").alias("value")), {}
     for step in range(STEPS_PER_CYCLE):
-        term = materialise(spread(term))
-        names.append(f"term_{step}")
-        frames.append(term.withColumnRenamed("value", names[-1]))
+        term = steps[f"term_{step}"] = materialise(spread(term))
+    frames = [state, *(term.withColumnRenamed("value", name) for name, term in steps.items())]
+    names = ["residual", *steps]
     sums = (F.coalesce(F.sum(name), F.lit(0.0)).alias(name) for name in ("tolerance", "value", *names))
-    return materialise(union_all(frames).groupBy("node").agg(*sums)), [F.col(name) for name in names]
+    basis = materialise(union_all(frames).groupBy("node").agg(*sums))
+    release(*steps.values())
+    return basis, [F.col(name) for name in names]
 
 
 def _least_squares(rows: DataFrame, columns: Sequence[Column], target: Column) -> list[float]:

@@ -7,15 +7,20 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from dinemart.sources.storage import StoragePath
+
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # What a small write into many folders costs is opening their files, so it should still get all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression more than doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -30,6 +35,8 @@ LARGE_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_STEP_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master``, spark-submit decides where it runs."""
@@ -71,7 +78,15 @@ def materialise(rows: DataFrame) -> DataFrame:
     """
     folder = new_scratch_folder(rows.sparkSession, "step")
     rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    written = rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    _STEP_FOLDERS[written] = folder
+    return written
+
+
+def release(*steps: DataFrame) -> None:
+    """Remove the tables that ``materialise`` wrote for these frames. Nothing may read them afterwards."""
+    for step in steps:
+        StoragePath(step.sparkSession, _STEP_FOLDERS.pop(step)).remove()
 
 
 @contextmanager

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from contextlib import closing
+from copy import copy
 
 from pyspark.sql import SparkSession
 
@@ -11,15 +13,19 @@ class StoragePath:
     """A file or folder on the file system that its URI names: local, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._spark = spark
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._new_path(path)
         self._file_system = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def __str__(self) -> str:
         return self._path.toString()
 
     def __truediv__(self, name: str) -> StoragePath:
-        return StoragePath(self._spark, f"{self}/{name}")
+        return self._at(self._new_path(self._path, f"./{name}"))
+
+    @property
+    def name(self) -> str:
+        return self._path.getName()
 
     def uri(self) -> str:
         """The path with the scheme and host of its file system."""
@@ -32,6 +38,18 @@ class StoragePath:
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 
+    def names(self) -> list[str]:
+        """The names in this folder, hidden ones included; none if it is missing."""
+        return [entry.getPath().getName() for entry in self._file_system.listStatus(self._path)] if self.exists() else []
+
+    def walk(self) -> Iterator[tuple[str, bool]]:
+        """The relative path of everything beneath this folder, hidden or not, and whether it is a folder."""
+        for entry in self._file_system.listStatus(self._path):
+            child, is_folder = self._at(entry.getPath()), entry.isDirectory()
+            yield (name := child.name), is_folder
+            if is_folder:
+                yield from ((f"{name}/{path}", folder) for path, folder in child.walk())
+
     def write_text(self, text: str = "") -> None:
         """Write a small marker file."""
         self.write_bytes(text.encode())
@@ -45,9 +63,15 @@ class StoragePath:
             return file.readAllBytes().decode()
 
     def rename(self, target: StoragePath) -> None:
+        self._file_system.mkdirs(target._path.getParent())
         if not self._file_system.rename(self._path, target._path):
             raise OSError(f"could not rename {self} to {target}")
 
     def remove(self) -> None:
         """Remove a folder that the caller has itself just written."""
         self._file_system.delete(self._path, True)
+
+    def _at(self, path: object) -> StoragePath:
+        other = copy(self)
+        other._path = path
+        return other
