@@ -6,12 +6,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dinemart.functions.numbers import bill, or_zero, total_sales, valid_rating
-from dinemart.functions.text import is_known
+from dinemart.functions.text import is_known, sole_value
+from dinemart.operators.joins import join_lookup
 from dinemart.operators.ranking import with_running_totals
 from dinemart.plans.views import stacked_lists, visits_with
-from dinemart.schemas import PLACE_CUISINES, PLACE_PARKING, PLACE_PAYMENT_METHODS, USER_LISTS, ListTableSpec
+from dinemart.schemas import (
+    ANSWERS,
+    PLACE_CUISINES,
+    PLACE_PARKING,
+    PLACE_PAYMENT_METHODS,
+    USER_LISTS,
+    USER_PROFILES,
+    VISIT_PARTITION,
+    ListTableSpec,
+)
 from dinemart.session import checkpoint, new_scratch_folder
 from dinemart.sources.outputs import write_report
+from dinemart.sources.tables import read_table
 
 VISITS_PER_PAGE = 100
 
@@ -89,6 +100,27 @@ def place_directory(spark: SparkSession, location: str, output: str | None = Non
     return write_report(directory, output)
 
 
+def visit_wide_table(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """Write every visit with its guest's profile and preferences and its place's attributes, partitioned by day.
+
+    Users and places are first reduced to one row each, so no visit is multiplied or dropped. An answer on which
+    a user's profiles disagree is null, and lists hold the distinct known values.
+    """
+    answers = (*ANSWERS, "birth_year")
+    of_user = {spec.source_list: spec for spec in reversed(USER_LISTS)}
+    of_place = {spec.source_list: spec for spec in (PLACE_CUISINES, PLACE_PAYMENT_METHODS)}
+    of_place["parking_types"] = PLACE_PARKING
+    profiles = read_table(spark, location, USER_PROFILES).dropna(subset="user_id")
+    users = profiles.groupBy("user_id").agg(*(sole_value(F.col(name)).alias(name) for name in answers))
+    users = users.join(_value_lists(spark, location, of_user), "user_id", "full")
+
+    visits = visits_with(spark, location).drop("inserted_at")
+    at_places = join_lookup(visits, _value_lists(spark, location, of_place), "place_id", "left")
+    lists = map(_or_empty, (*of_user, *of_place))
+    wide = join_lookup(at_places, users, "user_id", "left").select(*visits.columns, *answers, *lists)
+    return write_report(wide, output, VISIT_PARTITION).drop(*VISIT_PARTITION)
+
+
 def _exported_visit() -> Column:
     return F.struct("visit_date", "place_id", "rest_rating", bill().alias("sales_amount"))
 
