@@ -5,20 +5,30 @@ from __future__ import annotations
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import SparkSession
 
 from dinemart.plans.analysis import analytical_reports_run
 from dinemart.plans.guests.gaps import DEFAULT_DAY
-from dinemart.plans.loading.jobs import backfill_preferences, load_place_feed, load_user_feed, run_load_cycle
-from dinemart.plans.loading.setup import initialise_warehouse
+from dinemart.plans.loading.jobs import (
+    backfill_preferences,
+    load_documents,
+    load_place_feed,
+    load_user_feed,
+    run_load_cycle,
+)
+from dinemart.plans.loading.replay import replay_quarantine
+from dinemart.plans.loading.setup import attach_warehouse, initialise_warehouse
 from dinemart.plans.maintenance.compaction import compact_visits
 from dinemart.plans.maintenance.corrections import merge_corrections
+from dinemart.plans.maintenance.erasure import erase_users
 from dinemart.plans.maintenance.repair import repair_visits
+from dinemart.plans.maintenance.rollback import roll_back_loads
 from dinemart.reports import REPORTS, describe_reports, parse_parameters
-from dinemart.schemas import USER_DETAILS
+from dinemart.schemas import ERASURE_REQUESTS, PLACE_DETAILS, QUARANTINE_CORRECTIONS, USER_DETAILS
 from dinemart.session import LARGE_STATE_SETTINGS, build_session
-from dinemart.sources.catalog import register_feed_views, register_tables
+from dinemart.sources.catalog import register_feed_views
 from dinemart.sources.outputs import write_report
 from dinemart.sources.tables import read_table
 from dinemart.streaming.intake import start_intake
@@ -54,7 +64,7 @@ def _parser() -> argparse.ArgumentParser:
 
     init = command("init", initialise_warehouse, "drop the seven tables and create them empty")
     init.add_argument("--database", help="also list them in this database of the catalog")
-    register = command("register", _register, "list the seven tables in the catalog, or refresh them there")
+    register = command("register", _register, "take up tables that another process wrote, and list them in the catalog")
     register.add_argument("--database", required=True)
     register.add_argument("--feed-views", metavar="DATABASE", help="also show them there under the feeds' own names")
 
@@ -79,8 +89,16 @@ def _parser() -> argparse.ArgumentParser:
     for load in (
         command("backfill", _backfill, "load missed deliveries into the preference tables, the latest winning"),
         command("correct", _correct, "merge delivered visits so that the latest bill wins"),
+        documents := command("load-documents", _load_documents, "load the parsed documents of both feeds"),
+        command("replay", _replay, "load the quarantine entries that their source has corrected"),
+        command("erase", _erase, "remove the users on a request list from every table"),
     ):
-        load.add_argument("--landing", required=True, help="folder or URI that holds user_details.parquet")
+        load.add_argument("--landing", required=True, help="folder or URI with a <table>.parquet per input")
+    documents.add_argument("--database", help="first list the tables in this database, if it lacks them")
+
+    rollback = command("rollback", roll_back_loads, "withdraw the visits that were stored in a period")
+    for bound in ("--start", "--end"):
+        rollback.add_argument(bound, type=datetime.fromisoformat, required=True, help="UTC; the end is left out")
 
     repair = command("repair", repair_visits, "remove repeated and keyless visits and refile misfiled ones")
     repair.add_argument("--target", help="write the repaired table to this new location instead")
@@ -102,7 +120,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _register(spark: SparkSession, location: str, database: str, feed_views: str | None) -> None:
-    register_tables(spark, location, database)
+    attach_warehouse(spark, location, database)
     if feed_views:
         register_feed_views(spark, location, database, feed_views)
 
@@ -123,6 +141,18 @@ def _correct(spark: SparkSession, location: str, landing: str) -> None:
     merge_corrections(read_table(spark, landing, USER_DETAILS), location).groupBy("merge_action").count().show()
 
 
+def _load_documents(spark: SparkSession, location: str, landing: str, database: str | None) -> None:
+    load_documents(*(read_table(spark, landing, spec) for spec in (USER_DETAILS, PLACE_DETAILS)), location, database)
+
+
+def _replay(spark: SparkSession, location: str, landing: str) -> None:
+    replay_quarantine(read_table(spark, landing, QUARANTINE_CORRECTIONS), location).groupBy("outcome").count().show()
+
+
+def _erase(spark: SparkSession, location: str, landing: str) -> None:
+    erase_users(read_table(spark, landing, ERASURE_REQUESTS), location)
+
+
 def _report(spark: SparkSession, location: str, name: str, output: str | None, settings: Sequence[str]) -> None:
     report = REPORTS[name]
     rows = report(spark, location, **parse_parameters(report, settings))

@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from dinemart.operators.joins import join_lookup
 
 
-def replace_by_key(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """All rows of the batch, and the stored rows of the keys that the batch lacks."""
-    kept = join_lookup(stored, batch.select(*key).distinct(), key, "left_anti")
+def replace_by_key(
+    stored: DataFrame, batch: DataFrame, key: Sequence[str], replaced: DataFrame | None = None
+) -> DataFrame:
+    """All rows of the batch, and the stored rows of the keys that ``replaced``, by default the batch, lacks."""
+    kept = join_lookup(stored, (batch if replaced is None else replaced).select(*key).distinct(), key, "left_anti")
     return kept.unionByName(batch.select(*stored.columns)).select(*stored.columns)
 
 

@@ -11,12 +11,12 @@ from dinemart.operators.joins import join_lookup, union_all
 from dinemart.operators.ranking import first_per_group
 from dinemart.operators.upsert import not_yet_stored
 from dinemart.plans.loading.documents import EARLIEST_VISIT, LOADABLE, typed_visits
-from dinemart.plans.loading.load import visits_on_dates_of
 from dinemart.plans.views import landed_users
 from dinemart.schemas import USER_DETAILS, VISIT_KEY, VISITS
 from dinemart.session import checkpoint, materialise
 from dinemart.sources.feeds import FEEDS
 from dinemart.sources.tables import read_table
+from dinemart.sources.visits import dated, dates_of
 
 SLOT_HOURS = 2
 
@@ -36,7 +36,7 @@ def delivery_reconciliation(spark: SparkSession, location: str) -> DataFrame:
         .groupBy("delivered_at", "verdict", *VISIT_KEY)
         .agg(F.count("*").alias("copies"))
     )
-    history = visits_on_dates_of(read_table(spark, location, VISITS), sent)
+    history = dated(read_table(spark, location, VISITS), dates_of(sent))
     unstored = checkpoint(not_yet_stored(sent.where(is_loadable), history, VISIT_KEY))
     tallies = [
         read_table(spark, location, USER_DETAILS).select("delivered_at", F.lit(1).alias("documents")),

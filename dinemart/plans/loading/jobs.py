@@ -7,7 +7,6 @@ import time
 from collections.abc import Callable
 from datetime import datetime
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,10 +14,11 @@ from pyspark.sql import functions as F
 from dinemart.operators.joins import union_all
 from dinemart.operators.upsert import latest_delivery
 from dinemart.plans.loading.documents import identified_users, list_rows
-from dinemart.plans.loading.load import Delivered, Load
-from dinemart.schemas import USER_LISTS, WAREHOUSE_TABLES, ListTableSpec
+from dinemart.plans.loading.load import Changes, Load
+from dinemart.schemas import USER_LISTS, VISITS, WAREHOUSE_TABLES, ListTableSpec
 from dinemart.session import cached, run_together
 from dinemart.sources.bucket import read_feed_lines, read_pending_lines
+from dinemart.sources.catalog import catalog_names, register_tables
 from dinemart.sources.feeds import FEEDS, PLACE_FEED, USER_FEED, Feed, parse_lines
 from dinemart.sources.layout import spread_over_cores
 from dinemart.sources.warehouse import Warehouse
@@ -28,19 +28,9 @@ log = logging.getLogger(__name__)
 RETRY_DELAY_SECONDS = 60
 
 
-class TableChange(NamedTuple):
-    """What a load cycle did to one table. A replaced row counts as both removed and added."""
-
-    table_name: str
-    rows_before: int
-    rows_removed: int
-    rows_added: int
-    rows_after: int
-
-
 def load_place_feed(
     spark: SparkSession, feed_path: str, location: str, load_time: datetime | None = None
-) -> Delivered:
+) -> Changes:
     """Load place documents from a JSON Lines file, folder or glob into the warehouse at ``location``."""
     load = Load(Warehouse(spark, location), load_time)
     return _load_lines(load, PLACE_FEED, read_feed_lines(spark, feed_path))
@@ -48,7 +38,7 @@ def load_place_feed(
 
 def load_user_feed(
     spark: SparkSession, feed_path: str, location: str, load_time: datetime | None = None
-) -> Delivered:
+) -> Changes:
     """Load user documents from a JSON Lines file, folder or glob into the warehouse at ``location``."""
     load = Load(Warehouse(spark, location), load_time)
     return _load_lines(load, USER_FEED, read_feed_lines(spark, feed_path))
@@ -60,24 +50,28 @@ def run_load_cycle(
     location: str,
     load_time: datetime | None = None,
     retry_delay_seconds: float = RETRY_DELAY_SECONDS,
-) -> list[TableChange]:
+) -> Changes:
     """Load every pending file of both feeds as one batch, leaving the files where they are.
 
     The two loads run side by side. One that fails is tried once more, and never holds up the other.
     """
     load = Load(Warehouse(spark, location), load_time)
     lines = read_pending_lines(spark, bucket)
-    before = table_sizes(load.warehouse)
     attempts = [partial(_load_lines, load, feed, lines.where(feed.is_pending())) for feed in FEEDS]
     results = run_together(spark, [partial(_retry_once, attempt, retry_delay_seconds) for attempt in attempts])
-    delivered = {name: count for result in results for name, count in result.items()}
+    return {name: change for changes in results for name, change in changes.items()}
 
-    changes = []
-    for name, after in table_sizes(load.warehouse).items():
-        added = delivered.get(name, after - before[name])
-        changes.append(TableChange(name, before[name], before[name] + added - after, added, after))
-        log.info("%s", changes[-1])
-    return changes
+
+def load_documents(
+    users: DataFrame, places: DataFrame, location: str, database: str | None = None, load_time: datetime | None = None
+) -> Changes:
+    """Load a batch of parsed documents of each feed. The tables are first listed in ``database`` if it lacks them."""
+    spark = users.sparkSession
+    if database and f"{database}.{VISITS.name}" not in catalog_names(spark, location, VISITS):
+        register_tables(spark, location, database)
+    load = Load(Warehouse(spark, location), load_time)
+    of_users, of_places = run_together(spark, [partial(load.user_documents, users), partial(load.place_documents, places)])
+    return of_users | of_places
 
 
 def backfill_preferences(documents: DataFrame, location: str) -> None:
@@ -100,7 +94,7 @@ def table_sizes(warehouse: Warehouse) -> dict[str, int]:
     return {spec.name: counts.get(spec.name, 0) for spec in WAREHOUSE_TABLES}
 
 
-def _load_lines(load: Load, feed: Feed, lines: DataFrame) -> Delivered:
+def _load_lines(load: Load, feed: Feed, lines: DataFrame) -> Changes:
     with cached(parse_lines(spread_over_cores(lines), feed)) as parsed:
         return load.feed_lines(feed, parsed)
 

@@ -10,10 +10,12 @@ import logging
 from collections.abc import Callable, Iterable
 from datetime import UTC, datetime
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dinemart.operators.joins import join_lookup
 from dinemart.operators.ranking import Order
 from dinemart.operators.upsert import not_yet_stored, replace_by_key
 from dinemart.plans.loading.documents import (
@@ -27,28 +29,25 @@ from dinemart.plans.loading.documents import (
     profile_rows,
     typed_visits,
 )
-from dinemart.schemas import (
-    PLACE_LISTS,
-    USER_LISTS,
-    USER_PROFILES,
-    VISIT_KEY,
-    VISIT_PARTITION,
-    VISITS,
-    ListTableSpec,
-    TableSpec,
-)
+from dinemart.schemas import PLACE_LISTS, USER_LISTS, USER_PROFILES, VISIT_KEY, VISITS, ListTableSpec, TableSpec
 from dinemart.session import cached, run_together
 from dinemart.sources.feeds import ACCEPTED, BAD_KEY, PLACE_FEED, USER_FEED, Feed, is_faulty
+from dinemart.sources.visits import dates_of
 from dinemart.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-# Session setting that vouches for every stored visit being filed under its own date, as after a repair.
-FILED_BY_DATE = "spark.dinemart.visitsFiledByDate"
 
-# The number of rows that a batch delivered, by the name of the table in which they replace others.
-Delivered = dict[str, int]
-Step = Callable[[], Delivered | None]
+class TableChange(NamedTuple):
+    """What a load did to one table. A replaced row counts as both removed and added."""
+
+    rows_removed: int
+    rows_added: int
+
+
+# By the name of the table.
+Changes = dict[str, TableChange]
+Step = Callable[[], Changes | None]
 
 
 class Load:
@@ -59,7 +58,7 @@ class Load:
         self.time = time or datetime.now(UTC).replace(tzinfo=None)
         self.load_id = load_id or f"{self.time:%Y%m%dT%H%M%S.%f}"
 
-    def feed_lines(self, feed: Feed, parsed: DataFrame) -> Delivered:
+    def feed_lines(self, feed: Feed, parsed: DataFrame) -> Changes:
         """Load a feed's parsed lines, which the caller should cache, and quarantine the faulty ones."""
         faulty = parsed.where(is_faulty()).select(
             F.col("object_key").alias("origin"),
@@ -75,11 +74,11 @@ class Load:
         quarantine = partial(self.warehouse.quarantine, faulty, f"{feed.name}_lines", self.load_id)
         return self._together([quarantine, *self._table_steps(feed, documents)])
 
-    def place_documents(self, documents: DataFrame) -> Delivered:
+    def place_documents(self, documents: DataFrame) -> Changes:
         """Replace the payment methods, cuisines and parking of each place in a batch of documents."""
         return self._documents(PLACE_FEED, documents)
 
-    def user_documents(self, documents: DataFrame) -> Delivered:
+    def user_documents(self, documents: DataFrame) -> Changes:
         """Replace the profile and preferences of each user in a batch, and append their new visits."""
         return self._documents(USER_FEED, documents)
 
@@ -92,29 +91,33 @@ class Load:
         )
         self.warehouse.quarantine(rejected, f"{feed.name}_documents", self.load_id)
 
-    def profiles(self, users: DataFrame) -> Delivered:
+    def profiles(self, users: DataFrame) -> Changes:
         """Replace the stored profiles of the given users; a user with two documents gets two rows."""
         return self.replace_rows(USER_PROFILES, profile_rows(users))
 
-    def lists(self, documents: DataFrame, specs: Iterable[ListTableSpec]) -> Delivered:
+    def lists(self, documents: DataFrame, specs: Iterable[ListTableSpec]) -> Changes:
         """Per list table, replace the stored rows of each id for which the documents give any row."""
         return self._together(partial(self.replace_rows, spec, list_rows(documents, spec)) for spec in specs)
 
-    def replace_rows(self, spec: TableSpec, rows: DataFrame) -> Delivered:
+    def replace_rows(self, spec: TableSpec, rows: DataFrame) -> Changes:
         """Put ``rows`` in place of the stored rows that have the same id in the first column."""
-        table, delivered = self.warehouse.table(spec), rows.count()
-        if delivered:
-            table.replace(replace_by_key(table.read(), rows, spec.columns[:1]))
-        log.info("%s: %d rows delivered", spec.name, delivered)
-        return {spec.name: delivered}
-
-    def visits(self, documents: DataFrame, keep_first_by: Order = EARLIEST_VISIT) -> None:
+        table, key = self.warehouse.table(spec), spec.columns[:1]
+        parts = table.parts_of(rows)
+        stored = table.read_parts(parts)
+        removed = join_lookup(stored, rows.select(*key).distinct(), key, "left_semi").count()
+        table.replace_parts(parts, replace_by_key(stored, rows, key))
+        return _logged(spec, TableChange(removed, sum(parts.values())))
+
+    def visits(self, documents: DataFrame, keep_first_by: Order = EARLIEST_VISIT) -> Changes:
         """Append each user, place and date that is not stored yet, and quarantine invalid visits."""
-        table = self.warehouse.table(VISITS)
         with cached(typed_visits(documents)) as visits:
-            history = visits_on_dates_of(table.read(), visits)
-            new = fact_rows(not_yet_stored(one_per_visit(visits, keep_first_by), history, VISIT_KEY), self.time)
-            self._together([partial(self.quarantine_invalid_visits, visits), partial(table.append, new)])
+            append = partial(self._append_visits, self.new_visits(visits, keep_first_by))
+            return self._together([partial(self.quarantine_invalid_visits, visits), append])
+
+    def new_visits(self, visits: DataFrame, keep_first_by: Order) -> DataFrame:
+        """One of each typed visit that is not stored. Only the stored visits of their dates are read."""
+        history = self.warehouse.table(VISITS).on_dates(dates_of(visits))
+        return not_yet_stored(one_per_visit(visits, keep_first_by), history, VISIT_KEY)
 
     def quarantine_invalid_visits(self, visits: DataFrame) -> None:
         """Set aside the typed visits that lack a user, a place or a real date."""
@@ -125,7 +128,13 @@ class Load:
         )
         self.warehouse.quarantine(rejected, "visits", self.load_id)
 
-    def _documents(self, feed: Feed, documents: DataFrame) -> Delivered:
+    def _append_visits(self, new: DataFrame) -> Changes:
+        with cached(fact_rows(new, self.time)) as rows:
+            if added := rows.count():
+                self.warehouse.table(VISITS).append_filed(rows)
+        return _logged(VISITS, TableChange(0, added))
+
+    def _documents(self, feed: Feed, documents: DataFrame) -> Changes:
         quarantine = partial(self.quarantine_unidentified, feed, documents)
         return self._together([quarantine, *self._table_steps(feed, documents)])
 
@@ -135,24 +144,11 @@ class Load:
         users = identified_users(documents)
         return [partial(self.visits, documents), partial(self.profiles, users), partial(self.lists, users, USER_LISTS)]
 
-    def _together(self, steps: Iterable[Step]) -> Delivered:
+    def _together(self, steps: Iterable[Step]) -> Changes:
         results = run_together(self.warehouse.spark, steps)
-        return {name: count for delivered in results if delivered for name, count in delivered.items()}
-
-
-def visits_on_dates_of(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """The stored visits dated like any visit of the batch: the only ones that can share a key with it.
-
-    A stored row may be filed under the wrong day, so by default no partition is ruled out by name. The
-    filter on ``visit_date`` reaches Parquet's statistics instead, and other files are skipped by their
-    footers. With ``FILED_BY_DATE`` set, they are not even opened. One value per calendar day is collected.
-    """
-    dates = [row.visit_date for row in batch.select("visit_date").dropna().distinct().collect()]
-    if not dates:
-        return stored.limit(0)
-    if stored.sparkSession.conf.get(FILED_BY_DATE, "false").lower() == "true":
-        folders = ", ".join(f"'{day.year}/{day.month}/{day.day}'" for day in dates)
-        stored = stored.where(f"concat_ws('/', {', '.join(VISIT_PARTITION)}) IN ({folders})")
-    # One SQL text, because ``isin`` makes several calls to the JVM for every date.
-    literals = ", ".join(f"DATE '{day.isoformat()}'" for day in dates)
-    return stored.where(f"visit_date IN ({literals})")
+        return {name: change for changes in results if changes for name, change in changes.items()}
+
+
+def _logged(spec: TableSpec, change: TableChange) -> Changes:
+    log.info("%s: %d rows removed, %d added", spec.name, *change)
+    return {spec.name: change}

@@ -1,4 +1,4 @@
-"""Setting up or resetting the warehouse."""
+"""Setting up or resetting the warehouse, and attaching it to a catalog."""
 
 from __future__ import annotations
 
@@ -6,11 +6,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dinemart.schemas import BIGINT, BOOLEAN, INT, STRING, WAREHOUSE_TABLES, TableSpec, struct_of
+from dinemart.plans.maintenance.side_tables import SIDE_TABLES
+from dinemart.schemas import BIGINT, BOOLEAN, INT, STRING, VISITS, WAREHOUSE_TABLES, TableSpec, struct_of
 from dinemart.session import run_together
 from dinemart.sources.catalog import register_tables
 from dinemart.sources.outputs import job_summary
-from dinemart.sources.tables import Table
+from dinemart.sources.warehouse import QUARANTINE, Warehouse
 
 _DESCRIPTION = struct_of(
     table_name=STRING, column_name=STRING, column_no=INT, type_name=STRING, is_partition=BOOLEAN, row_count=BIGINT
@@ -20,16 +21,23 @@ _DESCRIPTION = struct_of(
 def initialise_warehouse(spark: SparkSession, location: str, database: str | None = None) -> None:
     """Drop the seven tables at ``location``, rows and all, and create them empty.
 
-    With ``database``, their entries in the session's catalog are dropped and created too.
+    The quarantine, the intake log, the ledgers and the streamed reports are emptied too, and every stream begins
+    anew, so nothing from before can return. With ``database``, the tables are listed afresh in the catalog.
     """
-    if database:
-        for spec in WAREHOUSE_TABLES:
-            spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": f"{database}.{spec.name}"})
-    run_together(spark, [Table(spark, location, spec).create for spec in WAREHOUSE_TABLES])
+    warehouse = Warehouse(spark, location)
+    derived = [table for table in map(warehouse.table, (QUARANTINE, *SIDE_TABLES)) if table.exists()]
+    run_together(spark, [table.create for table in (*map(warehouse.table, WAREHOUSE_TABLES), *derived)])
+    warehouse.restart_streams()
     if database:
         register_tables(spark, location, database)
 
 
+def attach_warehouse(spark: SparkSession, location: str, database: str) -> None:
+    """Take up a warehouse that another process wrote: list it in the catalog, and assume nothing about its filing."""
+    register_tables(spark, location, database)
+    Warehouse(spark, location).table(VISITS).distrust_index()
+
+
 def describe_warehouse(spark: SparkSession, database: str) -> DataFrame:
     """One row per column of the seven tables as the catalog knows them, with each table's row count."""
 

@@ -6,9 +6,7 @@ stored tables and the feeds' landing tables, and is never changed.
 
 from __future__ import annotations
 
-import uuid
-from dataclasses import replace
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,15 +15,16 @@ from pyspark.sql import functions as F
 from dinemart.operators.joins import join_lookup, union_all
 from dinemart.plans.loading.documents import identified_users
 from dinemart.plans.loading.jobs import (
-    TableChange,
     backfill_preferences,
     latest_preferences,
+    load_documents,
     load_place_feed,
     load_user_feed,
     run_load_cycle,
+    table_sizes,
 )
 from dinemart.plans.loading.load import Load
-from dinemart.plans.loading.setup import describe_warehouse, initialise_warehouse
+from dinemart.plans.loading.setup import initialise_warehouse
 from dinemart.plans.sales.rankings import top_places_per_cuisine
 from dinemart.plans.views import landed_users, stacked_list_rows, stacked_lists
 from dinemart.schemas import (
@@ -55,18 +54,6 @@ from dinemart.sources.warehouse import Warehouse
 TRIAL_LOAD_TIME = datetime(2020, 6, 8, 2)
 
 
-def warehouse_init(spark: SparkSession, snapshot: str) -> DataFrame:
-    """Reset a filled warehouse and describe the seven empty tables, column by column."""
-    # Rows that are about to be dropped need not be sorted into partitions first.
-    warehouse = Warehouse.scratch_copy(spark, snapshot, [replace(spec, partition_by=()) for spec in WAREHOUSE_TABLES])
-    database = f"trial_{uuid.uuid4().hex}"
-    try:
-        initialise_warehouse(spark, warehouse.location, database)
-        return describe_warehouse(spark, database)
-    finally:
-        spark.sql("DROP DATABASE IF EXISTS IDENTIFIER(:name) CASCADE", {"name": database})
-
-
 def place_details_load(spark: SparkSession, snapshot: str) -> DataFrame:
     """Run the place job on the pending place files and return all rows of the three place tables."""
     warehouse = Warehouse.scratch_clone(spark, snapshot, PLACE_LISTS)
@@ -120,25 +107,22 @@ def scheduled_load_cycle(spark: SparkSession, snapshot: str) -> DataFrame:
     warehouse = Warehouse.scratch_clone(spark, snapshot, WAREHOUSE_TABLES)
     bucket = new_scratch_folder(spark, "bucket")
     write_pending_objects(read_table(spark, snapshot, BUCKET_LINES), bucket)
+    before = table_sizes(warehouse)
     first_run = run_load_cycle(spark, bucket, warehouse.location, TRIAL_LOAD_TIME)
-    second_run = run_load_cycle(spark, bucket, warehouse.location, TRIAL_LOAD_TIME)
-    changes = ((*first, second.rows_after) for first, second in zip(first_run, second_run, strict=True))
-    counts = dict.fromkeys([*TableChange._fields[1:], "rows_after_rerun"], BIGINT)
+    after = table_sizes(warehouse)
+    run_load_cycle(spark, bucket, warehouse.location, TRIAL_LOAD_TIME + timedelta(hours=2))
+    changes = ((name, before[name], *first_run[name], after[name], rows) for name, rows in table_sizes(warehouse).items())
+    counts = dict.fromkeys(["rows_before", "rows_removed", "rows_added", "rows_after", "rows_after_rerun"], BIGINT)
     return job_summary(spark, changes, struct_of(table_name=STRING, **counts))
 
 
 def first_load_to_top_places(spark: SparkSession, snapshot: str) -> DataFrame:
     """Create an empty warehouse, load all landed documents, and write its first top-places report."""
-    load = Load(Warehouse.scratch(spark), TRIAL_LOAD_TIME)
-    initialise_warehouse(spark, load.warehouse.location)
-    run_together(
-        spark,
-        [
-            partial(load.place_documents, read_table(spark, snapshot, PLACE_DETAILS)),
-            partial(load.user_documents, read_table(spark, snapshot, USER_DETAILS)),
-        ],
-    )
-    return top_places_per_cuisine(spark, load.warehouse.location)
+    location = Warehouse.scratch(spark).location
+    initialise_warehouse(spark, location)
+    users, places = (read_table(spark, snapshot, spec) for spec in (USER_DETAILS, PLACE_DETAILS))
+    load_documents(users, places, location, load_time=TRIAL_LOAD_TIME)
+    return top_places_per_cuisine(spark, location)
 
 
 def deliveries_backfill(spark: SparkSession, snapshot: str) -> DataFrame:

@@ -9,7 +9,7 @@ from dinemart.functions.numbers import bill, sum_money, to_cents
 from dinemart.operators.joins import join_lookup
 from dinemart.schemas import VISIT_PARTITION, VISITS
 from dinemart.session import checkpoint
-from dinemart.sources.tables import Table, read_table
+from dinemart.sources.tables import read_table
 from dinemart.sources.warehouse import Warehouse
 
 SMALL_FILE_BYTES = 32 * 1024 * 1024
@@ -19,18 +19,25 @@ _PLANNED_SIZE_FACTOR = 4
 
 
 def compact_visits(spark: SparkSession, location: str, small_file_bytes: int = SMALL_FILE_BYTES) -> None:
-    """Rewrite partitions until none holds more than one small file. No row changes or moves.
+    """Merge small files until no partition holds more than one. No row changes or moves.
 
-    A large partition is written by as many tasks as it gets files. Should its rows shrink so much
-    that these files are small again, the next pass plans from their true sizes.
+    Large files are neither read nor written. They wait outside their partition while it is replaced, so
+    nothing should read the table meanwhile. Should merged rows shrink so much that their files are small
+    again, the next pass plans from their true sizes.
     """
     table = Warehouse(spark, location).table(VISITS)
-    partition = F.struct(*VISIT_PARTITION).alias("partition")
-    while not (plan := _fragmented_partitions(table, small_file_bytes)).isEmpty():
-        rows = join_lookup(
-            table.read_partitions(plan).select("*", partition), plan.select(partition, "files"), "partition"
-        )
-        table.replace_partitions(rows, file_no=F.pmod(F.xxhash64(*VISITS.columns), F.col("files")))
+    if not table.is_laid_out():
+        raise RuntimeError(f"{table.path} is not partitioned; repair it first")
+    is_small = F.col("length") < small_file_bytes
+    while True:
+        files = checkpoint(table.files().select(table.part(), "name", "length"))
+        plan = _merges(files.where(is_small), small_file_bytes)
+        if not (parts := [row.part for row in plan.collect()]):
+            return
+        large = join_lookup(files.where(~is_small), plan, "part", "left_semi")
+        with table.sparing([f"{file.part}/{file.name}" for file in large.collect()]):
+            rows = join_lookup(table.read_parts(parts).select("*", table.part()), plan, "part")
+            table.replace_parts(parts, rows, file_no=F.pmod(F.xxhash64(*VISITS.columns), F.col("files")))
 
 
 def partition_summary(spark: SparkSession, location: str) -> DataFrame:
@@ -48,15 +55,8 @@ def partition_summary(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
-def _fragmented_partitions(table: Table, small_file_bytes: int) -> DataFrame:
-    """The partitions with several small files, and the number of ``files`` that each should have."""
+def _merges(small_files: DataFrame, small_file_bytes: int) -> DataFrame:
+    """Each ``part`` with several small files, and the number of ``files`` that they should become."""
     planned = F.floor(F.sum("length") / (_PLANNED_SIZE_FACTOR * small_file_bytes))
-    partitions = (
-        table.files()
-        .groupBy(*VISIT_PARTITION)
-        .agg(
-            F.count_if(F.col("length") < small_file_bytes).alias("small_files"),
-            F.greatest(F.least(planned, F.count("*") - 1), F.lit(1)).alias("files"),
-        )
-    )
-    return checkpoint(partitions.where(F.col("small_files") > 1))
+    parts = small_files.groupBy("part").agg(F.count("*").alias("small"), F.greatest(planned, F.lit(1)).alias("files"))
+    return parts.where(F.col("small") > 1)

@@ -12,11 +12,12 @@ from dinemart.operators.joins import join_lookup, union_all
 from dinemart.operators.ranking import first_per_group
 from dinemart.operators.upsert import not_yet_stored
 from dinemart.plans.loading.documents import fact_rows, one_per_visit, typed_visits
-from dinemart.plans.loading.load import Load, visits_on_dates_of
+from dinemart.plans.loading.load import Load
 from dinemart.plans.views import landed_users
 from dinemart.schemas import VISIT_KEY, VISITS
 from dinemart.session import checkpoint, materialise
 from dinemart.sources.tables import read_table
+from dinemart.sources.visits import dated, dates_of
 from dinemart.sources.warehouse import Warehouse
 
 
@@ -28,7 +29,7 @@ def dropped_visit_corrections(spark: SparkSession, location: str) -> DataFrame:
             *VISIT_KEY, "doc_id", F.col("sales_amount").alias("feed_amount")
         )
     )
-    stored = visits_on_dates_of(read_table(spark, location, VISITS), latest).select(
+    stored = dated(read_table(spark, location, VISITS), dates_of(latest)).select(
         *VISIT_KEY, "inserted_at", bill().alias("stored_amount")
     )
     first_stored = first_per_group(
@@ -50,7 +51,7 @@ def merge_corrections(documents: DataFrame, location: str, load_time: datetime |
     load.quarantine_invalid_visits(visits)
     latest = materialise(one_per_visit(visits, _latest_first()))
     bills = latest.select(*VISIT_KEY, F.col("sales_amount").alias("new_amount")).dropna()
-    history = visits_on_dates_of(table.read(), latest)
+    history = table.on_dates(dates_of(latest))
 
     updated = join_lookup(history, bills, VISIT_KEY).where(~F.col("sales_amount").eqNullSafe(F.col("new_amount")))
     inserted = fact_rows(not_yet_stored(latest, history, VISIT_KEY), load.time)
@@ -62,9 +63,9 @@ def merge_corrections(documents: DataFrame, location: str, load_time: datetime |
             ]
         )
     )
-    touched = table.read_partitions(changes.where(F.col("merge_action") == "updated"))
-    table.replace_partitions(_with_new_amount(join_lookup(touched, bills, VISIT_KEY, "left")))
-    table.append(changes.where(F.col("merge_action") == "inserted"))
+    parts = table.parts_of(changes.where(F.col("merge_action") == "updated"))
+    table.replace_parts(parts, _with_new_amount(join_lookup(table.read_parts(parts), bills, VISIT_KEY, "left")))
+    table.append_filed(changes.where(F.col("merge_action") == "inserted"))
     return changes
 
 

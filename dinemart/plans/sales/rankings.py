@@ -35,7 +35,7 @@ def place_sales(visits: DataFrame) -> DataFrame:
 def cuisine_totals(places: DataFrame, location: str) -> DataFrame:
     """``place_sales`` under each cuisine. A cuisine that is stored twice for a place counts it twice."""
     listings = known_rows(places.sparkSession, location, PLACE_CUISINES).groupBy("place_id", "cuisine").count()
-    return join_lookup(listings, places, "place_id").select(
+    return listings.join(places, "place_id").select(
         "cuisine",
         "place_id",
         (F.col("visits") * F.col("count")).alias("visit_count"),
@@ -43,15 +43,15 @@ def cuisine_totals(places: DataFrame, location: str) -> DataFrame:
     )
 
 
-def leaderboard(places: DataFrame, location: str, count: int) -> DataFrame:
-    """Each cuisine's first ``count`` places of ``place_sales``, with their ``sales_rank``."""
-    ranked = top_per_group(cuisine_totals(places, location), ["cuisine"], best_selling_first(), count, "sales_rank")
+def leaderboard(totals: DataFrame, count: int) -> DataFrame:
+    """Each cuisine's first ``count`` places of ``cuisine_totals``, with their ``sales_rank``."""
+    ranked = top_per_group(totals, ["cuisine"], best_selling_first(), count, "sales_rank")
     return ranked.select("cuisine", "sales_rank", "place_id", "total_sales")
 
 
 def stored_leaderboard(spark: SparkSession, location: str, count: int) -> DataFrame:
     """The ``leaderboard`` of all stored visits."""
-    return leaderboard(place_sales(visits_with(spark, location, "place_id")), location, count)
+    return leaderboard(cuisine_totals(place_sales(visits_with(spark, location, "place_id")), location), count)
 
 
 def top_places(ranked: DataFrame) -> DataFrame:

@@ -13,8 +13,8 @@ from dinemart.plans.estimates import audiences, quantiles
 from dinemart.plans.feeds import deliveries, documents, lines
 from dinemart.plans.geography import areas, neighbours
 from dinemart.plans.guests import gaps, journeys, loyalty
-from dinemart.plans.loading import trials
-from dinemart.plans.maintenance import audit, corrections, exports, repair, spellings
+from dinemart.plans.loading import catalog_trials, replay, trials
+from dinemart.plans.maintenance import audit, corrections, erasure, exports, repair, rollback, spellings
 from dinemart.plans.models import duplicates, forecast, imputation, recommendations, returning, segments, visit_outcomes
 from dinemart.plans.networks import circles, markets, similar_places, similar_users, standing
 from dinemart.plans.sales import distortions, outliers, periods, rankings, restatements
@@ -108,11 +108,14 @@ TOPICS: dict[str, tuple[Report, ...]] = {
         audit.place_bridges_preview,
         spellings.list_value_spellings,
         exports.place_directory,
+        exports.visit_wide_table,
         exports.user_documents_export,
         exports.user_visit_pages_export,
     ),
     "Trial runs on a private copy": (
-        trials.warehouse_init,
+        catalog_trials.warehouse_init,
+        catalog_trials.warehouse_catalog_attach,
+        catalog_trials.catalog_visible_load,
         trials.place_details_load,
         trials.user_details_load,
         trials.user_profiles_upsert,
@@ -123,6 +126,9 @@ TOPICS: dict[str, tuple[Report, ...]] = {
         trials.deliveries_backfill,
         corrections.visit_corrections_merge,
         repair.fact_partition_repair,
+        replay.quarantine_replay,
+        rollback.visit_load_rollback,
+        erasure.user_erasure,
     ),
     "Stream replays on a private copy": (
         replays.stream_pending_intake,

@@ -56,11 +56,15 @@ def struct_of(**fields: DataType) -> StructType:
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A Parquet table. Partition columns come last in the schema."""
+    """A Parquet table. Partition columns come last in the schema.
+
+    A table without them may keep its files in groups by a hash of the column ``grouped_by``, which no reader sees.
+    """
 
     name: str
     schema: StructType
     partition_by: tuple[str, ...] = ()
+    grouped_by: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -90,26 +94,19 @@ USER_PROFILES = TableSpec(
         **dict.fromkeys(WHOLE_MEASURES, INT),
         **dict.fromkeys(DECIMAL_MEASURES, FLOAT),
     ),
+    grouped_by="user_id",
 )
-USER_PAYMENT_METHODS = ListTableSpec(
-    "user_payment_methods",
-    struct_of(user_id=STRING, payment_method=STRING),
-    source_list="user_payment_methods",
-)
-USER_CUISINES = ListTableSpec(
-    "user_cuisines", struct_of(user_id=STRING, cuisine=STRING), source_list="fav_cuisine"
-)
-PLACE_PAYMENT_METHODS = ListTableSpec(
-    "place_payment_methods",
-    struct_of(place_id=BIGINT, payment_method=STRING),
-    source_list="accepted_payments",
-)
-PLACE_CUISINES = ListTableSpec(
-    "place_cuisines", struct_of(place_id=BIGINT, cuisine=STRING), source_list="served_cuisines"
-)
-PLACE_PARKING = ListTableSpec(
-    "place_parking", struct_of(place_id=BIGINT, parking_type=STRING), source_list="parking_type"
-)
+
+
+def _list_table(name: str, source_list: str, **columns: DataType) -> ListTableSpec:
+    return ListTableSpec(name, struct_of(**columns), grouped_by=next(iter(columns)), source_list=source_list)
+
+
+USER_PAYMENT_METHODS = _list_table("user_payment_methods", "user_payment_methods", user_id=STRING, payment_method=STRING)
+USER_CUISINES = _list_table("user_cuisines", "fav_cuisine", user_id=STRING, cuisine=STRING)
+PLACE_PAYMENT_METHODS = _list_table("place_payment_methods", "accepted_payments", place_id=BIGINT, payment_method=STRING)
+PLACE_CUISINES = _list_table("place_cuisines", "served_cuisines", place_id=BIGINT, cuisine=STRING)
+PLACE_PARKING = _list_table("place_parking", "parking_type", place_id=BIGINT, parking_type=STRING)
 VISITS = TableSpec(
     "fct_visits",
     struct_of(
@@ -160,3 +157,15 @@ PLACE_DETAILS = TableSpec(
         parking_type=STRINGS,
     ),
 )
+
+# Rejected texts that were numbered for their source to correct, its corrections, and requests to be erased.
+QUARANTINE_ENTRIES = TableSpec(
+    "quarantine_entries",
+    struct_of(entry_id=BIGINT, quarantined_at=TIMESTAMP, kind=STRING, entry_text=STRING, outcome=STRING),
+    grouped_by="entry_id",
+)
+QUARANTINE_CORRECTIONS = TableSpec(
+    "quarantine_corrections",
+    struct_of(correction_id=BIGINT, entry_id=BIGINT, corrected_at=TIMESTAMP, entry_text=STRING),
+)
+ERASURE_REQUESTS = TableSpec("erasure_requests", struct_of(user_id=STRING, requested_at=TIMESTAMP))

@@ -6,6 +6,8 @@ An object is either a file, ``<bucket>/pending/<key>``, or a folder of parts,
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,20 +32,30 @@ def read_pending_lines(spark: SparkSession, bucket: str) -> DataFrame:
 
     A filter on the key is applied to the file listing, so files that it rules out are never opened.
     """
-    root = StoragePath(spark, bucket)
-    folder = root / PENDING_PREFIX
-    # In an object store, a prefix without objects does not exist. Only a missing bucket is an error.
-    paths = [] if root.exists() and not folder.exists() else [str(folder)]
-    return _keyed_lines(spark.read.options(**_TEXT_OPTIONS).text(paths), folder)
+    folder = StoragePath(spark, bucket) / PENDING_PREFIX
+    roots = _roots(spark, bucket)
+    return _keyed_lines(spark.read.options(**_TEXT_OPTIONS).text([roots] if folder.exists() else []), folder)
 
 
 def stream_pending_lines(spark: SparkSession, bucket: str, max_files_per_batch: int | None) -> DataFrame:
-    """The same lines as a stream, to which each file belongs once, however old it is when it appears."""
-    folder = StoragePath(spark, bucket) / PENDING_PREFIX
+    """The same lines as a stream, to which each file belongs once, however old it is when it appears.
+
+    Of the ``hidden_folders``, it watches those that exist now.
+    """
     reader = spark.readStream.options(**_TEXT_OPTIONS, maxFileAge=ANY_FILE_AGE)
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return _keyed_lines(reader.text(str(folder)), folder)
+    return _keyed_lines(reader.text(_roots(spark, bucket)), StoragePath(spark, bucket) / PENDING_PREFIX)
+
+
+def hidden_folders(spark: SparkSession, bucket: str) -> set[str]:
+    """The pending folders whose names start with ``_`` or ``.``. Spark enters those only if it is given them."""
+    root = StoragePath(spark, bucket)
+    if not root.exists():
+        raise FileNotFoundError(f"there is no bucket {bucket}")
+    # In an object store, a prefix without objects does not exist.
+    entries = (root / PENDING_PREFIX).walk() if (root / PENDING_PREFIX).exists() else ()
+    return {PENDING_PREFIX + path for path, is_folder in entries if is_folder and path.rpartition("/")[2][0] in "_."}
 
 
 def write_pending_objects(lines: DataFrame, bucket: str) -> None:
@@ -56,6 +68,14 @@ def write_pending_objects(lines: DataFrame, bucket: str) -> None:
     writer.text(f"{bucket.rstrip('/')}/{PENDING_PREFIX}")
 
 
+def _roots(spark: SparkSession, bucket: str) -> str:
+    """A glob of the prefix and its hidden folders. Unlike a plain path, a stream accepts it while nothing matches."""
+    folders = [PENDING_PREFIX.rstrip("/"), *sorted(hidden_folders(spark, bucket))]
+    # Hadoop reads the escapes twice: in splitting the alternatives, and in matching each.
+    escaped = (re.sub(r"[\\{}\[\]*?,]", lambda special: "\\" * 3 + special[0], folder) for folder in folders)
+    return f"{bucket.rstrip('/')}/{{{','.join(escaped)}}}"
+
+
 def _keyed_lines(files: DataFrame, folder: StoragePath) -> DataFrame:
     file_path = F.col("_metadata.file_path")
     path = _unescape(F.regexp_replace(file_path, r"\A[^/]*(//[^/]*)?", ""))

@@ -1,11 +1,21 @@
-"""Showing the warehouse in the session's catalog, for SQL users."""
+"""Showing the warehouse in the session's catalog, for SQL users, and keeping it current there."""
 
 from __future__ import annotations
 
+import json
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import SparkSession
 
-from dinemart.schemas import WAREHOUSE_TABLES
-from dinemart.sources.tables import Table
+from dinemart.schemas import WAREHOUSE_TABLES, TableSpec
+from dinemart.sources.layout import NULL_FOLDER
+from dinemart.sources.storage import StoragePath
+
+log = logging.getLogger(__name__)
+
+# The folder of a warehouse that holds an empty file for each database in which its tables were listed.
+_LISTED_IN = "_listed_in"
 
 # The names under which the source systems know the tables and columns, where these differ from ours.
 _FEED_TABLE_NAMES = {"user_profiles": "users", "fct_visits": "fct_user_place_interaction"}
@@ -33,20 +43,43 @@ _FEED_COLUMN_NAMES = {
 }
 
 
+def table_path(location: str, spec: TableSpec) -> str:
+    return f"{location.rstrip('/')}/{spec.name}.parquet"
+
+
 def register_tables(spark: SparkSession, location: str, database: str) -> None:
-    """List the seven tables of ``location`` in ``database``. Repeat it after each load."""
+    """List the seven tables of ``location`` in ``database``, from storage alone and without touching a data file.
+
+    Earlier entries of their names give way. One that owns its files is renamed, since dropping it would delete them.
+    """
+    if spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+        log.warning("%s ends with this process; set spark.sql.catalogImplementation=hive to keep it", database)
     _create_database(spark, location, database)
+    StoragePath(spark, f"{location}/{_LISTED_IN}/{database}").write_text()
     for spec in WAREHOUSE_TABLES:
-        name, path = f"{database}.{spec.name}", Table(spark, location, spec).path
-        partitioning = f"PARTITIONED BY ({', '.join(spec.partition_by)})" if spec.partition_by else ""
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({spec.schema.toDDL()}) "
-            f"USING PARQUET {partitioning} LOCATION :path",
-            {"name": name, "path": path},
-        )
-        if spec.partition_by:
-            spark.sql("REPAIR TABLE IDENTIFIER(:name) SYNC PARTITIONS", {"name": name})
-        spark.catalog.refreshTable(name)
+        name = f"{database}.{spec.name}"
+        values = {"name": name, "aside": f"{name}_outdated", "path": table_path(location, spec)}
+        if _entry(spark, name).get("type") == "MANAGED":
+            spark.sql("ALTER TABLE IDENTIFIER(:name) RENAME TO IDENTIFIER(:aside)", values)
+        spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", values)
+        partitioning = f"PARTITIONED BY ({', '.join(spec.partition_by)})"
+        layout = partitioning if spec.partition_by else "OPTIONS (recursiveFileLookup 'true')"
+        spark.sql(f"CREATE TABLE IDENTIFIER(:name) ({spec.schema.toDDL()}) USING PARQUET {layout} LOCATION :path", values)
+        _refresh(spark, name, spec, None)
+
+
+def catalog_names(spark: SparkSession, location: str, spec: TableSpec) -> list[str]:
+    """The names under which the session's catalog knows a table of ``location``."""
+    names = (f"{database}.{spec.name}" for database in StoragePath(spark, f"{location}/{_LISTED_IN}").names())
+    paths = {name: path for name in names if (path := _entry(spark, name).get("location"))}
+    own = table_path(location, spec)
+    return [name for name, path in paths.items() if StoragePath(spark, path).uri() == StoragePath(spark, own).uri()]
+
+
+def announce(spark: SparkSession, location: str, spec: TableSpec, parts: Sequence[str] | None) -> None:
+    """Tell the catalog that these folders of a table were written; with None, that any may have come or gone."""
+    for name in catalog_names(spark, location, spec):
+        _refresh(spark, name, spec, parts)
 
 
 def register_feed_views(spark: SparkSession, location: str, database: str, views: str) -> None:
@@ -69,3 +102,19 @@ def register_feed_views(spark: SparkSession, location: str, database: str, views
 def _create_database(spark: SparkSession, location: str, name: str) -> None:
     path = f"{location.rstrip('/')}/_{name}.db"
     spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :path", {"name": name, "path": path})
+
+
+def _entry(spark: SparkSession, name: str) -> dict:
+    if not spark.catalog.tableExists(name):
+        return {}
+    return json.loads(spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:name) AS JSON", {"name": name}).first()[0])
+
+
+def _refresh(spark: SparkSession, name: str, spec: TableSpec, parts: Sequence[str] | None) -> None:
+    if spec.partition_by and parts is None:
+        spark.sql("REPAIR TABLE IDENTIFIER(:name) SYNC PARTITIONS", {"name": name})
+    elif spec.partition_by and parts:
+        levels = (part.replace("/", ", ").replace(NULL_FOLDER, "NULL") for part in parts)
+        added = " ".join(f"PARTITION ({values})" for values in levels)
+        spark.sql(f"ALTER TABLE IDENTIFIER(:name) ADD IF NOT EXISTS {added}", {"name": name})
+    spark.catalog.refreshTable(name)

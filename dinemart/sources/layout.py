@@ -6,7 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-SMALL_WRITE_BYTES = 256 * 1024 * 1024
+# How Spark names the folder of a partition whose value is null.
+NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
 def spread_over_cores(scanned: DataFrame) -> DataFrame:
@@ -25,11 +26,5 @@ def arrange_for_write(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame
     """Bring the rows of each partition together, without letting a large partition weigh on one task.
 
     A rebalance gives a small partition one file and splits a large one over as many tasks as it needs.
-    But it would hand a small write to a single task, and what such a write costs is opening its many
-    files. So a write that Spark estimates as small is simply dealt out over the cores.
     """
-    if not partition_by:
-        return rows
-    if rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= SMALL_WRITE_BYTES:
-        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *partition_by)
-    return rows.hint("rebalance", *partition_by)
+    return rows.hint("rebalance", *partition_by) if partition_by else rows

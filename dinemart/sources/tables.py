@@ -1,4 +1,4 @@
-"""Parquet tables under a location, and replacing their rows without ever risking the stored ones.
+"""Parquet tables under a location, and changing their rows at a cost that follows the change.
 
 A location is a folder with one ``<table>.parquet`` file or folder per table. It may be a live
 warehouse or a read-only snapshot of one; reports run on either.
@@ -6,16 +6,31 @@ warehouse or a read-only snapshot of one; reports run on either.
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dinemart.schemas import TableSpec
-from dinemart.sources.layout import arrange_for_write
+from dinemart.sources.catalog import announce, catalog_names, table_path
+from dinemart.sources.layout import NULL_FOLDER, arrange_for_write
 from dinemart.sources.storage import StoragePath
 
-# Marker files of a staged copy that is complete, by the overwrite mode that publishes it.
-_READY = {"static": "_REPLACES_TABLE", "dynamic": "_REPLACES_PARTITIONS"}
-_PUBLISHED = "_PUBLISHED"
+log = logging.getLogger(__name__)
+
+# Session setting for the number of key groups of a table that has none yet. It then stays with the table.
+KEY_GROUPS = "spark.dinemart.keyGroups"
+_DEFAULT_KEY_GROUPS = "8"
+_KEY_GROUP_OF = "key_group_of_"
+
+# How Spark names the folder in which it gathers a job's new partitions.
+_SPARK_STAGING = ".spark-staging-"
+
+_COMPLETE, _PUBLISHED = "_SUCCESS", "_PUBLISHED"
+_REPLACES_TABLE = "_REPLACES_TABLE"
+_SET_ASIDE = "_set_aside"
 
 # Marker file of a shallow clone. It holds the path of the table whose files the clone shares.
 _CLONE_OF = "_CLONE_OF"
@@ -29,135 +44,216 @@ def read_table(spark: SparkSession, location: str, spec: TableSpec) -> DataFrame
 class Table:
     """One table of a location. It expects a single writer at a time.
 
-    Spark cannot overwrite a table that it is reading, and an overwrite that stops halfway loses rows.
-    So a replacement is first written in full to a staging folder and marked as ready; only then is
-    the table overwritten from it. A stop before the mark leaves the table untouched, and after the
-    mark ``recover`` finishes the work from storage alone.
+    Its files lie in parts: a folder per partition, or per group of hashed keys. A change reads only the parts
+    that it touches, by path, and writes them once; Spark swaps them in when all are complete.
+
+    Only a replacement of the whole table is written twice. It is staged in full and marked, so that
+    ``recover`` can finish it from storage alone.
     """
 
     def __init__(self, spark: SparkSession, location: str, spec: TableSpec) -> None:
         self.spark = spark
+        self.location = location.rstrip("/")
         self.spec = spec
-        self.path = f"{location.rstrip('/')}/{spec.name}.parquet"
-        self.staging = StoragePath(spark, f"{location.rstrip('/')}/_staging_{spec.name}")
+        self.path = table_path(location, spec)
+        self.folder = StoragePath(spark, self.path)
+        self.staging = self.folder / f"../_staging_{spec.name}"
 
     def exists(self) -> bool:
-        return StoragePath(self.spark, self.path).exists()
+        return self.folder.exists()
 
     def read(self) -> DataFrame:
-        """The stored rows. Fails rather than return a table that is half replaced."""
+        """The stored rows. Fails rather than return a table from which a stopped job has left rows missing."""
         own, source = self.read_own(), self._clone_source()
-        return self._read(source).unionByName(own) if source else own
+        if not source:
+            return own
+        return self._read(source) if self.spec.grouped_by else self._read(source).unionByName(own)
 
     def read_own(self) -> DataFrame:
         """The rows in the table's own files. Of a shallow clone, these are the rows appended to it."""
-        if self._unpublished_mode():
+        if (self.staging / _REPLACES_TABLE).exists() or self._unfinished_moves():
             raise RuntimeError(f"{self.path} is being replaced; if its job has stopped, run the job again")
         return self._read(self.path)
 
-    def read_partitions(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of just those partitions in which ``rows`` belong.
-
-        Only the partitions' names are collected, one per folder, so that the scan skips all others.
-        """
-        label = self._partition_label()
-        labels = [row[0] for row in rows.select(label).distinct().collect()]
-        return self.read().where(label.isin(labels))
+    def part(self) -> Column:
+        """The folder, within the table, in which a row belongs."""
+        names = (
+            F.concat(F.lit(f"{name}="), F.coalesce(value.cast("string"), F.lit(NULL_FOLDER)))
+            for name, value in self._layout().items()
+        )
+        return F.concat_ws("/", *names).alias("part")
+
+    def parts_of(self, rows: DataFrame) -> dict[str, int]:
+        """The parts in which ``rows`` belong, each with its number of them. One row per folder is collected."""
+        return dict(rows.groupBy(self.part()).count().collect())
+
+    def read_parts(self, parts: Iterable[str]) -> DataFrame:
+        """The stored rows of these parts; no other is even listed. A table not yet laid out in parts is read whole."""
+        if not self.is_laid_out():
+            return self.read()
+        paths = [f"{self.path}/{part}" for part in parts if (self.folder / part).exists()]
+        if not paths:
+            return self._no_rows()
+        return self.spark.read.schema(self.spec.schema).option("basePath", self.path).parquet(*paths)[self.spec.columns]
+
+    def is_laid_out(self) -> bool:
+        """Whether all rows lie in the table's own parts, unlike those of a clone or of a plain folder of files."""
+        return not any(name == _CLONE_OF or name[0] not in "_." and "=" not in name for name in self.folder.names())
 
     def files(self) -> DataFrame:
-        """One row per data file: its partition columns and its ``length`` in bytes."""
+        """One row per data file: its partition columns, its ``name`` and its ``length`` in bytes."""
         listing = self.spark.read.format("binaryFile").load(self.path)
         if not set(self.spec.partition_by) <= set(listing.columns):
             listing = listing.withColumns(dict.fromkeys(self.spec.partition_by, F.lit(None)))
-        return listing.select(*self._typed(self.spec.partition_by), "length")
+        name = F.substring_index("path", "/", -1).alias("name")
+        return listing.select(*self._typed(self.spec.partition_by), name, "length")
+
+    def leftovers(self) -> list[str]:
+        """The folders in which jobs that were killed have left copies of rows. No read sees them."""
+        folders = [self.staging, *(self.folder / name for name in self.folder.names() if name.startswith(_SPARK_STAGING))]
+        return [str(folder) for folder in folders if folder.exists()]
 
     def create(self, rows: DataFrame | None = None) -> None:
         """Make the table hold exactly ``rows``, or no row at all. They must not be read from it."""
         self._retire_staged_copy()
-        if rows is None:
-            rows = self.spark.range(0).select(*(F.lit(None).alias(name) for name in self.spec.columns))
-        self._write(rows, "overwrite")
+        self._write(self._no_rows() if rows is None else rows, "overwrite")
+        self._announce(None)
 
     def create_clone(self, source: Table) -> None:
         """Start a new table with the rows of ``source``, sharing its files in place of copying them.
 
-        All changes go to the clone's own folder. ``source`` must stay as it is until the clone has
-        been replaced as a whole, which ends the sharing.
+        All changes go to the clone's own folder. ``source`` must stay as it is until the clone's rows
+        have been replaced, which ends the sharing.
         """
         if self.exists():
             raise FileExistsError(f"{self.path} exists already")
-        if source._clone_source() or source._unpublished_mode():
+        if source._clone_source() or (source.staging / _REPLACES_TABLE).exists() or source._unfinished_moves():
             raise RuntimeError(f"{source.path} does not hold all of its rows itself")
-        (StoragePath(self.spark, self.path) / _CLONE_OF).write_text(source.path)
+        (self.folder / _CLONE_OF).write_text(source.path)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows as new files; stored files are not touched."""
+        if self.spec.grouped_by and not self.is_laid_out():
+            return self.replace(self.read().unionByName(rows[self.spec.columns]))
+        is_listed = self.spec.partition_by and catalog_names(self.spark, self.location, self.spec)
+        parts = list(self.parts_of(rows)) if is_listed else []
         self._write(rows, "append")
+        self._announce(parts)
 
     def replace(self, rows: DataFrame) -> None:
         """Make the table hold exactly ``rows``, which may be computed from it."""
-        self._replace(rows, "static")
+        if (self.staging / _REPLACES_TABLE).exists():
+            raise RuntimeError(f"{self.path} has an unfinished replacement; recover it first")
+        rows.select(*self._typed(self.spec.columns)).write.mode("overwrite").parquet(str(self.staging))
+        (self.staging / _REPLACES_TABLE).write_text()
+        self._publish_staged_copy()
+        self.staging.remove()
 
-    def replace_partitions(self, rows: DataFrame, file_no: Column | None = None) -> None:
-        """Replace the partitions in which ``rows`` belong, and leave all others untouched.
+    def replace_parts(self, parts: Iterable[str], rows: DataFrame, file_no: Column | None = None) -> None:
+        """Put ``rows`` in place of what ``read_parts`` gives for these parts. All other files stay untouched.
 
-        With ``file_no``, the rows of a partition that agree in it end up in one file.
+        With ``file_no``, the rows of a part that agree in it end up in one file.
         """
+        if not (parts := list(parts)):
+            return
         if self._clone_source():
-            raise RuntimeError(f"{self.path} is a shallow clone, whose shared partitions cannot be replaced")
-        self._replace(rows, "dynamic", file_no)
+            if not self.spec.grouped_by:
+                raise RuntimeError(f"{self.path} is a shallow clone, whose shared partitions cannot be replaced")
+            self._write(rows, "overwrite", "dynamic")
+            (self.folder / _CLONE_OF).rename(self.folder / f"_WAS{_CLONE_OF}")
+        elif not self.is_laid_out():
+            self.replace(rows)
+        else:
+            samples = {part: names[0] for part in parts if (names := self._data_files(part))}
+            self._write(rows, "overwrite", "dynamic", file_no)
+            # Spark passes over a part that is left without rows.
+            for part in (part for part, name in samples.items() if (self.folder / f"{part}/{name}").exists()):
+                self._no_rows().drop(*self.spec.partition_by).write.mode("overwrite").parquet(f"{self.path}/{part}")
+        self._announce(parts)
+
+    @contextmanager
+    def sparing(self, files: Sequence[str]) -> Iterator[None]:
+        """Keep some files out of their parts for a while, so that the rest can be replaced without rewriting them."""
+        try:
+            if files:
+                (self.folder / f"{_SET_ASIDE}/{_COMPLETE}").write_text()
+            for file in files:
+                (self.folder / file).rename(self.folder / f"{_SET_ASIDE}/{file}")
+            yield
+        finally:
+            self.recover()
 
     def recover(self) -> None:
-        """Finish a replacement that an earlier job staged in full but did not publish."""
-        if mode := self._unpublished_mode():
-            self._publish(self.spark.read.parquet(str(self.staging)), mode)
-
-    def _replace(self, rows: DataFrame, mode: str, file_no: Column | None = None) -> None:
-        if self._unpublished_mode():
-            raise RuntimeError(f"{self.path} has an unfinished replacement; recover it first")
-        self._publish(self._stage(rows, mode, file_no), mode)
-        self.staging.remove()
-
-    def _stage(self, rows: DataFrame, mode: str, file_no: Column | None) -> DataFrame:
-        layout = [] if file_no is None else [file_no.cast("int").alias("_file_no")]
-        rows = rows.select(*self._typed(self.spec.columns), *layout)
-        rows.write.mode("overwrite").parquet(str(self.staging))
-        (self.staging / _READY[mode]).write_text()
-        return self.spark.read.schema(rows.schema).parquet(str(self.staging))
-
-    def _publish(self, staged: DataFrame, mode: str) -> None:
-        self._write(staged, "overwrite", mode)
+        """Bring back every row that a stopped job has left outside the table. The job can then be run again."""
+        if (self.staging / _REPLACES_TABLE).exists():
+            self._publish_staged_copy()
+        for name in self._unfinished_moves():
+            holder = self.folder / name
+            files = [path for path, is_folder in holder.walk() if not is_folder and "=" in path.partition("/")[0]]
+            if name != _SET_ASIDE:
+                log.warning("a stopped job left %s behind; it is no longer needed", holder)
+                files = [file for file in files if not (self.folder / file.rpartition("/")[0]).exists()]
+            for file in files:
+                (holder / file).rename(self.folder / file)
+            _mark_done(holder / _COMPLETE)
+            self._announce(None)
+
+    def _unfinished_moves(self) -> list[str]:
+        """The hidden folders whose files were complete and on their way into the table; Spark's own come first."""
+        holders = (name for name in sorted(self.folder.names()) if name.startswith((_SPARK_STAGING, _SET_ASIDE)))
+        return [name for name in holders if (self.folder / f"{name}/{_COMPLETE}").exists()]
+
+    def _publish_staged_copy(self) -> None:
+        self._write(self.spark.read.schema(self.spec.schema).parquet(str(self.staging)), "overwrite")
         self._retire_staged_copy()
+        self._announce(None)
 
     def _retire_staged_copy(self) -> None:
-        if mode := self._unpublished_mode():
-            (self.staging / _READY[mode]).rename(self.staging / _PUBLISHED)
+        if (marker := self.staging / _REPLACES_TABLE).exists():
+            _mark_done(marker)
 
-    def _unpublished_mode(self) -> str | None:
-        if not self.staging.exists():
-            return None
-        return next((mode for mode, marker in _READY.items() if (self.staging / marker).exists()), None)
+    def _announce(self, parts: Sequence[str] | None) -> None:
+        announce(self.spark, self.location, self.spec, parts)
 
     def _clone_source(self) -> str | None:
-        marker = StoragePath(self.spark, f"{self.path}/{_CLONE_OF}")
+        marker = self.folder / _CLONE_OF
         return marker.read_text() if marker.exists() else None
 
-    def _read(self, path: str) -> DataFrame:
-        return self.spark.read.schema(self.spec.schema).parquet(path)
+    def _data_files(self, part: str) -> list[str]:
+        return [name for name in (self.folder / part).names() if name[0] not in "_."]
+
+    def _layout(self) -> dict[str, Column]:
+        """The name of each level of folders, and a row's value there."""
+        if not self.spec.grouped_by:
+            return dict(zip(self.spec.partition_by, self._typed(self.spec.partition_by), strict=True))
+        stored = (name.partition("=")[0] for name in self.folder.names() if name.startswith(_KEY_GROUP_OF))
+        name = next(stored, None) or _KEY_GROUP_OF + self.spark.conf.get(KEY_GROUPS, _DEFAULT_KEY_GROUPS)
+        groups = int(name.removeprefix(_KEY_GROUP_OF))
+        return {name: F.pmod(F.xxhash64(*self._typed([self.spec.grouped_by])), F.lit(groups))}
 
-    def _write(self, rows: DataFrame, save_mode: str, overwrite_mode: str = "static") -> None:
-        partition_by = self.spec.partition_by
-        if "_file_no" in rows.columns:
-            tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-            rows = rows.repartition(tasks, *partition_by, "_file_no")
+    def _read(self, path: str) -> DataFrame:
+        return self.spark.read.schema(self.spec.schema).parquet(path, recursiveFileLookup=bool(self.spec.grouped_by))
+
+    def _no_rows(self) -> DataFrame:
+        nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in self.spec.schema)
+        return self.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
+
+    def _write(
+        self, rows: DataFrame, save_mode: str, overwrite_mode: str = "static", file_no: Column | None = None
+    ) -> None:
+        layout = self._layout()
+        rows = rows.withColumns(layout)
+        if file_no is None:
+            rows = arrange_for_write(rows, list(layout))
         else:
-            rows = arrange_for_write(rows, partition_by)
-        writer = rows.select(*self._typed(self.spec.columns)).write.mode(save_mode)
-        writer.option("partitionOverwriteMode", overwrite_mode).partitionBy(*partition_by).parquet(self.path)
+            rows = rows.repartition(int(self.spark.conf.get("spark.sql.shuffle.partitions")), *layout, file_no)
+        writer = rows.select(*self._typed(name for name in self.spec.columns if name not in layout), *layout).write
+        writer.mode(save_mode).option("partitionOverwriteMode", overwrite_mode).partitionBy(*layout).parquet(self.path)
+
+    def _typed(self, names: Iterable[str]) -> list[Column]:
+        return [F.expr(f"CAST({name} AS {self.spec.schema[name].dataType.simpleString()})") for name in names]
 
-    def _typed(self, names: list[str] | tuple[str, ...]) -> list[Column]:
-        return [F.col(name).cast(self.spec.schema[name].dataType) for name in names]
 
-    def _partition_label(self) -> Column:
-        values = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in self.spec.partition_by)
-        return F.concat_ws("/", *values)
+def _mark_done(marker: StoragePath) -> None:
+    """Rename a marker to a name that its folder does not hold yet."""
+    marker.rename(marker / f"../{_PUBLISHED}_{len((marker / '..').names())}")

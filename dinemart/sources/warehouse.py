@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from dinemart.schemas import STRING, TableSpec, struct_of
+from dinemart.operators.joins import join_lookup
+from dinemart.schemas import STRING, VISITS, TableSpec, struct_of
 from dinemart.session import new_scratch_folder, run_together
+from dinemart.sources.catalog import table_path
+from dinemart.sources.storage import StoragePath
 from dinemart.sources.tables import Table, read_table
+from dinemart.sources.visits import VisitTable
 
 QUARANTINE = TableSpec(
     "quarantine",
@@ -54,7 +60,7 @@ class Warehouse:
 
     def table(self, spec: TableSpec) -> Table:
         """A table that is ready to be changed: whatever a stopped job left unfinished is completed."""
-        table = Table(self.spark, self.location, spec)
+        table = (VisitTable if spec is VISITS else Table)(self.spark, self.location, spec)
         table.recover()
         return table
 
@@ -71,8 +77,25 @@ class Warehouse:
     def quarantine(self, rejected: DataFrame, kind: str, load_id: str) -> None:
         """Set aside rejected records, each with its ``origin``, a ``reason`` and the ``record`` itself.
 
-        Each load has its own partition per kind of record, so a repeated load does not double them.
+        Files stay pending and are read again and again, so what was set aside from the same origin is passed over.
         """
-        partition = f"{self.location}/{QUARANTINE.name}.parquet/kind={kind}/load_id={load_id}"
-        columns = [rejected[name].cast("string") for name in ("origin", "reason", "record")]
-        rejected.select(*columns).hint("rebalance").write.mode("overwrite").parquet(partition)
+        folder = StoragePath(self.spark, f"{table_path(self.location, QUARANTINE)}/kind={kind}")
+        new = rejected.select(*(rejected[name].cast("string") for name in ("origin", "reason", "record")))
+        if folder.exists():
+            digest = F.sha2(F.to_json(F.struct(*new.columns)), 256).alias("digest")
+            known = self.spark.read.schema(new.schema).parquet(str(folder)).select(digest).distinct()
+            new = join_lookup(new.select("*", digest), known, "digest", "left_anti").drop("digest")
+        writer = new.hint("rebalance").withColumn("load_id", F.lit(load_id)).write
+        writer.mode("append").partitionBy("load_id").parquet(str(folder))
+
+    def stream_progress(self, name: str) -> StoragePath:
+        """The checkpoint folder of a stream, which is another one after each ``restart_streams``."""
+        generation = self._stream_generation()
+        return generation / f"../{name}{generation.read_text() if generation.exists() else ''}"
+
+    def restart_streams(self) -> None:
+        """Have every stream begin anew when it is next started."""
+        self._stream_generation().write_text(f"-{uuid.uuid4().hex}")
+
+    def _stream_generation(self) -> StoragePath:
+        return StoragePath(self.spark, f"{self.location}/_streams/generation")

@@ -2,7 +2,7 @@
 
 A visit counts however late it comes, so no watermark could ever expire state. The leaderboard needs
 one row per place, which Spark's state store holds. The other two reports grow with the history, so
-their own tables are their state: a batch is summed up and merged into the weeks that it touches.
+their own tables are their state: a batch is summed up and merged into the folders that it touches.
 """
 
 from __future__ import annotations
@@ -17,17 +17,25 @@ from pyspark.sql.streaming import StreamingQuery
 from dinemart.functions.numbers import bill, sum_money, to_cents
 from dinemart.functions.times import SINGLE_VISIT_GAP, mean_gap_hours
 from dinemart.operators.joins import join_lookup, union_all
-from dinemart.plans.sales.rankings import TOP_PLACES, leaderboard, place_sales
+from dinemart.operators.upsert import replace_by_key
+from dinemart.plans.sales.rankings import TOP_PLACES, cuisine_totals, leaderboard, place_sales
 from dinemart.plans.views import value_sets
 from dinemart.schemas import BIGINT, DATE, DOUBLE, INT, PLACE_CUISINES, STRING, TIMESTAMP, UNKNOWN, TableSpec, struct_of
-from dinemart.session import cached
+from dinemart.session import cached, materialise, release
 from dinemart.sources.warehouse import Warehouse
-from dinemart.streaming.runner import start_stream
+from dinemart.streaming.runner import start_stream, stream_id
 
 WINDOW_LENGTH = "2 hours"
+USER_GROUPS_PER_DAY = 2
+
+CUISINE_TOTALS = TableSpec(
+    "cuisine_place_totals", struct_of(place_id=BIGINT, cuisine=STRING, total_sales=DOUBLE), grouped_by="place_id"
+)
+TOP_PLACES_NOW = TableSpec(
+    "top_places", struct_of(cuisine=STRING, sales_rank=INT, place_id=BIGINT, total_sales=DOUBLE), grouped_by="cuisine"
+)
 
 # Columns that start with an underscore only serve the merging of later batches.
-TOP_PLACES_NOW = TableSpec("top_places", struct_of(cuisine=STRING, sales_rank=INT, place_id=BIGINT, total_sales=DOUBLE))
 CUISINE_WINDOWS = TableSpec(
     "cuisine_sales_windows",
     struct_of(
@@ -51,9 +59,10 @@ VISIT_GAPS = TableSpec(
         _first_time=TIMESTAMP,
         _last_time=TIMESTAMP,
         _batch_id=STRING,
-        week=DATE,
+        day=DATE,
+        user_group=INT,
     ),
-    partition_by=("week",),
+    partition_by=("day", "user_group"),
 )
 
 
@@ -66,18 +75,18 @@ def start_top_places(visits: DataFrame, location: str, interval: str | None = No
     """Publish each cuisine's three best-selling places after every batch.
 
     A refund can drop a place from the top and bring back any other, so the totals of all places are kept.
+    A batch updates those of its own places, and only their cuisines are ranked again.
     """
     warehouse = Warehouse(visits.sparkSession, location)
-    warehouse.ensure_table(TOP_PLACES_NOW)
+    for spec in (CUISINE_TOTALS, TOP_PLACES_NOW):
+        warehouse.ensure_table(spec)
 
     def publish(places: DataFrame, _batch_id: str) -> None:
         with cached(places):
-            # State is saved only as it is read, and a join with no cuisines at all would not read it.
-            places.count()
-            warehouse.table(TOP_PLACES_NOW).replace(leaderboard(places, location, TOP_PLACES))
+            _update_leaderboard(warehouse, places)
 
     totals = place_sales(visits.dropna(subset="place_id"))
-    return start_stream(totals, warehouse, TOP_PLACES_NOW.name, publish, "complete", interval)
+    return start_stream(totals, warehouse, TOP_PLACES_NOW.name, publish, "update", interval)
 
 
 def start_cuisine_windows(visits: DataFrame, location: str, interval: str | None = None) -> StreamingQuery:
@@ -92,6 +101,20 @@ def start_visit_gaps(visits: DataFrame, location: str, interval: str | None = No
     return _start_merges(timed, location, VISIT_GAPS, _days_out_of, _merge_days_out, interval)
 
 
+def _update_leaderboard(warehouse: Warehouse, places: DataFrame) -> None:
+    """Store the new totals of some places, and rank the cuisines that they have or were ranked in."""
+    totals, board = warehouse.table(CUISINE_TOTALS), warehouse.table(TOP_PLACES_NOW)
+    parts, changed = totals.parts_of(places), cuisine_totals(places, warehouse.location)
+    totals.replace_parts(parts, replace_by_key(totals.read_parts(parts), changed, ["place_id"], replaced=places))
+
+    ranked_in = join_lookup(board.read(), places, "place_id", "left_semi")
+    cuisines = materialise(union_all([changed, ranked_in]).select("cuisine").distinct())
+    leaders = leaderboard(join_lookup(totals.read(), cuisines, "cuisine", "left_semi"), TOP_PLACES)
+    parts = board.parts_of(cuisines)
+    board.replace_parts(parts, replace_by_key(board.read_parts(parts), leaders, ["cuisine"], replaced=cuisines))
+    release(cuisines)
+
+
 def _start_merges(
     visits: DataFrame,
     location: str,
@@ -100,20 +123,24 @@ def _start_merges(
     merge: Callable[[DataFrame], DataFrame],
     interval: str | None,
 ) -> StreamingQuery:
-    """After each batch, ``merge`` the summary of its visits with the stored rows of the same weeks.
+    """After each batch, ``merge`` the summary of its visits with the stored rows of the same folders.
 
-    The weeks of a batch are replaced all or none, and bear its id. So a replayed batch finds its own
-    id and is not counted again.
+    A folder bears the id of the last batch merged into it, so a replayed batch passes over those that it has
+    reached. Without its progress a stream cannot tell which visits it has counted, so it refuses to start.
     """
     warehouse = Warehouse(visits.sparkSession, location)
-    warehouse.ensure_table(spec)
+    stamp = warehouse.ensure_table(spec).read().select("_batch_id").first()
+    if stamp and stamp[0].rpartition("-")[0] != stream_id(warehouse, spec.name):
+        raise RuntimeError(f"{spec.name} was written by a stream whose progress is gone; restore that, or drop the table")
 
     def write_batch(batch: DataFrame, batch_id: str) -> None:
         table = warehouse.table(spec)
         with cached(summarise(batch)) as summary:
-            stored = table.read_partitions(summary)
-            if stored.where(F.col("_batch_id") == batch_id).isEmpty():
-                table.replace_partitions(merge(union_all([stored, summary])).withColumn("_batch_id", F.lit(batch_id)))
+            touched = table.parts_of(summary).keys()
+            stored = table.read_parts(touched)
+            done = table.parts_of(stored.where(F.col("_batch_id") == batch_id)).keys()
+            merged = merge(union_all([stored, summary]).where(~table.part().isin(*done)))
+            table.replace_parts(touched - done, merged.withColumn("_batch_id", F.lit(batch_id)))
 
     return start_stream(visits, warehouse, spec.name, write_batch, interval=interval)
 
@@ -152,5 +179,6 @@ def _merge_days_out(parts: DataFrame) -> DataFrame:
         F.when(count == 1, SINGLE_VISIT_GAP).otherwise(mean_gap_hours(first, last, count)).alias("avg_hrs"),
         first.alias("_first_time"),
         last.alias("_last_time"),
-        F.trunc("visit_date", "week").alias("week"),
+        F.col("visit_date").alias("day"),
+        F.pmod(F.hash("user_id"), F.lit(USER_GROUPS_PER_DAY)).alias("user_group"),
     )

@@ -18,9 +18,13 @@ from dinemart.streaming.runner import start_stream
 GRACE_HOURS = 24
 
 ALERTS = TableSpec(
-    "unlisted_place_alerts", struct_of(doc_id=BIGINT, place_id=BIGINT, delivered_at=TIMESTAMP, visit_count=BIGINT)
+    "unlisted_place_alerts",
+    struct_of(doc_id=BIGINT, place_id=BIGINT, delivered_at=TIMESTAMP, visit_count=BIGINT),
+    grouped_by="place_id",
+)
+FIRST_DESCRIPTIONS = TableSpec(
+    "place_first_descriptions", struct_of(place_id=BIGINT, described_at=TIMESTAMP), grouped_by="place_id"
 )
-FIRST_DESCRIPTIONS = TableSpec("place_first_descriptions", struct_of(place_id=BIGINT, described_at=TIMESTAMP))
 
 
 def start_unlisted_place_alerts(
@@ -49,9 +53,10 @@ def start_unlisted_place_alerts(
 
 
 def _update_alerts(warehouse: Warehouse, events: DataFrame) -> None:
-    described = warehouse.table(FIRST_DESCRIPTIONS)
-    descriptions = union_all([described.read(), events.dropna(subset="described_at")])
-    described.replace(descriptions.groupBy("place_id").agg(F.min("described_at").alias("described_at")))
+    described, descriptions = warehouse.table(FIRST_DESCRIPTIONS), events.dropna(subset="described_at")
+    parts = described.parts_of(descriptions)
+    known = union_all([described.read_parts(parts), descriptions])
+    described.replace_parts(parts, known.groupBy("place_id").agg(F.min("described_at").alias("described_at")))
 
     alerts = warehouse.table(ALERTS)
     mentions = (
@@ -61,7 +66,10 @@ def _update_alerts(warehouse: Warehouse, events: DataFrame) -> None:
     )
     stored_places = warehouse.read(PLACE_CUISINES).select("place_id").distinct()
     unlisted = join_lookup(mentions, stored_places, "place_id", "left_anti")
-    waiting = replace_by_key(alerts.read(), unlisted, ["doc_id", "place_id"])
+    places = union_all([unlisted, descriptions])
+    parts = alerts.parts_of(places)
+    waiting = replace_by_key(alerts.read_parts(parts), unlisted, ["doc_id", "place_id"])
     waited = F.col("described_at") - F.col("delivered_at")
     in_time = F.coalesce(waited <= F.make_dt_interval(hours=F.lit(GRACE_HOURS)), F.lit(False))
-    alerts.replace(join_lookup(waiting, described.read(), "place_id", "left").where(~in_time))
+    first_descriptions = described.read_parts(described.parts_of(places))
+    alerts.replace_parts(parts, join_lookup(waiting, first_descriptions, "place_id", "left").where(~in_time))

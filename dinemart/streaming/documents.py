@@ -72,7 +72,7 @@ def start_visit_appends(
 
 def ledger_of(spec: TableSpec) -> TableSpec:
     """The table that remembers which delivery and document each streamed row of ``spec`` came from."""
-    return TableSpec(f"{spec.name}_ledger", StructType(spec.schema.fields + _LINEAGE.fields))
+    return TableSpec(f"{spec.name}_ledger", StructType(spec.schema.fields + _LINEAGE.fields), grouped_by=spec.grouped_by)
 
 
 def upsert_latest(warehouse: Warehouse, spec: TableSpec, delivered: DataFrame) -> None:
@@ -82,6 +82,8 @@ def upsert_latest(warehouse: Warehouse, spec: TableSpec, delivered: DataFrame) -
     takes the place of its own rows in the ledger, so repeating either step changes nothing.
     """
     ledger, table, key = warehouse.ensure_table(ledger_of(spec)), warehouse.table(spec), spec.columns[:1]
-    ledger.replace(latest_delivery(replace_by_key(ledger.read(), delivered, ["doc_id"]), key))
-    winners = join_lookup(ledger.read(), delivered.select(*key).distinct(), key, "left_semi")
-    table.replace(replace_by_key(table.read(), winners, key))
+    parts = ledger.parts_of(delivered)
+    ledger.replace_parts(parts, latest_delivery(replace_by_key(ledger.read_parts(parts), delivered, ["doc_id"]), key))
+    winners = join_lookup(ledger.read_parts(parts), delivered.select(*key).distinct(), key, "left_semi")
+    parts = table.parts_of(delivered)
+    table.replace_parts(parts, replace_by_key(table.read_parts(parts), winners, key))

@@ -12,7 +12,7 @@ from dinemart.operators.upsert import not_yet_stored
 from dinemart.plans.loading.load import Load
 from dinemart.schemas import BIGINT, STRING, TableSpec, struct_of
 from dinemart.session import cached, checkpoint, run_together
-from dinemart.sources.bucket import stream_pending_lines
+from dinemart.sources.bucket import hidden_folders, stream_pending_lines
 from dinemart.sources.feeds import ACCEPTED, BLANK, PLACE_FEED, USER_FEED, Feed, is_faulty, parse_lines
 from dinemart.sources.layout import spread_over_cores
 from dinemart.sources.tables import read_table
@@ -32,12 +32,22 @@ def start_intake(
     max_files_per_batch: int | None = None,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Load the pending files that no earlier intake has taken into the warehouse at ``location``."""
+    """Load the pending files that no earlier intake has taken into the warehouse at ``location``.
+
+    If a folder named like ``_site`` appears while it runs, the intake stops and names it; the next one takes it in.
+    """
     warehouse = Warehouse(spark, location)
     warehouse.ensure_table(INTAKE_LOG)
+    watched = hidden_folders(spark, bucket) if interval else set()
+
+    def write_batch(batch: DataFrame, batch_id: str) -> None:
+        if interval and (unwatched := hidden_folders(spark, bucket) - watched):
+            raise RuntimeError(f"start the intake again to take in {', '.join(sorted(unwatched))}")
+        take_in(warehouse, batch, batch_id)
+
     lines = stream_pending_lines(spark, bucket, max_files_per_batch)
     feed_lines = lines.where(USER_FEED.is_pending() | PLACE_FEED.is_pending())
-    return start_stream(feed_lines, warehouse, "intake", partial(take_in, warehouse), interval=interval)
+    return start_stream(feed_lines, warehouse, "intake", write_batch, interval=interval)
 
 
 def take_in(warehouse: Warehouse, lines: DataFrame, batch_id: str) -> None:

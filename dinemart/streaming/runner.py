@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +26,7 @@ def start_stream(
     output_mode: str = "append",
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Hand each batch to ``write_batch``, along with an id that a replay of the batch repeats.
+    """Hand each batch to ``write_batch``, along with an id that only a replay of that batch repeats.
 
     Progress is kept in the warehouse under ``name``, so a later start resumes where this one stops.
     The stream ends once it has caught up, unless it is given an ``interval`` such as ``"2 hours"``.
@@ -33,13 +34,19 @@ def start_stream(
     """
 
     def handle(batch: DataFrame, batch_no: int) -> None:
-        write_batch(batch, f"{name}-{batch_no}")
+        write_batch(batch, f"{stream_id(warehouse, name)}-{batch_no}")
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         rows.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", f"{warehouse.location}/_streams/{name}")
+        .option("checkpointLocation", str(warehouse.stream_progress(name)))
         .foreachBatch(handle)
         .trigger(**trigger)
         .start()
     )
+
+
+def stream_id(warehouse: Warehouse, name: str) -> str | None:
+    """What the ids of a stream's batches start with. It is new if the stream's progress was lost, and none at first."""
+    metadata = warehouse.stream_progress(name) / "metadata"
+    return f"{name}-{json.loads(metadata.read_text())['id']}" if metadata.exists() else None

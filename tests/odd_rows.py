@@ -1,4 +1,4 @@
-"""Ten small tables with every kind of dirt. All ids, values and corrupted lines are made up for the tests.
+"""Small tables with every kind of dirt. All ids, values and corrupted lines are made up for the tests.
 
 One user, one place and one cuisine each hold about a third of the rows.
 """
@@ -77,6 +77,8 @@ def odd_tables() -> dict[str, list]:
         "user_details": user_documents,
         "place_details": place_documents,
         "bucket_lines": _bucket_lines(USER_FEED, user_documents) + _bucket_lines(PLACE_FEED, place_documents),
+        "erasure_requests": [(user_id, DAYS[0]) for user_id in ("U2", "U2", None, " U1", "Ü1", "U.", 'U"7', "U404")],
+        **_quarantine(draw, user_documents[:30], place_documents[:15]),
     }
 
 
@@ -142,6 +144,25 @@ def _shared_bills() -> list[dict]:
     ]
 
 
+def _quarantine(draw: _Draw, users: list[dict], places: list[dict]) -> dict[str, list]:
+    """Entries of each kind, each with up to three corrections, some of them sent at the same time."""
+    lines = [_as_sent(USER_FEED, landed) for landed in users]
+    visits = [{"userId": line["userId"], **(one or {})} for line in lines for one in line["placeInteractionDetails"] or []]
+    sent = {"user": lines, "place": [_as_sent(PLACE_FEED, landed) for landed in places], "visit": visits}
+    broken = [*BROKEN_LINES, '{"userId":"{"userId"  : "U2"', '"userId":"U"7"', '"userId":"U"', '"userId":"U2']
+    texts = {kind: [*(json.dumps(one, ensure_ascii=False) for one in sent[kind]), *broken] for kind in sent}
+    entries = list(enumerate((kind, text) for kind in texts for text in texts[kind]))
+    corrections = [
+        (entry_id, draw.choice(DAYS[:2]), draw.choice([None, *texts[kind]]))
+        for entry_id, (kind, _) in [*entries, (None, ("user", "")), (-1, ("user", ""))]
+        for _ in range(draw.randrange(4))
+    ]
+    return {
+        "quarantine_entries": [(entry_id, DAYS[0], *entry, None) for entry_id, entry in entries],
+        "quarantine_corrections": [(number, *correction) for number, correction in enumerate(corrections)],
+    }
+
+
 def _bucket_lines(feed: Feed, documents: list[dict]) -> list[tuple]:
     lines = [json.dumps(_as_sent(feed, landed)) for landed in documents]
     objects = {

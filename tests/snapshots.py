@@ -10,14 +10,15 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from dinemart.schemas import BUCKET_LINES, PLACE_DETAILS, USER_DETAILS, WAREHOUSE_TABLES, TableSpec
+from dinemart import schemas
+from dinemart.schemas import TableSpec
 
 FIRST_DELIVERY = datetime(2020, 6, 1)
 
 
 def write_snapshot(folder: Path, **tables: list[dict | tuple]) -> str:
-    """Write all ten tables, empty unless rows are given under their name."""
-    for spec in (*WAREHOUSE_TABLES, BUCKET_LINES, USER_DETAILS, PLACE_DETAILS):
+    """Write every table, empty unless rows are given under their name."""
+    for spec in (value for value in vars(schemas).values() if isinstance(value, TableSpec)):
         write_rows(folder / f"{spec.name}.parquet", spec, tables.pop(spec.name, []))
     assert not tables
     return str(folder)

@@ -4,21 +4,31 @@ from datetime import date, datetime
 
 import pytest
 
-from dinemart.plans.loading.jobs import TableChange, load_place_feed, run_load_cycle, table_sizes
-from dinemart.plans.loading.load import Load
+from dinemart.plans.loading.jobs import load_documents, load_place_feed, load_user_feed, run_load_cycle, table_sizes
+from dinemart.plans.loading.load import Load, TableChange
 from dinemart.plans.loading.setup import initialise_warehouse
-from dinemart.schemas import PLACE_CUISINES, PLACE_PARKING, USER_PROFILES, VISITS, WAREHOUSE_TABLES
-from dinemart.sources.warehouse import QUARANTINE
+from dinemart.schemas import (
+    PLACE_CUISINES,
+    PLACE_DETAILS,
+    PLACE_PARKING,
+    USER_DETAILS,
+    USER_PROFILES,
+    USER_TABLES,
+    VISITS,
+    WAREHOUSE_TABLES,
+)
+from dinemart.sources.tables import read_table
+from dinemart.sources.warehouse import QUARANTINE, Warehouse
 from tests.comparing import assert_same_rows
-from tests.snapshots import data_files, write_lines
+from tests.snapshots import data_files, document, visit, write_lines
 
 LOAD_TIME = datetime(2020, 6, 8, 2)
 
 
 def test_a_cycle_cleans_types_files_and_quarantines(spark, bucket, warehouse):
-    changes = run_load_cycle(spark, str(bucket), warehouse.location, LOAD_TIME)
+    changes = run_load_cycle(spark, str(bucket), warehouse.location, LOAD_TIME, retry_delay_seconds=0)
 
-    assert TableChange("fct_visits", rows_before=0, rows_removed=0, rows_added=2, rows_after=2) in changes
+    assert changes["fct_visits"] == changes["place_cuisines"] == TableChange(rows_removed=0, rows_added=2)
     assert_same_rows(warehouse.read(USER_PROFILES).select("budget", "weight", "height"), [("mid_range", 71, 1.75)])
     assert_same_rows(warehouse.read(PLACE_CUISINES), [(7, "tex_mex"), (8, "tex_mex")])
     assert_same_rows(warehouse.read(PLACE_PARKING), [(7, "own_lot"), (8, "unknown")])
@@ -37,7 +47,8 @@ def test_a_cycle_cleans_types_files_and_quarantines(spark, bucket, warehouse):
 
     tables = (*WAREHOUSE_TABLES, QUARANTINE)
     before = [warehouse.read(spec).collect() for spec in tables]
-    run_load_cycle(spark, str(bucket), warehouse.location, LOAD_TIME)
+    changes = run_load_cycle(spark, str(bucket), warehouse.location, datetime(2020, 6, 8, 4), retry_delay_seconds=0)
+    assert (changes["fct_visits"], changes["place_cuisines"]) == ((0, 0), (2, 2))
     for spec, rows in zip(tables, before):
         assert_same_rows(warehouse.read(spec), rows)
 
@@ -55,7 +66,49 @@ def test_an_empty_list_keeps_the_stored_rows(spark, bucket, warehouse, tmp_path)
 def test_a_cycle_without_pending_files_changes_nothing(spark, warehouse, tmp_path):
     (tmp_path / "quiet").mkdir()
     changes = run_load_cycle(spark, str(tmp_path / "quiet"), warehouse.location, retry_delay_seconds=0)
-    assert [change.rows_added for change in changes] == [0] * 7
+    assert [change.rows_added for change in changes.values()] == [0] * 7
+
+
+def test_a_cycle_reads_folders_that_spark_takes_for_hidden(spark, warehouse, tmp_path):
+    folders = ["site", "_site", ".site", "a/_b/c", "a/_b/.d", "_x [1]", "12:30"]
+    for folder in folders:
+        write_lines(tmp_path / "bucket" / "pending" / folder / "userDetails.json", {"userId": folder})
+    run_load_cycle(spark, str(tmp_path / "bucket"), warehouse.location, retry_delay_seconds=0)
+    assert_same_rows(warehouse.read(USER_PROFILES).select("user_id"), zip(folders))
+
+
+def test_documents_without_an_id_are_quarantined_once(spark, snapshot, warehouse):
+    landing = snapshot(user_details=[document(1, budget="Tight")], place_details=[document(2, place_id="P-9")])
+    for _ in range(2):
+        load_documents(*(read_table(spark, landing, spec) for spec in (USER_DETAILS, PLACE_DETAILS)), warehouse.location)
+    rejected = warehouse.read(QUARANTINE).selectExpr("kind", "origin", "reason", "record RLIKE 'Tight|P-9'")
+    assert_same_rows(rejected, [("users_documents", "1", "bad_key", True), ("places_documents", "2", "bad_key", True)])
+    assert set(table_sizes(warehouse).values()) == {0}
+
+
+def test_one_user_replaces_one_file_of_each_table(spark, small, tmp_path):
+    warehouse = Warehouse.scratch_copy(spark, small, [spec for spec in USER_TABLES if spec is not VISITS])
+    warehouse.table(VISITS).create()
+    before = data_files(warehouse.location)
+    write_lines(tmp_path / "one.json", {"userId": warehouse.read(USER_PROFILES).dropna().first().user_id})
+    changes = load_user_feed(spark, str(tmp_path / "one.json"), warehouse.location)
+    assert changes["user_profiles"].rows_removed > 0
+    assert len(before) == 24 and len(before - data_files(warehouse.location)) == 3
+
+
+def test_a_load_finds_a_misfiled_visit_without_opening_unrelated_days(spark, snapshot, warehouse, tmp_path):
+    def load(day):
+        write_lines(tmp_path / "feed.json", {"userId": "U1", "placeInteractionDetails": [{"placeID": 7, "visitDate": day}]})
+        return load_user_feed(spark, str(tmp_path / "feed.json"), warehouse.location)["fct_visits"].rows_added
+
+    assert load("2020-04-04") == 1
+    misfiled = [visit("U1", 7, "2020-05-01", visit_day=20), visit("U1", 7, "2020-05-02", visit_month=None)]
+    warehouse.table(VISITS).append(read_table(spark, snapshot(fct_visits=misfiled), VISITS))
+    assert load("2020-05-01") == 0
+    # Deliberately corrupted, so that a load which opens this day fails.
+    (unrelated,) = data_files(f"{warehouse.table(VISITS).path}/visit_year=2020/visit_month=4")
+    unrelated.write_text("no Parquet")
+    assert [load(day) for day in ("2020-05-02", "2020-05-03", "2020-05-03")] == [0, 1, 0]
 
 
 def fail_user_loads(monkeypatch, times):

@@ -1,9 +1,26 @@
-"""Repair, compaction and corrections on a live visit table."""
+"""Repair, compaction, corrections, replays, rollbacks and erasures on a live warehouse."""
 
+from datetime import datetime
+
+import pyarrow.parquet as pq
+
+from dinemart.plans.loading.load import Load
+from dinemart.plans.loading.replay import replay_quarantine
 from dinemart.plans.maintenance.compaction import compact_visits, partition_summary
 from dinemart.plans.maintenance.corrections import merge_corrections
+from dinemart.plans.maintenance.erasure import erase_users
 from dinemart.plans.maintenance.repair import repair_visits
-from dinemart.schemas import USER_DETAILS, VISITS
+from dinemart.plans.maintenance.rollback import WITHDRAWN_VISITS, roll_back_loads
+from dinemart.schemas import (
+    PLACE_CUISINES,
+    QUARANTINE_CORRECTIONS,
+    QUARANTINE_ENTRIES,
+    USER_DETAILS,
+    USER_PROFILES,
+    USER_TABLES,
+    VISITS,
+    WAREHOUSE_TABLES,
+)
 from dinemart.sources.tables import read_table
 from dinemart.sources.warehouse import QUARANTINE, Warehouse
 from tests.comparing import assert_matches_statement, assert_same_rows, sql_rows
@@ -57,3 +74,75 @@ def test_corrections_rewrite_only_their_partitions(spark, snapshot):
     assert_same_rows(stored, [(9, 12.0), (9, 5.0), (2, 20.0), (3, 30.0)])
     assert untouched and untouched <= data_files(warehouse.location)
     assert merge_corrections(documents, warehouse.location).isEmpty()
+
+
+def test_compaction_leaves_large_files_as_they_are(spark, snapshot, warehouse):
+    visits = read_table(spark, snapshot(fct_visits=[visit(f"U{n}", n) for n in range(5000)]), VISITS)
+    table = warehouse.table(VISITS)
+    table.append(visits.where("place_id > 1"))
+    (large,) = data_files(table.path)
+    written = large.stat().st_mtime_ns
+    for place in (0, 1):
+        table.append(visits.where(f"place_id = {place}"))
+
+    compact_visits(spark, warehouse.location, small_file_bytes=large.stat().st_size // 2)
+    assert len(data_files(table.path)) == 2 and large.stat().st_mtime_ns == written
+    assert_same_rows(table.read(), visits.collect())
+
+
+def test_a_rollback_keeps_every_row_in_one_of_two_tables_and_can_be_repeated(spark, odd):
+    warehouse = Warehouse.scratch_copy(spark, odd, [VISITS])
+    roll_back_loads(spark, warehouse.location, datetime(2020, 2, 1), datetime(2020, 5, 1))
+    files = data_files(warehouse.location)
+    roll_back_loads(spark, warehouse.location, datetime(2020, 2, 1), datetime(2020, 5, 1))
+    assert data_files(warehouse.location) == files
+    faulty = "(inserted_at >= '2020-02-01' AND inserted_at < '2020-05-01')"
+    assert_same_rows(warehouse.read(WITHDRAWN_VISITS).drop("period"), sql_rows(odd, f"FROM fct_visits WHERE {faulty}"))
+    assert_same_rows(warehouse.read(VISITS), sql_rows(odd, f"FROM fct_visits WHERE NOT {faulty}"))
+
+
+def test_an_erased_user_is_in_no_file_of_the_warehouse(spark, odd):
+    def tables_naming_the_user():
+        rows = {file: pq.ParquetFile(file).read().to_pylist() for file in data_files(warehouse.location)}
+        named = (file for file in rows if any("'U1'" in text or '"U1"' in text for text in map(str, rows[file])))
+        return {file.relative_to(warehouse.location).parts[0] for file in named}
+
+    warehouse = Warehouse.scratch_copy(spark, odd, [*USER_TABLES, QUARANTINE_ENTRIES])
+    Load(warehouse).visits(read_table(spark, odd, USER_DETAILS))
+    roll_back_loads(spark, warehouse.location, datetime(2020, 5, 11), datetime(2020, 5, 12))
+    assert len(tables_naming_the_user()) == 7
+    erase_users(spark.sql("SELECT 'U1' AS user_id"), warehouse.location)
+    files = data_files(warehouse.location)
+    erase_users(spark.sql("SELECT 'U1' AS user_id"), warehouse.location)
+    assert not tables_naming_the_user() and data_files(warehouse.location) == files
+
+
+def test_a_replay_loads_sound_corrections_once_and_keeps_the_rest(spark, snapshot):
+    # The rejected and corrected texts are made up for the test.
+    visits = '[{"placeID": 7, "visitDate": "2020-05-10", "salesAmount": 5}, {"placeID": 7}]'
+    texts = [
+        ("user", f'{{"userId": "U1", "budget": "Mid-Range", "favCuisine": [], "placeInteractionDetails": {visits}}}'),
+        ("visit", '{"userId": "U1", "placeID": "7", "visitDate": "2020-05-10"}'),
+        ("visit", '{"userId": "U2", "placeID": "7", "visitDate": "2020-05-11", "salesAmount": "9"}'),
+        ("visit", '{"userId": "U2", "placeID": "7", "visitDate": "soon"}'),
+        ("place", '{"placeId": 7, "servedCuisines": ["Tex-Mex"]}'),
+        ("place", None),
+    ]
+    now = datetime(2020, 6, 1)
+    location = snapshot(
+        quarantine_entries=[(n, now, kind, "{broken", None) for n, (kind, _) in enumerate(texts)],
+        quarantine_corrections=[(n, n, now, text) for n, (_, text) in enumerate(texts) if text],
+    )
+    warehouse = Warehouse.scratch_copy(spark, location, [*WAREHOUSE_TABLES, QUARANTINE_ENTRIES])
+    corrections = read_table(spark, location, QUARANTINE_CORRECTIONS)
+
+    report = replay_quarantine(corrections, warehouse.location)
+    assert_same_rows(report.where("outcome = 'loaded'").drop("outcome"), [(0, 1, 1), (1, 0, 0), (2, 0, 1), (4, 3, 0)])
+    assert_same_rows(warehouse.read(QUARANTINE_ENTRIES)["entry_id", "outcome"], [(3, "bad_date"), (5, "uncorrected")])
+    assert_same_rows(warehouse.read(VISITS)["user_id", "sales_amount", "visit_day"], [("U1", 5.0, 10), ("U2", 9.0, 11)])
+    assert_same_rows(warehouse.read(USER_PROFILES)["user_id", "budget"], [("U1", "mid_range")])
+    assert_same_rows(warehouse.read(PLACE_CUISINES), [(7, "tex_mex")])
+    assert_same_rows(warehouse.read(QUARANTINE)["origin", "reason"], [("0#2", "bad_date")])
+    files = data_files(warehouse.location)
+    replay_quarantine(corrections, warehouse.location)
+    assert data_files(warehouse.location) == files

@@ -1,16 +1,16 @@
 """The physical plans keep the properties on which their cost at scale depends."""
 
 import re
+from datetime import date
 
 import pytest
 
 from dinemart.plans.guests.gaps import visit_gaps_on
-from dinemart.plans.loading.load import FILED_BY_DATE, visits_on_dates_of
-from dinemart.plans.maintenance.repair import fact_partition_repair
 from dinemart.plans.sales.rankings import stored_leaderboard
 from dinemart.reports import REPORTS
 from dinemart.schemas import VISITS
-from dinemart.sources.tables import read_table
+from dinemart.sources.layout import arrange_for_write
+from dinemart.sources.visits import VisitTable
 from dinemart.sources.warehouse import Warehouse
 
 
@@ -36,18 +36,18 @@ def test_the_gap_report_reads_one_partition_and_needs_no_window(spark, odd, plan
 
 
 def test_a_load_pushes_its_dates_into_the_scan_of_the_history(spark, odd, plan_of):
-    stored = read_table(spark, odd, VISITS)
-    assert "PushedFilters: [In(visit_date" in plan_of(visits_on_dates_of(stored, stored.where("visit_month = 4")))
+    history = VisitTable(spark, odd, VISITS).on_dates([date(2020, 4, 28), date(2020, 4, 29)])
+    assert "PushedFilters: [In(visit_date" in plan_of(history)
 
 
-def test_a_load_opens_only_its_days_of_a_table_that_is_filed_by_date(spark, odd, plan_of):
-    session = spark.newSession()
-    session.conf.set(FILED_BY_DATE, "true")
-    stored = fact_partition_repair(session, odd)
-    batch = stored.where("visit_month = 4")
-    history = visits_on_dates_of(stored, batch)
-    assert re.search(r"PartitionFilters: .*2020/4/28", plan_of(history))
-    assert history.count() == batch.count() > 0
+@pytest.mark.parametrize("rows", [10, 10**12])
+def test_a_write_of_any_size_can_split_a_hot_partition(spark, plan_of, rows):
+    assert "REBALANCE_PARTITIONS_BY_COL" in plan_of(arrange_for_write(spark.range(rows), ["id"]))
+
+
+@pytest.mark.parametrize("count", [1000, 1001])
+def test_ranks_have_one_type_however_many_are_asked_for(spark, odd, count):
+    assert dict(stored_leaderboard(spark, odd, count).dtypes)["sales_rank"] == "int"
 
 
 @pytest.mark.parametrize("name", ["user_json_read", "visit_outings", "favorite_cuisine_match", "approx_cuisine_guests"])

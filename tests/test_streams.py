@@ -1,10 +1,12 @@
 """Streams end with the same tables when rows come in any order and a batch is replayed after a stop."""
 
 from pathlib import Path
+from uuid import uuid4
 
 import pyarrow.parquet as pq
 import pytest
 
+from dinemart.plans.loading.setup import initialise_warehouse
 from dinemart.plans.views import stacked_lists
 from dinemart.schemas import PLACE_CUISINES, PLACE_DETAILS, PLACE_LISTS, USER_DETAILS, USER_PROFILES, VISITS
 from dinemart.session import LARGE_STATE_SETTINGS
@@ -12,11 +14,11 @@ from dinemart.sources.tables import Table
 from dinemart.sources.warehouse import QUARANTINE, Warehouse
 from dinemart.streaming import aggregates
 from dinemart.streaming.alerts import ALERTS, start_unlisted_place_alerts
-from dinemart.streaming.documents import start_place_upserts
+from dinemart.streaming.documents import start_place_upserts, start_profile_upserts
 from dinemart.streaming.intake import intake_log, start_intake
 from dinemart.streaming.runner import start_stream, stream_table_files
 from tests.comparing import assert_matches_statement, assert_same_rows
-from tests.snapshots import visit, write_lines, write_rows
+from tests.snapshots import data_files, document, visit, write_lines, write_rows
 
 
 def forget_commit(warehouse, batch_no):
@@ -141,3 +143,68 @@ def test_intake_takes_each_file_once(spark, bucket, warehouse):
     )
     assert_same_rows(warehouse.read(USER_PROFILES).select("user_id", "budget"), [("U1", "tight")])
     assert (warehouse.read(VISITS).count(), warehouse.read(QUARANTINE).count()) == (2, 3)
+
+
+def test_intake_waits_on_an_empty_prefix_and_reads_folders_that_look_hidden(spark, warehouse, tmp_path):
+    (bucket := tmp_path / "bucket").mkdir()
+    start_intake(spark, str(bucket), warehouse.location).awaitTermination()
+    assert intake_log(spark, warehouse.location).isEmpty()
+    folders = ["site", "_site", ".site", "a/_b/.c"]
+    for folder in folders:
+        write_lines(bucket / "pending" / folder / "userDetails.json", {"userId": folder})
+    start_intake(spark, str(bucket), warehouse.location).awaitTermination()
+    assert_same_rows(warehouse.read(USER_PROFILES).select("user_id"), zip(folders))
+
+
+@pytest.fixture
+def deliver(spark, warehouse, tmp_path):
+    """Lands some rows in an inbox and runs a stream until it has taken them."""
+
+    def run(start, spec, rows, inbox="inbox"):
+        write_rows(tmp_path / inbox / f"{uuid4()}.parquet", spec, rows)
+        start(stream_table_files(spark, str(tmp_path / inbox), spec), warehouse.location).awaitTermination()
+
+    return run
+
+
+def test_after_a_reset_files_are_taken_again_and_no_ledger_brings_a_row_back(spark, bucket, warehouse, deliver):
+    start_intake(spark, str(bucket), warehouse.location).awaitTermination()
+    log = intake_log(spark, warehouse.location).collect()
+    deliver(start_profile_upserts, USER_DETAILS, [document(1, delivery=9, user_id="U9", budget="Old")])
+
+    initialise_warehouse(spark, warehouse.location)
+    start_intake(spark, str(bucket), warehouse.location).awaitTermination()
+    deliver(start_profile_upserts, USER_DETAILS, [document(2, delivery=0, user_id="U9", budget="New")], "other inbox")
+    assert_same_rows(intake_log(spark, warehouse.location), log)
+    assert_same_rows(warehouse.read(USER_PROFILES).select("user_id", "budget"), [("U1", "mid_range"), ("U9", "new")])
+    assert (warehouse.read(VISITS).count(), warehouse.read(QUARANTINE).count()) == (2, 3)
+
+
+def test_one_streamed_user_replaces_one_file_of_the_table_and_one_of_its_ledger(warehouse, deliver):
+    deliver(start_profile_upserts, USER_DETAILS, [document(n, user_id=f"U{n}") for n in range(60)])
+    before = data_files(warehouse.location)
+    deliver(start_profile_upserts, USER_DETAILS, [document(99, delivery=1, user_id="U7")])
+    assert len(before) == 16 and len(before - data_files(warehouse.location)) == 2
+
+
+def test_a_late_visit_rewrites_one_file_and_a_stream_without_its_progress_refuses(warehouse, deliver):
+    week = [visit(f"U{n}", 7, f"2020-05-0{day}") for n in range(20) for day in (5, 6, 7)]
+    deliver(aggregates.start_visit_gaps, VISITS, week)
+    before = data_files(warehouse.location)
+    deliver(aggregates.start_visit_gaps, VISITS, [visit("U1", 8, "2020-05-05 03:00")])
+    assert len(before) == 6 and len(before - data_files(warehouse.location)) == 1
+
+    warehouse.restart_streams()
+    with pytest.raises(RuntimeError, match="progress is gone"):
+        deliver(aggregates.start_visit_gaps, VISITS, week[:1], "other inbox")
+
+
+def test_a_refund_brings_back_a_place_and_other_cuisines_keep_their_files(warehouse, deliver):
+    cuisines = [*((place, "tapas") for place in (1, 2, 3, 4)), *((place, f"c{place}") for place in range(5, 30))]
+    write_rows(Path(warehouse.table(PLACE_CUISINES).path) / "first.parquet", PLACE_CUISINES, cuisines)
+    deliver(aggregates.start_top_places, VISITS, [visit("U1", place, sales_amount=place) for place, _ in cuisines])
+    board = warehouse.table(aggregates.TOP_PLACES_NOW)
+    before = data_files(board.path)
+    deliver(aggregates.start_top_places, VISITS, [visit("U1", 4, sales_amount=-4.0)])
+    assert_same_rows(board.read().where("cuisine = 'tapas'").drop("cuisine"), [(1, 3, 3.0), (2, 2, 2.0), (3, 1, 1.0)])
+    assert len(before - data_files(board.path)) == 1 < len(before)

@@ -5,11 +5,12 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from dinemart.operators.components import connected_components
 from dinemart.schemas import INT, STRING, TableSpec, struct_of
 from dinemart.session import new_scratch_folder
-from dinemart.sources.tables import Table
+from dinemart.sources.tables import KEY_GROUPS, Table
 from tests.comparing import assert_same_rows
-from tests.snapshots import data_files
+from tests.snapshots import data_files, write_rows
 
 SPEC = TableSpec("notes", struct_of(text=STRING, day=INT), partition_by=("day",))
 STORED = [("a", 1), ("b", 2), ("c", None)]
@@ -34,11 +35,46 @@ def test_a_table_is_replaced_from_its_own_rows(table, tmp_path):
 
 def test_other_partitions_keep_their_files(table):
     untouched = data_files(f"{table.path}/day=2")
-    table.replace_partitions(in_capitals(table.read_partitions(table.read().where("text <> 'b'"))))
+    parts = table.parts_of(table.read().where("text <> 'b'"))
+    table.replace_parts(parts, in_capitals(table.read_parts(parts)))
     assert_same_rows(table.read(), [("A", 1), ("b", 2), ("C", None)])
     assert untouched and untouched <= data_files(table.path)
 
 
+def test_a_part_can_lose_all_its_rows(table):
+    table.replace_parts(["day=1", "day=2"], table.read_parts(["day=1", "day=2"]).where("day = 2"))
+    assert_same_rows(table.read(), STORED[1:])
+
+
+def test_a_failure_while_writing_parts_leaves_the_table_as_it_was(table):
+    with pytest.raises(Exception, match="lost"):
+        table.replace_parts(["day=1"], table.read_parts(["day=1"]).withColumn("text", F.raise_error("lost")))
+    assert_same_rows(table.read(), STORED)
+    assert not table.leftovers()
+
+
+def test_a_part_that_a_killed_job_had_taken_out_is_brought_back(spark, tmp_path):
+    table, rows = Table(spark, str(tmp_path), SPEC), spark.createDataFrame(STORED, SPEC.schema)
+    table.create(rows.where("text <> 'a'"))
+    in_capitals(rows).write.partitionBy("day").parquet(f"{table.path}/.spark-staging-killed")
+    with pytest.raises(RuntimeError, match="being replaced"):
+        table.read()
+    table.recover()
+    assert_same_rows(table.read(), [("A", 1), *STORED[1:]])
+
+
+def test_a_plain_folder_is_grouped_by_its_first_change_and_keeps_that_number_of_groups(spark, tmp_path):
+    session, spec = spark.newSession(), TableSpec("notes", SPEC.schema, grouped_by="text")
+    write_rows(tmp_path / "notes.parquet" / "old.parquet", spec, STORED)
+    table = Table(session, str(tmp_path), spec)
+    for groups in ("3", "5"):
+        session.conf.set(KEY_GROUPS, groups)
+        parts = table.parts_of(table.read())
+        table.replace_parts(parts, table.read_parts(parts).withColumn("day", F.col("day") + 1))
+    assert_same_rows(table.read(), [("a", 3), ("b", 4), ("c", None)])
+    assert {file.parent.name[:-2] for file in data_files(table.path)} == {"key_group_of_3"}
+
+
 def test_a_failure_while_staging_leaves_the_table_as_it_was(table):
     with pytest.raises(Exception, match="lost"):
         table.replace(table.read().withColumn("text", F.raise_error("lost")))
@@ -71,7 +107,7 @@ def test_a_clone_shares_files_and_never_changes_its_source(spark, table, tmp_pat
     clone.append(spark.createDataFrame([("d", 1)], SPEC.schema))
     assert_same_rows(clone.read(), [*STORED, ("d", 1)])
     with pytest.raises(RuntimeError, match="shallow clone"):
-        clone.replace_partitions(clone.read())
+        clone.replace_parts(["day=1"], clone.read())
     clone.replace(clone.read().where("day = 1"))
     assert_same_rows(clone.read(), [("a", 1), ("d", 1)])
     assert data_files(table.path) == files
@@ -79,3 +115,10 @@ def test_a_clone_shares_files_and_never_changes_its_source(spark, table, tmp_pat
 
 def test_scratch_folders_lie_in_the_folder_that_the_session_names(spark):
     assert Path(new_scratch_folder(spark, "step")).is_relative_to(spark.conf.get("spark.checkpoint.dir"))
+
+
+def test_a_loop_keeps_only_its_last_step_table(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("step-*"))
+    assert connected_components(spark.range(20).selectExpr("id AS a", "id + 1 AS b")).count() == 21
+    assert len(set(shared.glob("step-*")) - before) == 1
