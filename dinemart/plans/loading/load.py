@@ -12,12 +12,13 @@ from datetime import UTC, datetime
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from dinemart.operators.joins import join_lookup
 from dinemart.operators.ranking import Order
-from dinemart.operators.upsert import not_yet_stored, replace_by_key
+from dinemart.operators.upsert import not_yet_stored
 from dinemart.plans.loading.documents import (
     EARLIEST_VISIT,
     LOADABLE,
@@ -102,11 +103,12 @@ class Load:
     def replace_rows(self, spec: TableSpec, rows: DataFrame) -> Changes:
         """Put ``rows`` in place of the stored rows that have the same id in the first column."""
         table, key = self.warehouse.table(spec), spec.columns[:1]
-        parts = table.parts_of(rows)
-        stored = table.read_parts(parts)
-        removed = join_lookup(stored, rows.select(*key).distinct(), key, "left_semi").count()
-        table.replace_parts(parts, replace_by_key(stored, rows, key))
-        return _logged(spec, TableChange(removed, sum(parts.values())))
+        if not (parts := table.parts_of(rows)):
+            return _logged(spec, TableChange(0, 0))
+        ids, seen = rows.select(*key, F.lit(True).alias("replaced")).distinct(), Observation()
+        stored = join_lookup(table.read_parts(parts), ids, key, "left").observe(seen, F.count("replaced").alias("rows"))
+        table.replace_parts(parts, stored.where(F.col("replaced").isNull())[spec.columns].union(rows[spec.columns]))
+        return _logged(spec, TableChange(_observed_rows(seen), sum(parts.values())))
 
     def visits(self, documents: DataFrame, keep_first_by: Order = EARLIEST_VISIT) -> Changes:
         """Append each user, place and date that is not stored yet, and quarantine invalid visits."""
@@ -129,10 +131,9 @@ class Load:
         self.warehouse.quarantine(rejected, "visits", self.load_id)
 
     def _append_visits(self, new: DataFrame) -> Changes:
-        with cached(fact_rows(new, self.time)) as rows:
-            if added := rows.count():
-                self.warehouse.table(VISITS).append_filed(rows)
-        return _logged(VISITS, TableChange(0, added))
+        seen = Observation()
+        self.warehouse.table(VISITS).append_filed(fact_rows(new, self.time).observe(seen, F.count("*").alias("rows")))
+        return _logged(VISITS, TableChange(0, _observed_rows(seen)))
 
     def _documents(self, feed: Feed, documents: DataFrame) -> Changes:
         quarantine = partial(self.quarantine_unidentified, feed, documents)
@@ -149,6 +150,14 @@ class Load:
         return {name: change for changes in results if changes for name, change in changes.items()}
 
 
+def _observed_rows(seen: Observation) -> int:
+    """What a write counted on its way. Spark has no count for a branch that it dropped as empty."""
+    try:
+        return seen.get["rows"]
+    except Py4JJavaError:
+        return 0
+
+
 def _logged(spec: TableSpec, change: TableChange) -> Changes:
     log.info("%s: %d rows removed, %d added", spec.name, *change)
     return {spec.name: change}

@@ -21,6 +21,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # What a small write into many folders costs is opening their files, so it should still get all cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # A load names each day that it reads, and by default each would be listed by a task of its own.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression more than doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
