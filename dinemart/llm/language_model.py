@@ -36,7 +36,7 @@ from dinemart.llm.hash_arrays import (
     write_files,
 )
 from dinemart.llm.words import split_words
-from dinemart.llm.workers import as_bytes, bounded_slices, ship_package
+from dinemart.llm.workers import as_bytes, bounded_slices, prepare_workers
 from dinemart.session import new_scratch_folder
 from dinemart.sources.storage import StoragePath
 
@@ -99,7 +99,7 @@ class LanguageModel:
         if order < 1:
             raise ValueError("the order must be at least 1")
         spark = docs.sparkSession
-        ship_package(spark)
+        prepare_workers(spark)
         home = StoragePath(spark, path or new_scratch_folder(spark, "model"))
         if home.exists():
             raise FileExistsError(f"{home} exists already")
@@ -135,7 +135,7 @@ class LanguageModel:
         a unigram model that adds ``ADDED_COUNT`` to every count. Of ``n_tokens``, ``n_known`` occurred in training.
         """
         spark = docs.sparkSession
-        ship_package(spark)
+        prepare_workers(spark)
         folders = [MappedFolder.of(spark, f"{self.arrays}-{kind}") for kind in ("words", "ngrams")]
 
         def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -19,7 +19,7 @@ from dinemart.llm.byte_level import ByteLevelTokenizer
 from dinemart.llm.columns import text_or_empty
 from dinemart.llm.numbering import number_rows, seeded_draw
 from dinemart.llm.words import CachingEncoder
-from dinemart.llm.workers import bounded_slices, ship_package
+from dinemart.llm.workers import bounded_slices, prepare_workers
 from dinemart.session import materialise
 
 SEQUENCE_LENGTH = 2048
@@ -39,7 +39,7 @@ def tokenize_pieces(
     whatever its id, and other columns are ignored.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     encoder = spark.sparkContext.broadcast(CachingEncoder(ByteLevelTokenizer(tokenizer_path).encode_words))
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

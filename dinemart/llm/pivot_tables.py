@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dinemart.llm.workers import ship_package
+from dinemart.llm.workers import prepare_workers
 from dinemart.operators.joins import join_lookup
 
 PIVOTS = 32
@@ -36,7 +36,7 @@ def hamming_links(prints: DataFrame, max_distance: int, pivots: int = PIVOTS, ce
     """
     if not 0 <= max_distance < _BITS:
         raise ValueError("the distance must be from 0 to 63 bits")
-    ship_package(prints.sparkSession)
+    prepare_workers(prints.sparkSession)
     references = np.random.default_rng(0).integers(0, 2**_BITS, pivots, np.uint64)
 
     def link_tile(tile: pa.Table) -> pa.Table:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from dinemart.llm.words import CachingEncoder
-from dinemart.llm.workers import map_texts, ship_package
+from dinemart.llm.workers import map_texts, prepare_workers
 
 _SPACE_MARK = "▁"
 _NEVER = -math.inf
@@ -50,7 +50,7 @@ def decode_ids(rows: DataFrame, model_path: str) -> DataFrame:
 
     It is null where the list is null or holds a null or an id that the model lacks. A column of that name is replaced.
     """
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     decoder = rows.sparkSession.sparkContext.broadcast(PieceDecoder(model_path))
 
     @F.arrow_udf("string")

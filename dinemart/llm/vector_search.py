@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from dinemart.llm.metric_tree import PAGE_SIZE, MetricTree
-from dinemart.llm.workers import ship_package
+from dinemart.llm.workers import prepare_workers
 
 SCALE = 256
 COMPONENTS_PER_BLOCK = 1 << 20
@@ -51,7 +51,7 @@ def top_inner_products(
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    ship_package(queries.sparkSession)
+    prepare_workers(queries.sparkSession)
     query_blocks = _block_count(queries, components_per_block)
     trees = max(_block_count(candidates, components_per_block), queries.sparkSession.sparkContext.defaultParallelism)
 

@@ -22,11 +22,19 @@ from dinemart.sources.storage import StoragePath
 
 BATCH_BYTES = 3 * 1024 * 1024
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PACKAGE = Path(__file__).parents[1]
 _SUPPLIED: WeakSet[SparkContext] = WeakSet()
 
 
-def ship_package(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Give the executors this library, and keep the batches sent to Python small unless the session sets their size."""
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, 3 * BATCH_BYTES)
+    _ship_package(spark)
+
+
+def _ship_package(spark: SparkSession) -> None:
     """Let the executors import this library, so that it need be installed only where the application starts."""
     context = spark.sparkContext
     if context in _SUPPLIED or not _PACKAGE.is_dir():
@@ -43,7 +51,7 @@ def ship_package(spark: SparkSession) -> None:
 
 def map_texts(spark: SparkSession, name: str, compute: Callable[[pa.Array], pa.Array], returns: str) -> Column:
     """The column that ``compute`` makes of the text column ``name``. It is given null texts as empty ones."""
-    ship_package(spark)
+    prepare_workers(spark)
 
     @F.arrow_udf(returns)
     def mapped(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
