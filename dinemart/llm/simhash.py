@@ -16,6 +16,7 @@ from dinemart.llm.pivot_tables import hamming_links
 from dinemart.llm.workers import as_bytes, map_texts
 from dinemart.operators.components import connected_components
 from dinemart.operators.joins import join_lookup
+from dinemart.operators.ranking import first_per_group
 from dinemart.session import materialise
 
 SHINGLE_WORDS = 4
@@ -46,11 +47,13 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each component, with all its columns: that with the smallest id, null ids coming last.
 
-    Of rows that agree in both id and text, one stays.
+    Of rows that agree in both id and text, a hash of the other columns chooses one.
     """
-    leaders = _leaders(_fingerprints(docs, shingle_words), max_distance).select(F.col("leader").alias("key")).distinct()
-    rows = docs.select(F.struct("*").alias("row"), document_key().alias("key"))
-    return rows.dropDuplicates(["key"]).join(leaders, "key").select("row.*")
+    # As structs the keys would be cast to one type for the join, and the texts shuffled a second time for that.
+    leaders = _leaders(_fingerprints(docs, shingle_words), max_distance).selectExpr("string(leader) AS key")
+    rows = docs.select(F.struct("*").alias("row"), document_key().cast("string").alias("key"))
+    lot = F.xxhash64(F.col("row").dropFields("text").cast("string"))
+    return first_per_group(rows, ["key"], [lot]).join(leaders.distinct(), "key", "left_semi").select("row.*")
 
 
 def simhash(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
