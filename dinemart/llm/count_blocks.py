@@ -34,7 +34,8 @@ def summed(parts: Sequence[Counts]) -> Counts:
     keys = [np.concatenate(columns) for columns in zip(*(part.keys for part in parts))]
     examples, numbers = distinct_rows(hash_rows(keys))
     counts = (np.concatenate(columns) for columns in zip(*(part.counts for part in parts)))
-    return Counts([narrowed(key[examples]) for key in keys], [narrowed(np.bincount(numbers, count)) for count in counts])
+    sums = [narrowed(np.bincount(numbers, count)) for count in counts]
+    return Counts([narrowed(key[examples]) for key in keys], sums)
 
 
 def to_blocks(parts: Iterable[Counts], shards: int) -> Iterator[pa.RecordBatch]:

@@ -126,7 +126,8 @@ class LanguageModel:
         home = StoragePath(spark, path)
         stored = json.loads((home / _DESCRIPTION).read_text())
         orders = tuple(Tally(*tally) for tally in stored["orders"])
-        return cls(**{**stored, "arrays": str(home / stored["arrays"]), "words": Tally(*stored["words"]), "orders": orders})
+        shards = stored["word_shards"], stored["ngram_shards"]
+        return cls(str(home / stored["arrays"]), *shards, Tally(*stored["words"]), orders)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """One row per row of ``docs``, whatever its ``doc_id``, with the scores of its whole ``text`` (null: empty).
@@ -144,7 +145,8 @@ class LanguageModel:
                 for part in bounded_slices(batch["text"]):
                     yield pa.record_batch({"doc_id": batch["doc_id"][part], **scorer.scores(batch["text"][part])})
 
-        return docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text")).mapInArrow(scored, SCORES_SCHEMA)
+        texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
+        return texts.mapInArrow(scored, SCORES_SCHEMA)
 
 
 class _Tokens(NamedTuple):

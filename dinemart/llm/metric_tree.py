@@ -102,7 +102,7 @@ class MetricTree:
         return scores, ids
 
     def _load(self, rows: np.ndarray, to_parent: np.ndarray) -> Page:
-        """The subtree of some rows in random order: the first become routing entries, and each row joins its nearest."""
+        """The subtree of rows in random order: the first become routing entries, and each row joins its nearest."""
         if len(rows) <= self._page_size:
             return Page(rows, to_parent, np.zeros(len(rows)), [])
         points = self._points[rows]

@@ -17,10 +17,14 @@ _TEXT_BLOCKS = HEADINGS | frozenset(
     "p pre blockquote address ul ol li dl dt dd table caption thead tbody tfoot tr th td figure figcaption "
     "details summary hgroup".split()
 )
-_GROUPS = frozenset("html body main article section div center header footer nav aside menu form fieldset dialog".split())
+_GROUPS = frozenset(
+    "html body main article section div center header footer nav aside menu form fieldset dialog".split()
+)
 _BLOCKS = _TEXT_BLOCKS | _GROUPS | {"br", "hr"}
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_UNREAD = frozenset("title script style noscript template svg canvas iframe object video audio select textarea button".split())
+_UNREAD = frozenset(
+    "title script style noscript template svg canvas iframe object video audio select textarea button".split()
+)
 _ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
 _ENDED_BY |= {"tr": {"tr"}, "p": _BLOCKS - {"br"}}
 
@@ -98,7 +102,9 @@ class _LineReader(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS:
             self._end_line()
-            while tag in _ENDED_BY.get((block := self._stack[-1].block).tag, ()) and self._stack[-1].unread == block.unread:
+            while tag in _ENDED_BY.get((block := self._stack[-1].block).tag, ()):
+                if self._stack[-1].unread and not block.unread:
+                    break
                 self._close(block)
         elif tag == "a":
             self._close_latest("a")

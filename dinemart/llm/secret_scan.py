@@ -39,6 +39,7 @@ _IS = r"""["']?\x20*+[:=]\x20*+["']?"""
 _VALUE = r"""([^\s"',;&<>]++)"""
 _BASE64 = "[A-Za-z0-9+/_-]"
 _MIXED = "".join(f"(?={_BASE64}*?[{letters}])" for letters in ("0-9", "A-Z", "a-z"))
+_ACCOUNT = "(?i:user(?:_?name)?|login|uid|(?:client|account|key|app)_?(?:s?id|name))"
 _HOST = r"([A-Za-z0-9][\w.-]*+(?::\d++)?)"
 
 STRONG_PARTS = (
@@ -50,7 +51,7 @@ WEAK_PARTS = (
     Part("password", SECRET, rf"(?i:pass(?:word|wd|phrase)?|pwd|secret|token|key){_IS}{_VALUE}", shortest=4),
     Part("url_password", SECRET, r"://[^\s/:@]*+:([^\s/@]++)(?=@)"),
     Part("opaque_key", SECRET, rf"({_BASE64}(?<!{_BASE64}{{2}})(?={_BASE64}{{23}}){_MIXED}{_BASE64}++={{0,2}})"),
-    Part("account", IDENTIFIER, rf"(?i:user(?:_?name)?|login|uid|(?:client|account|key|app)_?(?:s?id|name)){_IS}{_VALUE}"),
+    Part("account", IDENTIFIER, f"{_ACCOUNT}{_IS}{_VALUE}"),
     Part("url_user", IDENTIFIER, r"://([^\s/:@]++)(?=:[^\s/@]++@)"),
     Part("session_access", IDENTIFIER, r"\b(ASIA[A-Z0-9]{16})\b"),
     Part("url_host", ENDPOINT, rf"://(?:[^\s/@]*+@)?{_HOST}"),
@@ -76,8 +77,8 @@ def find_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
     """
     keys = docs.select(document_key().alias("key"))
     found = join_lookup(keys, _spans(docs.where(_is_suspect()), reach), "key", "left")
-    none = F.array().cast(found.schema["spans"].dataType)
-    return found.select("key.doc_id", F.coalesce("spans", none).alias("spans"))
+    spans = F.transform("spans", lambda span: span.dropFields("kind_no", "clear_from"))
+    return found.select("key.doc_id", F.coalesce(spans, F.array()).alias("spans"))
 
 
 def redact_secrets(
@@ -138,7 +139,7 @@ def _parts(docs: DataFrame) -> DataFrame:
 
 
 def _matches(part: Part, kind_no: int) -> Column:
-    """Each leftmost match of a part: the ``length`` of its span, and the ``step`` from the last match's end to its own."""
+    """Each leftmost match of a part: the ``length`` of its span, and the ``step`` from the last end to its own."""
     text, pattern = text_or_empty(), F.lit(part.pattern)
     pieces = F.arrays_zip(
         F.split(text, pattern).alias("gap"),

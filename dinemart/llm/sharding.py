@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from dinemart.llm.numbering import number_rows, seeded_draw
 
 
-def assign_shards(rows: DataFrame, shards: int, seed: int = 0, stratum: str = "source", key: str = "doc_id") -> DataFrame:
+def assign_shards(
+    rows: DataFrame, shards: int, seed: int = 0, stratum: str = "source", key: str = "doc_id"
+) -> DataFrame:
     """Add each row's ``shard`` and its ``slot`` there, both from 0. Columns of those names are replaced.
 
     The rows of each stratum are shuffled by a seeded hash of ``key`` and ranked. Rank over stratum size spreads

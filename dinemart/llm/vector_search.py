@@ -43,7 +43,7 @@ def top_inner_products(
     components_per_block: int = COMPONENTS_PER_BLOCK,
     page_size: int = PAGE_SIZE,
 ) -> DataFrame:
-    """For each query, the ``k`` candidates with the highest inner product: ``query_id``, ``rank``, ``vec_id``, ``score``.
+    """Each query's ``k`` highest inner products, as ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
     Both inputs are as ``quantised`` returns them. A query never finds its own id, ties go to the smaller id, and
     with fewer than ``k`` candidates it gets them all. Shorter vectors count as padded with zeros. Of rows that

@@ -46,7 +46,8 @@ class PlainModel:
     def probability(self, ngram):
         if not ngram:
             return 1 / (len(self.words) + 1)
-        lower, count, (total, freed) = self.probability(ngram[1:]), self.followers[ngram[:-1]][ngram[-1]], self.sums(ngram[:-1])
+        lower, count = self.probability(ngram[1:]), self.followers[ngram[:-1]][ngram[-1]]
+        total, freed = self.sums(ngram[:-1])
         return (count - self.discounts[len(ngram)][min(count, 3)] + freed * lower) / total if total else lower
 
     def scores(self, text):
@@ -73,7 +74,8 @@ def test_the_plain_model_is_a_distribution_after_any_context():
 
 
 def test_the_report_learns_only_outside_the_held_out_fold(spark, small):
-    docs = [(doc.doc_id, crc32(str(doc.doc_id).encode()) % 10 == 0, doc.text) for doc in read_corpus(spark, small).collect()]
+    texts = read_corpus(spark, small).select("doc_id", "text").collect()
+    docs = [(doc_id, crc32(str(doc_id).encode()) % 10 == 0, text) for doc_id, text in texts]
     plain = PlainModel([text for _, held_out, text in docs if not held_out], 3)
     columns = ["doc_id", "held_out", "train_tokens", "n_tokens", "n_known", "base_score", "score", "perplexity"]
     expected = [(doc_id, held_out, plain.words.total(), *plain.scores(text)) for doc_id, held_out, text in docs]
@@ -82,7 +84,8 @@ def test_the_report_learns_only_outside_the_held_out_fold(spark, small):
 
 def test_a_model_on_a_file_system_that_is_not_mounted_is_copied_to_the_workers(spark, documents, tmp_path):
     spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.remote.link./models", tmp_path.as_uri())
-    scores = LanguageModel.fit(documents([(1, prose(1, 50))]), "viewfs://remote/models/m").score(documents([(2, "th er")]))
+    model = LanguageModel.fit(documents([(1, prose(1, 50))]), "viewfs://remote/models/m")
+    scores = model.score(documents([(2, "th er")]))
     assert_same_rows(scores, [(2, *PlainModel([prose(1, 50)], 3).scores("th er"))])
 
 

@@ -18,6 +18,7 @@ STORY = f"<h1>Head &amp; tail</h1><p>{FIRST}<p>So.</p>\n<p>Un<b>bro</b>ken,\n  {
 ARTICLE = f"Head & tail {FIRST} So. Unbroken, {SECOND} End."
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(6)) + "</ul>"
 PLAIN_COMMENTS = "".join(f'<div><a href="/u">Reader</a><p>{prose(n, 25)}</p></div>' for n in range(5))
+INSERTS = f"<div class=ad-slot>{BLURB}</div>{LINKS}<form>Join</form>"
 LAYOUTS = {
     "semantic": f"<header>{BLURB}</header><nav>{LINKS}</nav><article>{STORY}</article><footer>{BLURB}</footer>",
     "named": f'<div class="cookieBar">{BLURB}</div><div>{STORY}</div><div id="comments"><p>{RANT}</p></div>',
@@ -25,7 +26,7 @@ LAYOUTS = {
     "table": f"<table><tr><td>{LINKS}<td>{STORY}<tr><td>{BLURB}</table>",
     "flat": f"{LINKS}{STORY}<div>{BLURB}</div>",
     "all in a form": f'<form><div class="has-sidebar">{STORY}<aside>{RANT}</aside></div></form>',
-    "interrupted": f'<article>{STORY.replace("So.", f"So.<div class=ad-slot>{BLURB}</div>{LINKS}<form>Join</form>")}</article>',
+    "interrupted": f"<article>{STORY.replace('So.', 'So.' + INSERTS)}</article>",
     "own header": f"<article>{STORY.replace('<h1>', '<header><h1>').replace('</h1>', '</h1></header>')}</article>",
     "headline apart": f"<div>{LINKS}</div><div>{STORY.replace('</h1>', '</h1><div>')}</div></div><div>{BLURB}</div>",
     "divs as paragraphs": f"{LINKS}<div><h1>Head &amp; tail</h1><div>{FIRST}</div><div>So.</div>"
@@ -54,7 +55,8 @@ def test_smoothing_bridges_a_short_line_and_the_threshold_parts_two_clusters():
 
 
 def test_tag_soup_never_fails():
-    bits = "<p> </p> <div> </div> <li> <td> <tr> <a href=x> </a> <b> </b> <nav> <h1> <article> <script> < &#x word".split()
+    tags = "p /p div /div li td tr /a b /b nav h1 article script".split()
+    bits = [*(f"<{tag}>" for tag in tags), "<a href=x>", "<", "&#x", "word"]
     for seed in range(1000):
         text = main_text(" ".join(random.Random(seed).choices(bits, k=30)))
         assert text == " ".join(text.split())

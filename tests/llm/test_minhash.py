@@ -16,12 +16,15 @@ def jaccard(left, right):
 
 
 def errors(spark, scheme, pairs):
-    prints = frame(spark, pairs, "a string, b string").withColumns({f"of_{n}": scheme.fingerprint(F.col(n)) for n in "ab"})
+    texts = frame(spark, pairs, "a string, b string")
+    prints = texts.withColumns({f"of_{name}": scheme.fingerprint(F.col(name)) for name in "ab"})
     estimates = prints.select("a", "b", scheme.likeness(F.col("of_a"), F.col("of_b"))).collect()
     return [estimate - jaccard(a, b) for a, b, estimate in estimates]
 
 
-@pytest.mark.parametrize(("scheme", "words"), [(MinHash(), 8), (MinHash(), 60), (MinHash(), 2000), (MinHash(512, 1), 60)])
+@pytest.mark.parametrize(
+    ("scheme", "words"), [(MinHash(), 8), (MinHash(), 60), (MinHash(), 2000), (MinHash(512, 1), 60)]
+)
 def test_estimates_are_close_and_unbiased(spark, scheme, words):
     pairs = [(prose(n, words), f"{prose(n, words)} {prose(-n, 1 + words * (n % 10) // 10)}") for n in range(1, 61)]
     found = errors(spark, scheme, pairs)

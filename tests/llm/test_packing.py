@@ -63,8 +63,9 @@ def test_ids_equal_the_tokenizers_own_even_when_the_cache_overflows():
     letters = " ".join(f"a{chr(code)}1 {chr(code)} " for code in range(0x600))
     texts = [*map(awkward, range(3000)), prose(0, 3000), letters, "x" * 50_000, " " * 50_000]
     encoder = CachingEncoder(ByteLevelTokenizer(PATH).encode_words, capacity=100)
-    found = [ids for start in range(0, len(texts), 500) for ids in encoder.encode(pa.array(texts)[start:][:500]).to_pylist()]
-    assert found == [encoding.ids for encoding in Tokenizer.from_file(PATH).encode_batch(texts, add_special_tokens=False)]
+    batches = (pa.array(texts).slice(start, 500) for start in range(0, len(texts), 500))
+    found = [ids for batch in batches for ids in encoder.encode(batch).to_pylist()]
+    assert found == [own.ids for own in Tokenizer.from_file(PATH).encode_batch(texts, add_special_tokens=False)]
 
 
 def test_odd_documents_come_back_whole_from_the_sequences(documents):

@@ -17,7 +17,8 @@ def test_junk_and_copies_go_secrets_are_masked_and_the_rest_is_packed_whole(spar
     clean = [*((n, prose(n, 200)) for n in range(40)), (40, prose(40, 5000)), (None, prose(41, 200))]
     junk = [(100 + n, prose(100 + n, 200).upper().replace(" ", "?! ")) for n in range(40)]
     copies = [clean[0], (200, clean[1][1]), (201, f"{clean[40][1]} more")]
-    documents([*clean, *junk, *copies, (300, LEAK), (301, None), (302, "")]).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = [*clean, *junk, *copies, (300, LEAK), (301, None), (302, "")]
+    documents(rows).write.parquet(f"{tmp_path}/documents.parquet")
     labels = [(n, 1) for n in range(30)] + [(100 + n, 0) for n in range(30)]
     frame(spark, labels, "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
 

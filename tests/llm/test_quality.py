@@ -51,5 +51,6 @@ def test_odd_rows_and_labels_have_defined_scores(spark, documents):
 
 def test_without_examples_nothing_is_decided(spark, documents):
     model = QualityModel.fit(documents([]), frame(spark, [], LABELS))
-    assert_same_rows(model.score(documents([(1, "word"), (2, None)])).select("doc_id", "score"), [(1, UNDECIDED), (2, 0)])
+    scored = model.score(documents([(1, "word"), (2, None)]))
+    assert_same_rows(scored.select("doc_id", "score"), [(1, UNDECIDED), (2, 0)])
     assert model.score(documents([])).isEmpty()

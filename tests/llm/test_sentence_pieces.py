@@ -31,7 +31,8 @@ def test_the_table_equals_plain_merging_for_any_scores_with_ties():
         pieces = sorted({"a", "b", *("".join(rng.choices("ab", k=rng.randint(2, 5))) for _ in range(14))})
         scores = {piece: float(rng.randrange(4)) for piece in pieces}
         symbols = rng.choices("ab", k=40)
-        (found,) = PrefixTable({piece: i for i, piece in enumerate(pieces)}, scores, []).encode_words(["".join(symbols)])
+        table = PrefixTable({piece: i for i, piece in enumerate(pieces)}, scores, [])
+        (found,) = table.encode_words(["".join(symbols)])
         while merges := [(-scores[a + b], at) for at, (a, b) in enumerate(pairwise(symbols)) if a + b in scores]:
             _, at = min(merges)
             symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
@@ -58,6 +59,7 @@ def test_odd_rows_make_the_round_trip(spark, documents):
 def test_the_report_has_the_digests_of_the_library(spark, small):
     def expected(doc):
         ids = LIBRARY.encode(doc.text)
-        return doc.doc_id, len(ids), *(sha256(x).hexdigest() for x in (np.array(ids, "<u4"), LIBRARY.decode(ids).encode()))
+        contents = np.array(ids, "<u4"), LIBRARY.decode(ids).encode()
+        return doc.doc_id, len(ids), *(sha256(content).hexdigest() for content in contents)
 
     assert_same_rows(sentence_piece_round_trip(spark, small), map(expected, read_corpus(spark, small).collect()))

@@ -31,7 +31,7 @@ def awkward(seed: int) -> str:
 
 def odd_documents() -> list[tuple[int | None, str | None]]:
     """Null, empty, blank, short and very long texts, copies, a repeated row, a repeated id and a null id."""
-    texts = [None, "", " \t\n", "One", "two  Words", prose(0, 30_000), prose(1, 80), prose(1, 80), *map(awkward, range(8))]
+    texts = [None, "", " \t\n", "One", "two  Words", prose(0, 30_000), *[prose(1, 80)] * 2, *map(awkward, range(8))]
     return [*enumerate(texts), (6, prose(1, 80)), (6, prose(2, 40)), (None, prose(3, 60))]
 
 
