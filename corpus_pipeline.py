@@ -32,7 +32,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each piece of each row's text (null: empty) with its token ``ids``, their checksum and its place in a sequence."""
+    """Each piece of each row's text (null: empty), with its ``ids``, their checksum and its place in a sequence."""
     packed = pack_pieces(tokenize_pieces(docs, tokenizer_file(BYTE_LEVEL_TOKENIZER)))
     return packed.withColumn("ids_crc32", F.crc32("ids"))
 
