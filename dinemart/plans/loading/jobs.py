@@ -70,7 +70,8 @@ def load_documents(
     if database and f"{database}.{VISITS.name}" not in catalog_names(spark, location, VISITS):
         register_tables(spark, location, database)
     load = Load(Warehouse(spark, location), load_time)
-    of_users, of_places = run_together(spark, [partial(load.user_documents, users), partial(load.place_documents, places)])
+    loads = [partial(load.user_documents, users), partial(load.place_documents, places)]
+    of_users, of_places = run_together(spark, loads)
     return of_users | of_places
 
 

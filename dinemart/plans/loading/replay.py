@@ -61,8 +61,8 @@ def replay_quarantine(corrections: DataFrame, location: str, load_time: datetime
             "earlier_outcome",
         )
     )
-    steps = [partial(load.profiles, users), partial(load.lists, users, USER_LISTS), partial(load.lists, places, PLACE_LISTS)]
-    run_together(spark, [*steps, partial(load.visits, sound, _LOWEST_ENTRY_FIRST)])
+    steps = [partial(load.lists, users, USER_LISTS), partial(load.lists, places, PLACE_LISTS)]
+    run_together(spark, [*steps, partial(load.profiles, users), partial(load.visits, sound, _LOWEST_ENTRY_FIRST)])
     release(judged)
 
     parts = quarantine.parts_of(report.where(~F.col("outcome").eqNullSafe(F.col("earlier_outcome"))))
@@ -80,7 +80,8 @@ def quarantine_replay(spark: SparkSession, snapshot: str) -> DataFrame:
 def _judged(corrected: DataFrame) -> DataFrame:
     """Each corrected entry as a document numbered like the entry, with its ``outcome``."""
     kind = F.col("kind")
-    texts = corrected.select("entry_id", "corrected_at", "kind", "entry_text").toDF("doc_id", "delivered_at", "kind", "line_text")
+    texts = corrected.select("entry_id", "corrected_at", "kind", "entry_text")
+    texts = texts.toDF("doc_id", "delivered_at", "kind", "line_text")
     judged = [
         _judged_lines(texts.where(kind == "user"), USER_FEED, USER_LISTS),
         _judged_lines(texts.where(kind == "place"), PLACE_FEED, PLACE_LISTS),
@@ -93,7 +94,8 @@ def _judged_lines(texts: DataFrame, feed: Feed, lists: tuple[ListTableSpec, ...]
     verdict = F.col("verdict")
     elements = sum(F.coalesce(F.array_size(spec.source_list), F.lit(1)).cast("long") for spec in lists)
     outcome = F.when(verdict == ACCEPTED, LOADED).when(verdict == BLANK, NOT_JSON_OBJECT).otherwise(verdict)
-    return parse_lines(texts, feed).withColumns({"outcome": outcome, "list_rows": F.when(verdict == ACCEPTED, elements)})
+    list_rows = F.when(verdict == ACCEPTED, elements)
+    return parse_lines(texts, feed).withColumns({"outcome": outcome, "list_rows": list_rows})
 
 
 def _judged_visits(texts: DataFrame) -> DataFrame:
@@ -107,4 +109,5 @@ def _judged_visits(texts: DataFrame) -> DataFrame:
     )
     visits = F.array(F.struct(*(sent[name] for name in _SENT_VISIT.names)).cast(RAW_VISIT))
     parsed = texts.withColumn("sent", parse_object(F.col("line_text"), schema))
-    return parsed.withColumns({"user_id": sent["userId"], "place_interaction_details": visits, "outcome": outcome}).drop("sent")
+    document = {"user_id": sent["userId"], "place_interaction_details": visits, "outcome": outcome}
+    return parsed.withColumns(document).drop("sent")

@@ -111,7 +111,8 @@ def scheduled_load_cycle(spark: SparkSession, snapshot: str) -> DataFrame:
     first_run = run_load_cycle(spark, bucket, warehouse.location, TRIAL_LOAD_TIME)
     after = table_sizes(warehouse)
     run_load_cycle(spark, bucket, warehouse.location, TRIAL_LOAD_TIME + timedelta(hours=2))
-    changes = ((name, before[name], *first_run[name], after[name], rows) for name, rows in table_sizes(warehouse).items())
+    at_last = table_sizes(warehouse)
+    changes = ((name, before[name], *first_run[name], after[name], at_last[name]) for name in before)
     counts = dict.fromkeys(["rows_before", "rows_removed", "rows_added", "rows_after", "rows_after_rerun"], BIGINT)
     return job_summary(spark, changes, struct_of(table_name=STRING, **counts))
 

@@ -74,7 +74,9 @@ def _erase_mentions(column: str, lead: str, table: Table, users: DataFrame) -> N
     digest = F.sha2(column, 256).alias("_digest")
     named = F.explode(F.array_distinct(F.regexp_extract_all(column, F.lit(f'(?={lead}([^"]*)")'))))
     suspects = join_lookup(
-        table.read().withColumn("_named", named), users.withColumn("_named", F.substring_index("user_id", '"', 1)), "_named"
+        table.read().withColumn("_named", named),
+        users.withColumn("_named", F.substring_index("user_id", '"', 1)),
+        "_named",
     )
     literal_id = F.regexp_replace("user_id", r"\p{Punct}", r"\\$0")
     mentions = suspects.where(F.regexp_like(column, F.concat(F.lit(lead), literal_id, F.lit('"'))))

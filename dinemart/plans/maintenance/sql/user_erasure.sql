@@ -11,4 +11,6 @@ SELECT 'fct_visits' AS table_name, visit_year, visit_month, visit_day, count(*)
     round(sum(bill) FILTER (erased.user_id IS NULL), 2) AS sales_after, count(erased.user_id) > 0 AS files_changed
 FROM {{billed_visits}} LEFT JOIN erased USING (user_id)
 GROUP BY ALL
-UNION ALL SELECT table_name, NULL, NULL, NULL, count(stays), count(*) FILTER (stays), NULL, NULL FROM others GROUP BY ALL
+UNION ALL SELECT table_name, NULL, NULL, NULL, count(stays), count(*) FILTER (stays), NULL, NULL
+FROM others
+GROUP BY ALL

@@ -102,9 +102,13 @@ def _list_table(name: str, source_list: str, **columns: DataType) -> ListTableSp
     return ListTableSpec(name, struct_of(**columns), grouped_by=next(iter(columns)), source_list=source_list)
 
 
-USER_PAYMENT_METHODS = _list_table("user_payment_methods", "user_payment_methods", user_id=STRING, payment_method=STRING)
+USER_PAYMENT_METHODS = _list_table(
+    "user_payment_methods", "user_payment_methods", user_id=STRING, payment_method=STRING
+)
 USER_CUISINES = _list_table("user_cuisines", "fav_cuisine", user_id=STRING, cuisine=STRING)
-PLACE_PAYMENT_METHODS = _list_table("place_payment_methods", "accepted_payments", place_id=BIGINT, payment_method=STRING)
+PLACE_PAYMENT_METHODS = _list_table(
+    "place_payment_methods", "accepted_payments", place_id=BIGINT, payment_method=STRING
+)
 PLACE_CUISINES = _list_table("place_cuisines", "served_cuisines", place_id=BIGINT, cuisine=STRING)
 PLACE_PARKING = _list_table("place_parking", "parking_type", place_id=BIGINT, parking_type=STRING)
 VISITS = TableSpec(

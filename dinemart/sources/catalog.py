@@ -64,7 +64,8 @@ def register_tables(spark: SparkSession, location: str, database: str) -> None:
         spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", values)
         partitioning = f"PARTITIONED BY ({', '.join(spec.partition_by)})"
         layout = partitioning if spec.partition_by else "OPTIONS (recursiveFileLookup 'true')"
-        spark.sql(f"CREATE TABLE IDENTIFIER(:name) ({spec.schema.toDDL()}) USING PARQUET {layout} LOCATION :path", values)
+        columns = spec.schema.toDDL()
+        spark.sql(f"CREATE TABLE IDENTIFIER(:name) ({columns}) USING PARQUET {layout} LOCATION :path", values)
         _refresh(spark, name, spec, None)
 
 

@@ -40,7 +40,8 @@ class StoragePath:
 
     def names(self) -> list[str]:
         """The names in this folder, hidden ones included; none if it is missing."""
-        return [entry.getPath().getName() for entry in self._file_system.listStatus(self._path)] if self.exists() else []
+        entries = self._file_system.listStatus(self._path) if self.exists() else ()
+        return [entry.getPath().getName() for entry in entries]
 
     def walk(self) -> Iterator[tuple[str, bool]]:
         """The relative path of everything beneath this folder, hidden or not, and whether it is a folder."""

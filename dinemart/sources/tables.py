@@ -110,8 +110,8 @@ class Table:
 
     def leftovers(self) -> list[str]:
         """The folders in which jobs that were killed have left copies of rows. No read sees them."""
-        folders = [self.staging, *(self.folder / name for name in self.folder.names() if name.startswith(_SPARK_STAGING))]
-        return [str(folder) for folder in folders if folder.exists()]
+        of_spark = (self.folder / name for name in self.folder.names() if name.startswith(_SPARK_STAGING))
+        return [str(folder) for folder in (self.staging, *of_spark) if folder.exists()]
 
     def create(self, rows: DataFrame | None = None) -> None:
         """Make the table hold exactly ``rows``, or no row at all. They must not be read from it."""

@@ -131,7 +131,7 @@ def _start_merges(
     warehouse = Warehouse(visits.sparkSession, location)
     stamp = warehouse.ensure_table(spec).read().select("_batch_id").first()
     if stamp and stamp[0].rpartition("-")[0] != stream_id(warehouse, spec.name):
-        raise RuntimeError(f"{spec.name} was written by a stream whose progress is gone; restore that, or drop the table")
+        raise RuntimeError(f"{spec.name} is from a stream whose progress is gone; restore that, or drop the table")
 
     def write_batch(batch: DataFrame, batch_id: str) -> None:
         table = warehouse.table(spec)

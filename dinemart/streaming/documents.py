@@ -72,7 +72,8 @@ def start_visit_appends(
 
 def ledger_of(spec: TableSpec) -> TableSpec:
     """The table that remembers which delivery and document each streamed row of ``spec`` came from."""
-    return TableSpec(f"{spec.name}_ledger", StructType(spec.schema.fields + _LINEAGE.fields), grouped_by=spec.grouped_by)
+    schema = StructType(spec.schema.fields + _LINEAGE.fields)
+    return TableSpec(f"{spec.name}_ledger", schema, grouped_by=spec.grouped_by)
 
 
 def upsert_latest(warehouse: Warehouse, spec: TableSpec, delivered: DataFrame) -> None:

@@ -147,7 +147,8 @@ def _shared_bills() -> list[dict]:
 def _quarantine(draw: _Draw, users: list[dict], places: list[dict]) -> dict[str, list]:
     """Entries of each kind, each with up to three corrections, some of them sent at the same time."""
     lines = [_as_sent(USER_FEED, landed) for landed in users]
-    visits = [{"userId": line["userId"], **(one or {})} for line in lines for one in line["placeInteractionDetails"] or []]
+    elements = ((line["userId"], one) for line in lines for one in line["placeInteractionDetails"] or [])
+    visits = [{"userId": user_id, **(one or {})} for user_id, one in elements]
     sent = {"user": lines, "place": [_as_sent(PLACE_FEED, landed) for landed in places], "visit": visits}
     broken = [*BROKEN_LINES, '{"userId":"{"userId"  : "U2"', '"userId":"U"7"', '"userId":"U"', '"userId":"U2']
     texts = {kind: [*(json.dumps(one, ensure_ascii=False) for one in sent[kind]), *broken] for kind in sent}

@@ -80,7 +80,8 @@ def test_a_cycle_reads_folders_that_spark_takes_for_hidden(spark, warehouse, tmp
 def test_documents_without_an_id_are_quarantined_once(spark, snapshot, warehouse):
     landing = snapshot(user_details=[document(1, budget="Tight")], place_details=[document(2, place_id="P-9")])
     for _ in range(2):
-        load_documents(*(read_table(spark, landing, spec) for spec in (USER_DETAILS, PLACE_DETAILS)), warehouse.location)
+        users, places = (read_table(spark, landing, spec) for spec in (USER_DETAILS, PLACE_DETAILS))
+        load_documents(users, places, warehouse.location)
     rejected = warehouse.read(QUARANTINE).selectExpr("kind", "origin", "reason", "record RLIKE 'Tight|P-9'")
     assert_same_rows(rejected, [("users_documents", "1", "bad_key", True), ("places_documents", "2", "bad_key", True)])
     assert set(table_sizes(warehouse).values()) == {0}
@@ -98,7 +99,8 @@ def test_one_user_replaces_one_file_of_each_table(spark, small, tmp_path):
 
 def test_a_load_finds_a_misfiled_visit_without_opening_unrelated_days(spark, snapshot, warehouse, tmp_path):
     def load(day):
-        write_lines(tmp_path / "feed.json", {"userId": "U1", "placeInteractionDetails": [{"placeID": 7, "visitDate": day}]})
+        user = {"userId": "U1", "placeInteractionDetails": [{"placeID": 7, "visitDate": day}]}
+        write_lines(tmp_path / "feed.json", user)
         return load_user_feed(spark, str(tmp_path / "feed.json"), warehouse.location)["fct_visits"].rows_added
 
     assert load("2020-04-04") == 1

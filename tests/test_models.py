@@ -203,4 +203,5 @@ def test_a_twin_of_a_users_second_profile_is_found(spark, snapshot):
 
     strangers = [profile(f"U{number}", number, weight=70) for number in range(200)]
     location = snapshot(user_profiles=[*strangers, profile("U1", 500), profile("twin", 500, budget="other")])
-    assert {row[:3] for row in duplicate_user_matching(spark, location).collect()} == {("U1", "U1", 2), ("twin", "U1", 2)}
+    found = duplicate_user_matching(spark, location).drop("match_probability")
+    assert_same_rows(found, [("U1", "U1", 2), ("twin", "U1", 2)])

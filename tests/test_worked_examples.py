@@ -35,7 +35,7 @@ def tables(tmp_path_factory):
             (6, "unknown"),
             (6, None),
         ],
-        user_cuisines=[("A", "noodle bar"), ("B", "noodle_bar"), ("B", "noodle_bar"), ("C", "?"), ("C", ""), ("D", None)],
+        user_cuisines=[("A", "noodle bar"), *[("B", "noodle_bar")] * 2, ("C", "?"), ("C", ""), ("D", None)],
         user_details=[
             document(1, 0, user_id="B", place_interaction_details=[stored, noon, noon, undated]),
             document(2, 0, place_interaction_details=[noon]),
@@ -86,7 +86,9 @@ EXPECTED = {
         *(("places", slot, 1, "ok") for slot in SLOTS),
         *(("users", *row) for row in zip(SLOTS, (2, 0, 1, 0), ("ok", "missed", "ok", "missed"))),
     ],
-    "same_day_return_visits": [("B", 2, date(2020, 5, 12), datetime(2020, 5, 12, 12), datetime(2020, 5, 12, 19), 1, 7.5)],
+    "same_day_return_visits": [
+        ("B", 2, date(2020, 5, 12), datetime(2020, 5, 12, 12), datetime(2020, 5, 12, 19), 1, 7.5)
+    ],
     "place_attribute_history": [
         ("place_cuisines", 1, "tapas", SLOTS[0], SLOTS[2]),
         ("place_cuisines", 1, "grill", SLOTS[2], None),
