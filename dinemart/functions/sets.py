@@ -1,12 +1,32 @@
-"""Telling equal sets from different ones without gathering their members."""
+"""Comparing sets by summaries of a fixed size, without gathering their members."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+SKETCH_WORDS = 4
+
 
 def set_fingerprint(member: Column) -> Column:
     """Aggregate: a 128-bit hash of the group's non-null members, which must be distinct; null without any."""
     halves = (F.bit_xor(F.when(member.isNotNull(), F.xxhash64(F.lit(seed), member))) for seed in (1, 2))
     return F.when(F.count(member) > 0, F.array(*halves))
+
+
+def set_sketch(member: Column) -> Column:
+    """Aggregate: the ``size`` of a group of distinct members, and 256 ``bits`` of which each member flips one."""
+    lot = F.xxhash64(member)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(lot, 58).cast("int"))
+    words = (F.bit_xor(F.when(F.pmod(lot, SKETCH_WORDS) == word, bit).otherwise(0)) for word in range(SKETCH_WORDS))
+    return F.struct(F.count("*").alias("size"), F.array(*words).alias("bits"))
+
+
+def most_shared(left: Column, right: Column) -> Column:
+    """The most members that two sets can share, by their sketches (Sandes, Teodoro and Melo, 2020).
+
+    Every differing bit proves a member that only one of them has. So this is never too low, and it is close
+    for sets that differ in up to a few dozen members.
+    """
+    differing = sum(F.bit_count(left["bits"][word].bitwiseXOR(right["bits"][word])) for word in range(SKETCH_WORDS))
+    return F.least(left["size"], right["size"], F.shiftright(left["size"] + right["size"] - differing, 1))

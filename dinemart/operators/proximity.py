@@ -1,10 +1,11 @@
-"""Counting what lies within a distance of each point, without listing the pairs in a crowded spot."""
+"""Finding what lies within a distance of each point, without listing the pairs in a crowded spot."""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterable
 from itertools import product
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,64 +14,66 @@ from dinemart.functions.geo import EARTH_RADIUS_KM, cartesian_km, distance_km
 from dinemart.operators.joins import join_lookup, union_all
 from dinemart.session import materialise
 
+# A cell with more points than this is a crowd. What lies within reach does not depend on it.
 SMALL_CELL = 256
 
 _AXES = ("x", "y", "z")
-_POINT = ("label", "latitude", "longitude")
 # Cells are halved down to a few centimetres; their bounds are trusted only beyond rounding error.
 _FINEST_LEVEL = 16
 _MARGIN = 1e-7
 
 
-def weight_nearby(probes: DataFrame, targets: DataFrame, radius_km: float, small_cell: int = SMALL_CELL) -> DataFrame:
-    """For each probe, the ``weight`` of the targets with its label within ``radius_km`` of it.
+class Surroundings(NamedTuple):
+    """All that lies within reach of each point, itself included. Each neighbour is named once, in one of two ways.
 
-    Both frames have ``label``, ``latitude`` and ``longitude``, and the targets a ``weight``. The result
-    has one row per distinct probe that reaches any target.
+    ``pairs`` holds a point ``a`` and a neighbour ``b``. ``crowds`` holds a ``point`` and a ``crowd`` that it
+    reaches as a whole, and ``members`` holds each ``point`` that is part of a ``crowd``.
+    """
+
+    pairs: DataFrame
+    crowds: DataFrame
+    members: DataFrame
+
+
+def surroundings(points: DataFrame, radius_km: float, small_cell: int = SMALL_CELL) -> Surroundings:
+    """What lies within ``radius_km`` of each row's ``latitude`` and ``longitude``. Rows are returned as structs.
 
-    Targets are summed in a grid of cubes. A probe takes a cube that lies wholly within reach as one
-    sum and ignores one that lies wholly outside. Only a cube on the rim is opened: into its targets
-    if they are few, and else into its eight halves. Equal points are merged beforehand.
+    The points are filed in a grid of cubes. A cube with few of them is measured point by point. A crowded one is
+    taken whole if it lies wholly within reach, and only on the rim is it opened into its eight halves.
     """
-    targets = materialise(_placed(targets.groupBy(*_POINT).agg(F.sum("weight").alias("weight"))))
+    axes = cartesian_km(F.col("latitude"), F.col("longitude"))
+    placed = materialise(points.select(F.struct("*").alias("point"), *(axes[axis].alias(axis) for axis in _AXES)))
     reach, side = _chord(radius_km), _first_side(radius_km)
-    frontier = _placed(probes.select(*_POINT).distinct()).withColumn("cell", _cells_in_reach(side))
+    frontier = placed.withColumn("cell", _cells_in_reach(side))
 
-    found = []
+    levels = []
     for level in range(_FINEST_LEVEL + 1):
-        located = targets.withColumn("cell", _own_cell(side))
+        located = placed.withColumn("cell", _own_cell(side))
         action = (
-            F.when(_farthest() <= reach * (1 - _MARGIN), "take")
-            .when((F.col("points") <= small_cell) | F.lit(level == _FINEST_LEVEL), "open")
-            .otherwise("halve")
+            F.when(F.col("points") <= small_cell, "measure")
+            .when(_farthest() <= reach * (1 - _MARGIN), "take")
+            .otherwise("measure" if level == _FINEST_LEVEL else "halve")
         )
         reached = materialise(
-            join_lookup(frontier, _cell_summaries(located), ["label", "cell"])
+            join_lookup(frontier, _cell_summaries(located), "cell")
             .where(_nearest() <= reach * (1 + _MARGIN))
-            .select(*frontier.columns, "weight", action.alias("action"))
+            .select(*frontier.columns, action.alias("action"))
+        )
+        crowd = F.struct(F.lit(level).alias("level"), "cell").alias("crowd")
+        levels.append(
+            Surroundings(
+                pairs=_measured(reached.where(F.col("action") == "measure"), located, radius_km),
+                crowds=reached.where(F.col("action") == "take").select("point", crowd),
+                members=located.select("point", crowd),
+            )
         )
-        found.append(reached.where(F.col("action") == "take").select(*_POINT, "weight"))
-        found.append(_measure_one_by_one(reached.where(F.col("action") == "open"), located, radius_km))
 
-        crowded = reached.where(F.col("action") == "halve").select(*frontier.columns)
-        if crowded.isEmpty():
+        on_the_rim = reached.where(F.col("action") == "halve").select(*frontier.columns)
+        if on_the_rim.isEmpty():
             break
-        frontier = crowded.withColumn("cell", _eight_cells({a: 2 * F.col("cell")[a] for a in _AXES}))
+        frontier = on_the_rim.withColumn("cell", _eight_cells({a: 2 * F.col("cell")[a] for a in _AXES}))
         side /= 2
-    return union_all(found).groupBy(*_POINT).agg(F.sum("weight").alias("weight"))
-
-
-def nearby_pairs(many: DataFrame, few: DataFrame, radius_km: float) -> DataFrame:
-    """Each row ``a`` of ``many`` with each row ``b`` of ``few`` that lies within ``radius_km`` of it."""
-    side = _first_side(radius_km)
-    left = _placed(many).select(_own_cell(side).alias("cell"), F.struct(*many.columns).alias("a"))
-    right = _placed(few).select(_cells_in_reach(side).alias("cell"), F.struct(*few.columns).alias("b"))
-    distance = distance_km(*(F.col(row)[name] for row in "ab" for name in ("latitude", "longitude")))
-    return join_lookup(left, right, "cell").where(distance <= radius_km).select("a", "b")
-
-
-def _placed(points: DataFrame) -> DataFrame:
-    return points.withColumns(cartesian_km(F.col("latitude"), F.col("longitude")))
+    return Surroundings(*map(union_all, zip(*levels, strict=True)))
 
 
 def _chord(arc_km: float) -> float:
@@ -99,9 +102,8 @@ def _eight_cells(corner: dict[str, Column]) -> Column:
 
 
 def _cell_summaries(located: DataFrame) -> DataFrame:
-    return located.groupBy("label", "cell").agg(
+    return located.groupBy("cell").agg(
         F.count("*").alias("points"),
-        F.sum("weight").alias("weight"),
         *(F.min(axis).alias(f"min_{axis}") for axis in _AXES),
         *(F.max(axis).alias(f"max_{axis}") for axis in _AXES),
     )
@@ -120,10 +122,7 @@ def _length(components: Iterable[Column]) -> Column:
     return F.sqrt(sum(component * component for component in components))
 
 
-def _measure_one_by_one(probes: DataFrame, located: DataFrame, radius_km: float) -> DataFrame:
-    others = located.select(
-        "label", "cell", "weight", F.col("latitude").alias("other_lat"), F.col("longitude").alias("other_lon")
-    )
-    distance = distance_km(F.col("latitude"), F.col("longitude"), F.col("other_lat"), F.col("other_lon"))
-    pairs = join_lookup(probes.select(*_POINT, "cell"), others, ["label", "cell"])
-    return pairs.where(distance <= radius_km).select(*_POINT, "weight")
+def _measured(probes: DataFrame, located: DataFrame, radius_km: float) -> DataFrame:
+    left, right = probes.select(F.col("point").alias("a"), "cell"), located.select(F.col("point").alias("b"), "cell")
+    distance = distance_km(*(F.col(row)[name] for row in "ab" for name in ("latitude", "longitude")))
+    return join_lookup(left, right, "cell").where(distance <= radius_km).select("a", "b")

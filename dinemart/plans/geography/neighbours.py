@@ -2,34 +2,33 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dinemart.operators.joins import join_lookup, union_all
-from dinemart.operators.proximity import nearby_pairs, weight_nearby
+from dinemart.operators.joins import join_lookup
+from dinemart.operators.overlaps import weight_overlapping
+from dinemart.operators.proximity import SMALL_CELL, Surroundings, surroundings
 from dinemart.plans.views import homes, value_sets
 from dinemart.schemas import USER_CUISINES
-from dinemart.session import checkpoint
+from dinemart.session import materialise
 
 RADIUS_KM = 1.0
 
-# A list of up to this many favourites is counted through its subsets, which double with each one.
-SHORT_LIST = 6
-
 # Users with the same home and the same favourites have the same counts, and are counted together.
 _KIND = ("latitude", "longitude", "favourites")
 
 
-def nearby_cuisine_fans(spark: SparkSession, location: str, radius_km: float = RADIUS_KM) -> DataFrame:
+def nearby_cuisine_fans(
+    spark: SparkSession, location: str, radius_km: float = RADIUS_KM, small_cell: int = SMALL_CELL
+) -> DataFrame:
     """For each user with a home, the neighbours within a kilometre, and those who share a favourite."""
-    residents = (
+    residents = materialise(
         homes(spark, location)
         .join(value_sets(spark, location, USER_CUISINES, "favourites"), "user_id", "left")
         .withColumn("favourites", F.coalesce("favourites", F.array()))
     )
-    residents = checkpoint(residents)
-    kinds = residents.groupBy(*_KIND).agg(F.count("*").alias("weight"))
-    found = union_all([_count_by_subsets(kinds, radius_km), _count_long_lists(kinds, radius_km)])
+    around = surroundings(residents.groupBy(*_KIND).agg(F.count("*").alias("weight")), radius_km, small_cell)
+    found = _counted_singly(around).unionByName(_counted_in_crowds(around))
     counts = found.groupBy(*_KIND).agg(F.sum("everyone").alias("everyone"), F.sum("fans").alias("fans"))
     # Each user has found themselves, too.
     return join_lookup(residents, counts, _KIND).select(
@@ -39,44 +38,16 @@ def nearby_cuisine_fans(spark: SparkSession, location: str, radius_km: float = R
     )
 
 
-def _count_by_subsets(kinds: DataFrame, radius_km: float) -> DataFrame:
-    """Count ``everyone`` nearby, and the ``fans`` among short lists, without pairing any two users.
-
-    By inclusion and exclusion, the neighbours who like any of my favourites are those who like one
-    of them, minus those who like two, plus those who like three, and so on. Everyone likes the empty set.
-    """
-    counted = F.when(_is_short("favourites"), F.col("favourites")).otherwise(F.array())
-    subsets = kinds.withColumn("label", F.explode(_subsets(counted)))
-    nearby = weight_nearby(subsets, subsets, radius_km)
-    size, weight = F.size("label"), F.col("weight")
-    return join_lookup(subsets.drop("weight"), nearby, ["label", "latitude", "longitude"]).select(
-        *_KIND,
-        F.when(size == 0, weight).alias("everyone"),
-        F.when(size % 2 == 1, weight).when(size > 0, -weight).alias("fans"),
-    )
-
-
-def _count_long_lists(kinds: DataFrame, radius_km: float) -> DataFrame:
-    """Count the ``fans`` that subsets miss, by holding each long list against the lists around it."""
-    pairs = nearby_pairs(kinds, kinds.where(~_is_short("favourites")), radius_km)
-    alike = pairs.where(F.arrays_overlap("a.favourites", "b.favourites"))
-
-    def credit(to: str, of: str) -> Column:
-        return F.struct(*(F.col(to)[name].alias(name) for name in _KIND), F.col(of)["weight"].alias("fans"))
+def _counted_singly(around: Surroundings) -> DataFrame:
+    weight = F.col("b.weight")
+    fans = F.when(F.arrays_overlap("a.favourites", "b.favourites"), weight)
+    return around.pairs.select(*(f"a.{name}" for name in _KIND), weight.alias("everyone"), fans.alias("fans"))
 
-    # Two long lists meet twice, once from each side.
-    credits = F.array_compact(F.array(credit("b", of="a"), F.when(_is_short("a.favourites"), credit("a", of="b"))))
-    return alike.select(F.inline(credits))
 
-
-def _is_short(favourites: str) -> Column:
-    return F.size(favourites) <= SHORT_LIST
-
-
-def _subsets(values: Column) -> Column:
-    """All subsets of a list, each in the list's order."""
-
-    def with_and_without(subsets: Column, value: Column) -> Column:
-        return F.concat(subsets, F.transform(subsets, lambda subset: F.array_append(subset, value)))
-
-    return F.aggregate(values, F.array(F.array()).cast("array<array<string>>"), with_and_without)
+def _counted_in_crowds(around: Surroundings) -> DataFrame:
+    questions, members = (
+        rows.select("crowd", "point.*").withColumn("values", F.col("favourites"))
+        for rows in (around.crowds, around.members)
+    )
+    answered = join_lookup(questions, weight_overlapping(questions, members), ["crowd", "values"])
+    return answered.select(*_KIND, "everyone", F.col("overlapping").alias("fans"))

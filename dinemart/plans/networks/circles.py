@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dinemart.functions.sets import set_fingerprint
+from dinemart.functions.sets import most_shared, set_fingerprint, set_sketch
 from dinemart.functions.times import whole_seconds
 from dinemart.operators.components import connected_components
 from dinemart.operators.joins import join_lookup, union_all, with_group_size
@@ -114,27 +114,30 @@ def likely_troupe_pairs(seats: DataFrame, few_crowds: int) -> DataFrame:
 
     Without its most crowded date, each still shares two crowds with the other, so troupes meet on pairs of
     crowds and one chance crowd pairs nobody. A regular has too many pairs, and meets the others on single
-    crowds instead, for which each can leave out its two most crowded dates.
+    crowds instead, for which each can leave out its two most crowded dates. Either way, the join discards the
+    troupes whose sketches show that they share under three crowds.
     """
     dates = seats.groupBy("troupe", "bill.visit_date").agg(F.max("bill").alias("limit"))
     ranked = top_per_group(dates, ["troupe"], [F.desc("limit")], MIN_DATES_TOGETHER, "rank")
     limits = ranked.groupBy("troupe").agg(F.sort_array(F.collect_list("limit")).alias("limits"))
     limits = limits.where(_are_enough("limits"))
+    sketched = limits.join(seats.groupBy("troupe").agg(set_sketch(F.col("bill")).alias("sketch")), "troupe")
     bill, is_regular = F.col("bill"), F.col("troupe.bills") > few_crowds
-    kept = materialise(join_lookup(seats, limits, "troupe").where(bill <= F.col("limits")[1]))
+    kept = materialise(join_lookup(seats, sketched, "troupe").where(bill <= F.col("limits")[1]))
+    hopeful = most_shared(F.col("a.sketch"), F.col("b.sketch")) >= MIN_DATES_TOGETHER
 
     signatures = (
         kept.where(~is_regular)
-        .groupBy("troupe")
+        .groupBy("troupe", "sketch")
         .agg(F.sort_array(F.collect_list(bill)).alias("bills"))
-        .select("troupe", F.inline(element_pairs(F.col("bills"))))
+        .select("troupe", "sketch", F.inline(element_pairs(F.col("bills"))))
         .where(F.col("a.visit_date") != F.col("b.visit_date"))
-        .select("troupe", F.xxhash64("a", "b").alias("signature"))
+        .select("troupe", "sketch", F.xxhash64("a", "b").alias("signature"))
     )
-    on_pairs = pairs_within(signatures, ["signature"], "troupe").select("a.troupe", "b.troupe")
+    on_pairs = pairs_within(signatures, ["signature"], "troupe").where(hopeful).select("a.troupe", "b.troupe")
     regulars_first = F.struct((~is_regular).alias("occasional"), "troupe").alias("turn")
-    singles = kept.where(bill <= F.col("limits")[0]).select("troupe", "bill", regulars_first)
-    on_singles = pairs_within(singles, ["bill"], "turn", leads=is_regular).select(
+    singles = kept.where(bill <= F.col("limits")[0]).select("troupe", "sketch", "bill", regulars_first)
+    on_singles = pairs_within(singles, ["bill"], "turn", leads=is_regular).where(hopeful).select(
         F.least("a.troupe", "b.troupe"), F.greatest("a.troupe", "b.troupe")
     )
     return on_pairs.union(on_singles).union(limits.select("troupe", "troupe")).toDF("low", "high")

@@ -2,7 +2,7 @@
 
 An ordinary guest links the few places they have been to. A roamer would link nearly all places with
 each other, so roamers never pair places. Places with exactly the same roamers form a circuit, and
-roamers are counted once per pair of circuits, however many places these hold.
+roamers are counted once per promising pair of circuits, however many places these hold.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from dinemart.functions.sets import set_fingerprint
 from dinemart.operators.joins import join_lookup, union_all
 from dinemart.operators.pairs import both_ways, pairs_within
 from dinemart.operators.ranking import top_per_group
+from dinemart.plans.networks.circuits import shared_roamers
 from dinemart.plans.views import guests_of_places
 from dinemart.session import materialise
 
@@ -38,7 +39,8 @@ def similar_places(spark: SparkSession, location: str, roamer_places: int = ROAM
     if roamers.isEmpty():
         return _best_partners(_scored(both_ways(overlaps)))
 
-    circuits = materialise(_shared_roamers(marked.where("roams"), places))
+    overlaps = materialise(overlaps)
+    circuits = materialise(shared_roamers(marked.where("roams"), places, overlaps, PARTNERS, MIN_SHARED_GUESTS))
     found = (both_ways(_with_roamers_added(overlaps, circuits)), _linked_by_roamers(places, circuits))
     # A pair that is found both ways is understated by the roamers alone, so the higher figures hold.
     return _best_partners(
@@ -59,15 +61,6 @@ def _places(marked: DataFrame) -> DataFrame:
     return join_lookup(places, circuits, "roamers", "left").drop("roamers")
 
 
-def _shared_roamers(roamed: DataFrame, places: DataFrame) -> DataFrame:
-    """The number of ``roamers`` that each ``circuit`` shares with each ``other`` one, and with itself."""
-    names = places.where(F.col("place_id") == F.col("circuit"))
-    stops = join_lookup(roamed, names, "place_id").select("user_id", "circuit")
-    pairs = pairs_within(stops, ["user_id"], "circuit").groupBy("a.circuit", F.col("b.circuit").alias("other")).count()
-    own = stops.groupBy("circuit").count().withColumn("other", F.col("circuit"))
-    return union_all([both_ways(pairs, "circuit", "other"), own]).withColumnRenamed("count", "roamers")
-
-
 def _with_roamers_added(overlaps: DataFrame, circuits: DataFrame) -> DataFrame:
     keyed = overlaps.withColumns({"circuit": F.col("a.circuit"), "other": F.col("b.circuit")})
     shared = F.col("shared") + or_zero("roamers")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dinemart.functions.sets import most_shared, set_sketch
 from dinemart.operators.joins import join_lookup, with_group_size
 from dinemart.operators.pairs import element_pairs, pairs_within
 from dinemart.operators.ranking import with_running_totals
@@ -59,7 +60,8 @@ def candidate_pairs(lists: DataFrame) -> DataFrame:
     Similar users share two thirds of the smaller list and half of the larger. So their first ``classes + 1``
     shared places come early in both, and two of those fall in one class. Busy places come late and pair
     nobody, and one chance place in common is not enough. The smaller list sets the number of classes, which
-    grows with it, so a list of any length has only a few signatures per place.
+    grows with it, so a list of any length has only a few signatures per place. Users who share one by chance
+    are told apart by their lists' sketches within the join, so their pair is never shuffled.
     """
     size, position, classes = F.col("size"), F.col("position"), F.col("classes")
     own = F.pow(2, F.length(F.bin(F.floor(size / PLACES_PER_CLASS))) - 1).cast("long")
@@ -69,16 +71,20 @@ def candidate_pairs(lists: DataFrame) -> DataFrame:
         .groupBy("user_id", "size", "classes", F.pmod(F.xxhash64("place_id"), classes))
         .agg(F.sort_array(F.collect_list(F.struct("position", "place_id"))).alias("places"))
     )
+    sketches = lists.groupBy("user_id").agg(set_sketch(F.col("place_id")).alias("sketch"))
+    sketched = join_lookup(prefixes, sketches, "user_id")
     signatures = materialise(
-        prefixes.withColumn("pair", F.explode(element_pairs(F.col("places")))).select(
+        sketched.withColumn("pair", F.explode(element_pairs(F.col("places")))).select(
             F.xxhash64("classes", "pair.a.place_id", "pair.b.place_id").alias("signature"),
             F.struct("size", "user_id").alias("user"),
             (size - F.col("pair.b.position") + classes + 1).alias("most"),
             (classes == own).alias("sets_classes"),
+            "sketch",
         )
     )
     can_be_smaller = F.col("sets_classes") & (3 * F.col("most") >= 2 * F.col("user.size"))
     meetings = pairs_within(signatures, ["signature"], "user", leads=can_be_smaller)
     sizes = F.col("a.user.size") + F.col("b.user.size")
-    hopeful = meetings.where(3 * F.least("a.most", "b.most", "a.user.size") >= sizes)
+    most = F.least("a.most", "b.most", most_shared(F.col("a.sketch"), F.col("b.sketch")))
+    hopeful = meetings.where(3 * most >= sizes)
     return hopeful.select("a.user.user_id", "b.user.user_id", sizes).toDF(*_PAIR).distinct()

@@ -7,8 +7,9 @@ from random import Random
 import numpy as np
 import pytest
 
+from dinemart.operators import overlaps
 from dinemart.plans.geography.neighbours import nearby_cuisine_fans
-from dinemart.plans.networks import circles, similar_users
+from dinemart.plans.networks import circles, circuits, similar_users
 from dinemart.plans.networks.circles import dining_circles
 from dinemart.plans.networks.markets import place_communities
 from dinemart.plans.networks.similar_places import similar_places
@@ -104,13 +105,15 @@ def test_circles_are_exact_wherever_tables_end_and_crowds_begin(spark, snapshot,
     assert_matches_statement(dining_circles(spark, location, *limits), location, "dining_circles")
 
 
-def test_neighbours_with_short_and_long_lists_of_favourites(spark, snapshot):
+@pytest.mark.parametrize("small_cell", [4, 256])
+def test_neighbours_with_short_and_long_lists_of_favourites(spark, snapshot, small_cell):
     draw, users = Random(5), [f"U{number}" for number in range(60)]
     location = snapshot(
         user_profiles=[{"user_id": u, "latitude": draw.randrange(8) / 400, "longitude": 3.0} for u in users],
         user_cuisines=[(u, f"c{n}") for u in users for n in draw.sample(range(40), draw.choice([0, 1, 3, 6, 7, 15]))],
     )
-    assert_matches_statement(nearby_cuisine_fans(spark, location), location, "nearby_cuisine_fans")
+    fans = nearby_cuisine_fans(spark, location, small_cell=small_cell)
+    assert_matches_statement(fans, location, "nearby_cuisine_fans")
 
 
 def counted_results(monkeypatch, module, name):
@@ -130,7 +133,7 @@ def test_users_of_one_small_town_are_seldom_candidates(spark, snapshot, monkeypa
     draw, candidates = Random(1), counted_results(monkeypatch, similar_users, "candidate_pairs")
     location = snapshot(fct_visits=[visit(f"U{n}", place) for n in range(5000) for place in draw.sample(range(100), 8)])
     assert_matches_statement(approx_similar_users(spark, location), location, "approx_similar_users")
-    assert candidates[0] < 0.025 * 5000**2 / 2
+    assert candidates[0] < 1000
 
 
 def test_similar_users_with_lists_of_any_length_are_all_found(spark, snapshot):
@@ -145,4 +148,39 @@ def test_guests_who_share_one_midnight_are_not_paired(spark, snapshot, monkeypat
     nights = [datetime(2020, 1, 1) + timedelta(days) for days in range(180)]
     location = snapshot(fct_visits=[visit(f"U{n}", 7, night) for n in range(2000) for night in draw.sample(nights, 6)])
     assert_matches_statement(dining_circles(spark, location), location, "dining_circles")
-    assert candidates[0] < 25_000
+    assert candidates[0] < 6000
+
+
+def roamed_at_random(draw, roamers, places):
+    return [visit(f"R{n}", place) for n in range(roamers) for place in draw.sample(range(places), places // 2)]
+
+
+@pytest.mark.parametrize("places", [1200, 2400])
+def test_places_with_all_different_roamers_meet_only_their_likely_partners(spark, snapshot, monkeypatch, places):
+    meetings = counted_results(monkeypatch, circuits, "hopeful_meetings")
+    location = snapshot(fct_visits=roamed_at_random(Random(9), 20, places))
+    assert_matches_statement(similar_places(spark, location), location, "similar_places")
+    assert meetings[0] < 200 * places
+
+
+def test_bars_lose_no_partner_of_large_or_small_places_with_ordinary_guests(spark, snapshot):
+    draw = Random(10)
+    roamed = roamed_at_random(draw, 8, 300)
+    regulars = [visit(f"U{place}-{n}", place) for place in range(300) for n in range(draw.choice([0, 0, 1, 3, 30]))]
+    haunts = [draw.sample(range(310), 3) for _ in range(40)]
+    shared = [visit(f"S{n}-{m}", place) for n, haunt in enumerate(haunts) for m in range(n % 7) for place in haunt]
+    location = snapshot(fct_visits=[*roamed, *regulars, *shared])
+    assert_matches_statement(similar_places(spark, location, roamer_places=100), location, "similar_places")
+
+
+@pytest.mark.parametrize("homes", [1500, 3000])
+def test_long_lists_of_favourites_in_a_crowd_cost_in_proportion_to_it(spark, snapshot, monkeypatch, homes):
+    draw = Random(11)
+    subsets, pairs = (counted_results(monkeypatch, overlaps, name) for name in ("with_subsets", "with_other_lists"))
+    sizes = {f"U{n}": draw.randint(1, 3) if n % 10 else draw.randint(7, 8) for n in range(homes)}
+    location = snapshot(
+        user_profiles=[dict(user_id=u, latitude=draw.random() / 200, longitude=draw.random() / 200) for u in sizes],
+        user_cuisines=[(user, f"c{n}") for user, size in sizes.items() for n in draw.sample(range(40), size)],
+    )
+    assert_matches_statement(nearby_cuisine_fans(spark, location), location, "nearby_cuisine_fans")
+    assert 0 < max(subsets) < 25 * homes and not any(pairs)

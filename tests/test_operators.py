@@ -10,10 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from dinemart.functions.geo import EARTH_RADIUS_KM
+from dinemart.functions.sets import most_shared, set_sketch
 from dinemart.operators.components import connected_components
 from dinemart.operators.joins import join_lookup
+from dinemart.operators.overlaps import weight_overlapping
 from dinemart.operators.pairs import pairs_within
-from dinemart.operators.proximity import weight_nearby
+from dinemart.operators.proximity import surroundings
 from dinemart.operators.quantiles import exact_median, exact_percentile
 from dinemart.operators.ranking import top_per_group, with_running_totals
 from dinemart.operators.sequences import with_previous
@@ -76,7 +78,7 @@ def test_components_of_a_long_chain_and_a_hub(spark):
     assert_same_rows(connected_components(spark.createDataFrame(links, "a int, b int")), expected)
 
 
-def test_weight_nearby_in_crowds_at_the_date_line_and_the_pole(spark):
+def test_each_neighbour_is_named_once_in_crowds_at_the_date_line_and_the_pole(spark):
     draw = Random(3)
     points = [(draw.gauss(40, 0.006), (draw.gauss(0, 0.008) % 360) - 180) for _ in range(150)]
     points += [(90 - draw.uniform(0, 0.01), draw.uniform(-180, 180)) for _ in range(50)]
@@ -84,10 +86,37 @@ def test_weight_nearby_in_crowds_at_the_date_line_and_the_pole(spark):
     lat, lon = np.radians(points).T
     units = np.stack([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)], axis=1)
     km = 2 * EARTH_RADIUS_KM * np.arcsin(np.linalg.norm(units[:, None] - units, axis=2) / 2)
-    expected = {(0, *point, int(count)) for point, count in zip(points, (km <= 1).sum(axis=1))}
-    schema = "label int, latitude double, longitude double, weight int"
-    rows = spark.createDataFrame([(0, *point, 1) for point in points], schema)
-    assert_same_rows(weight_nearby(rows, rows, radius_km=1, small_cell=12), expected)
+    schema = "id int, latitude double, longitude double"
+    rows = spark.createDataFrame([(number, *point) for number, point in enumerate(points)], schema)
+    pairs, crowds, members = surroundings(rows, radius_km=1, small_cell=12)
+    through_crowds = crowds.toDF("a", "crowd").join(members.toDF("b", "crowd"), "crowd").drop("crowd")
+    assert not crowds.isEmpty()
+    found = pairs.union(through_crowds).select("a.id", F.col("b.id").alias("other"))
+    assert_same_rows(found, np.argwhere(km <= 1).tolist())
+
+
+def test_overlapping_weight_of_lists_of_any_length_in_large_and_small_crowds(spark):
+    draw, sizes = Random(6), [0, 1, 2, 5, 8, 11, 20]
+    crowds = [*[1] * 900, *[2] * 9, 3]
+    rows = [(c, sorted(map(str, draw.sample(range(40), draw.choice(sizes)))), draw.randint(1, 5)) for c in crowds]
+    expected = [
+        (c, own, sum(w for at, _, w in rows if at == c), sum(w for at, v, w in rows if at == c and {*own} & {*v}))
+        for c, own in {(crowd, tuple(values)) for crowd, values, _ in rows[200:]}
+    ]
+    schema = "crowd int, values array<string>, weight long"
+    questions, members = (spark.createDataFrame(part, schema) for part in (rows[200:], rows))
+    assert_same_rows(weight_overlapping(questions, members), expected)
+
+
+def test_sketches_never_understate_what_sets_share_and_are_close_for_small_ones(spark):
+    draw = Random(7)
+    sets = [set(draw.sample(range(2 * size), size)) for size in (1, 2, 5, 10, 100, 2000) for _ in range(6)]
+    members = spark.createDataFrame([(n, m) for n, chosen in enumerate(sets) for m in chosen], "id int, member int")
+    sketches = members.groupBy("id").agg(set_sketch(F.col("member")).alias("sketch")).withColumn("all", F.lit(0))
+    bound = most_shared(F.col("a.sketch"), F.col("b.sketch"))
+    for a, b, most in pairs_within(sketches, ["all"], "id").select("a.id", "b.id", bound).collect():
+        shared = len(sets[a] & sets[b])
+        assert shared <= most <= (shared + 3 if len(sets[b]) <= 10 else len(sets[a]))
 
 
 def test_null_keys_stay_and_repeats_count(spark):
