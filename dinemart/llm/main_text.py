@@ -15,7 +15,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from dinemart.llm.page_lines import HEADINGS, Element, Line, page_lines
+from dinemart.llm.page_lines import Element, Line, page_lines
+from dinemart.llm.page_roles import HEADINGS
 from dinemart.llm.workers import as_strings, map_texts
 
 SIGMA = 1.0
@@ -40,8 +41,8 @@ def extract_main_text(pages: DataFrame, sigma: float = SIGMA) -> DataFrame:
 
 
 def main_text(html: str, sigma: float = SIGMA) -> str:
-    """The main text of one page. Link text does not count towards a line's ratio."""
-    lines = page_lines(html)
+    """The main text of one page, sought in its main element if that has any. Link text adds nothing to a ratio."""
+    lines = _within_main(page_lines(html))
     chars = np.array([len(line.text) - line.link_chars for line in lines])
     if not chars.any():
         return ""
@@ -71,6 +72,20 @@ def cluster_threshold(values: np.ndarray) -> float:
     return ordered[between.argmax() + 1]
 
 
+def _within_main(lines: list[Line]) -> list[Line]:
+    """The lines of the main element, of articles, and a headline that main lacks; all if main has no running text."""
+    inside = [number for number, line in enumerate(lines) if line.text and line.block.in_main]
+    if all(lines[number].block.tag in HEADINGS for number in inside):
+        return lines
+    before = inside[0] - 1
+    is_headline = before >= 0 and lines[before].block.tag == "h1" and lines[inside[0]].block.tag not in HEADINGS
+    return [
+        line
+        for number, line in enumerate(lines)
+        if line.block.in_main or line.block.article or (is_headline and number == before)
+    ]
+
+
 def _region(lines: Sequence[Line], content: np.ndarray) -> list[Line]:
     """The lines of the element that holds the most ``content``, and of its like where a story comes in parts."""
     holders = [line.block.article or line.block.group for line in lines]
@@ -79,24 +94,36 @@ def _region(lines: Sequence[Line], content: np.ndarray) -> list[Line]:
         weights[holder] += chars
     titled = {holder for holder, line in zip(holders, lines) if line.block.tag == "h1" and line.text}
     told = {holder for holder, line in zip(holders, lines) if line.block.tag not in HEADINGS and line.text}
-    main = _story_holder(weights, titled & told)
+    teasing = {holder for holder, line in zip(holders, lines) if line.block.tag in HEADINGS and line.link_chars}
+    main = _story_holder(weights, titled & told, {holder for holder in told - teasing if holder.article})
     parts = {main}
     if not main.has_headline:
         shares_headline = main.parent in titled and main.parent.tag != "body"
         parts |= {holder for holder in (weights if shares_headline else +weights) if holder.path == main.path}
+        if shares_headline and _is_story_frame(main.parent):
+            parts.add(main.parent)
     own = [number for number, holder in enumerate(holders) if holder in parts and lines[number].text]
     first, last = own[0], own[-1]
-    if not main.has_headline:
+    if all(line.block.tag != "h1" for line in lines[first : last + 1]):
         while first and (not lines[first - 1].text or lines[first - 1].block.tag in HEADINGS):
             first -= 1
     return [line for line in lines[first : last + 1] if line.text]
 
 
-def _story_holder(weights: Counter[Element], stories: set[Element]) -> Element:
-    """The holder with the most content. One of the ``stories``, with a headline and text, needs only a fair share."""
+def _story_holder(weights: Counter[Element], headlined: set[Element], articles: set[Element]) -> Element:
+    """The holder with the most content. One with a headline and text, or the only article, needs just a fair share."""
     enough = _LEAST_STORY_SHARE * max(weights.values())
-    likely = [holder for holder in weights if holder in stories and (holder.article or weights[holder] >= enough)]
-    return max(likely or weights, key=weights.get)
+    likely = [holder for holder in weights if holder in headlined and (holder.story or weights[holder] >= enough)]
+    only_article = [holder for holder in articles if len(articles) == 1 and holder.chars >= enough]
+    return max(likely or only_article or weights, key=weights.get)
+
+
+def _is_story_frame(element: Element) -> bool:
+    """Whether an element around headline and body holds only the story: it says so, or lies inside the page."""
+    page = element
+    while page.parent:
+        page = page.parent
+    return element.story or page.lines.start < element.lines.start and element.lines.stop < page.lines.stop
 
 
 def _without_menus(lines: Sequence[Line]) -> Iterator[Line]:

@@ -5,12 +5,13 @@ A line is what a browser shows as one block, so minified and pretty-printed page
 
 from __future__ import annotations
 
-import re
 from collections import defaultdict
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
+from itertools import accumulate
 
-HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+from dinemart.llm import page_roles
+from dinemart.llm.page_roles import HEADINGS
 
 # Elements by what they do: hold running text, group such blocks, have no end tag, or hold nothing to be read.
 _TEXT_BLOCKS = HEADINGS | frozenset(
@@ -28,30 +29,21 @@ _UNREAD = frozenset(
 _ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
 _ENDED_BY |= {"tr": {"tr"}, "p": _BLOCKS - {"br"}}
 
-# The elements, and the words of a class, id or role, by which pages mark what surrounds their article.
-_FURNITURE_TAGS = frozenset("header footer nav aside menu form dialog".split())
-_FURNITURE_WORDS = frozenset(
-    "nav navbar navigation menu menubar breadcrumb breadcrumbs pagination toolbar topbar masthead banner "
-    "footer contentinfo copyright sidebar aside complementary widget related share sharing social "
-    "notice alert cookie cookies consent popup modal dialog newsletter subscribe signup "
-    "ad ads advert adverts advertisement advertising promo sponsor sponsored "
-    "comment comments reply replies discussion".split()
-)
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_STATE_CLASS = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
-_HIDING_STYLE = re.compile(r"display\s*:\s*none", re.IGNORECASE)
+_LINES_OF_A_FORM = 8
 
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """An element, the characters of text beneath it, and what it has in common with its ancestors."""
+    """An element, the characters and lines of text beneath it, and what it has in common with its ancestors."""
 
     tag: str
     parent: Element | None = None
     path: int = 0
     marked: bool = False
+    story: bool = False
     unread: bool = False
     in_link: bool = False
+    in_main: bool = False
     article: Element | None = None
     block: Element | None = None
     group: Element | None = None
@@ -59,6 +51,7 @@ class Element:
     chars: int = 0
     has_headline: bool = False
     furniture: bool = False
+    lines: range = range(0)
 
 
 @dataclass(slots=True)
@@ -133,25 +126,30 @@ class _LineReader(HTMLParser):
         root, *unclosed = self._stack
         if unclosed:
             self._close(unclosed[0])
+        root.lines = range(len(self.lines))
         for element in self._elements:
-            wraps_the_page = element.has_headline and 2 * element.chars > root.chars
-            element.furniture = element.parent.furniture or element.marked and not wraps_the_page
+            element.furniture = element.parent.furniture or element.marked and not _wraps_page(element, root)
         for line in self.lines:
             line.text = " ".join("".join(" " if at.furniture else text for text, at in line.pieces).split())
+        _mute_comment_sections(self.lines)
 
     def _open(self, tag: str, attrs: dict[str, str]) -> None:
         parent = self._stack[-1]
-        hidden = "hidden" in attrs or "style" in attrs and bool(_HIDING_STYLE.search(attrs["style"]))
-        is_link = tag == "a" and "href" in attrs
+        in_story = parent.article is not None or parent.in_main
+        is_source_code = tag == "span" and bool(self._open_by_tag["pre"] or self._open_by_tag["code"])
+        is_link, is_main = tag == "a" and "href" in attrs, page_roles.is_main(tag, attrs)
         element = Element(
             tag,
             parent,
             path=hash((parent.path, tag, attrs.get("class"))),
-            marked=_is_marked(tag, attrs, in_story=bool(parent.article or self._open_by_tag["main"])),
-            unread=parent.unread or tag in _UNREAD or hidden and tag not in ("html", "body"),
+            marked=not is_source_code and page_roles.calls_itself_furniture(tag, attrs, in_story),
+            story=tag in _GROUPS and page_roles.calls_itself_story(tag, attrs),
+            unread=parent.unread or tag in _UNREAD or page_roles.is_hidden(tag, attrs),
             in_link=parent.in_link or is_link,
+            in_main=parent.in_main or is_main,
             depth=len(self._stack),
-            has_headline=tag in ("h1", "main") and parent.block.tag != "header",
+            has_headline=(tag == "h1" or is_main) and parent.block.tag != "header",
+            lines=range(len(self.lines), 0),
         )
         element.article = element if tag == "article" else parent.article
         element.block = element if tag in _BLOCKS else parent.block
@@ -174,6 +172,7 @@ class _LineReader(HTMLParser):
         while len(self._stack) > element.depth:
             closed = self._stack.pop()
             self._open_by_tag[closed.tag].pop()
+            closed.lines = range(closed.lines.start, len(self.lines))
             closed.parent.chars += closed.chars
             closed.parent.has_headline |= closed.has_headline
 
@@ -185,12 +184,30 @@ class _LineReader(HTMLParser):
             self._line.pieces.clear()
 
 
-def _is_marked(tag: str, attrs: dict[str, str], in_story: bool) -> bool:
-    """Whether an element calls itself furniture. A header within the story holds its headline, and is none."""
-    if tag in _FURNITURE_TAGS:
-        return not (in_story and tag == "header")
-    if not attrs or tag in ("html", "body", "main"):
-        return False
-    names = _STATE_CLASS.sub("", " ".join(attrs.get(name, "") for name in ("class", "id", "role")))
-    words = {word.lower() for word in _NAME_WORD.findall(names)}
-    return not _FURNITURE_WORDS.isdisjoint(words) or "header" in words and not in_story
+def _wraps_page(element: Element, root: Element) -> bool:
+    """Whether an element holds the page itself, whatever it calls itself. Some sites put all of it in a form."""
+    if element.has_headline:
+        return 2 * element.chars > root.chars
+    return element.tag == "form" and element.chars == root.chars and len(element.lines) > _LINES_OF_A_FORM
+
+
+def _mute_comment_sections(lines: list[Line]) -> None:
+    """Take the text from a heading that announces readers' comments, and from the rest of its group.
+
+    It stays where a headline or a heading of its rank follows in that group, for then the story goes on.
+    """
+    highest_later: dict[Element, str] = {}
+    next_headline, muted_until = len(lines), [0] * len(lines)
+    for number, line in reversed(list(enumerate(lines))):
+        if not line.text or (heading := line.block).tag not in HEADINGS:
+            continue
+        next_headline = number if heading.tag == "h1" else next_headline
+        later, end = highest_later.get(heading.group), heading.group.lines.stop
+        story_goes_on = next_headline < end or later is not None and later <= heading.tag
+        if page_roles.heads_comments(line.text) and not story_goes_on:
+            muted_until[number] = end
+        else:
+            highest_later[heading.group] = min(heading.tag, later or heading.tag)
+    for number, until in enumerate(accumulate(muted_until, max)):
+        if number < until:
+            lines[number].text = ""

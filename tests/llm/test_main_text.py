@@ -32,6 +32,14 @@ LAYOUTS = {
     "divs as paragraphs": f"{LINKS}<div><h1>Head &amp; tail</h1><div>{FIRST}</div><div>So.</div>"
     f"<div>Unbroken, {SECOND}</div><div>End.</div></div><div>{LINKS}{BLURB}</div>",
     "site name as h1": f"<div class=k1><h1>Site</h1>{BLURB}</div><div class=k2>{STORY.replace('h1', 'h2')}</div>",
+    "comments under a count": f"<article>{STORY}<section><h2>5 Comments</h2>{PLAIN_COMMENTS}</section></article>",
+    "comments as last chapter": f"<div>{STORY}<h3>Kommentare (1)</h3><p>{RANT}<h3>Leave a reply</h3>{BLURB}</div>",
+    "comments outweigh": f"<div>{STORY.replace('h1', 'h2')}</div><div><h3>Reader comments</h3><p>{RANT}</div>",
+    "count before headline": f"<h4>3 comments</h4><div>{STORY}</div>",
+    "names as one word": f"<article>{STORY}<div class=sharebar>{BLURB}</div><div id=commentlist>{RANT}</div></article>",
+    "invisible": f"<article>{STORY}<div aria-hidden=true>{BLURB}</div><p style='visibility:hidden'>{BLURB}</article>",
+    "headline before main": f"{LINKS}{STORY.replace('</h1>', '</h1><main>')}</main><div>{RANT}</div>",
+    "headline boxed": f"{LINKS}<div>{STORY.replace('<h1>', '<div><h1>').replace('</h1>', '</h1></div>')}</div>",
     "unclosed": f'<div hidden>{RANT}</div></span><![odd[x]]><!-- <p>{RANT} --><main>{STORY.removesuffix("</p>")}',
 }
 
@@ -42,6 +50,46 @@ def test_the_article_is_found_whole(layout):
     assert main_text(f"<!DOCTYPE html><html>{head}<body>{LAYOUTS[layout]}") == ARTICLE
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        f"<article>STORY</article><div><p>{RANT}</div>",
+        f"<main>STORY</main><div><p>{RANT}</div>",
+        f"<div role=main>STORY</div><div class=k1><p>{RANT}</div>",
+        f"<div id=cookiebanner>{RANT}</div><div>STORY</div><div id=leftsidebar>{RANT}</div><p class=foot>{RANT}",
+        f"<article class='post comments-open'>STORY</article><div id=comments>{RANT}</div>",
+        f"<div class=content-sidebar-wrap><article>STORY</article><aside>{BLURB}</aside></div>",
+        f"<form>{LINKS}<div>STORY</div></form>",
+        f"<div class=k1>STORY</div><article><h3><a href=/more>More</a></h3><p>{SECOND}</article>",
+        f"<div class='commentary side-by-side'>STORY</div><div class=k1>{BLURB}</div>",
+    ],
+    ids=lambda layout: layout[:24],
+)
+def test_a_story_without_a_headline_is_found_whole(layout):
+    assert main_text(layout.replace("STORY", f"<p>{FIRST}<p>So.<p>{SECOND}</p>")) == f"{FIRST} So. {SECOND}"
+
+
+@pytest.mark.parametrize("frame", ["div", "main"])
+def test_the_lead_and_the_closing_words_around_a_body_are_kept(frame):
+    story = f"<h1>Head</h1><div class=k1>{BLURB}</div><div class=k2><p>{FIRST}<p>{SECOND}</div><p>End.</p>"
+    assert main_text(f"{LINKS}<{frame}>{story}</{frame}><div>Imprint</div>") == f"Head {BLURB} {FIRST} {SECOND} End."
+
+
+def test_a_very_short_story_that_names_itself_beats_a_long_notice():
+    assert main_text(f"<div>{FIRST}</div><div class=post-body><h1>Head</h1><p>Only this.</div>") == "Head Only this."
+
+
+def test_chapters_and_code_that_only_sound_like_furniture_stay():
+    code = "<pre>x = 1 <span class=comment># one</span></pre>"
+    page = f"<article><h1>Head</h1><h2>Comments</h2>{code}<h2 id=related-work>Related work</h2><p>{FIRST}</article>"
+    assert main_text(page) == f"Head Comments x = 1 # one Related work {FIRST}"
+
+
+def test_an_empty_article_or_a_lone_form_gives_no_text():
+    assert main_text(f"<div class=ad>{BLURB}</div><article><h1></h1></article><div id=comments>{RANT}</div>") == ""
+    assert main_text(f"<form><p>{BLURB}<p>Name <input></form>") == ""
+
+
 def test_ratios_alone_find_a_story_in_several_parts():
     part = '<div class="k1"><p>{}</p><p>So.</p></div>'
     page = f"<div>{LINKS}</div><div>{BLURB}</div>{part.format(FIRST)}{part.format(SECOND)}<div>{LINKS}{BLURB}</div>"
@@ -55,8 +103,8 @@ def test_smoothing_bridges_a_short_line_and_the_threshold_parts_two_clusters():
 
 
 def test_tag_soup_never_fails():
-    tags = "p /p div /div li td tr /a b /b nav h1 article script".split()
-    bits = [*(f"<{tag}>" for tag in tags), "<a href=x>", "<", "&#x", "word"]
+    tags = "p /p div /div li td tr /a b /b nav h1 h2 /h2 main /main form pre article script".split()
+    bits = [*(f"<{tag}>" for tag in tags), "<a href=x>", "<", "&#x", "word", "Comments"]
     for seed in range(1000):
         text = main_text(" ".join(random.Random(seed).choices(bits, k=30)))
         assert text == " ".join(text.split())
