@@ -12,6 +12,7 @@ import pyarrow.compute as pc
 from dinemart.llm.workers import as_strings
 
 CACHED_WORDS = 500_000
+CACHED_WORD_BYTES = 32
 
 _SPACE = ord(" ")
 # The last two UTF-8 bytes of every white space character beyond ASCII.
@@ -36,10 +37,11 @@ def split_words(texts: pa.Array) -> Words:
 
 
 class CachingEncoder:
-    """Turns texts into token ids word by word, and remembers the ids of at most ``capacity`` words.
+    """Turns texts into token ids word by word, and remembers the ids of at most ``capacity`` short words.
 
     Texts are cut only before a space that follows a visible character. That is exact for every tokenizer
-    whose tokens never reach across such a place.
+    whose tokens never reach across such a place. In a script without spaces a word is then a whole paragraph,
+    so none of over ``CACHED_WORD_BYTES`` is remembered.
     """
 
     def __init__(self, encode_words: Callable[[list[str]], Sequence[list[int]]], capacity: int = CACHED_WORDS) -> None:
@@ -52,13 +54,19 @@ class CachingEncoder:
         words, first_words = _cut_before_spaces(texts)
         known = len(self._words)
         coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        new_ids = pa.array(self._encode_words(as_strings(coded.dictionary[known:])), self._ids.type)
-        ids = pa.concat_arrays([self._ids, new_ids])
+        new_words = coded.dictionary[known:]
+        new_ids = pa.array(self._encode_words(as_strings(new_words)), self._ids.type)
+        by_word = pa.concat_arrays([self._ids, new_ids]).take(coded.indices[known:])
+        self._remember(new_words, new_ids)
+        return pa.ListArray.from_arrays(by_word.offsets.take(first_words), by_word.values)
+
+    def _remember(self, new_words: pa.Array, new_ids: pa.ListArray) -> None:
+        is_short = pc.less_equal(pc.binary_length(new_words), CACHED_WORD_BYTES)
+        words = pa.concat_arrays([self._words, new_words.filter(is_short)])
+        ids = pa.concat_arrays([self._ids, new_ids.filter(is_short)])
         # Common words are met first, so a full cache keeps its oldest entries and makes room for a change of topic.
         kept = len(ids) if len(ids) <= self._capacity else self._capacity * 3 // 4
-        self._words, self._ids = coded.dictionary[:kept], ids[:kept]
-        by_word = ids.take(coded.indices[known:])
-        return pa.ListArray.from_arrays(by_word.offsets.take(first_words), by_word.values)
+        self._words, self._ids = words[:kept], ids[:kept]
 
 
 def _cut_before_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:

@@ -68,6 +68,20 @@ def test_ids_equal_the_tokenizers_own_even_when_the_cache_overflows():
     assert found == [own.ids for own in Tokenizer.from_file(PATH).encode_batch(texts, add_special_tokens=False)]
 
 
+def test_the_cache_keeps_short_words_and_does_not_grow_with_text_that_has_no_spaces():
+    asked = Counter()
+
+    def code_points(words):
+        asked.update(words)
+        return [list(map(ord, word)) for word in words]
+
+    encoder, before = CachingEncoder(code_points), pa.total_allocated_bytes()
+    for number in range(200):
+        text = f"{number}{'梦' * 5000} end"
+        assert encoder.encode(pa.array([text])).values.to_numpy().tolist() == list(map(ord, text))
+    assert asked[" end"] == 1 and pa.total_allocated_bytes() - before < 100_000
+
+
 def test_odd_documents_come_back_whole_from_the_sequences(documents):
     tokenizer, expected = Tokenizer.from_file(PATH), []
     rows = [*odd_documents(), (90, " a" * 127), (91, " a" * 128), (92, " a" * 255)]
