@@ -30,8 +30,9 @@ def extract_main_text(pages: DataFrame, sigma: float = SIGMA) -> DataFrame:
     """``pages`` with the main ``text`` of each whole ``html``, replacing a column of that name. Nothing is shuffled.
 
     Character references are decoded, and white space within and between blocks becomes one space. The text is
-    empty for a null or empty page and for one that is all furniture. Broken markup is read as far as it goes. Of
-    two regions that weigh the same, the earlier is the article. Each row stands alone, whatever its other columns.
+    empty for a null or empty page and for one that is all furniture. Broken markup is read as far as it goes, and
+    a tag or comment that is cut off leaves no text. Of two regions that weigh the same, the earlier is the article.
+    Each row stands alone, whatever its other columns.
     """
 
     def extracted(htmls: pa.Array) -> pa.Array:

@@ -5,6 +5,7 @@ A line is what a browser shows as one block, so minified and pretty-printed page
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -31,6 +32,13 @@ _ENDED_BY |= {"tr": {"tr"}, "p": _BLOCKS - {"br"}}
 
 _LINES_OF_A_FORM = 8
 
+_BYTE_ORDER_MARK = "\ufeff"
+_KINDS_OF_QUOTE = 2
+_MARKUP_START = re.compile("<[A-Za-z/!?]")
+_COMMENT = re.compile(r"<!--(?:-?>|.*?--(?:!|\s*+)>|.*)", re.DOTALL)
+# Python refuses to read a number of thousands of digits, and the first eight are already beyond every code point.
+_LONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+
 
 @dataclass(slots=True, eq=False)
 class Element:
@@ -75,7 +83,7 @@ class Line:
 def page_lines(html: str) -> list[Line]:
     """The page's lines in order. Those of its furniture keep their tags, but have no text."""
     reader = _LineReader()
-    reader.feed(html)
+    reader.feed(_LONG_REFERENCE.sub(r"&#\1", html.removeprefix(_BYTE_ORDER_MARK)))
     reader.close()
     return reader.lines
 
@@ -120,7 +128,12 @@ class _LineReader(HTMLParser):
         """Browsers read ``<![…`` as a comment. The base class fails on keywords that it does not know."""
         return self.parse_bogus_comment(i, report)
 
+    def parse_comment(self, i: int, report: int = 1) -> int:
+        """A comment may be as short as ``<!-->``, and one that never ends takes the rest of the page."""
+        return _COMMENT.match(self.rawdata, i).end()
+
     def close(self) -> None:
+        self._skip_endless_tags()
         super().close()
         self._end_line()
         root, *unclosed = self._stack
@@ -133,6 +146,19 @@ class _LineReader(HTMLParser):
             line.text = " ".join("".join(" " if at.furniture else text for text, at in line.pieces).split())
         _mute_comment_sections(self.lines)
 
+    def _skip_endless_tags(self) -> None:
+        """Drop the tags whose end the parser waits for. The base class would show them as text, in quadratic time.
+
+        The last quote of each kind may lack its partner, and reading then goes on after the next ``>``. Any other
+        such tag reaches to the end of the page.
+        """
+        for _ in range(_KINDS_OF_QUOTE):
+            if _MARKUP_START.match(self.rawdata):
+                rest, self.rawdata = self.rawdata.partition(">")[2], ""
+                self.feed(rest)
+        if _MARKUP_START.match(self.rawdata):
+            self.rawdata = ""
+
     def _open(self, tag: str, attrs: dict[str, str]) -> None:
         parent = self._stack[-1]
         in_story = parent.article is not None or parent.in_main

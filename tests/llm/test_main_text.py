@@ -110,6 +110,22 @@ def test_tag_soup_never_fails():
         assert text == " ".join(text.split())
 
 
+@pytest.mark.parametrize("stump", ["<a ", "<!--", "</", "<?", "<!", '<a x="', '<a href="/more'])
+@pytest.mark.parametrize("copies", [1, 50_000])
+def test_markup_that_is_cut_off_leaves_no_text(stump, copies):
+    assert main_text(f"<p>{FIRST}{stump * copies}") == FIRST
+
+
+@pytest.mark.parametrize("fault", ["\ufeff", "<!-->", "<!--->", "<!-- a --!>", '<img src="a>', "<i a='b><img src=\"c>"])
+def test_reading_goes_on_after_a_fault(fault):
+    assert main_text(f"{fault}<h1>Head</h1><p>{FIRST} R&D <") == f"Head {FIRST} R&D <"
+
+
+def test_character_references_may_have_any_number_of_digits():
+    huge, padded = f"&#{'9' * 5000};", f"&#{'0' * 5000}65;"
+    assert main_text(f'<p title="{huge}">{huge}{padded}&#000000000;&#128512;') == "\ufffdA\ufffd😀"
+
+
 def test_odd_pages_have_defined_texts(documents):
     deep, long = "<div>" * 20_000 + "deep", f"<p>{FIRST}" * 3000
     cases = [(None, ""), ("", ""), (f"<nav>{LINKS}</nav>", ""), ("bare  text", "bare text"), (deep, "deep")]
