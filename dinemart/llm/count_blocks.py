@@ -8,16 +8,21 @@ out by a hash of all their columns, so the commonest word or context is spread o
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark.sql import DataFrame, GroupedData
 
 from dinemart.llm.hash_arrays import by_shard, distinct_rows, hash_rows, narrowed
 
 BLOCKS_SCHEMA = "shard int, block binary"
 ROWS_AT_ONCE = 1_000_000
+FAN_OUT_BITS = 13
 
 _BLOCKS = pa.schema({"shard": pa.int32(), "block": pa.binary()})
 
@@ -29,6 +34,57 @@ class Counts(NamedTuple):
     counts: Sequence[np.ndarray]
 
 
+class Route(NamedTuple):
+    """The way of counts to one of ``shards`` shards, in steps that each fork into at most ``2 ** fan_out_bits``.
+
+    Cut for millions of shards at once, a task's sums would make blocks of a single row. So each step settles only
+    the next bits of the shard's number. Where a row goes depends on its key alone, so any task can be run again.
+    """
+
+    shards: int
+    fan_out_bits: int = FAN_OUT_BITS
+
+    @property
+    def open_bits(self) -> list[int]:
+        """How many bits of the shard's number are left to settle after each step."""
+        return [*range((self.shards - 1).bit_length() - self.fan_out_bits, 0, -self.fan_out_bits), 0]
+
+    def to_blocks(self, parts: Iterable[Counts], step: int = 0) -> Iterator[pa.RecordBatch]:
+        """Sum a stream of parts in runs of bounded size, and cut each sum into blocks."""
+        pending, waiting = [], 0
+        for part in parts:
+            pending.append(part)
+            waiting += len(part.keys[0])
+            if waiting >= ROWS_AT_ONCE:
+                yield self.blocks_of(summed(pending), step)
+                pending, waiting = [], 0
+        if pending:
+            yield self.blocks_of(summed(pending), step)
+
+    def blocks_of(self, rows: Counts, step: int = 0) -> pa.RecordBatch:
+        """One block per fork of a step. Rows are sorted by their first key, of which only the differences are kept."""
+        order = np.argsort(rows.keys[0])
+        first, *others = (column[order] for column in (*rows.keys, *rows.counts))
+        compressor = zstandard.ZstdCompressor(level=1)
+        blocks = {
+            shard: _compressed(compressor, [np.diff(first[at], prepend=first.dtype.type(0)), *(c[at] for c in others)])
+            for shard, at in by_shard(hash_rows(rows.keys)[order], self.shards, self.open_bits[step])
+        }
+        return pa.record_batch([list(blocks), list(blocks.values())], schema=_BLOCKS)
+
+    def gathered(self, blocks: DataFrame, keys: int) -> GroupedData:
+        """The first step's blocks, taken through all further steps and grouped by their shard."""
+        for step in range(1, len(self.open_bits)):
+            arrived = blocks.repartition("shard").sortWithinPartitions("shard")
+            blocks = arrived.mapInArrow(partial(self._relayed, keys, step), BLOCKS_SCHEMA)
+        return blocks.groupBy("shard")
+
+    def _relayed(self, keys: int, step: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for _, run in groupby(rows, itemgetter("shard")):
+            yield from self.to_blocks(_unpacked(map(itemgetter("block"), run), keys), step)
+
+
 def summed(parts: Sequence[Counts]) -> Counts:
     """One row for each key of the parts."""
     keys = [np.concatenate(columns) for columns in zip(*(part.keys for part in parts))]
@@ -38,38 +94,17 @@ def summed(parts: Sequence[Counts]) -> Counts:
     return Counts([narrowed(key[examples]) for key in keys], sums)
 
 
-def to_blocks(parts: Iterable[Counts], shards: int) -> Iterator[pa.RecordBatch]:
-    """Sum a stream of parts in runs of bounded size, and cut each sum into one block per shard."""
-    pending: list[Counts] = []
-    for part in parts:
-        pending.append(part)
-        if sum(len(waiting.keys[0]) for waiting in pending) >= ROWS_AT_ONCE:
-            yield blocks_of(summed(pending), shards)
-            pending = []
-    if pending:
-        yield blocks_of(summed(pending), shards)
-
-
-def blocks_of(rows: Counts, shards: int) -> pa.RecordBatch:
-    """One block per shard. Rows are sorted by their first key, of which only the steps are kept."""
-    order = np.argsort(rows.keys[0])
-    first, *others = (column[order] for column in (*rows.keys, *rows.counts))
-    compressor = zstandard.ZstdCompressor(level=1)
-    blocks = {
-        shard: _compressed(compressor, [np.diff(first[at], prepend=first.dtype.type(0)), *(c[at] for c in others)])
-        for shard, at in by_shard(hash_rows(rows.keys)[order], shards)
-    }
-    return pa.record_batch([list(blocks), list(blocks.values())], schema=_BLOCKS)
-
-
 def from_blocks(blocks: pa.Table, keys: int) -> Counts:
     """The sum of a shard's blocks, whose first ``keys`` columns are the key."""
-    decompressor, parts = zstandard.ZstdDecompressor(), []
-    for block in blocks["block"].to_pylist():
-        steps, *others = _decompressed(decompressor, block)
-        columns = [narrowed(np.cumsum(steps, dtype=np.uint64)), *others]
-        parts.append(Counts(columns[:keys], columns[keys:]))
-    return summed(parts)
+    return summed(list(_unpacked(blocks["block"].to_pylist(), keys)))
+
+
+def _unpacked(blocks: Iterable[bytes], keys: int) -> Iterator[Counts]:
+    decompressor = zstandard.ZstdDecompressor()
+    for block in blocks:
+        differences, *others = _decompressed(decompressor, block)
+        columns = [narrowed(np.cumsum(differences, dtype=np.uint64)), *others]
+        yield Counts(columns[:keys], columns[keys:])
 
 
 def _compressed(compressor: zstandard.ZstdCompressor, columns: Sequence[np.ndarray]) -> bytes:

@@ -53,9 +53,12 @@ def narrowed(numbers: np.ndarray) -> np.ndarray:
     return numbers.astype(np.min_scalar_type(int(numbers.max(initial=0))), copy=False)
 
 
-def by_shard(hashes: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Each shard that some of the hashes belong to, with their indices in ascending order."""
-    homes = narrowed((hashes >> 32) * np.uint64(shards) >> 32)
+def by_shard(hashes: np.ndarray, shards: int, open_bits: int = 0) -> Iterator[tuple[int, np.ndarray]]:
+    """Each shard that some of the hashes belong to, with their indices in ascending order.
+
+    The last ``open_bits`` of a shard's number are left off, so that neighbouring shards count as one.
+    """
+    homes = narrowed((hashes >> 32) * np.uint64(shards) >> (32 + open_bits))
     order = np.argsort(homes, kind="stable")
     runs = np.split(order, np.flatnonzero(np.diff(homes[order])) + 1)
     return ((int(homes[run[0]]), run) for run in runs if len(run))

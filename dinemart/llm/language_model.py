@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from dinemart.llm.columns import text_or_empty
-from dinemart.llm.count_blocks import BLOCKS_SCHEMA, Counts, blocks_of, from_blocks, summed, to_blocks
+from dinemart.llm.count_blocks import BLOCKS_SCHEMA, FAN_OUT_BITS, Counts, Route, from_blocks, summed
 from dinemart.llm.hash_arrays import (
     FILES_SCHEMA,
     HashTable,
@@ -89,15 +89,21 @@ class LanguageModel:
 
     @classmethod
     def fit(
-        cls, docs: DataFrame, path: str | None = None, order: int = ORDER, tokens_per_shard: int = TOKENS_PER_SHARD
+        cls,
+        docs: DataFrame,
+        path: str | None = None,
+        order: int = ORDER,
+        tokens_per_shard: int = TOKENS_PER_SHARD,
+        fan_out_bits: int = FAN_OUT_BITS,
     ) -> LanguageModel:
         """Count every whole ``text`` of ``docs``, and store the model at a new ``path`` or in the shared folder.
 
         A null text counts as an empty one, and a repeated row as often as it occurs. Other columns are ignored.
-        A model of no rows knows no word and gives every text probability 1.
+        A model of no rows knows no word and gives every text probability 1. ``tokens_per_shard`` and
+        ``fan_out_bits`` lay out the work, and change no count.
         """
-        if order < 1:
-            raise ValueError("the order must be at least 1")
+        if min(order, tokens_per_shard, fan_out_bits) < 1:
+            raise ValueError("the order, the tokens per shard and the fan-out bits must be at least 1")
         spark = docs.sparkSession
         prepare_workers(spark)
         home = StoragePath(spark, path or new_scratch_folder(spark, "model"))
@@ -108,14 +114,13 @@ class LanguageModel:
         texts = docs.select(text_or_empty().alias("text"))
 
         word_shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        counted = texts.mapInArrow(lambda batches: to_blocks(_word_counts(batches), word_shards), BLOCKS_SCHEMA)
-        files = counted.groupBy("shard").applyInArrow(lambda blocks: _word_files(blocks, word_shards), FILES_SCHEMA)
-        (words,) = _store(files, f"{arrays}-words", tables=1)
+        (words,) = _store(_vocabulary_files(texts, Route(word_shards, fan_out_bits)), f"{arrays}-words", tables=1)
 
         shards = max(math.ceil(words.total / tokens_per_shard), spark.sparkContext.defaultParallelism)
         ngrams = partial(_ngram_counts, MappedFolder.of(spark, f"{arrays}-words"), word_shards, order)
-        highest = texts.mapInArrow(lambda batches: to_blocks(ngrams(batches), shards), BLOCKS_SCHEMA)
-        files = reduce(DataFrame.union, _files_by_order(highest, order, shards))
+        route = Route(shards, fan_out_bits)
+        highest = texts.mapInArrow(lambda batches: route.to_blocks(ngrams(batches)), BLOCKS_SCHEMA)
+        files = reduce(DataFrame.union, _files_by_order(highest, order, route))
         model = cls(arrays, word_shards, shards, words, _store(files, f"{arrays}-ngrams", tables=order))
         (home / _DESCRIPTION).write_text(json.dumps({**asdict(model), "arrays": Path(arrays).name}))
         return model
@@ -181,6 +186,11 @@ def _batches_of_tokens(batches: Iterator[pa.RecordBatch], order: int) -> Iterato
     return (_Tokens.of(batch["text"][part], order) for batch in batches for part in bounded_slices(batch["text"]))
 
 
+def _vocabulary_files(texts: DataFrame, route: Route) -> DataFrame:
+    counted = texts.mapInArrow(lambda batches: route.to_blocks(_word_counts(batches)), BLOCKS_SCHEMA)
+    return route.gathered(counted, keys=1).applyInArrow(lambda blocks: _word_files(blocks, route.shards), FILES_SCHEMA)
+
+
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[Counts]:
     return (Counts([tokens.hashes], [np.bincount(tokens.stream)]) for tokens in _batches_of_tokens(batches, 1))
 
@@ -201,20 +211,21 @@ def _ngram_counts(words: MappedFolder, shards: int, order: int, batches: Iterato
         yield Counts([ids[tokens.at - back] for back in reversed(range(order))], [np.ones(len(tokens.at), np.uint8)])
 
 
-def _files_by_order(blocks: DataFrame, order: int, shards: int) -> Iterator[DataFrame]:
+def _files_by_order(blocks: DataFrame, order: int, route: Route) -> Iterator[DataFrame]:
     """The files of this order and of all lower ones. Each order's shuffle is read twice but made once."""
 
     def files(shard: pa.Table) -> pa.Table:
         ngrams = from_blocks(shard, order)
-        content = shard_content(hash_rows(ngrams.keys), ngrams.counts, shards)
+        content = shard_content(hash_rows(ngrams.keys), ngrams.counts, route.shards)
         return _files(order, shard["shard"][0].as_py(), content, ngrams.counts[0])
 
     def lower(shard: pa.Table) -> pa.Table:
-        return pa.Table.from_batches([blocks_of(_shortened(from_blocks(shard, order)), shards)])
+        return pa.Table.from_batches([route.blocks_of(_shortened(from_blocks(shard, order)))])
 
-    yield blocks.groupBy("shard").applyInArrow(files, FILES_SCHEMA)
+    gathered = route.gathered(blocks, keys=order)
+    yield gathered.applyInArrow(files, FILES_SCHEMA)
     if order > 1:
-        yield from _files_by_order(blocks.groupBy("shard").applyInArrow(lower, BLOCKS_SCHEMA), order - 1, shards)
+        yield from _files_by_order(gathered.applyInArrow(lower, BLOCKS_SCHEMA), order - 1, route)
 
 
 def _shortened(ngrams: Counts) -> Counts:

@@ -8,6 +8,7 @@ from zlib import crc32
 import numpy as np
 import pytest
 
+from dinemart.llm.count_blocks import FAN_OUT_BITS, Counts, Route
 from dinemart.llm.hash_arrays import HashTable, by_shard, hash_rows, shard_content
 from dinemart.llm.language_model import FALLBACK_DISCOUNTS, LanguageModel
 from dinemart.llm.queries import language_model_scores, read_corpus
@@ -67,6 +68,21 @@ def test_odd_rows_score_as_in_the_plain_model(spark, documents, tmp_path, order)
     assert_same_rows(scores, [(doc_id, *plain.scores(text)) for doc_id, text in rows])
 
 
+def test_counts_that_reach_their_shard_in_several_steps_give_the_same_scores(documents):
+    rows = odd_documents()
+    model = LanguageModel.fit(documents(rows[:-1]), tokens_per_shard=5000, fan_out_bits=1)
+    assert Route(model.ngram_shards, fan_out_bits=1).open_bits == [2, 1, 0]
+    plain = PlainModel([text for _, text in rows[:-1]], 3)
+    assert_same_rows(model.score(documents(rows)), [(doc_id, *plain.scores(text)) for doc_id, text in rows])
+
+
+@pytest.mark.parametrize(("shards", "steps"), [(1, 1), (8192, 1), (8193, 2), (16_000_000, 2)])
+def test_a_sum_is_cut_into_few_blocks_however_many_shards_there_are(shards, steps):
+    route, keys = Route(shards), np.arange(100_000, dtype=np.uint32)
+    assert len(route.blocks_of(Counts([keys], [np.ones_like(keys)]))) <= 2**FAN_OUT_BITS
+    assert len(route.open_bits) == steps
+
+
 def test_the_plain_model_is_a_distribution_after_any_context():
     plain = PlainModel([prose(n, 300) for n in range(10)], 3)
     for context in [("begin", "begin"), tuple(tokens(prose(0, 2))[:2]), ("un", "seen")]:
