@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from dinemart.llm.numbering import number_rows, seeded_draw
 
 
 def assign_shards(
-    rows: DataFrame, shards: int, seed: int = 0, stratum: str = "source", key: str = "doc_id"
+    rows: DataFrame, shards: int, seed: int = 0, stratum: str = "source", key: str | Sequence[str] = "doc_id"
 ) -> DataFrame:
     """Add each row's ``shard`` and its ``slot`` there, both from 0. Columns of those names are replaced.
 
@@ -19,16 +21,19 @@ def assign_shards(
 
     Null is a stratum and a key like any other. Rows that share a key, repeated rows included, each get a slot of
     their own, in an order that their content decides. With fewer rows than shards, some shards stay empty.
+
+    Rows that share a key are ranked in one task. Where very many have a null or repeated id, name more columns,
+    such as ``["doc_id", "text"]``; that spreads them, at the price of reading those columns more than once.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
-    rows = rows.drop("shard", "slot")
+    rows, keys = rows.drop("shard", "slot"), [key] if isinstance(key, str) else list(key)
     interleaved = number_rows(
-        _with_fraction(rows, seed, stratum, key),
+        _with_fraction(rows, seed, stratum, keys),
         group=[],
         draw="fraction",
         ties=["stratum"],
-        outline=_with_fraction(rows.select(stratum, key), seed, stratum, key),
+        outline=_with_fraction(rows.select(*dict.fromkeys([stratum, *keys])), seed, stratum, keys),
     )
     placed = interleaved.withColumn("shard", F.expr(f"position * {shards} div group_size"))
     slot = F.expr(f"position - (shard * group_size + {shards - 1}) div {shards}")
@@ -41,13 +46,13 @@ def write_shards(sharded: DataFrame, path: str) -> None:
     in_order.write.partitionBy("shard").parquet(path)
 
 
-def _with_fraction(rows: DataFrame, seed: int, stratum: str, key: str) -> DataFrame:
+def _with_fraction(rows: DataFrame, seed: int, stratum: str, keys: Sequence[str]) -> DataFrame:
     """Each ``row`` with its ``stratum`` and its fractional rank there.
 
     Every stratum starts at a phase of its own. Otherwise all strata of one row would meet in the same shard.
     """
     drawn = rows.select(
-        F.struct("*").alias("row"), F.struct(stratum).alias("stratum"), seeded_draw(seed, key).alias("draw")
+        F.struct("*").alias("row"), F.struct(stratum).alias("stratum"), seeded_draw(seed, *keys).alias("draw")
     )
     ranked = number_rows(drawn, ["stratum"], "draw", [F.xxhash64(F.col("row").cast("string"))])
     fraction = (F.col("position") + seeded_draw(seed, "stratum")) / F.col("group_size")

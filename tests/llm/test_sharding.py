@@ -54,6 +54,14 @@ def test_odd_rows_each_get_a_slot(documents):
     assert assign_shards(documents([]), 3, stratum="draw").isEmpty()
 
 
+def test_rows_without_ids_are_shuffled_by_further_key_columns(spark):
+    docs = frame(spark, [(None, source, f"text {n}") for n, source in ROWS], f"{SCHEMA}, text string")
+    rows = assign_shards(docs, 5, key=["doc_id", "source", "text"]).collect()
+    assert_even_and_gapless(rows, 5)
+    books = Counter(row.shard for row in rows if row.source == "books")
+    assert len({row.text for row in rows}) == len(ROWS) and all(abs(books[shard] - 140) < 2 for shard in range(5))
+
+
 def test_written_shards_are_in_slot_order(spark, tmp_path):
     write_shards(assign_shards(frame(spark, ROWS[:3000], SCHEMA), 3), str(tmp_path / "out"))
     files = sorted((tmp_path / "out" / "shard=1").glob("*.parquet"))
