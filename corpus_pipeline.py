@@ -13,7 +13,7 @@ from dinemart.llm.packing import pack_pieces, tokenize_pieces
 from dinemart.llm.queries import BYTE_LEVEL_TOKENIZER, fit_quality_model, read_corpus, tokenizer_file
 from dinemart.llm.secret_scan import redact_secrets
 from dinemart.llm.simhash import drop_near_duplicates
-from dinemart.session import materialise
+from dinemart.session import materialise, release
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,8 +46,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the location's documents. Each result is written to the shared folder and read again."""
-    docs = read_corpus(spark, sf_dir)
+    """Apply the stages to the location's documents. Each result is written to the shared folder and read again.
+
+    It is removed once the next is complete, so the folder never holds more than two of these copies of the corpus.
+    """
+    docs = source = read_corpus(spark, sf_dir)
     for _, stage in STAGES:
-        docs = materialise(stage(spark, docs, sf_dir))
+        earlier, docs = docs, materialise(stage(spark, docs, sf_dir))
+        if earlier is not source:
+            release(earlier)
     return docs

@@ -1,11 +1,13 @@
 """Every stage's decisions reach the packed sequences."""
 
+from pathlib import Path
+
 import numpy as np
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from dinemart.llm.queries import BYTE_LEVEL_TOKENIZER, tokenizer_file
+from dinemart.llm.queries import BYTE_LEVEL_TOKENIZER, read_corpus, tokenizer_file
 from tests.comparing import assert_same_rows
 from tests.llm.texts import frame, prose
 
@@ -37,5 +39,13 @@ def test_masking_corrects_the_length_of_changed_texts_only(spark, documents, sma
     assert_same_rows(masked.select("doc_id", "n_chars"), [(1, len(LEAK) - 3), (2, None), (3, None)])
 
 
+def test_only_the_last_stage_leaves_its_result_in_the_shared_folder(spark, small, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("keep_all", lambda spark, docs, location: docs)] * 3)
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("step-*"))
+    assert_same_rows(corpus_pipeline.run(spark, small), read_corpus(spark, small).collect())
+    assert len(set(shared.glob("step-*")) - before) == 1
+
+
 def test_every_stage_takes_an_empty_table(spark, documents, small):
     assert all(stage(spark, documents([]), small).isEmpty() for _, stage in corpus_pipeline.STAGES)
