@@ -6,9 +6,12 @@ re-spells bare numbers that are read as text (``12345678.0`` comes back as ``1.2
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StructField, StructType
 
 from dinemart.schemas import STRING, struct_of
 
@@ -17,9 +20,11 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # The quantifiers are possessive so that a line of any length is matched without recursion.
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
-_NEXT_BARE_NUMBER = rf'(?s)\G((?:[^"\d-]++|{_STRING})*+)({_NUMBER})(?=\s*+[,\]}}])'
 _NEXT_STRING_VALUE = rf'(?s)\G((?:[^"]++|{_STRING}\s*+:)*+){_STRING}'
 
+# A pattern can follow brackets only to a fixed depth. In a value that is nested deeper, numbers come back quoted.
+_DEEPEST_VALUE = 8
+
 
 def is_blank(line: Column) -> Column:
     """Whether the line holds nothing but spaces and tabs."""
@@ -29,12 +34,14 @@ def is_blank(line: Column) -> Column:
 def parse_object(line: Column, schema: StructType) -> Column:
     """The line as a struct, or null unless it is exactly one JSON object that fits ``schema``.
 
-    Bare numbers and booleans in string fields keep the text they were written with. The line is
-    parsed inside a list that ends with a seal made from its hash: anything cut off or trailing in
-    the line breaks or displaces the seal.
+    Bare numbers and booleans in string fields keep the text they were written with. A list or object
+    in such a field becomes compact JSON, in which numbers stay numbers (``2.50`` is spelt ``2.5``).
+
+    The line is parsed inside a list that ends with a seal made from its hash: anything cut off or
+    trailing in the line breaks or displaces the seal.
     """
     seal = F.xxhash64(line).cast("string")
-    quoted = F.regexp_replace(line, _NEXT_BARE_NUMBER, '$1"$2"')
+    quoted = F.regexp_replace(line, _next_bare_number(schema), '$1"$2"')
     sealed = F.concat(F.lit('{"items":['), quoted, F.lit(',{"_seal":"'), seal, F.lit('"}]}'))
     item = StructType(schema.fields + struct_of(_seal=STRING).fields)
     envelope = struct_of(items=ArrayType(item), error=STRING)
@@ -81,3 +88,24 @@ def field_types(line: Column) -> Column:
         )
 
     return F.transform(F.flatten(F.transform(F.array(fields), last_of_each_name)), describe)
+
+
+def _next_bare_number(schema: StructType) -> str:
+    """A pattern of all before the next bare number, and of the number. It passes over brackets in string fields."""
+    fields, passed = list(_all_fields(schema)), _STRING
+    if names := {f.name for f in fields} - {f.name for f in fields if f.dataType != STRING}:
+        brackets = "(?!)"
+        for _ in range(_DEEPEST_VALUE):
+            brackets = rf'[\[{{](?:[^"\[\]{{}}]++|{_STRING}|{brackets})*+[\]}}]'
+        any_name = "|".join(map(re.escape, sorted(names)))
+        passed += rf'(?:(?=\s*+:\s*+[\[{{])(?<="(?:{any_name})")\s*+:\s*+{brackets})?+'
+    return rf'(?s)\G((?:[^"\d-]++|{passed})*+)({_NUMBER})(?=\s*+[,\]}}])'
+
+
+def _all_fields(data_type: DataType) -> Iterator[StructField]:
+    if isinstance(data_type, ArrayType):
+        yield from _all_fields(data_type.elementType)
+    elif isinstance(data_type, StructType):
+        for field in data_type:
+            yield field
+            yield from _all_fields(field.dataType)

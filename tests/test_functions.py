@@ -11,6 +11,7 @@ from dinemart.functions.numbers import parse_decimal, parse_place_id, parse_whol
 from dinemart.functions.text import clean_answer, clean_list_value
 from dinemart.functions.times import parse_utc_moment, parse_written_date
 from dinemart.schemas import STRING, struct_of
+from dinemart.sources.feeds import USER_FEED
 
 
 @pytest.fixture(params=[("true", "UTC"), ("false", "America/New_York")], ids=["ansi_utc", "legacy_new_york"])
@@ -87,6 +88,20 @@ def test_bare_values_keep_their_text(check):
     check(lambda line: parse_object(line, struct_of(a=STRING))["a"], lines)
 
 
+def test_numbers_in_a_misplaced_list_or_object_stay_numbers(check):
+    def values(line):
+        user = parse_object(line, USER_FEED.json_schema)
+        return F.struct(user.budget, user.favCuisine, user.placeInteractionDetails.salesAmount)
+
+    lines = {
+        '{"budget" : [1, 2.50, "3"], "favCuisine": [4.0, 1E2]}': ('[1,2.5,"3"]', ["4.0", "1E2"], None),
+        '{"budget": {"a": [{"]": -1}]}}': ('{"a":[{"]":-1}]}', None, None),
+        '{"placeInteractionDetails": [{"salesAmount": [7]}, {"salesAmount": 7.50}]}': (None, None, ["[7]", "7.50"]),
+        '{"budget": [1}, "favCuisine": []}': (None, None, None),
+    }
+    check(values, lines)
+
+
 def test_the_last_value_of_a_repeated_field_gives_its_type(check):
     line = '{"a": 1, "b": "[2]", "c": [], "a": null, "d": {"e": "f"}, "g": false, "h": -1.5}'
     types = [("a", "null"), ("b", "string"), ("c", "array"), ("d", "object"), ("g", "boolean"), ("h", "number")]
