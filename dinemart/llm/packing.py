@@ -68,7 +68,7 @@ def pack_pieces(pieces: DataFrame, sequence_length: int = SEQUENCE_LENGTH) -> Da
     plan = spark.createDataFrame(pa.table(dict(zip(Run._fields, runs.T))))
 
     drawn = pieces.select(F.struct("*").alias("row"), length, seeded_draw(0, "doc_id", "piece").alias("draw"))
-    numbered = number_rows(drawn, ["length"], "draw", [F.xxhash64("row")])
+    numbered = number_rows(drawn, ["length"], "draw", [F.xxhash64(F.col("row").cast("string"))])
     turn = F.col("position") - F.col("first_piece")
     placed = numbered.join(F.broadcast(plan), "length").where((turn >= 0) & (turn < F.col("pieces")))
     return placed.select(

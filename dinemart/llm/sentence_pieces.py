@@ -76,8 +76,7 @@ def round_trip(docs: DataFrame, model_path: str) -> DataFrame:
         return pa.StructArray.from_arrays([packed, decoded], ["packed_ids", "decoded"])
 
     both = map_texts(docs.sparkSession, "text", there_and_back, "packed_ids binary, decoded string").alias("both")
-    kept = F.struct(*(docs[f"`{name}`"] for name in docs.drop("packed_ids", "decoded").columns)).alias("row")
-    return docs.select(kept, both).select("row.*", "both.*")
+    return docs.drop("packed_ids", "decoded").select(F.struct("*").alias("row"), both).select("row.*", "both.*")
 
 
 class Stage(NamedTuple):

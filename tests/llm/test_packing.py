@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from dinemart.llm.byte_level import ByteLevelTokenizer
@@ -102,6 +103,12 @@ def test_odd_documents_come_back_whole_from_the_sequences(documents):
     assert_same_rows(unpacked, [(doc_id, ids) for doc_id, *_, ids in expected])
 
 
+def test_columns_of_any_type_are_carried_along(spark):
+    pieces = frame(spark, [(None, 0, 4)] * 2, "doc_id long, piece int, length long")
+    packed = pack_pieces(pieces.withColumn("row", F.create_map(F.lit("lang"), F.lit("en"))), 8)
+    assert_same_rows(packed.select("row.lang", "sequence_id", "offset"), [("en", 0, 0), ("en", 0, 4)])
+
+
 def test_the_report_packs_the_sample_as_one_best_fit_pass(spark, small):
     assert_best_fit(best_fit_packing(spark, small).select("sequence_id", "offset", "length").collect(), 2048)
 

@@ -9,7 +9,7 @@ import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 
 from dinemart.llm.queries import SENTENCE_PIECE_MODEL, read_corpus, sentence_piece_round_trip, tokenizer_file
-from dinemart.llm.sentence_pieces import PieceDecoder, PieceEncoder, PrefixTable, decode_ids, encode_texts
+from dinemart.llm.sentence_pieces import PieceDecoder, PieceEncoder, PrefixTable, decode_ids, encode_texts, round_trip
 from tests.comparing import assert_same_rows
 from tests.llm.texts import awkward, frame, odd_documents
 
@@ -56,6 +56,12 @@ def test_odd_rows_make_the_round_trip(spark, documents):
     assert_same_rows(decode_ids(broken, PATH).select("decoded"), [(None,)] * 4 + [("",)])
 
 
+def test_both_steps_at_once_keep_columns_of_any_name(documents):
+    docs = documents([(1, "a b")]).withColumnsRenamed({"key": "a.b`c", "label": "decoded"})
+    row = round_trip(docs, PATH).first()
+    assert (row["a.b`c"], row["row"], row["decoded"]) == ("extra", "extra", "a b")
+
+
 def test_the_report_has_the_digests_of_the_library(spark, small):
     def expected(doc):
         ids = LIBRARY.encode(doc.text)
