@@ -8,8 +8,8 @@ are then widened to the edges of their elements, so that headlines and short par
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator, Sequence
-from itertools import groupby
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import accumulate, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -96,8 +96,13 @@ def _region(lines: Sequence[Line], content: np.ndarray) -> list[Line]:
     titled = {holder for holder, line in zip(holders, lines) if line.block.tag == "h1" and line.text}
     told = {holder for holder, line in zip(holders, lines) if line.block.tag not in HEADINGS and line.text}
     teasing = {holder for holder, line in zip(holders, lines) if line.block.tag in HEADINGS and line.link_chars}
-    main = _story_holder(weights, titled & told, {holder for holder in told - teasing if holder.article})
-    parts = {main}
+    spans, before = _spans(lines), [0, *accumulate(content.tolist())]
+    nested = {holder: before[spans[holder].stop] - before[spans[holder].start] for holder in weights}
+    opening = _opening_holder(weights, nested, titled & told, {holder for holder in told - teasing if holder.article})
+    main = _body_holder(opening, weights, nested, spans, {holder for holder in teasing if holder.article})
+    parts = {opening, main}
+    if opening in titled and _names_story(opening):
+        parts.update(holders[number] for number in spans[opening])
     if not main.has_headline:
         shares_headline = main.parent in titled and main.parent.tag != "body"
         parts |= {holder for holder in (weights if shares_headline else +weights) if holder.path == main.path}
@@ -111,12 +116,57 @@ def _region(lines: Sequence[Line], content: np.ndarray) -> list[Line]:
     return [line for line in lines[first : last + 1] if line.text]
 
 
-def _story_holder(weights: Counter[Element], headlined: set[Element], articles: set[Element]) -> Element:
-    """The holder with the most content. One with a headline and text, or the only article, needs just a fair share."""
+def _spans(lines: Sequence[Line]) -> dict[Element, range]:
+    """The numbers of those ``lines`` that lie beneath each element, at any depth."""
+
+    def first_met(numbers: Iterable[int]) -> dict[Element, int]:
+        met: dict[Element, int] = {}
+        for number in numbers:
+            element = lines[number].block
+            while element and element not in met:
+                met[element] = number
+                element = element.parent
+        return met
+
+    firsts, lasts = first_met(range(len(lines))), first_met(reversed(range(len(lines))))
+    return {element: range(first, lasts[element] + 1) for element, first in firsts.items()}
+
+
+def _opening_holder(
+    weights: Counter[Element], nested: dict[Element, int], headlined: set[Element], articles: set[Element]
+) -> Element:
+    """Where the story begins: in a holder with a headline and text, in the only article, or with the most content."""
     enough = _LEAST_STORY_SHARE * max(weights.values())
     likely = [holder for holder in weights if holder in headlined and (holder.story or weights[holder] >= enough)]
     only_article = [holder for holder in articles if len(articles) == 1 and holder.chars >= enough]
-    return max(likely or only_article or weights, key=weights.get)
+    if likely:
+        return max(likely, key=lambda holder: nested[holder] if _names_story(holder) else weights[holder])
+    return max(only_article or weights, key=weights.get)
+
+
+def _body_holder(
+    opening: Element,
+    weights: Counter[Element],
+    nested: dict[Element, int],
+    spans: dict[Element, range],
+    teasers: set[Element],
+) -> Element:
+    """The holder with the most content from the ``opening`` on. An article is its own body.
+
+    Beyond a story that names itself and has a fair share of the content, only holders that name themselves count.
+    """
+    if opening.article:
+        return opening
+    span = spans[opening]
+    has_body = _names_story(opening) and nested[opening] >= _LEAST_STORY_SHARE * max(weights.values())
+    later = (holder for holder in weights if spans[holder].start >= span.start and holder not in teasers)
+    bodies = (holder for holder in later if not has_body or holder.story or spans[holder].start in span)
+    return max([opening, *bodies], key=weights.get)
+
+
+def _names_story(element: Element) -> bool:
+    """Whether an element says that it is the story. Such a class on the whole page only says that it has one."""
+    return element.story and element.tag not in ("html", "body")
 
 
 def _is_story_frame(element: Element) -> bool:

@@ -75,6 +75,21 @@ def test_the_lead_and_the_closing_words_around_a_body_are_kept(frame):
     assert main_text(f"{LINKS}<{frame}>{story}</{frame}><div>Imprint</div>") == f"Head {BLURB} {FIRST} {SECOND} End."
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<main>HEAD<div class=content>BODY</div></main>",
+        "<div class=post>HEAD<div class=content>BODY</div></div>",
+        "<div class=entry>HEAD<div class=k1><div class=k2>BODY</div></div></div>",
+        "<main>HEAD<article>BODY</article></main>",
+        "<div class=post-title>HEAD</div><div class=content>BODY</div>",
+    ],
+)
+def test_a_headline_and_byline_do_not_displace_the_body(layout):
+    story = layout.replace("HEAD", "<h1>Head</h1><p>By Ann</p>").replace("BODY", f"<p>{FIRST}<p>{SECOND}<p>So.</p>")
+    assert main_text(f"{LINKS}{story}<div>Imprint</div>") == f"Head By Ann {FIRST} {SECOND} So."
+
+
 def test_a_very_short_story_that_names_itself_beats_a_long_notice():
     assert main_text(f"<div>{FIRST}</div><div class=post-body><h1>Head</h1><p>Only this.</div>") == "Head Only this."
 
