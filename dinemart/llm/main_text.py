@@ -7,6 +7,7 @@ are then widened to the edges of their elements, so that headlines and short par
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import accumulate, groupby
@@ -24,6 +25,7 @@ SIGMA = 1.0
 _LEAST_STORY_SHARE = 0.2
 _MENU_LINKS = 3
 _MENU_LINK_SHARE = 0.7
+_PAGE_TAGS = ("html", "body")
 
 
 def extract_main_text(pages: DataFrame, sigma: float = SIGMA) -> DataFrame:
@@ -88,7 +90,7 @@ def _within_main(lines: list[Line]) -> list[Line]:
 
 
 def _region(lines: Sequence[Line], content: np.ndarray) -> list[Line]:
-    """The lines of the element that holds the most ``content``, and of its like where a story comes in parts."""
+    """The lines from the first to the last part of the story: its opening, its body and the ``content`` around it."""
     holders = [line.block.article or line.block.group for line in lines]
     weights: Counter[Element] = Counter()
     for holder, chars in zip(holders, content.tolist()):
@@ -108,6 +110,7 @@ def _region(lines: Sequence[Line], content: np.ndarray) -> list[Line]:
         parts |= {holder for holder in (weights if shares_headline else +weights) if holder.path == main.path}
         if shares_headline and _is_story_frame(main.parent):
             parts.add(main.parent)
+    parts.update(holders[number] for number in _framed_lines(lines, holders, weights, spans, main))
     own = [number for number, holder in enumerate(holders) if holder in parts and lines[number].text]
     first, last = own[0], own[-1]
     if all(line.block.tag != "h1" for line in lines[first : last + 1]):
@@ -164,9 +167,74 @@ def _body_holder(
     return max([opening, *bodies], key=weights.get)
 
 
+def _framed_lines(
+    lines: Sequence[Line],
+    holders: Sequence[Element],
+    weights: Counter[Element],
+    spans: dict[Element, range],
+    body: Element,
+) -> Iterator[int]:
+    """The numbers of the story's lines in the frames around its ``body``, whatever their class or depth.
+
+    In a story's frame all content counts, and in the innermost also what is too short to be content. A frame as wide
+    as the page holds notices and comments too, so there a part must follow the headline and read like a story's.
+    """
+    headlines = [number for number, line in enumerate(lines) if line.text and line.block.tag == "h1"]
+    frames = _frames(body, spans, headlines)
+    own_frames = [frame for frame in frames if _is_own_frame(frame)]
+    if own_frames:
+        inner = next((frame for frame in own_frames if _has_any(spans[frame], headlines)), own_frames[-1])
+        yield from (number for number in spans[inner] if inner.story or _is_paragraph(lines[number]))
+        yield from (number for number in spans[own_frames[-1]] if weights[holders[number]])
+    if frames[-1] in own_frames:
+        return
+    page, enough = spans[frames[-1]], _LEAST_STORY_SHARE * weights[body]
+    start = min(next((number for number in headlines if number in page), page.start), spans[body].start)
+    opened_by_link = {holder for holder in weights if _is_link(lines[spans[holder].start])}
+    for number in range(start, page.stop):
+        holder, is_paragraph = holders[number], _is_paragraph(lines[number])
+        is_prose = weights[holder] and (is_paragraph or weights[holder] >= enough)
+        is_aside = holder in opened_by_link and spans[holder].start >= start
+        if is_prose and not is_aside or is_paragraph and holder.tag == "section":
+            yield number
+
+
+def _frames(body: Element, spans: dict[Element, range], headlines: Sequence[int]) -> list[Element]:
+    """From ``body`` outwards, the elements that name the story and the nearest with a headline; failing both, the page.
+
+    A section is a part of something, even if it has the headline. Only a story's frame reaches beyond an article.
+    """
+    around = [body]
+    while around[-1].parent:
+        around.append(around[-1].parent)
+    wholes = (element for element in around if element.story or element.tag not in ("section", "header"))
+    headed = next((element for element in wholes if _has_any(spans[element], headlines)), None)
+    if body.article and (headed in (body, None) or not _is_own_frame(headed)):
+        return [body]
+    return [element for element in around if element is headed or _names_story(element)] or around[-1:]
+
+
+def _is_own_frame(element: Element) -> bool:
+    return element.tag not in _PAGE_TAGS and (element.story or _is_story_frame(element))
+
+
+def _has_any(span: range, ascending: Sequence[int]) -> bool:
+    return bisect_left(ascending, span.start) < bisect_left(ascending, span.stop)
+
+
+def _is_paragraph(line: Line) -> bool:
+    """Whether a line is running text in a block made for it, unlike a heading, a link or the bare text of a div."""
+    is_text_block = line.block is not line.block.group and line.block.tag not in HEADINGS
+    return is_text_block and bool(line.text) and not _is_link(line)
+
+
+def _is_link(line: Line) -> bool:
+    return bool(line.text) and line.link_chars >= _MENU_LINK_SHARE * len(line.text)
+
+
 def _names_story(element: Element) -> bool:
     """Whether an element says that it is the story. Such a class on the whole page only says that it has one."""
-    return element.story and element.tag not in ("html", "body")
+    return element.story and element.tag not in _PAGE_TAGS
 
 
 def _is_story_frame(element: Element) -> bool:
@@ -179,7 +247,7 @@ def _is_story_frame(element: Element) -> bool:
 
 def _without_menus(lines: Sequence[Line]) -> Iterator[Line]:
     """Leave out runs of lines that are little but links. A paragraph that is one link stays."""
-    for is_links, run in groupby(lines, lambda line: line.link_chars >= _MENU_LINK_SHARE * len(line.text)):
+    for is_links, run in groupby(lines, _is_link):
         run = list(run)
         if not is_links or sum(line.links for line in run) < _MENU_LINKS:
             yield from run

@@ -3,6 +3,7 @@
 import html
 import random
 import re
+from itertools import permutations
 
 import numpy as np
 import pytest
@@ -90,6 +91,33 @@ def test_a_headline_and_byline_do_not_displace_the_body(layout):
     assert main_text(f"{LINKS}{story}<div>Imprint</div>") == f"Head By Ann {FIRST} {SECOND} So."
 
 
+@pytest.mark.parametrize("frame", ["<main>{}</main>", "<div class=post>{}</div>", "<div>{}</div>", "{}"])
+@pytest.mark.parametrize(
+    "story",
+    [
+        "<h1>Head</h1><section class=k1><p>{}</section><section class=k2><p>{}</section><section><p>{}</section>",
+        "<section class=k1><h1>Head</h1><p>{}</section><section class=k2><p>{}</section><section><p>{}</section>",
+        "<h1>Head</h1><div class=k1><p>{}</div><div><div class=k2><p>{}</div></div><div class=k3><p>{}</div>",
+        "<h2>Head</h2><div class=k1><p>{}</div><div class=k2><p>{}</div><div><div class=k3><p>{}</div></div>",
+    ],
+    ids=["sections", "headline in a section", "several depths", "no h1"],
+)
+def test_a_story_in_differently_named_parts_is_found_whole(frame, story):
+    for parts in permutations([FIRST, SECOND, prose(5, 120)]):
+        page = f"{LINKS}{frame.format(story.format(*parts))}{LINKS}<div>Imprint</div>"
+        assert main_text(page) == " ".join(["Head", *parts])
+
+
+@pytest.mark.parametrize("frame", ["div", "main"])
+def test_a_short_last_part_of_a_framed_story_is_kept(frame):
+    story = f"<h1>Head</h1><div class=k1><p>{RANT}<p>{FIRST}</div><div class=k2><h2>Last</h2><p>So.<p>End.</div>"
+    assert main_text(f"{LINKS}<{frame}>{story}</{frame}><div>Imprint</div>") == f"Head {RANT} {FIRST} Last So. End."
+
+
+def test_unnamed_comments_stay_out_of_a_story_without_a_frame():
+    assert main_text(f"{LINKS}{STORY}<div>{PLAIN_COMMENTS}</div><div>{BLURB}</div>") == ARTICLE
+
+
 def test_a_very_short_story_that_names_itself_beats_a_long_notice():
     assert main_text(f"<div>{FIRST}</div><div class=post-body><h1>Head</h1><p>Only this.</div>") == "Head Only this."
 
