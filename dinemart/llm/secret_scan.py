@@ -2,7 +2,7 @@
 
 A credential has up to three parts: who (an identifier), the proof (a secret) and where (an endpoint). Strong
 patterns are reported wherever they match. Weak ones, such as a short password or a host name, are reported only
-when an interval join finds a complementary part close by and in the same scope: a paragraph or a settings section.
+when a complementary part lies anywhere in the same scope: a paragraph or a settings section.
 
 Offsets count code points from 0, and ends are exclusive. Everything runs as Spark SQL expressions.
 """
@@ -20,7 +20,6 @@ from dinemart.llm.columns import document_key, let, text_or_empty
 from dinemart.operators.joins import join_lookup
 from dinemart.session import materialise
 
-REACH = 256
 MASK = "<redacted>"
 
 IDENTIFIER, SECRET, ENDPOINT = "identifier", "secret", "endpoint"
@@ -65,12 +64,13 @@ _SCOPE_END = Part("scope_end", "none", r"(\n)(?=[\x20\t\r]*+\n|\[[^\]\n]++\]|---
 _PAGE = 1024
 
 
-def find_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
+def find_secrets(docs: DataFrame, reach: int | None = None) -> DataFrame:
     """One row per row of ``docs``: its ``doc_id`` and the ``spans`` found in its whole ``text``.
 
     Spans are ordered by start and then as in ``PARTS``, and may overlap. Each has a ``kind``, ``role``, ``start``
-    and ``end``, says whether it is ``weak``, and names the nearest complementary part within ``reach`` code points
-    as ``partner_kind`` and ``partner_start``; of two equally near, the earlier. Only a strong span may lack one.
+    and ``end``, says whether it is ``weak``, and names the nearest complementary part in its scope as
+    ``partner_kind`` and ``partner_start``; of two equally near, the earlier. Only a strong span may lack one.
+    Partners may be any distance apart, unless ``reach`` limits it to so many code points.
 
     A null or empty text has no spans. Rows with null or repeated ids are each scanned on their own text. Other
     columns are ignored. Only offsets are shuffled, never texts.
@@ -82,7 +82,7 @@ def find_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
 
 
 def redact_secrets(
-    docs: DataFrame, reach: int = REACH, mask: str = MASK, length_column: str | None = None
+    docs: DataFrame, reach: int | None = None, mask: str = MASK, length_column: str | None = None
 ) -> DataFrame:
     """``docs`` with each run of overlapping spans in ``text`` replaced by ``mask``.
 
@@ -107,7 +107,7 @@ def _is_suspect() -> Column:
     return reduce(or_, (text_or_empty().rlike(part.pattern) for part in decisive))
 
 
-def _spans(docs: DataFrame, reach: int) -> DataFrame:
+def _spans(docs: DataFrame, reach: int | None) -> DataFrame:
     """The ``spans`` of each document ``key`` that has any. ``clear_from`` is where the spans before one end."""
     reported = _with_partners(materialise(_parts(docs)), reach).where(~F.col("weak") | F.col("partner").isNotNull())
     earlier = Window.partitionBy("key").orderBy("start", "kind_no").rowsBetween(Window.unboundedPreceding, -1)
@@ -162,33 +162,33 @@ def _matches(part: Part, kind_no: int) -> Column:
     return F.when(text.rlike(part.pattern), found).otherwise(F.array())
 
 
-def _with_partners(parts: DataFrame, reach: int) -> DataFrame:
+def _with_partners(parts: DataFrame, reach: int | None) -> DataFrame:
     """Add the nearest complementary ``partner``: a secret pairs with an identifier or an endpoint.
 
-    Parts meet only in stretches of ``reach`` code points, so a text full of credentials costs in proportion to
-    their number. Two parts that lie apart are near each other at their edges, so only edges need to be filed.
+    The intervals are joined by sweeping over a scope's sorted edges, once each way: a start meets the last end before
+    it, and an end the next start. No pairs are listed, so a text full of credentials costs only their sorting.
     """
+    start, end, opens, is_secret = F.col("start"), F.col("end"), F.col("opens"), F.col("role") == SECRET
+    edges = parts.repartition("key").withColumn("opens", F.explode(F.array(F.lit(True), F.lit(False))))
+    edges = edges.withColumn("offset", F.when(opens, start).otherwise(end))
+    # Ends are negated, so the least offer is the nearest either way, and two facing edges add up to their distance.
+    place = F.when(opens, start).otherwise(-end)
+    offer = F.struct(
+        place.alias("place"), start.alias("partner_start"), "weak", -end, "kind_no", F.col("kind").alias("partner_kind")
+    )
 
-    def stretch(offset: Column) -> Column:
-        return F.floor(offset / max(reach, 1))
+    def nearest(facing: Column, *order: Column) -> Column:
+        passed = Window.partitionBy("key", "scope").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        secret, complement = (F.min(F.when(facing & side, offer)).over(passed) for side in (is_secret, ~is_secret))
+        return F.when(is_secret, complement).otherwise(secret)
 
-    start, end = F.col("start"), F.col("end")
-    around = F.array(stretch(start - reach), stretch(start), stretch(end), stretch(end + reach))
-    seekers = parts.withColumn("stretch", F.explode(F.array_distinct(around)))
-    offers = parts.withColumn("stretch", F.explode(F.array_distinct(F.array(stretch(start), stretch(end)))))
+    before, after = nearest(~opens, F.asc("offset"), opens.asc()), nearest(opens, F.desc("offset"), opens.desc())
+    linked = edges.withColumn("other", F.when(opens, before).otherwise(after))
     other = F.col("other")
-    distance = F.greatest(other.start - end, start - other.end)
-    linked = seekers.join(
-        offers.select(F.struct("*").alias("other")),
-        [
-            *(F.col(name) == other[name] for name in ("key", "scope", "stretch")),
-            (F.col("role") == SECRET) != (other.role == SECRET),
-            distance.between(0, reach),
-        ],
-        "left",
-    )
-    partner = F.struct(distance, other.start.alias("partner_start"), other.kind.alias("partner_kind"))
-    return linked.groupBy(*parts.columns).agg(F.min(F.when(other.isNotNull(), partner)).alias("partner"))
+    distance = place + other.place
+    is_linked = other.isNotNull() if reach is None else distance <= reach
+    partner = F.when(is_linked, other.withField("place", distance))
+    return linked.groupBy(*parts.columns).agg(F.min(partner).alias("partner"))
 
 
 def _masked(text: Column, spans: Column, mask: str) -> Column:
