@@ -111,7 +111,7 @@ def _spans(docs: DataFrame, reach: int | None) -> DataFrame:
     """The ``spans`` of each document ``key`` that has any. ``clear_from`` is where the spans before one end."""
     reported = _with_partners(materialise(_parts(docs)), reach).where(~F.col("weak") | F.col("partner").isNotNull())
     earlier = Window.partitionBy("key").orderBy("start", "kind_no").rowsBetween(Window.unboundedPreceding, -1)
-    reported = reported.withColumn("clear_from", F.max("end").over(earlier))
+    reported = _without_nested(reported).withColumn("clear_from", F.max("end").over(earlier))
     span = F.struct(
         "start", "kind_no", "kind", "role", "end", "weak", "partner.partner_kind", "partner.partner_start", "clear_from"
     )
@@ -119,7 +119,7 @@ def _spans(docs: DataFrame, reach: int | None) -> DataFrame:
 
 
 def _parts(docs: DataFrame) -> DataFrame:
-    """Every candidate part with its offsets and ``scope``. A weak one inside another part is left out."""
+    """Every candidate part with its offsets and ``scope``."""
     matches = F.concat(*(_matches(part, number) for number, part in enumerate((*PARTS, _SCOPE_END))))
     steps = docs.select(document_key().alias("key"), "text").select("key", F.inline(matches)).distinct()
     end = F.sum("step").over(Window.partitionBy("key", "kind_no").orderBy("match_no"))
@@ -130,12 +130,18 @@ def _parts(docs: DataFrame) -> DataFrame:
     scoped = placed.where(F.col("length") >= F.col("shortest")).withColumns(
         {
             "scope": F.count(F.when(ends_scope, 1)).over(earlier),
-            "inside": F.coalesce(F.max("end").over(earlier), F.lit(0)) >= F.col("end"),
             "weak": F.col("kind_no") >= len(STRONG_PARTS),
         }
     )
-    parts = scoped.where(~ends_scope & ~(F.col("weak") & F.col("inside")))
-    return parts.select("key", "scope", "kind_no", "kind", "role", "weak", "start", "end")
+    return scoped.where(~ends_scope).select("key", "scope", "kind_no", "kind", "role", "weak", "start", "end")
+
+
+def _without_nested(reported: DataFrame) -> DataFrame:
+    """Leave out each weak part inside a reported one of its role. Before linking, either may be the one that links."""
+    in_text_order = Window.partitionBy("key", "role").orderBy("start", F.desc("end"), "kind_no")
+    covered_to = F.max("end").over(in_text_order.rowsBetween(Window.unboundedPreceding, -1))
+    marked = reported.withColumn("inside", F.coalesce(covered_to, F.lit(0)) >= F.col("end"))
+    return marked.where(~(F.col("weak") & F.col("inside"))).drop("inside")
 
 
 def _matches(part: Part, kind_no: int) -> Column:
