@@ -70,7 +70,8 @@ def find_secrets(docs: DataFrame, reach: int | None = None) -> DataFrame:
     Spans are ordered by start and then as in ``PARTS``, and may overlap. Each has a ``kind``, ``role``, ``start``
     and ``end``, says whether it is ``weak``, and names the nearest complementary part in its scope as
     ``partner_kind`` and ``partner_start``; of two equally near, the earlier. Only a strong span may lack one.
-    Partners may be any distance apart, unless ``reach`` limits it to so many code points.
+    Partners may be any distance apart, unless ``reach`` limits it to so many code points. A span covers the value
+    alone; ``match_start`` is where its whole match begins, such as at the name to which the value is assigned.
 
     A null or empty text has no spans. Rows with null or repeated ids are each scanned on their own text. Other
     columns are ignored. Only offsets are shuffled, never texts.
@@ -112,9 +113,8 @@ def _spans(docs: DataFrame, reach: int | None) -> DataFrame:
     reported = _with_partners(materialise(_parts(docs)), reach).where(~F.col("weak") | F.col("partner").isNotNull())
     earlier = Window.partitionBy("key").orderBy("start", "kind_no").rowsBetween(Window.unboundedPreceding, -1)
     reported = _without_nested(reported).withColumn("clear_from", F.max("end").over(earlier))
-    span = F.struct(
-        "start", "kind_no", "kind", "role", "end", "weak", "partner.partner_kind", "partner.partner_start", "clear_from"
-    )
+    partner = "partner.partner_kind", "partner.partner_start"
+    span = F.struct("start", "kind_no", "kind", "role", "end", "weak", *partner, "match_start", "clear_from")
     return reported.groupBy("key").agg(F.sort_array(F.collect_list(span)).alias("spans"))
 
 
@@ -131,9 +131,11 @@ def _parts(docs: DataFrame) -> DataFrame:
         {
             "scope": F.count(F.when(ends_scope, 1)).over(earlier),
             "weak": F.col("kind_no") >= len(STRONG_PARTS),
+            "match_start": F.col("end") - F.col("match_length"),
         }
     )
-    return scoped.where(~ends_scope).select("key", "scope", "kind_no", "kind", "role", "weak", "start", "end")
+    offsets = "match_start", "start", "end"
+    return scoped.where(~ends_scope).select("key", "scope", "kind_no", "kind", "role", "weak", *offsets)
 
 
 def _without_nested(reported: DataFrame) -> DataFrame:
@@ -162,6 +164,7 @@ def _matches(part: Part, kind_no: int) -> Column:
             match_no.alias("match_no"),
             (F.length(piece.gap) + F.length(piece.match)).alias("step"),
             F.length(piece.span).alias("length"),
+            F.length(piece.match).alias("match_length"),
         )
 
     found = F.transform(F.filter(pieces, lambda piece: piece.match.isNotNull()), measured)
