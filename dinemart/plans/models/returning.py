@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,13 +29,16 @@ def user_return_prediction(spark: SparkSession, location: str, cut_off: date = C
         .groupBy("user_id")
         .agg(F.count_if(is_before(cut_off)).alias("past_visits"), F.collect_set("visit_date").alias("days"))
     )
-    training = checkpoint(_as_of(guests, cut_off - timedelta(HORIZON_DAYS)).select("features", "label"))
+    earlier = _as_of(guests, cut_off - timedelta(HORIZON_DAYS))
+    training = checkpoint(earlier.select(array_to_vector("features").alias("features"), "label"))
     current = _as_of(guests, cut_off)
 
     examples, returned = training.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if 0 < returned < examples:
-        current = LogisticRegression(regParam=1e-3, maxIter=30).fit(training).transform(current)
-        probability = vector_to_array("probability")[1]
+        model = LogisticRegression(regParam=1e-3, maxIter=30).fit(training)
+        # The model holds its session, which cannot be sent to tasks once a load has observed a count in it.
+        terms = (F.col("features")[number] * weight for number, weight in enumerate(model.coefficients.toArray()))
+        probability = 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
     else:
         probability = F.lit((returned + 1) / (examples + 2))
     came_back = (F.col("label") == 1).alias("came_back")
@@ -57,6 +60,6 @@ def _as_of(guests: DataFrame, day: date) -> DataFrame:
     return (
         guests.withColumn("past", F.filter(days_ago, lambda ago: ago > 0))
         .where(F.size(past) > 0)
-        .withColumn("features", array_to_vector(F.array(*(F.log1p(feature) for feature in features))))
+        .withColumn("features", F.array(*(F.log1p(feature) for feature in features)))
         .withColumn("label", F.exists(days_ago, lambda ago: ago.between(1 - HORIZON_DAYS, 0)).cast("double"))
     )

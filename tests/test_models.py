@@ -7,6 +7,8 @@ from random import Random
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from dinemart.plans.models.duplicates import duplicate_user_matching
 from dinemart.plans.models.forecast import cuisine_visits_forecast
@@ -205,3 +207,9 @@ def test_a_twin_of_a_users_second_profile_is_found(spark, snapshot):
     location = snapshot(user_profiles=[*strangers, profile("U1", 500), profile("twin", 500, budget="other")])
     found = duplicate_user_matching(spark, location).drop("match_probability")
     assert_same_rows(found, [("U1", "U1", 2), ("twin", "U1", 2)])
+
+
+def test_returns_are_predicted_in_a_session_that_has_observed_a_count(spark, small):
+    spark.range(3).observe(Observation(), F.count("*")).collect()
+    probabilities = frame(user_return_prediction(spark, small)).return_probability
+    assert probabilities.between(0, 1).all() and probabilities.nunique() > 1
