@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from dinemart.functions.numbers import bill, to_cents
 from dinemart.operators.joins import join_lookup, union_all
 from dinemart.operators.ranking import first_per_group
+from dinemart.operators.sieve import sift
 from dinemart.operators.upsert import not_yet_stored
 from dinemart.plans.loading.documents import fact_rows, one_per_visit, typed_visits
 from dinemart.plans.loading.load import Load
 from dinemart.plans.views import landed_users
 from dinemart.schemas import VISIT_KEY, VISITS
-from dinemart.session import checkpoint, materialise
+from dinemart.session import checkpoint, materialise, release
 from dinemart.sources.tables import read_table
 from dinemart.sources.visits import dated, dates_of
 from dinemart.sources.warehouse import Warehouse
@@ -43,18 +44,20 @@ def merge_corrections(documents: DataFrame, location: str, load_time: datetime |
     """Give stored visits their latest delivered bill, and insert the visits that are not stored.
 
     Only partitions with an updated row are rewritten; inserted rows are appended. Returns the rows
-    that changed, as they are now stored, with a ``merge_action``.
+    that changed, as they are now stored, with a ``merge_action``. Stored visits are sifted before
+    each join, so those that the delivery does not concern are seldom shuffled for it.
     """
     load = Load(Warehouse(documents.sparkSession, location), load_time)
     table = load.warehouse.table(VISITS)
     visits = typed_visits(documents)
     load.quarantine_invalid_visits(visits)
     latest = materialise(one_per_visit(visits, _latest_first()))
-    bills = latest.select(*VISIT_KEY, F.col("sales_amount").alias("new_amount")).dropna()
-    history = table.on_dates(dates_of(latest))
+    bills = latest.select(*VISIT_KEY, F.col("sales_amount").alias("new_amount"))
+    history = sift(table.on_dates(dates_of(latest)), latest, VISIT_KEY).may_match
+    resent = materialise(join_lookup(history, bills, VISIT_KEY))
 
-    updated = join_lookup(history, bills, VISIT_KEY).where(~F.col("sales_amount").eqNullSafe(F.col("new_amount")))
-    inserted = fact_rows(not_yet_stored(latest, history, VISIT_KEY), load.time)
+    updated = resent.dropna(subset="new_amount").where(~F.col("sales_amount").eqNullSafe(F.col("new_amount")))
+    inserted = fact_rows(not_yet_stored(latest, resent, VISIT_KEY), load.time)
     changes = materialise(
         union_all(
             [
@@ -63,8 +66,13 @@ def merge_corrections(documents: DataFrame, location: str, load_time: datetime |
             ]
         )
     )
-    parts = table.parts_of(changes.where(F.col("merge_action") == "updated"))
-    table.replace_parts(parts, _with_new_amount(join_lookup(table.read_parts(parts), bills, VISIT_KEY, "left")))
+    release(latest, resent)
+    corrected = changes.where(F.col("merge_action") == "updated")
+    corrections = corrected.select(*VISIT_KEY, F.col("sales_amount").alias("new_amount")).distinct()
+    parts = table.parts_of(corrected)
+    touched, others = sift(table.read_parts(parts), corrected, VISIT_KEY)
+    rebilled = _with_new_amount(join_lookup(touched, corrections, VISIT_KEY, "left"))
+    table.replace_parts(parts, others.unionByName(rebilled))
     table.append_filed(changes.where(F.col("merge_action") == "inserted"))
     return changes
 
@@ -74,10 +82,11 @@ def visit_corrections_merge(spark: SparkSession, snapshot: str) -> DataFrame:
     warehouse = Warehouse.scratch_copy(spark, snapshot, [VISITS])
     changes = merge_corrections(landed_users(spark, snapshot), warehouse.location)
     shown = [*VISIT_KEY, "sales_amount"]
-    merged, changed_keys = warehouse.read(VISITS).select(*shown), changes.select(*VISIT_KEY).distinct()
+    merged, others = sift(warehouse.read(VISITS).select(*shown), changes, VISIT_KEY)
+    changed_keys = changes.select(*VISIT_KEY).distinct()
     # A changed key may also have a row that held the new amount all along; only these rows are shuffled.
     same_key = join_lookup(merged, changed_keys, VISIT_KEY, "left_semi").exceptAll(changes.select(*shown))
-    kept = union_all([join_lookup(merged, changed_keys, VISIT_KEY, "left_anti"), same_key])
+    kept = union_all([others, join_lookup(merged, changed_keys, VISIT_KEY, "left_anti"), same_key])
     return union_all([kept.withColumn("merge_action", F.lit("kept")), changes.select(*shown, "merge_action")])
 
 
