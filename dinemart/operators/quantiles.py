@@ -1,4 +1,4 @@
-"""Exact quantiles from a sorted, sliced histogram. Spark's own ``median`` holds a group in one task."""
+"""Exact quantiles from sorted, sliced values. Spark's own ``median`` holds a group in one task."""
 
 from __future__ import annotations
 
@@ -7,9 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dinemart.functions.text import sole_value
 from dinemart.operators.joins import join_lookup
 from dinemart.operators.ranking import with_running_totals
-from dinemart.session import materialise
+from dinemart.session import materialise, release
+from dinemart.sources.layout import tasks_for
 
 
 def value_ranks(rows: DataFrame, group: Sequence[str], value: str, weight: Column | None = None) -> DataFrame:
@@ -32,12 +34,20 @@ def value_ranks(rows: DataFrame, group: Sequence[str], value: str, weight: Colum
 def exact_median(
     rows: DataFrame, group: Sequence[str], value: str, weight: Column | None = None
 ) -> DataFrame:
-    """Each group's ``value_count`` and ``median``: the mean of the middle two for an even count."""
-    overall = F.col("overall")
-    middle = value_ranks(rows, group, value, weight).where(
-        (2 * F.col("below") <= overall) & (2 * F.col("up_to") >= overall)
-    )
-    return middle.groupBy(*group).agg(F.max(overall).alias("value_count"), F.avg(value).alias("median"))
+    """Each group's ``value_count`` and ``median``: the mean of the middle two for an even count.
+
+    The values are counted first, so that no task sorts more than a fixed number of them.
+    """
+    copies, up_to, overall = F.col("copies"), F.col("up_to"), F.col("up_to_overall")
+    # Equal values may take their positions in any order; the row id only lets them span several tasks.
+    marks = (F.lit(1) if weight is None else weight).alias("copies"), F.monotonically_increasing_id().alias("row_id")
+    values = materialise(rows.where(F.col(value).isNotNull()).select(*group, value, *marks))
+    tasks = tasks_for(rows.sparkSession, values.count())
+    ranked = with_running_totals(values, group, [value, "row_id"], {"up_to": copies}, tasks)
+    release(values)
+    middle = ranked.where((2 * (up_to - copies) <= overall) & (2 * up_to >= overall))
+    median = F.coalesce(sole_value(F.col(value)), F.avg(value))
+    return middle.groupBy(*group).agg(F.max(overall).alias("value_count"), median.alias("median"))
 
 
 def exact_percentile(rows: DataFrame, group: Sequence[str], value: str, percent: int, band: Column) -> DataFrame:

@@ -35,19 +35,17 @@ def with_rank(rows: DataFrame, group: Sequence[str], order: Order, rank: str) ->
 
 
 def with_running_totals(
-    rows: DataFrame, group: Sequence[str], order: Order, weights: Mapping[str, Column]
+    rows: DataFrame, group: Sequence[str], order: Order, weights: Mapping[str, Column], tasks: int | None = None
 ) -> DataFrame:
     """Add, for each named weight, its sum up to this row and, as ``<name>_overall``, over the group.
 
     The rows are cut into slices of equal size along the group and the order, so a large group spans
     many slices. Each slice sums its own rows and starts from the total of the slices before it. The
     slices come from a sample, so they are checkpointed: both steps must see the same ones.
+    Without a number of ``tasks`` to share the sorting, Spark chooses it.
     """
-    sliced = checkpoint(
-        rows.repartitionByRange(*group, *order).withColumn(
-            "_slice", F.struct(*group, F.spark_partition_id().alias("number"))
-        )
-    )
+    ranged = rows.repartitionByRange(tasks, *group, *order) if tasks else rows.repartitionByRange(*group, *order)
+    sliced = checkpoint(ranged.withColumn("_slice", F.struct(*group, F.spark_partition_id().alias("number"))))
     same_group = Window.partitionBy(*(F.col("_slice")[name] for name in group)).orderBy("_slice.number")
     earlier_slices = same_group.rowsBetween(Window.unboundedPreceding, -1)
     all_slices = same_group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -62,4 +60,5 @@ def with_running_totals(
     )
     so_far = Window.partitionBy("_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     totals = {name: F.col(name) + F.sum(weight).over(so_far) for name, weight in weights.items()}
-    return sliced.join(openings, "_slice").withColumns(totals).drop("_slice")
+    dealt = sliced.repartition(tasks, "_slice") if tasks else sliced
+    return dealt.join(openings, "_slice").withColumns(totals).drop("_slice")

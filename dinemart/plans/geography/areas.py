@@ -10,7 +10,7 @@ from dinemart.functions.numbers import bill, or_zero, sum_money, to_cents
 from dinemart.operators.joins import join_lookup
 from dinemart.operators.quantiles import exact_median
 from dinemart.plans.views import guests_of_places, homes, visits_with
-from dinemart.session import checkpoint
+from dinemart.session import materialise
 
 CELLS_PER_DEGREE = 10
 MIN_CATCHMENT_GUESTS = 5
@@ -42,11 +42,11 @@ def home_grid_sales(spark: SparkSession, location: str) -> DataFrame:
 
 def place_catchment(spark: SparkSession, location: str) -> DataFrame:
     """The median home of each place's guests, and their median distance from it."""
-    guests = checkpoint(
-        join_lookup(guests_of_places(spark, location), homes(spark, location), "user_id").drop("user_id")
-    )
+    # A hash join holds only its share of the lookup, where a merge join would sort the guests.
+    residents = homes(spark, location).hint("shuffle_hash")
+    guests = materialise(join_lookup(guests_of_places(spark, location), residents, "user_id").drop("user_id"))
     coordinates = guests.unpivot("place_id", ["latitude", "longitude"], "axis", "degrees")
-    centres = checkpoint(
+    centres = materialise(
         exact_median(coordinates, ["place_id", "axis"], "degrees")
         .where(F.col("value_count") >= MIN_CATCHMENT_GUESTS)
         .groupBy("place_id")
@@ -56,8 +56,8 @@ def place_catchment(spark: SparkSession, location: str) -> DataFrame:
         )
     )
     distance = distance_km(F.col("latitude"), F.col("longitude"), F.col("centre_lat"), F.col("centre_lon"))
-    distances = join_lookup(guests, centres, "place_id").withColumn("km", distance)
-    return exact_median(distances, centres.columns, "km").select(
+    distances = join_lookup(guests, centres.hint("shuffle_hash"), "place_id").withColumn("km", distance)
+    return centres.join(exact_median(distances, ["place_id"], "km"), "place_id").select(
         "place_id",
         F.col("value_count").alias("guest_count"),
         "centre_lat",

@@ -2,13 +2,24 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 # How Spark names the folder of a partition whose value is null.
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
+ROWS_PER_TASK = 200_000
+
+
+def tasks_for(spark: SparkSession, rows: int, rows_per_task: int | None = None) -> int:
+    """How many tasks keep all cores busy and each one's share of ``rows`` bounded.
+
+    Spark sizes tasks by compressed bytes, which say little about the memory that sorting or expanding them takes.
+    """
+    return max(spark.sparkContext.defaultParallelism, math.ceil(rows / (rows_per_task or ROWS_PER_TASK)))
+
 
 def spread_over_cores(scanned: DataFrame) -> DataFrame:
     """Deal out the rows of a scan that has too few splits for the costly parsing which follows.
