@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from dinemart.functions.numbers import bill, or_zero, total_sales, valid_rating
 from dinemart.functions.text import is_known, sole_value
 from dinemart.operators.joins import join_lookup
+from dinemart.operators.monthly import MonthlyTasks, packed
 from dinemart.operators.ranking import with_running_totals
 from dinemart.plans.views import stacked_lists, visits_with
 from dinemart.schemas import (
@@ -115,10 +116,12 @@ def visit_wide_table(spark: SparkSession, location: str, output: str | None = No
     users = users.join(_value_lists(spark, location, of_user), "user_id", "full")
 
     visits = visits_with(spark, location).drop("inserted_at")
-    at_places = join_lookup(visits, _value_lists(spark, location, of_place), "place_id", "left")
+    places, place = packed(_value_lists(spark, location, of_place), "place_id", "place")
+    at_places = join_lookup(visits, places.hint("shuffle_hash"), "place_id", "left")
+    joined = MonthlyTasks(visits).with_guests(at_places, users).withColumn("place", place).select("*", "place.*")
     lists = map(_or_empty, (*of_user, *of_place))
-    wide = join_lookup(at_places, users, "user_id", "left").select(*visits.columns, *answers, *lists)
-    return write_report(wide, output, VISIT_PARTITION).drop(*VISIT_PARTITION)
+    wide = joined.select(*visits.columns, *answers, *lists)
+    return write_report(wide, output, VISIT_PARTITION, is_arranged=True).drop(*VISIT_PARTITION)
 
 
 def _exported_visit() -> Column:

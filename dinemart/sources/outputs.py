@@ -13,16 +13,21 @@ from dinemart.sources.layout import arrange_for_write
 
 
 def write_report(
-    report: DataFrame, output: str | None, partition_by: Sequence[str] = (), mode: str = "errorifexists"
+    report: DataFrame,
+    output: str | None,
+    partition_by: Sequence[str] = (),
+    mode: str = "errorifexists",
+    is_arranged: bool = False,
 ) -> DataFrame:
     """Write ``report`` as a Parquet folder and return the rows read back from it.
 
     By default an existing folder fails the write and stays as it is. Without ``output``, the report
-    goes to a new folder under the shared one.
+    goes to a new folder under the shared one. One that ``is_arranged`` over its tasks is not shuffled again.
     """
     spark = report.sparkSession
     output = output or new_scratch_folder(spark, "report")
-    arrange_for_write(report, partition_by).write.mode(mode).partitionBy(*partition_by).parquet(output)
+    arranged = report if is_arranged else arrange_for_write(report, partition_by)
+    arranged.write.mode(mode).partitionBy(*partition_by).parquet(output)
     return spark.read.schema(report.schema).parquet(output).select(*report.columns)
 
 
