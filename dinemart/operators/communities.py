@@ -5,6 +5,7 @@ See Barber and Clark, "Detecting network communities by propagating labels under
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from dinemart.operators.joins import join_lookup
 from dinemart.operators.ranking import first_per_group
+from dinemart.operators.resident import resident
 from dinemart.session import materialise, release
 
 MIN_MODULARITY_GAIN = 0.005
@@ -30,7 +32,8 @@ def find_communities(links: DataFrame) -> Communities:
     Users and places take turns to adopt the label that most of their links lead to, less the links
     that chance alone would lead there. That allowance keeps a place that everyone visits from
     joining all communities into one. Each turn costs one pass over the links and can only raise the
-    modularity; the turns end when they no longer raise it much.
+    modularity; the turns end when they no longer raise it much. The links stay where they are, once
+    dealt out by user and once by place; a turn shuffles only labels and votes.
     """
     degrees = {end: links.groupBy(end).agg(F.count("*").alias(_degree_of(end))) for end in ("user_id", "place_id")}
     for end, degree in degrees.items():
@@ -38,27 +41,35 @@ def find_communities(links: DataFrame) -> Communities:
     links = materialise(links)
     link_count = links.count()
 
-    def adopt(labelled: DataFrame, source: str, target: str) -> DataFrame:
-        masses = labelled.groupBy("label").agg(F.sum("degree").alias("mass"))
+    def adopt(labelled: DataFrame, linked: Callable[[DataFrame], DataFrame], source: str, target: str) -> DataFrame:
+        # With their true size known, few masses are broadcast before the votes are shuffled to meet them.
+        masses = materialise(labelled.groupBy("label").agg(F.sum("degree").alias("mass")))
         votes = (
-            join_lookup(links, labelled.select(source, "label"), source)
+            linked(labelled.select(source, "label"))
             .groupBy(target, F.col(_degree_of(target)).alias("degree"), "label")
             .agg(F.count("*").alias("inside"))
         )
         gain = F.col("inside") - F.col("degree") * (F.col("mass") / link_count)
         scored = join_lookup(votes, masses, "label").withColumn("gain", gain)
-        return materialise(first_per_group(scored, [target], [F.desc("gain"), "label"]).drop("mass"))
+        adopted = materialise(first_per_group(scored, [target], [F.desc("gain"), "label"]).drop("mass"))
+        release(masses)
+        return adopted
 
     users, modularity = _seed_users(links), -1.0
-    while True:
-        places = adopt(users, "user_id", "place_id")
-        release(users)
-        users = adopt(places, "place_id", "user_id")
-        before, modularity = modularity, (users.agg(F.sum("gain")).first()[0] or 0) / max(link_count, 1)
-        if modularity - before < MIN_MODULARITY_GAIN:
-            release(links)
-            return Communities(users.drop("gain"), places.drop("gain"))
-        release(places)
+    with (
+        resident(links.drop(_degree_of("user_id")), "user_id") as of_users,
+        resident(links.drop(_degree_of("place_id")), "place_id") as of_places,
+    ):
+        while True:
+            places = adopt(users, of_users, "user_id", "place_id")
+            release(users)
+            users = adopt(places, of_places, "place_id", "user_id")
+            before, modularity = modularity, (users.agg(F.sum("gain")).first()[0] or 0) / max(link_count, 1)
+            if modularity - before < MIN_MODULARITY_GAIN:
+                break
+            release(places)
+    release(links)
+    return Communities(users.drop("gain"), places.drop("gain"))
 
 
 def _seed_users(links: DataFrame) -> DataFrame:
