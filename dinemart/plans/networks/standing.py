@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dinemart.functions.numbers import or_zero, valid_rating
-from dinemart.operators.joins import join_lookup, union_all
+from dinemart.operators.joins import union_all
 from dinemart.operators.linear import solve_fixed_point
 from dinemart.operators.offsets import fit_offsets
+from dinemart.operators.resident import resident
 from dinemart.plans.guests.journeys import place_moves, with_move_share
 from dinemart.plans.views import visits_with
 from dinemart.session import materialise
@@ -27,6 +28,7 @@ def place_flow_rank(spark: SparkSession, location: str) -> DataFrame:
     Jumps land everywhere alike, so the scores are proportional to the solution of
     ``x = 1 + 0.85 * inflow(x)``, and places without a way out need no treatment of their own. In
     that system, a residual of at most e everywhere bounds the relative error of every x by e.
+    The scores travel to the links in each step; they are never broadcast.
     """
     moves = materialise(place_moves(spark, location).drop("avg_gap_hours"))
     links = materialise(with_move_share(moves).withColumnRenamed("from_place_id", "node"))
@@ -38,11 +40,12 @@ def place_flow_rank(spark: SparkSession, location: str) -> DataFrame:
 
     def inflow(scores: DataFrame) -> DataFrame:
         arriving = DAMPING * F.sum(F.col("value") * F.col("move_share"))
-        destinations = join_lookup(links, scores, "node").groupBy(F.col("to_place_id").alias("node"))
+        destinations = along_links(scores).groupBy(F.col("to_place_id").alias("node"))
         return destinations.agg(arriving.alias("value"))
 
     system = places.select("node", F.lit(1.0).alias("constant"), F.lit(_FLOW_TOLERANCE).alias("tolerance"))
-    scores = solve_fixed_point(system, inflow)
+    with resident(links.select("node", "to_place_id", "move_share"), "node") as along_links:
+        scores = solve_fixed_point(system, inflow)
     flow_score = F.col("value") / scores.agg(F.sum("value")).scalar()
     return places.join(scores, "node").select(
         F.col("node").alias("place_id"), "moves_in", "moves_out", flow_score.alias("flow_score")

@@ -7,6 +7,7 @@ import pytest
 from dinemart.operators import communities, linear
 from dinemart.operators.resident import resident
 from dinemart.plans.models.recommendations import place_recommendations
+from dinemart.plans.networks.standing import place_flow_rank
 from tests.comparing import assert_same_rows
 
 
@@ -40,3 +41,8 @@ def test_resident_rows_are_joined_in_place_with_or_without_a_hot_key(spark, rows
 def test_recommendations_leave_the_links_in_place(spark, small, monkeypatch):
     steps = steps_in_place(monkeypatch, communities)
     assert not place_recommendations(spark, small).isEmpty() and sum(steps) >= 4
+
+
+def test_flow_scores_travel_to_their_links(spark, small, monkeypatch):
+    steps = steps_in_place(monkeypatch, linear)
+    assert not place_flow_rank(spark, small).isEmpty() and sum(steps) >= linear.STEPS_PER_CYCLE
