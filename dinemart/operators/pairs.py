@@ -8,12 +8,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dinemart.operators.joins import join_lookup
+from dinemart.session import materialise
 
 TILE_SIDE = 512
 
+_PROBES_PER_TILE = 16
+
 
 def pairs_within(
-    members: DataFrame, group: Sequence[str], member: str, tile_side: int = TILE_SIDE, leads: Column | None = None
+    members: DataFrame,
+    group: Sequence[str],
+    member: str,
+    tile_side: int = TILE_SIDE,
+    leads: Column | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """The rows of each group in pairs, as structs ``a`` and ``b``, with ``a`` the lower in ``member``.
 
@@ -22,13 +30,27 @@ def pairs_within(
     The work is quadratic in a group's size, so callers first take out the groups that can be large,
     by a prefix filter or by handling them apart. Whatever is left is cut into square tiles, so that
     a group which is larger than expected is shared by many tasks and none of it is dropped.
+
+    With a number of ``tasks`` to share the pairing, the members go straight to these. They are not first shuffled
+    to meet their groups' sizes, so those that have no partner drop out only in the pairing itself.
     """
     leads = F.lit(True) if leads is None else leads
-    sizes = members.groupBy(*group).agg(F.count_if(leads).alias("_rows"), F.count("*").alias("_columns"))
-    blocks = sizes.where((F.col("_rows") > 0) & (F.col("_columns") > 1)).withColumns(
-        {name: F.ceil(F.col(name) / tile_side).cast("int") for name in ("_rows", "_columns")}
-    )
-    blocked = join_lookup(members, blocks, group)
+    axes = ["_rows", "_columns"]
+
+    def blocks(rows: DataFrame, chosen: Column, side: float) -> DataFrame:
+        sizes = rows.groupBy(*group).agg(F.count_if(leads).alias("_rows"), F.count("*").alias("_columns"))
+        cuts = {axis: F.greatest(F.ceil(F.col(axis) / side), F.lit(1)).cast("int") for axis in axes}
+        return sizes.where(chosen).withColumns(cuts)
+
+    if tasks:
+        # Any number of tiles gives every pair exactly once, so a rough count will do to find the large groups.
+        stride = max(tile_side // _PROBES_PER_TILE, 1)
+        probes, side = members.where(F.pmod(F.xxhash64(*group, member), stride) == 0), tile_side / stride
+        large = materialise(blocks(probes, F.col("_columns") > side, side))
+        blocked = join_lookup(members, large, group, "left").fillna(1, axes)
+    else:
+        has_pairs = (F.col("_rows") > 0) & (F.col("_columns") > 1)
+        blocked = join_lookup(members, blocks(members, has_pairs, tile_side), group)
     whole_row = F.struct(*(name for name in members.columns if name not in group))
 
     def own(axis: str) -> Column:
@@ -39,7 +61,10 @@ def pairs_within(
 
     left = blocked.where(leads).select(*group, whole_row.alias("a"), own("_row"), every("_column"))
     right = blocked.select(*group, whole_row.alias("b"), every("_row"), own("_column"))
-    tiles = left.join(right.hint("shuffle_hash"), [*group, "_row", "_column"])
+    tile = [*group, "_row", "_column"]
+    if tasks:
+        left, right = left.repartition(tasks, *tile), right.repartition(tasks, *tile)
+    tiles = left.join(right.hint("shuffle_hash"), tile)
     return tiles.where(F.col("a")[member] < F.col("b")[member]).select(*group, "a", "b")
 
 

@@ -11,6 +11,7 @@ from dinemart.operators.pairs import element_pairs, pairs_within
 from dinemart.operators.ranking import with_running_totals
 from dinemart.plans.views import guests_of_places
 from dinemart.session import materialise
+from dinemart.sources.layout import tasks_for
 
 MIN_PLACES = 5
 PLACES_PER_CLASS = 8
@@ -83,7 +84,8 @@ def candidate_pairs(lists: DataFrame) -> DataFrame:
         )
     )
     can_be_smaller = F.col("sets_classes") & (3 * F.col("most") >= 2 * F.col("user.size"))
-    meetings = pairs_within(signatures, ["signature"], "user", leads=can_be_smaller)
+    tasks = tasks_for(lists.sparkSession, signatures.count())
+    meetings = pairs_within(signatures, ["signature"], "user", leads=can_be_smaller, tasks=tasks)
     sizes = F.col("a.user.size") + F.col("b.user.size")
     most = F.least("a.most", "b.most", most_shared(F.col("a.sketch"), F.col("b.sketch")))
     hopeful = meetings.where(3 * most >= sizes)
