@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from dinemart.operators.joins import join_lookup
 from dinemart.operators.linear import solve_fixed_point
+from dinemart.operators.resident import resident
 from dinemart.session import materialise
 
 
@@ -26,7 +27,8 @@ def fit_offsets(pairs: DataFrame, penalty: float, tolerance: float) -> Offsets:
     and their ``total``. It is read several times. Every offset is within ``tolerance`` of the exact one.
 
     Given the places' offsets, each user's is a shrunken mean, and the other way about. Putting one
-    into the other leaves a linear system in the places alone.
+    into the other leaves a linear system in the places alone. Its steps shuffle offsets and partial
+    sums, while the pairs stay where they are.
     """
     observations, total = F.col("observations"), F.col("total")
 
@@ -51,18 +53,23 @@ def fit_offsets(pairs: DataFrame, penalty: float, tolerance: float) -> Offsets:
 
     def felt_by_users(places: DataFrame) -> DataFrame:
         weighted = F.sum(F.col("of_user") * F.col("value")).alias("value")
-        return join_lookup(links, places, "node").groupBy("user_id").agg(weighted)
+        return at_places(places).groupBy("user_id").agg(weighted)
 
     def spread(places: DataFrame) -> DataFrame:
         weighted = F.sum(F.col("of_place") * F.col("value")).alias("value")
-        return join_lookup(links, felt_by_users(places), "user_id").groupBy("node").agg(weighted)
+        return at_users(felt_by_users(places)).groupBy("node").agg(weighted)
 
     # An error is at most the largest residual, each divided by the share that its place does not pass on.
     kept = 1 - F.sum(F.col("of_place") * F.col("passed_on"))
     system = links.groupBy("node").agg(F.sum("constant").alias("constant"), (tolerance * kept).alias("tolerance"))
-    places = solve_fixed_point(system, spread)
+    with (
+        resident(links.select("node", "user_id", "of_user"), "node") as at_places,
+        resident(links.select("user_id", "node", "of_place"), "user_id") as at_users,
+    ):
+        places = solve_fixed_point(system, spread)
+        felt = materialise(felt_by_users(places))
     user_offset = F.col("user_total") / F.col("user_weight") - F.col("value")
     return Offsets(
-        users.join(felt_by_users(places), "user_id").select("user_id", user_offset.alias("user_offset")),
+        users.join(felt, "user_id").select("user_id", user_offset.alias("user_offset")),
         places.select(F.col("node").alias("place_id"), F.col("value").alias("place_offset")),
     )
