@@ -10,6 +10,7 @@ from dinemart.functions.times import month_start
 from dinemart.operators.joins import join_lookup, union_all
 from dinemart.plans.views import value_sets, visits_with
 from dinemart.schemas import PLACE_CUISINES, UNKNOWN
+from dinemart.sources.layout import tasks_for
 
 TRAILING_DAYS = (7, 28)
 
@@ -64,13 +65,19 @@ def sales_calendar_rollup(spark: SparkSession, location: str) -> DataFrame:
 
 
 def place_rolling_sales(spark: SparkSession, location: str) -> DataFrame:
-    """Each place's daily sales with trailing 7-day and 28-day totals, from its first visit to its last."""
+    """Each place's daily sales with trailing 7-day and 28-day totals, from its first visit to its last.
+
+    Quiet days multiply the rows after the last shuffle, so the tasks are sized by the days that they will hold.
+    """
+    visits = visits_with(spark, location, "place_id", "visit_date")
+    spans = visits.groupBy("place_id").agg((F.datediff(F.max("visit_date"), F.min("visit_date")) + 1).alias("days"))
+    tasks = tasks_for(spark, spans.agg(or_zero(F.sum("days"))).first()[0])
     in_date_order = Window.partitionBy("place_id").orderBy("visit_date")
     next_visit = F.lead("visit_date").over(in_date_order)
     busy_days = (
-        visits_with(spark, location, "place_id", "visit_date")
-        .groupBy("place_id", "visit_date")
+        visits.groupBy("place_id", "visit_date")
         .agg(F.count("*").alias("visits"), or_zero(sum_money(bill())).alias("sales"))
+        .repartition(tasks, "place_id")
         .withColumn("quiet_until", F.coalesce(F.date_sub(next_visit, 1), "visit_date"))
     )
     is_busy = F.col("sales_date") == F.col("visit_date")

@@ -1,11 +1,13 @@
 """However many rows there are, a task that sorts them holds a bounded share."""
 
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from dinemart.operators import ranking
 from dinemart.plans.geography.areas import place_catchment
+from dinemart.plans.sales.periods import place_rolling_sales
 from dinemart.sources import layout
 from tests.comparing import assert_matches_statement
 from tests.snapshots import visit
@@ -43,3 +45,11 @@ def test_guests_who_share_a_few_homes_are_sorted_in_small_tasks(spark, snapshot,
     )
     assert_matches_statement(place_catchment(spark, location), location, "place_catchment")
     assert max(slice_sizes) < 2 * SHARE
+
+
+def test_quiet_days_count_towards_the_size_of_a_task(spark, snapshot):
+    days = [str(date(2020, 1, 1) + timedelta(later)) for later in (0, 9)]
+    location = snapshot(fct_visits=[visit("U1", place, day, sales_amount=2.5) for place in range(300) for day in days])
+    sales = place_rolling_sales(spark, location)
+    assert_matches_statement(sales, location, "place_rolling_sales")
+    assert largest_task(sales) < 3 * SHARE
