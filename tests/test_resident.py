@@ -8,6 +8,7 @@ from dinemart.operators import communities, linear
 from dinemart.operators.resident import resident
 from dinemart.plans.models.recommendations import place_recommendations
 from dinemart.plans.models.visit_outcomes import rating_prediction, visit_spend_prediction
+from dinemart.plans.networks.markets import place_communities
 from dinemart.plans.networks.standing import place_flow_rank
 from tests.comparing import assert_same_rows
 
@@ -52,3 +53,8 @@ def test_flow_scores_travel_to_their_links(spark, small, monkeypatch):
 def test_rating_offsets_travel_to_their_pairs(spark, small, monkeypatch):
     steps = steps_in_place(monkeypatch, linear)
     assert not rating_prediction(spark, small).isEmpty() and sum(steps) >= linear.STEPS_PER_CYCLE
+
+
+def test_markets_leave_the_links_in_place(spark, small, monkeypatch):
+    steps = steps_in_place(monkeypatch, communities)
+    assert not place_communities(spark, small).isEmpty() and sum(steps) >= 4
