@@ -18,9 +18,11 @@ from dinemart.operators.ranking import top_per_group
 from dinemart.plans.networks.circuits import shared_roamers
 from dinemart.plans.views import guests_of_places
 from dinemart.session import materialise
+from dinemart.sources.layout import tasks_for
 
 PARTNERS = 5
 MIN_SHARED_GUESTS = 2
+PAIRS_PER_TASK = 600_000
 
 # A guest of more places than this is a roamer. The results do not depend on it.
 ROAMER_PLACES = 500
@@ -34,12 +36,13 @@ def similar_places(spark: SparkSession, location: str, roamer_places: int = ROAM
         "user_id", "place_id", F.col("count").isNotNull().alias("roams")
     )
     places = materialise(_places(marked))
-    ordinary = join_lookup(marked.where(~F.col("roams")).drop("roams"), places, "place_id")
-    overlaps = pairs_within(ordinary, ["user_id"], "place_id").groupBy("a", "b").agg(F.count("*").alias("shared"))
+    ordinary = materialise(join_lookup(marked.where(~F.col("roams")).drop("roams"), places, "place_id", "left_semi"))
+    overlaps = _shared_guests(ordinary)
     if roamers.isEmpty():
-        return _best_partners(_scored(both_ways(overlaps)))
+        enough = overlaps.where(F.col("shared") >= MIN_SHARED_GUESTS)
+        return _best_partners(_scored(both_ways(_with_places(enough, places))))
 
-    overlaps = materialise(overlaps)
+    overlaps = materialise(_with_places(overlaps, places))
     circuits = materialise(shared_roamers(marked.where("roams"), places, overlaps, PARTNERS, MIN_SHARED_GUESTS))
     found = (both_ways(_with_roamers_added(overlaps, circuits)), _linked_by_roamers(places, circuits))
     # A pair that is found both ways is understated by the roamers alone, so the higher figures hold.
@@ -61,6 +64,23 @@ def _places(marked: DataFrame) -> DataFrame:
     return join_lookup(places, circuits, "roamers", "left").drop("roamers")
 
 
+def _shared_guests(visited: DataFrame) -> DataFrame:
+    """The guests ``shared`` by place ids ``a`` and ``b``. The tasks are sized by the pairs that they will count."""
+    sizes, size = visited.groupBy("user_id").count(), F.col("count")
+    pair_count = sizes.agg(or_zero(F.sum(size * (size - 1)))).first()[0] // 2
+    tasks = tasks_for(visited.sparkSession, pair_count, PAIRS_PER_TASK)
+    pairs = pairs_within(visited, ["user_id"], "place_id", tasks=tasks).select("a.place_id", "b.place_id")
+    return pairs.toDF("a", "b").groupBy("a", "b").agg(F.count("*").alias("shared"))
+
+
+def _with_places(overlaps: DataFrame, places: DataFrame) -> DataFrame:
+    """Put the whole rows of the places in the stead of their ids ``a`` and ``b``."""
+    for side in "ab":
+        described = places.select("place_id", F.struct(*places.columns).alias(side))
+        overlaps = join_lookup(overlaps.withColumnRenamed(side, "place_id"), described, "place_id").drop("place_id")
+    return overlaps
+
+
 def _with_roamers_added(overlaps: DataFrame, circuits: DataFrame) -> DataFrame:
     keyed = overlaps.withColumns({"circuit": F.col("a.circuit"), "other": F.col("b.circuit")})
     shared = F.col("shared") + or_zero("roamers")

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dinemart.operators.pairs import pairs_within
+from dinemart.plans.networks import similar_places
 from tests.comparing import assert_matches_statement, assert_same_rows
 
 
@@ -17,3 +18,15 @@ def test_members_sent_straight_to_their_tasks_give_each_pair_once(spark, tile_si
     expected = [(g, a, b) for g in groups if g for a, b in combinations(groups[g], 2) if a % 3 == 0]
     assert_same_rows(found.selectExpr("group", "a.value AS low", "b.value AS high"), expected)
     assert max(row["count"] for row in found.groupBy(F.spark_partition_id()).count().collect()) < 0.6 * len(expected)
+
+
+def test_places_are_paired_by_their_ids_alone(spark, small, monkeypatch):
+    paired = []
+
+    def watching(members, *arguments, **options):
+        paired.extend(members.columns)
+        return pairs_within(members, *arguments, **options)
+
+    monkeypatch.setattr(similar_places, "pairs_within", watching)
+    assert_matches_statement(similar_places.similar_places(spark, small), small, "similar_places")
+    assert sorted(paired) == ["place_id", "user_id"]
