@@ -9,7 +9,7 @@ from dinemart.functions.numbers import bill
 from dinemart.operators.joins import join_lookup
 from dinemart.operators.quantiles import exact_median
 from dinemart.plans.views import visits_with
-from dinemart.session import checkpoint
+from dinemart.session import materialise
 
 MIN_BILLS = 20
 MAX_DEVIATIONS = 10
@@ -18,7 +18,8 @@ MAX_DEVIATIONS = 10
 def sales_amount_outliers(spark: SparkSession, location: str) -> DataFrame:
     """Bills more than ten median absolute deviations from their place's median bill.
 
-    The work is done in whole cents, so that the comparison is exact.
+    The work is done in whole cents, so that the comparison is exact. Bills stream past their
+    places' figures in hash joins, so only the medians sort them, in tasks of bounded size.
     """
     cents = F.col("cents")
     bills = (
@@ -26,17 +27,16 @@ def sales_amount_outliers(spark: SparkSession, location: str) -> DataFrame:
         .where(bill().isNotNull())
         .withColumn("cents", F.round(F.col("sales_amount") * 100))
     )
-    histogram, copies = checkpoint(bills.groupBy("place_id", "cents").count()), F.col("count")
-    medians = checkpoint(
-        exact_median(histogram, ["place_id"], "cents", copies)
+    medians = materialise(
+        exact_median(bills, ["place_id"], "cents")
         .where(F.col("value_count") >= MIN_BILLS)
         .select("place_id", F.col("median").alias("usual"))
     )
     deviation = F.abs(cents - F.col("usual"))
-    deviations = join_lookup(histogram, medians, "place_id").withColumn("deviation", deviation)
-    spreads = exact_median(deviations, ["place_id", "usual"], "deviation", copies).where(F.col("median") > 0)
+    deviations = join_lookup(bills, medians.hint("shuffle_hash"), "place_id").withColumn("deviation", deviation)
+    spreads = exact_median(deviations, ["place_id"], "deviation").where(F.col("median") > 0).join(medians, "place_id")
     return (
-        join_lookup(bills, spreads, "place_id")
+        join_lookup(bills, spreads.hint("shuffle_hash"), "place_id")
         .where(deviation > MAX_DEVIATIONS * F.col("median"))
         .select(
             "place_id",

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from dinemart.operators import ranking
 from dinemart.plans.geography.areas import place_catchment
+from dinemart.plans.sales.outliers import sales_amount_outliers
 from dinemart.plans.sales.periods import place_rolling_sales
 from dinemart.sources import layout
 from tests.comparing import assert_matches_statement
@@ -53,3 +54,9 @@ def test_quiet_days_count_towards_the_size_of_a_task(spark, snapshot):
     sales = place_rolling_sales(spark, location)
     assert_matches_statement(sales, location, "place_rolling_sales")
     assert largest_task(sales) < 3 * SHARE
+
+
+def test_the_bills_of_a_busy_place_are_sorted_in_small_tasks(spark, snapshot, slice_sizes):
+    location = snapshot(fct_visits=[visit("U1", 7, sales_amount=n / 4) for n in (*range(1200), 90_000, 90_000)])
+    assert_matches_statement(sales_amount_outliers(spark, location), location, "sales_amount_outliers")
+    assert max(slice_sizes) < 2 * SHARE
