@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from dinemart.operators.joins import join_lookup
 from dinemart.operators.ranking import Order
+from dinemart.operators.sieve import sift
 from dinemart.operators.upsert import not_yet_stored
 from dinemart.plans.loading.documents import (
     EARLIEST_VISIT,
@@ -117,8 +118,11 @@ class Load:
             return self._together([partial(self.quarantine_invalid_visits, visits), append])
 
     def new_visits(self, visits: DataFrame, keep_first_by: Order) -> DataFrame:
-        """One of each typed visit that is not stored. Only the stored visits of their dates are read."""
-        history = self.warehouse.table(VISITS).on_dates(dates_of(visits))
+        """One of each typed visit that is not stored. Only the stored visits of their dates are read.
+
+        These are sifted, so that a batch too large to broadcast does not have them all shuffled.
+        """
+        history = sift(self.warehouse.table(VISITS).on_dates(dates_of(visits)), visits, VISIT_KEY).may_match
         return not_yet_stored(one_per_visit(visits, keep_first_by), history, VISIT_KEY)
 
     def quarantine_invalid_visits(self, visits: DataFrame) -> None:

@@ -2,7 +2,9 @@
 
 import pytest
 
+from dinemart.operators import upsert
 from dinemart.operators.sieve import sift
+from dinemart.plans.loading.trials import visit_fact_append
 from dinemart.plans.maintenance import corrections
 from tests.comparing import assert_matches_statement, assert_same_rows
 from tests.snapshots import document, sent_visit, visit
@@ -37,3 +39,14 @@ def test_a_merge_joins_only_the_visits_that_were_delivered(spark, snapshot, monk
     )
     assert_matches_statement(corrections.visit_corrections_merge(spark, location), location, "visit_corrections_merge")
     assert max(joined) < 10
+
+
+def test_a_load_joins_only_the_stored_visits_that_were_sent_again(spark, snapshot, monkeypatch):
+    joined = joined_rows(monkeypatch, upsert)
+    sent = [sent_visit("7", "2020-05-10"), sent_visit("9", "2020-05-10")]
+    location = snapshot(
+        fct_visits=[visit(f"U{number}", 7) for number in range(1000)],
+        user_details=[document(1, user_id="U1", place_interaction_details=sent)],
+    )
+    assert_same_rows(visit_fact_append(spark, location).select("user_id", "place_id"), [("U1", 9)])
+    assert max(joined) < 10
