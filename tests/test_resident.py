@@ -58,3 +58,8 @@ def test_rating_offsets_travel_to_their_pairs(spark, small, monkeypatch):
 def test_markets_leave_the_links_in_place(spark, small, monkeypatch):
     steps = steps_in_place(monkeypatch, communities)
     assert not place_communities(spark, small).isEmpty() and sum(steps) >= 4
+
+
+def test_spending_offsets_travel_to_their_pairs(spark, small, monkeypatch):
+    steps = steps_in_place(monkeypatch, linear)
+    assert not visit_spend_prediction(spark, small).isEmpty() and sum(steps) >= linear.STEPS_PER_CYCLE
