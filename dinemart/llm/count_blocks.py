@@ -18,7 +18,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, GroupedData
 
-from dinemart.llm.hash_arrays import by_shard, distinct_rows, hash_rows, narrowed
+from dinemart.llm.hash_arrays import by_shard, hash_rows, narrowed, sorted_with_order
 
 BLOCKS_SCHEMA = "shard int, block binary"
 ROWS_AT_ONCE = 1_000_000
@@ -63,12 +63,13 @@ class Route(NamedTuple):
 
     def blocks_of(self, rows: Counts, step: int = 0) -> pa.RecordBatch:
         """One block per fork of a step. Rows are sorted by their first key, of which only the differences are kept."""
-        order = np.argsort(rows.keys[0])
-        first, *others = (column[order] for column in (*rows.keys, *rows.counts))
+        first, order = sorted_with_order(rows.keys[0])
+        others = [column.take(order) for column in (*rows.keys[1:], *rows.counts)]
+        hashes = hash_rows([first, *others[: len(rows.keys) - 1]])
         compressor = zstandard.ZstdCompressor(level=1)
         blocks = {
             shard: _compressed(compressor, [np.diff(first[at], prepend=first.dtype.type(0)), *(c[at] for c in others)])
-            for shard, at in by_shard(hash_rows(rows.keys)[order], self.shards, self.open_bits[step])
+            for shard, at in by_shard(hashes, self.shards, self.open_bits[step])
         }
         return pa.record_batch([list(blocks), list(blocks.values())], schema=_BLOCKS)
 
@@ -88,10 +89,19 @@ class Route(NamedTuple):
 def summed(parts: Sequence[Counts]) -> Counts:
     """One row for each key of the parts."""
     keys = [np.concatenate(columns) for columns in zip(*(part.keys for part in parts))]
-    examples, numbers = distinct_rows(hash_rows(keys))
+    hashes, order = sorted_with_order(hash_rows(keys))
+    is_last = np.ones(len(hashes), bool)
+    is_last[:-1] = hashes[:-1] != hashes[1:]
+    lasts = np.flatnonzero(is_last)
     counts = (np.concatenate(columns) for columns in zip(*(part.counts for part in parts)))
-    sums = [narrowed(np.bincount(numbers, count)) for count in counts]
-    return Counts([narrowed(key[examples]) for key in keys], sums)
+    examples = order.take(lasts)
+
+    def total(count: np.ndarray) -> np.ndarray:
+        if not count.any():
+            return np.zeros(len(lasts), np.uint8)
+        return narrowed(np.diff(np.cumsum(count.take(order), dtype=np.int64).take(lasts), prepend=0))
+
+    return Counts([narrowed(key.take(examples)) for key in keys], [total(count) for count in counts])
 
 
 def from_blocks(blocks: pa.Table, keys: int) -> Counts:
@@ -121,5 +131,5 @@ def _decompressed(decompressor: zstandard.ZstdDecompressor, block: bytes) -> Ite
     widths, content = block[1 : 1 + block[0]], block[1 + block[0] :]
     planes = np.frombuffer(decompressor.decompress(content), np.uint8).reshape(sum(widths), -1)
     for width in widths:
-        yield np.ascontiguousarray(planes[:width].T).view(f"u{width}").ravel()
+        yield np.stack(planes[:width], axis=1).view(f"u{width}").ravel()
         planes = planes[width:]

@@ -26,6 +26,7 @@ FILES_SCHEMA = "name string, shard int, content binary"
 _BUCKET_SIZE = 16
 _RARE = 255
 _OPEN_SHARDS = 8192
+_ROWS_IN_CACHE = 16_384
 _LOW_HALF = np.uint64(2**32 - 1)
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -33,13 +34,37 @@ _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 def hash_rows(columns: Sequence[np.ndarray]) -> np.ndarray:
     """A 64-bit hash of each row of some columns of natural numbers."""
     hashes = np.full(len(columns[0]), _ODD_MULTIPLIER)
-    for column in (*columns, np.uint64(0)):
-        hashes += column.astype(np.uint64, copy=False)
-        hashes *= _ODD_MULTIPLIER
-        hashes ^= hashes >> 32
+    for start in range(0, len(hashes), _ROWS_IN_CACHE):
+        rows = slice(start, start + _ROWS_IN_CACHE)
+        run = hashes[rows]
+        for values in (*(column[rows] for column in columns), np.uint64(0)):
+            run += values.astype(np.uint64, copy=False)
+            run *= _ODD_MULTIPLIER
+            run ^= run >> 32
     return hashes
 
 
+def sorted_with_order(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Natural numbers in ascending order, and the index that each had. Equal ones keep their order.
+
+    Sorting numbers with their index in the low bits is several times faster than ``argsort``.
+    """
+    index_bits = len(numbers).bit_length()
+    lost_bits = max(int(numbers.max(initial=0)).bit_length() + index_bits - 64, 0)
+    packed = numbers.astype(np.uint64)
+    packed >>= lost_bits
+    packed <<= index_bits
+    packed |= np.arange(len(numbers), dtype=np.uint64)
+    packed.sort()
+    packed &= 2**index_bits - 1
+    order = packed.view(np.intp)
+    ordered = numbers.take(order)
+    if lost_bits and (ordered[1:] < ordered[:-1]).any():
+        settled = np.argsort(ordered, kind="stable")
+        return ordered[settled], order[settled]
+    return ordered, order
+
+
 def distinct_rows(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The index of one row for each distinct hash, and every row's number among those."""
     numbers, distinct = pd.factorize(hashes)
@@ -68,7 +93,7 @@ def shard_content(hashes: np.ndarray, counts: Sequence[np.ndarray], shards: int,
     """The file of one shard. Without ``whole_hashes``, 4 in 10 ** 9 absent hashes are taken for a present one."""
     buckets = max(1, len(hashes) // _BUCKET_SIZE)
     bucket = _bucket_of(hashes, shards, buckets)
-    order = np.argsort(hashes if whole_hashes else bucket.astype(np.uint64) << 32 | hashes & _LOW_HALF)
+    _, order = sorted_with_order(hashes if whole_hashes else bucket.astype(np.uint64) << 32 | hashes & _LOW_HALF)
     examples, kinds = distinct_rows(hash_rows(counts))
     commonest_first = np.argsort(-np.bincount(kinds), kind="stable")
     codes = np.argsort(commonest_first)[kinds[order]]
@@ -129,12 +154,12 @@ class HashTable:
         for shard, asking in by_shard(hashes, self._shards):
             if arrays := self._arrays(shard):
                 starts, stored, codes, rare_at, rare_codes, *columns = arrays
-                found, at = _search(starts, stored, hashes[asking], self._shards)
-                code, answered = codes[at].astype(np.intp), asking[found]
+                found, at = _search(starts, stored, hashes.take(asking), self._shards)
+                code, answered = codes.take(at).astype(np.intp), asking.take(found)
                 rare = np.flatnonzero(code == _RARE)
                 code[rare] = rare_codes[np.searchsorted(rare_at, at[rare].astype(rare_at.dtype))]
                 for row, column in zip(counts, columns):
-                    row[answered] = column[code]
+                    row[answered] = column.take(code).astype(np.int64)
         return counts
 
 
@@ -153,10 +178,10 @@ def _bucket_of(hashes: np.ndarray, shards: int, buckets: int) -> np.ndarray:
 def _search(starts: np.ndarray, stored: np.ndarray, hashes: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
     """Which hashes are present, and where, by a binary search of all their buckets at once."""
     bucket, wanted = _bucket_of(hashes, shards, len(starts) - 1), hashes.astype(stored.dtype)
-    first, last = starts[bucket].astype(np.intp), starts[bucket + 1].astype(np.intp) - 1
+    first, last = starts.take(bucket).astype(np.intp), starts[1:].take(bucket).astype(np.intp) - 1
     at = np.minimum(first, last)
     for power in reversed(range(int((last - at).max()).bit_length())):
         probe = np.minimum(at + (1 << power), last)
-        at += (probe - at) * (stored[probe] <= wanted)
-    found = np.flatnonzero((stored[at] == wanted) & (first <= last))
+        at += (probe - at) * (stored.take(probe) <= wanted)
+    found = np.flatnonzero((stored.take(at) == wanted) & (first <= last))
     return found, at[found]
