@@ -22,6 +22,9 @@ _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 _NEXT_STRING_VALUE = rf'(?s)\G((?:[^"]++|{_STRING}\s*+:)*+){_STRING}'
 
+# A bare number ends in a digit before a comma or bracket. Ruling that out is cheaper than following the strings.
+_NUMBER_END = r"\d\s*+[,\]}]"
+
 # A pattern can follow brackets only to a fixed depth. In a value that is nested deeper, numbers come back quoted.
 _DEEPEST_VALUE = 8
 
@@ -41,7 +44,8 @@ def parse_object(line: Column, schema: StructType) -> Column:
     trailing in the line breaks or displaces the seal.
     """
     seal = F.xxhash64(line).cast("string")
-    quoted = F.regexp_replace(line, _next_bare_number(schema), '$1"$2"')
+    numbers_quoted = F.regexp_replace(line, _next_bare_number(schema), '$1"$2"')
+    quoted = F.when(line.rlike(_NUMBER_END), numbers_quoted).otherwise(line)
     sealed = F.concat(F.lit('{"items":['), quoted, F.lit(',{"_seal":"'), seal, F.lit('"}]}'))
     item = StructType(schema.fields + struct_of(_seal=STRING).fields)
     envelope = struct_of(items=ArrayType(item), error=STRING)

@@ -26,14 +26,15 @@ def sift(rows: DataFrame, wanted: DataFrame, key: Sequence[str], words: int = SI
     are. It never misses a match. From some ten keys a word on it lets many other rows pass too, so an exact join
     must follow.
     """
-    lot = F.xxhash64(*key)
+    # As a column of its own, the hash is computed once a row and not once for each use.
+    hashed, lot = F.xxhash64(*key).alias("_lot"), F.col("_lot")
     if rows.select(*key).dtypes != wanted.select(*key).dtypes:
         raise TypeError(f"equal values of different types would have different hashes: {', '.join(key)}")
     word = F.pmod(lot, F.lit(words)).alias("_word")
     positions = (F.shiftrightunsigned(lot, start).bitwiseAND(63).cast("int") for start in (46, 52, 58))
     bits = (F.call_function("shiftleft", F.lit(1).cast("long"), position) for position in positions)
     mask = reduce(lambda left, right: left.bitwiseOR(right), bits)
-    sieve = wanted.groupBy(word).agg(F.bit_or(mask).alias("_bits"))
-    marked = rows.select("*", word).join(F.broadcast(sieve), "_word", "left")
+    sieve = wanted.select(hashed).groupBy(word).agg(F.bit_or(mask).alias("_bits"))
+    marked = rows.select("*", hashed).select("*", word).join(F.broadcast(sieve), "_word", "left")
     passes = F.col("_bits").bitwiseAND(mask).eqNullSafe(mask)
     return Sifted(marked.where(passes)[rows.columns], marked.where(~passes)[rows.columns])

@@ -25,7 +25,12 @@ def not_yet_stored(batch: DataFrame, stored: DataFrame, key: Sequence[str]) -> D
     The history is therefore first narrowed to the batch's keys, which Spark can broadcast.
     """
     already_stored = join_lookup(stored.select(*key), batch.select(*key).distinct(), key, "left_semi")
-    return join_lookup(batch, already_stored.distinct(), key, "left_anti").select(*batch.columns)
+    return without_keys_of(batch, already_stored, key)
+
+
+def without_keys_of(batch: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Like ``not_yet_stored``, for ``others`` that are narrowed to the batch already. The batch is read once."""
+    return join_lookup(batch, others.select(*key).distinct(), key, "left_anti").select(*batch.columns)
 
 
 def latest_delivery(rows: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -19,7 +19,7 @@ from dinemart.schemas import USER_LISTS, VISITS, WAREHOUSE_TABLES, ListTableSpec
 from dinemart.session import cached, run_together
 from dinemart.sources.bucket import read_feed_lines, read_pending_lines
 from dinemart.sources.catalog import catalog_names, register_tables
-from dinemart.sources.feeds import FEEDS, PLACE_FEED, USER_FEED, Feed, parse_lines
+from dinemart.sources.feeds import FEEDS, PLACE_FEED, USER_FEED, Feed, lines_to_load
 from dinemart.sources.layout import spread_over_cores
 from dinemart.sources.warehouse import Warehouse
 
@@ -57,7 +57,7 @@ def run_load_cycle(
     """
     load = Load(Warehouse(spark, location), load_time)
     lines = read_pending_lines(spark, bucket)
-    attempts = [partial(_load_lines, load, feed, lines.where(feed.is_pending())) for feed in FEEDS]
+    attempts = [partial(_load_lines, load, feed, lines.where(feed.has_file_name())) for feed in FEEDS]
     results = run_together(spark, [partial(_retry_once, attempt, retry_delay_seconds) for attempt in attempts])
     return {name: change for changes in results for name, change in changes.items()}
 
@@ -90,13 +90,16 @@ def latest_preferences(documents: DataFrame, spec: ListTableSpec) -> DataFrame:
 
 def table_sizes(warehouse: Warehouse) -> dict[str, int]:
     """The number of rows in each of the seven tables, from one job that reads only file footers."""
-    names = union_all(warehouse.table(spec).read().select(F.lit(spec.name).alias("name")) for spec in WAREHOUSE_TABLES)
-    counts = dict(names.groupBy("name").count().collect())
-    return {spec.name: counts.get(spec.name, 0) for spec in WAREHOUSE_TABLES}
+    sizes = (
+        warehouse.table(spec).read().select(F.lit(spec.name).alias("name"), F.count("*").alias("rows"))
+        for spec in WAREHOUSE_TABLES
+    )
+    counts = dict(union_all(sizes).collect())
+    return {spec.name: counts[spec.name] for spec in WAREHOUSE_TABLES}
 
 
 def _load_lines(load: Load, feed: Feed, lines: DataFrame) -> Changes:
-    with cached(parse_lines(spread_over_cores(lines), feed)) as parsed:
+    with cached(lines_to_load(spread_over_cores(lines), feed)) as parsed:
         return load.feed_lines(feed, parsed)
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from dinemart.operators.joins import join_lookup
 from dinemart.operators.ranking import Order
 from dinemart.operators.sieve import sift
-from dinemart.operators.upsert import not_yet_stored
+from dinemart.operators.upsert import without_keys_of
 from dinemart.plans.loading.documents import (
     EARLIEST_VISIT,
     LOADABLE,
@@ -61,15 +61,14 @@ class Load:
         self.load_id = load_id or f"{self.time:%Y%m%dT%H%M%S.%f}"
 
     def feed_lines(self, feed: Feed, parsed: DataFrame) -> Changes:
-        """Load a feed's parsed lines, which the caller should cache, and quarantine the faulty ones."""
+        """Load a feed's ``lines_to_load``, which the caller should cache, and quarantine the faulty ones."""
         faulty = parsed.where(is_faulty()).select(
             F.col("object_key").alias("origin"),
             F.col("verdict").alias("reason"),
             F.col("line_text").alias("record"),
         )
-        # Lines of files have no number, so a hash of the text settles ties the same way in every run.
         documents = parsed.where(F.col("verdict") == ACCEPTED).select(
-            F.xxhash64("line_text").alias("doc_id"),
+            "doc_id",
             F.lit(None).cast("timestamp_ntz").alias("delivered_at"),
             *feed.document_schema.fieldNames(),
         )
@@ -113,17 +112,20 @@ class Load:
 
     def visits(self, documents: DataFrame, keep_first_by: Order = EARLIEST_VISIT) -> Changes:
         """Append each user, place and date that is not stored yet, and quarantine invalid visits."""
-        with cached(typed_visits(documents)) as visits:
+        text_for_quarantine = F.when(F.col("verdict") != LOADABLE, F.col("raw"))
+        with cached(typed_visits(documents).withColumn("raw", text_for_quarantine)) as visits:
             append = partial(self._append_visits, self.new_visits(visits, keep_first_by))
             return self._together([partial(self.quarantine_invalid_visits, visits), append])
 
     def new_visits(self, visits: DataFrame, keep_first_by: Order) -> DataFrame:
         """One of each typed visit that is not stored. Only the stored visits of their dates are read.
 
-        These are sifted, so that a batch too large to broadcast does not have them all shuffled.
+        These are sifted, so that a batch too large to broadcast does not have them all shuffled. Pending files are
+        read again in every run, so stored visits are dropped first and only the new ones are ranked.
         """
         history = sift(self.warehouse.table(VISITS).on_dates(dates_of(visits)), visits, VISIT_KEY).may_match
-        return not_yet_stored(one_per_visit(visits, keep_first_by), history, VISIT_KEY)
+        loadable = visits.where(F.col("verdict") == LOADABLE)
+        return one_per_visit(without_keys_of(loadable, history, VISIT_KEY), keep_first_by)
 
     def quarantine_invalid_visits(self, visits: DataFrame) -> None:
         """Set aside the typed visits that lack a user, a place or a real date."""

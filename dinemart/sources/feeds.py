@@ -42,10 +42,13 @@ class Feed:
         """The landing table's columns, without those given to a document on receipt."""
         return StructType([f for f in self.landing.schema if f.name not in ("doc_id", "delivered_at")])
 
+    def has_file_name(self) -> Column:
+        """Whether ``object_key`` names a file of this feed."""
+        return F.col("object_key").endswith(f"/{self.file_name}")
+
     def is_pending(self) -> Column:
         """Whether ``object_key`` names a file of this feed that waits to be loaded."""
-        key = F.col("object_key")
-        return key.startswith(PENDING_PREFIX) & key.endswith(f"/{self.file_name}")
+        return F.col("object_key").startswith(PENDING_PREFIX) & self.has_file_name()
 
 
 # File and field names as the source systems write them. Every value is declared as text.
@@ -105,6 +108,13 @@ def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     return parsed.withColumns(fields).withColumn("verdict", verdict).drop("_document")
 
 
+def lines_to_load(lines: DataFrame, feed: Feed) -> DataFrame:
+    """The parsed lines, each with a ``doc_id``. Only faulty ones keep their text, which the quarantine needs."""
+    # Lines of files have no number, so a hash of the text settles ties the same way in every run.
+    kept = {"doc_id": F.xxhash64("line_text"), "line_text": F.when(is_faulty(), F.col("line_text"))}
+    return parse_lines(lines, feed).withColumns(kept)
+
+
 def is_faulty() -> Column:
     """Filter for parsed lines that belong in quarantine."""
     return ~F.col("verdict").isin(ACCEPTED, BLANK)

@@ -13,7 +13,7 @@ from dinemart.plans.loading.load import Load
 from dinemart.schemas import BIGINT, STRING, TableSpec, struct_of
 from dinemart.session import cached, checkpoint, run_together
 from dinemart.sources.bucket import hidden_folders, stream_pending_lines
-from dinemart.sources.feeds import ACCEPTED, BLANK, PLACE_FEED, USER_FEED, Feed, is_faulty, parse_lines
+from dinemart.sources.feeds import ACCEPTED, BLANK, PLACE_FEED, USER_FEED, Feed, is_faulty, lines_to_load
 from dinemart.sources.layout import spread_over_cores
 from dinemart.sources.tables import read_table
 from dinemart.sources.warehouse import Warehouse
@@ -55,7 +55,7 @@ def take_in(warehouse: Warehouse, lines: DataFrame, batch_id: str) -> None:
     load = Load(warehouse, load_id=batch_id)
 
     def load_feed(feed: Feed) -> DataFrame:
-        with cached(parse_lines(spread_over_cores(lines.where(feed.is_pending())), feed)) as parsed:
+        with cached(lines_to_load(spread_over_cores(lines.where(feed.is_pending())), feed)) as parsed:
             files = checkpoint(_count_lines(parsed, feed))
             if not files.isEmpty():
                 load.feed_lines(feed, parsed)
