@@ -5,15 +5,15 @@ See Barber and Clark, "Detecting network communities by propagating labels under
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dinemart.operators.blocks import UserBlocks, user_blocks
 from dinemart.operators.joins import join_lookup
 from dinemart.operators.ranking import first_per_group
-from dinemart.operators.resident import resident
 from dinemart.session import materialise, release
 
 MIN_MODULARITY_GAIN = 0.005
@@ -32,55 +32,60 @@ def find_communities(links: DataFrame) -> Communities:
     Users and places take turns to adopt the label that most of their links lead to, less the links
     that chance alone would lead there. That allowance keeps a place that everyone visits from
     joining all communities into one. Each turn costs one pass over the links and can only raise the
-    modularity; the turns end when they no longer raise it much. The links stay where they are, once
-    dealt out by user and once by place; a turn shuffles only labels and votes.
+    modularity; the turns end when they no longer raise it much. The links stay where they are, in
+    blocks of users. Users' votes are counted there, so only labels and places' votes are shuffled.
     """
-    degrees = {end: links.groupBy(end).agg(F.count("*").alias(_degree_of(end))) for end in ("user_id", "place_id")}
-    for end, degree in degrees.items():
-        links = join_lookup(links, degree, end)
-    links = materialise(links)
     link_count = links.count()
+    degree, inside = F.count("*").alias("degree"), F.count("*").alias("inside")
 
-    def adopt(labelled: DataFrame, linked: Callable[[DataFrame], DataFrame], source: str, target: str) -> DataFrame:
-        # With their true size known, few masses are broadcast before the votes are shuffled to meet them.
-        masses = materialise(labelled.groupBy("label").agg(F.sum("degree").alias("mass")))
-        votes = (
-            linked(labelled.select(source, "label"))
-            .groupBy(target, F.col(_degree_of(target)).alias("degree"), "label")
-            .agg(F.count("*").alias("inside"))
-        )
+    def adopt(votes: DataFrame, end: str, group: Sequence[str]) -> DataFrame:
         gain = F.col("inside") - F.col("degree") * (F.col("mass") / link_count)
-        scored = join_lookup(votes, masses, "label").withColumn("gain", gain)
-        adopted = materialise(first_per_group(scored, [target], [F.desc("gain"), "label"]).drop("mass"))
+        best = first_per_group(votes.withColumn("gain", gain), group, [F.desc("gain"), "label"])
+        return materialise(best.select("label", end, "degree", "inside", "gain"))
+
+    def turn_of_places(users: DataFrame) -> DataFrame:
+        masses = _masses(users)
+        votes = blocks.joined(users=users.select("user_id", "label")).groupBy("place_id", "label").agg(inside)
+        weighed = join_lookup(join_lookup(votes, masses, "label"), place_degrees, "place_id")
+        places = adopt(weighed, "place_id", ["place_id"])
         release(masses)
-        return adopted
+        return places
+
+    def turn_of_users(places: DataFrame) -> DataFrame:
+        masses = _masses(places)
+        offers = join_lookup(places.select("place_id", "label"), masses, "label")
+        offered = blocks.joined(users=blocks.links.groupBy(*blocks.per_user).agg(degree), places=offers)
+        votes = offered.groupBy(*blocks.per_user, "degree", "label", "mass").agg(inside)
+        users = adopt(votes, "user_id", blocks.per_user)
+        release(masses)
+        return users
 
-    users, modularity = _seed_users(links), -1.0
-    with (
-        resident(links.drop(_degree_of("user_id")), "user_id") as of_users,
-        resident(links.drop(_degree_of("place_id")), "place_id") as of_places,
-    ):
+    with user_blocks(links) as blocks:
+        place_degrees = materialise(blocks.links.groupBy("place_id").agg(degree))
+        users, modularity = _seed_users(blocks, place_degrees), -1.0
         while True:
-            places = adopt(users, of_users, "user_id", "place_id")
+            places = turn_of_places(users)
             release(users)
-            users = adopt(places, of_places, "place_id", "user_id")
+            users = turn_of_users(places)
             before, modularity = modularity, (users.agg(F.sum("gain")).first()[0] or 0) / max(link_count, 1)
             if modularity - before < MIN_MODULARITY_GAIN:
                 break
             release(places)
-    release(links)
+    release(place_degrees)
     return Communities(users.drop("gain"), places.drop("gain"))
 
 
-def _seed_users(links: DataFrame) -> DataFrame:
+def _seed_users(blocks: UserBlocks, place_degrees: DataFrame) -> DataFrame:
     """Give each user the id of one of their places, by a lottery that all users share.
 
     Users of one area then start with few different labels. A busy place draws a worse ticket.
     """
-    ticket = (F.xxhash64("place_id") / 2.0**64 + 0.5) * F.col(_degree_of("place_id"))
+    ticket = (F.xxhash64("place_id") / 2.0**64 + 0.5) * F.col("degree")
     winner = F.min(F.struct(ticket, "place_id"))["place_id"]
-    return materialise(links.groupBy("user_id").agg(winner.alias("label"), F.count("*").alias("degree")))
+    drawn = blocks.joined(places=place_degrees).groupBy(*blocks.per_user)
+    return materialise(drawn.agg(winner.alias("label"), F.count("*").alias("degree"))["user_id", "label", "degree"])
 
 
-def _degree_of(end: str) -> str:
-    return f"{end}_degree"
+def _masses(labelled: DataFrame) -> DataFrame:
+    """The links of each label. With their true size known, few masses are broadcast to the rows that need them."""
+    return materialise(labelled.groupBy("label").agg(F.sum("degree").alias("mass")))
