@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dinemart.operators.joins import join_lookup
+from dinemart.operators.blocks import user_blocks
 from dinemart.operators.linear import solve_fixed_point
-from dinemart.operators.resident import resident
 from dinemart.session import materialise
 
 
@@ -27,49 +26,34 @@ def fit_offsets(pairs: DataFrame, penalty: float, tolerance: float) -> Offsets:
     and their ``total``. It is read several times. Every offset is within ``tolerance`` of the exact one.
 
     Given the places' offsets, each user's is a shrunken mean, and the other way about. Putting one
-    into the other leaves a linear system in the places alone. Its steps shuffle offsets and partial
-    sums, while the pairs stay where they are.
+    into the other leaves a linear system in the places alone. The pairs stay where they are, in
+    blocks of users, so its steps shuffle only the places' offsets and partial sums.
     """
-    observations, total = F.col("observations"), F.col("total")
+    observations, total, value = F.col("observations"), F.col("total"), F.col("value")
+    node = F.col("place_id").alias("node")
 
-    def summed(key: str, side: str) -> DataFrame:
-        return pairs.groupBy(key).agg(
-            (F.sum(observations) + penalty).alias(f"{side}_weight"), F.sum(total).alias(f"{side}_total")
-        )
-
-    users = summed("user_id", "user")
-    links = materialise(
-        join_lookup(join_lookup(pairs, users, "user_id"), summed("place_id", "place"), "place_id").select(
-            "user_id",
-            F.col("place_id").alias("node"),
-            (observations / F.col("user_weight")).alias("of_user"),
-            (observations / F.col("place_weight")).alias("of_place"),
-            ((total - observations * F.col("user_total") / F.col("user_weight")) / F.col("place_weight")).alias(
-                "constant"
-            ),
-            (1 - penalty / F.col("user_weight")).alias("passed_on"),
-        )
-    )
+    def shrunken_mean(summand: Column) -> Column:
+        return F.sum(summand) / (F.sum(observations) + penalty)
 
-    def felt_by_users(places: DataFrame) -> DataFrame:
-        weighted = F.sum(F.col("of_user") * F.col("value")).alias("value")
-        return at_places(places).groupBy("user_id").agg(weighted)
+    def mean_per_user(places: DataFrame, summand: Column) -> DataFrame:
+        valued = blocks.joined(places=places.withColumnRenamed("node", "place_id"))
+        return valued.groupBy(*blocks.per_user).agg(shrunken_mean(summand).alias("value"))
 
     def spread(places: DataFrame) -> DataFrame:
-        weighted = F.sum(F.col("of_place") * F.col("value")).alias("value")
-        return at_users(felt_by_users(places)).groupBy("node").agg(weighted)
+        felt = mean_per_user(places, observations * value)
+        return blocks.joined(users=felt).groupBy(node).agg(shrunken_mean(observations * value).alias("value"))
 
-    # An error is at most the largest residual, each divided by the share that its place does not pass on.
-    kept = 1 - F.sum(F.col("of_place") * F.col("passed_on"))
-    system = links.groupBy("node").agg(F.sum("constant").alias("constant"), (tolerance * kept).alias("tolerance"))
-    with (
-        resident(links.select("node", "user_id", "of_user"), "node") as at_places,
-        resident(links.select("user_id", "node", "of_place"), "user_id") as at_users,
-    ):
+    with user_blocks(pairs.select("user_id", "place_id", observations, total)) as blocks:
+        alone = blocks.links.groupBy(*blocks.per_user).agg(
+            shrunken_mean(total).alias("value"), shrunken_mean(observations).alias("passed_on")
+        )
+        # An error is at most the largest residual, each divided by the share that its place does not pass on.
+        kept = 1 - shrunken_mean(observations * F.col("passed_on"))
+        constant = shrunken_mean(total - observations * value).alias("constant")
+        system = blocks.joined(users=alone).groupBy(node).agg(constant, (tolerance * kept).alias("tolerance"))
         places = solve_fixed_point(system, spread)
-        felt = materialise(felt_by_users(places))
-    user_offset = F.col("user_total") / F.col("user_weight") - F.col("value")
-    return Offsets(
-        users.join(felt, "user_id").select("user_id", user_offset.alias("user_offset")),
-        places.select(F.col("node").alias("place_id"), F.col("value").alias("place_offset")),
-    )
+        users = mean_per_user(places, total - observations * value)
+        return Offsets(
+            materialise(users.select("user_id", value.alias("user_offset"))),
+            places.select(F.col("node").alias("place_id"), value.alias("place_offset")),
+        )
